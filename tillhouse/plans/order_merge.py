@@ -1,0 +1,39 @@
+"""Updating the order facts after an order load without rebuilding them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from tillhouse.models.lineage import Models, table_name
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.release import release
+from tillhouse.session import run_concurrently
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.warehouse import Warehouse
+
+ORDER_FACTS = ("fct_customer_orders", "fct_order_line")
+
+
+def merge_orders(warehouse: Warehouse, delivered: DataFrame, facts: Sequence[str] = ORDER_FACTS) -> None:
+    """Redo the fact rows of the `delivered` raw orders, with the same result as a full rebuild.
+
+    Only these orders are parsed, and only the days that they leave or join are rewritten. Each fact
+    changes in one step, and merging the same orders again changes nothing.
+    """
+    redone = Models.of(warehouse)
+    redone["raw_orders"] = materialize(delivered)
+    run_concurrently(warehouse.spark, {fact: partial(_merge, warehouse, redone, fact) for fact in facts})
+    release(warehouse, facts)
+
+
+def _merge(warehouse: Warehouse, redone: Models, fact: str) -> None:
+    table = warehouse.table(table_name(fact))
+    orders = redone.derive("fct_customer_orders")
+    touched = orders.select("order_id")
+    former = lookup(table.read(), touched, "order_id", "left_semi")
+    days = [day for (day,) in former.select("order_date").union(orders.select("order_date")).distinct().collect()]
+    untouched = lookup(table.read(days=days), touched, "order_id", "left_anti")
+    table.replace_days(redone.derive(fact).unionByName(untouched), days)
