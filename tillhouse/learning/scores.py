@@ -1,0 +1,20 @@
+"""Keeping a record of how well each model did on data that it had not seen."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping
+
+from tillhouse.operators.rows import literal_rows
+from tillhouse.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def report_scores(warehouse: Warehouse, model: str, scores: Mapping[str, float | None]) -> None:
+    """Log the scores of a training run and store them as `audit.<model>_scores`."""
+    log.info("%s: %s", model, dict(scores))
+    rows = [{"measure": measure, "value": value} for measure, value in scores.items()]
+    warehouse.table(f"audit.{model}_scores").replace(
+        literal_rows(warehouse.spark, rows, "measure string, value double")
+    )
