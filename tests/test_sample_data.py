@@ -1,0 +1,15 @@
+"""Every query that has a plain SQL definition agrees with it on the sample tables."""
+
+import pytest
+
+from tests.comparing import assert_matches_sql, connect
+from tillhouse import plain_sql
+from tillhouse.queries import QUERIES
+
+DEFINED = [name for name in QUERIES if name in plain_sql.definitions()]
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_agrees_with_its_definition(spark, sample_data, name):
+    data = sample_data / "sf0.01"
+    assert_matches_sql(QUERIES[name](spark, str(data)), connect(data), name)

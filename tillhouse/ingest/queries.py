@@ -90,7 +90,7 @@ def customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the known customers' events, and show them with their items as JSON text."""
     warehouse, _ = _with_stored_history(spark, data_dir)
     stored = warehouse.read(customer_scan.STORE)
-    return stored.withColumns({"items": F.to_json("items"), "item_count": F.array_size("items")})
+    return stored.withColumns({"items": F.to_json("items", {"ignoreNullFields": "false"}), "item_count": F.array_size("items")})
 
 
 def _scanned(spark: SparkSession, data_dir: str, full_reload: bool = False) -> Warehouse:
