@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.store import Store
+from tests.store import Stopped, Store
 from tillhouse.session import build_session
+from tillhouse.storage.files import Files
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,20 @@ def sample_data() -> Path:
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty landing folder with a warehouse next to it."""
     return Store(spark, tmp_path)
+
+
+@pytest.fixture
+def stop_before(monkeypatch: pytest.MonkeyPatch):
+    """Make a job die once, after it has written a table's files but before it publishes them."""
+
+    def arm(table: str, skip: int = 0) -> None:
+        create_text, passes = Files.create_text, count()
+
+        def dying(files: Files, path: str, text: str) -> None:
+            if f"/{table.replace('.', '/')}/" in path and next(passes) == skip:
+                raise Stopped(table)
+            create_text(files, path, text)
+
+        monkeypatch.setattr(Files, "create_text", dying)
+
+    return arm

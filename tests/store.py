@@ -21,6 +21,10 @@ from tillhouse.storage.warehouse import Warehouse
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+class Stopped(Exception):
+    """Stands in for the death of a job."""
+
+
 class Store:
     """A landing folder in which every table exists and is empty until rows are added."""
 
@@ -106,3 +110,17 @@ def page(page_id: int, stream: str, body) -> dict:
 
 def july(day: int) -> date:
     return date(2026, 7, day)
+
+
+def sound_store(store: Store) -> Store:
+    """Deliver one customer's one order, with everything that it points to, so that all checks pass."""
+    keys = {"coupon": "spring", "affiliateid": "blog", "paymentnames": "Pix", "saleschannel": 1}
+    return (
+        store.add("raw_orders", order("first", "ana", "2026-06-10", item("sku", brand="Acme"), totalvalue=10.0, **keys))
+        .add("raw_products", product("kettle", "sku", categoryid="1", brandid=1))
+        .add("raw_profiles", profile(1, "ana", "phone", descriptive_birthdate="1990-12-31"))
+        .add("raw_categories", {"id": 1, "name": "Kitchen"})
+        .add("raw_promotions", {"name": "Spring sale", "utmicampaign": "spring", "isactive": True})
+        .add("raw_affiliates", {"id": "blog", "name": "A blog"})
+        .add("web_events", event("phone", "2026-06-10 09:00", "purchase", session=1))
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.merging import latest_per_key, upserted
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.rows import literal_rows
 from tillhouse.session import run_concurrently
 from tillhouse.sources import api
@@ -163,9 +164,9 @@ def _unseen_records(delivery: Delivery, stream: api.Stream, stored: DataFrame) -
     if "source_page_id" in stored.columns:
         records = records.join(stored.select("source_page_id").distinct(), "source_page_id", "left_anti")
     highest = stored.selectExpr("coalesce(max(load_seq), 0)").scalar()
-    # After a global sort these ids rise with the order, and no task has to count the rows of another.
-    return records.orderBy("source_page_id", "position").select(
-        (highest + 1 + F.monotonically_increasing_id()).alias("load_seq"),
+    in_order = running_totals(records.withColumn("load", F.lit(0)), "load", ["source_page_id", "position"], F.lit(1))
+    return in_order.select(
+        (highest + 1 + F.col("preceding")).alias("load_seq"),
         F.col("fetched_at").alias("loaded_at"),
         *stream.columns,
         "source_page_id",

@@ -1,4 +1,3 @@
--- New rows are numbered without gaps here; the job only promises that their numbers rise in this order.
 WITH loaded AS (
     SELECT *, false AS is_new FROM raw_profiles
     UNION ALL

@@ -9,6 +9,8 @@ from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
 
+from pyspark.sql import DataFrame
+
 from tillhouse.models import lineage
 from tillhouse.models.lineage import MART_MODELS, MODELS, PUBLISHED_MODELS, STAGING_MODELS, Models
 from tillhouse.models.staging import unreadable_promotion_times
@@ -44,6 +46,12 @@ class Build:
         }
         return run_concurrently(self.warehouse.spark, counters)
 
+    def summary(self) -> DataFrame:
+        """Each model with its layer and row count."""
+        counts = self.row_counts()
+        rows = [{"layer": MODELS[name].layer, "model": name, "row_count": counts[name]} for name in counts]
+        return literal_rows(self.warehouse.spark, rows, "layer string, model string, row_count bigint")
+
 
 def build(warehouse: Warehouse, names: Collection[str] = PUBLISHED_MODELS, as_of: date = DEFAULT_AS_OF) -> Build:
     """Build the named models, by default all, after the models that they are made from.

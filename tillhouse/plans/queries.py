@@ -7,9 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingest.api_loads import load_stream
-from tillhouse.models.lineage import MODELS
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.plans import build, order_merge, refresh
 from tillhouse.sources import api
@@ -18,9 +16,7 @@ from tillhouse.storage.warehouse import Warehouse
 
 def build_warehouse(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Build the ten staging views and the thirteen marts, and count the rows of each."""
-    row_counts = build.build(Warehouse.scratch(spark, data_dir), as_of=as_of).row_counts()
-    rows = [{"layer": MODELS[name].layer, "model": name, "row_count": count} for name, count in row_counts.items()]
-    return literal_rows(spark, rows, "layer string, model string, row_count bigint")
+    return build.build(Warehouse.scratch(spark, data_dir), as_of=as_of).summary()
 
 
 def build_with_test_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

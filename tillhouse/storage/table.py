@@ -212,7 +212,7 @@ class Table:
 
     def _rows(self, version: Version, days: Collection[Day] | None = None) -> DataFrame:
         if version.schema is None:
-            raise MissingTable(self.path)
+            raise MissingTable(f"nothing is stored at {self.path}")
         key = self.layout.key
         if key and len(version.parts) > 1:
             changes = latest_per_key(self._scan(version.schema, version.parts[1:]), key, [_WRITTEN_BY])

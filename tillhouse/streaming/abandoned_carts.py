@@ -75,4 +75,5 @@ def _abandoned(marks: DataFrame, marks_and_next_days: DataFrame, now: Column) ->
         .where(F.col("deadline") < now)
         .where("(last_same_day >= first_micros OR first_next_day <= deadline) IS NOT TRUE")
         .select("user_pseudo_id", "added_at", "day")
+        .distinct()
     )
