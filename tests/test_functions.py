@@ -72,14 +72,11 @@ def test_rates_round_the_exact_quotient_half_up(spark):
 
 def test_only_one_complete_array_has_elements(spark):
     broken = (None, "", " ", "null", "{}", '"[1]"', "[1", "[1,]", "[1]]", "[1],[2]", "[1] x", "['a']", "[NaN]", "[1]]}")
-    assert_reads(spark, json_text.json_length, dict.fromkeys(broken, 0) | {" [1, null, [2, 3], {}]\n": 4})
+    assert_reads(spark, lambda _: json_text.json_length("text"), dict.fromkeys(broken, 0) | {" [1, null, [2, 3], {}]\n": 4})
 
 
 def test_a_bad_element_or_field_leaves_the_others_alone(spark):
     json_text.accept_repeated_keys(spark)
     text = '[{"a": 7, "A": 8}, 3, "{\\"a\\": 1}", {"a": "x", "b": 1, "b": 2}, {"A": 9}, {"a": "\\u00e9"}]'
-
-    def field_a(column):
-        return json_text.json_elements(column, "struct<a:string>")["a"]
-
-    assert_reads(spark, field_a, {text: ["7", None, None, "x", None, "é"]})
+    field_a = json_text.json_elements("text", "struct<a:string>")["a"]
+    assert_reads(spark, lambda _: field_a, {text: ["7", None, None, "x", None, "é"]})

@@ -13,7 +13,8 @@ from tillhouse.ingest import customer_scan
 from tillhouse.ingest.api_loads import load_stream
 from tillhouse.models import lineage
 from tillhouse.plans import queries, refresh, views
-from tillhouse.plans.build import BUILD_STATUS, PROMOTION_ERRORS, build, build_gated
+from tillhouse.plans.build import PROMOTION_ERRORS, build
+from tillhouse.plans.gate import BUILD_STATUS, build_gated
 from tillhouse.plans.order_merge import ORDER_FACTS, merge_orders
 from tillhouse.plans.release import ReleasedMarts
 from tillhouse.quality.checks import ChecksFailed

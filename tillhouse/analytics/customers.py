@@ -50,7 +50,7 @@ def resolve_identities(raw_profiles: DataFrame) -> DataFrame:
     the smallest of them instead of to one another, so links grow with the accounts and not with their pairs.
     """
     profiles = raw_profiles.withColumnRenamed("identity_cdpid", "customer_id").dropna(subset="customer_id")
-    identifiers = (
+    identifiers = materialize(
         profiles.withColumn("emails", json_elements("identity_emails", "struct<address:string>"))
         .selectExpr(
             "customer_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import SLICE, in_slices, numbered_runs
 from tillhouse.sources import api
+from tillhouse.storage.scratch import materialize
 
 _ARRIVAL = ("page_id", "position")
 
@@ -19,7 +20,7 @@ def status_history(raw_orders: DataFrame, pages: DataFrame) -> DataFrame:
     """
     observed = ("orderid AS order_id", "statusdescription AS status")
     records = api.accepted(api.parse_pages(pages, api.ORDERS)).selectExpr(*observed, "fetched_at", *_ARRIVAL)
-    records = in_slices(records, ["order_id", *_ARRIVAL])
+    records = in_slices(materialize(records), ["order_id", *_ARRIVAL])
     mentioned = records.select("order_id").distinct()
     stored = raw_orders.selectExpr(*observed)
 

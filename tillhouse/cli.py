@@ -18,7 +18,7 @@ from tillhouse.ingest import api_loads, customer_scan, traffic_scan
 from tillhouse.learning import clusters, forecast, propensity, showcase
 from tillhouse.models.lineage import PUBLISHED_MODELS, Models
 from tillhouse.periods import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
-from tillhouse.plans import build, order_merge, refresh, views
+from tillhouse.plans import build, gate, order_merge, refresh, views
 from tillhouse.quality import suites
 from tillhouse.quality.checks import ChecksFailed
 from tillhouse.queries import QUERIES
@@ -55,8 +55,8 @@ def load_traffic(warehouse: Warehouse, options: Options) -> None:
 def build_models(warehouse: Warehouse, options: Options) -> None:
     """Build staging views and marts."""
     if options.gated:
-        report = build.build_gated(warehouse, options.as_of)
-        _show(warehouse.read(build.BUILD_STATUS), options)
+        report = gate.build_gated(warehouse, options.as_of)
+        _show(warehouse.read(gate.BUILD_STATUS), options)
         report.raise_for_failures()
     else:
         _show(build.build(warehouse, options.model or PUBLISHED_MODELS, options.as_of).summary(), options)

@@ -1,7 +1,4 @@
-"""Reading JSON text through Spark's variant type.
-
-`from_json` discards a whole array when one element has the wrong shape and accepts an object where an
-array is declared. Casting a variant is strict about syntax and confines a bad value to its own field.
+"""Reading JSON text strictly as to syntax, and leniently as to shape.
 
 Shapes are DDL types whose scalar leaves should be `string`: a number then reads as its digits, quoted or
 not, and a nested array or object as JSON text. `tillhouse.functions.numbers` converts such leaves.
@@ -14,36 +11,47 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Standard JSON only; text that does not fit the declared shape is flagged in the field `misfit`.
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'misfit')"
+)
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated object key win; by default Spark calls such JSON malformed."""
+    """Let the last value of a repeated object key win in variants, as it does in `from_json`."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_json(text: Column | str, shape: str) -> Column:
-    """Read `text` as `shape`; null unless the text is exactly one JSON value of that kind.
+def parse_json(column: str, shape: str) -> Column:
+    """Read a text column as `shape`; null unless the text is exactly one JSON value of that kind.
 
     Spark's parsers stop after the first value and ignore whatever follows it. Parsing the text inside a
     wrapper turns such a tail into a syntax error, a second element or a wrapper that is never closed.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')))
-    document = F.try_variant_get(wrapped, "$", f"struct<values:array<{shape}>,closed:boolean>")
-
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & (F.size(values) == 1), F.get(values, 0))
 
-    return F.get(F.transform(F.array(document), only_value), 0)
-
-
-def json_elements(text: Column | str, element_shape: str) -> Column:
+    `from_json` is fast, but discards a whole array when one element has the wrong shape. The few texts
+    that it flags are read again as a variant, whose cast confines a bad value to its own field.
+    """
+    wrapped = f"""concat('{{"values":[', {column}, '],"closed":true}}')"""
+    wrapper = f"values:array<{shape}>,closed:boolean"
+    only_value = "if({0}.closed AND size({0}.values) = 1, {0}.values[0], NULL)".format
+    quickly = f"from_json({wrapped}, 'struct<{wrapper},misfit:string>', {_STRICT})"
+    carefully = f"try_variant_get(try_parse_json({wrapped}), '$', 'struct<{wrapper}>')"
+    # Going through a one-element array names the parsed value, so that it is parsed only once.
+    retried = f"transform(array({carefully}), careful -> {only_value('careful')})[0]"
+    return F.expr(
+        f"transform(array({quickly}), quick -> if(quick.misfit IS NULL, {only_value('quick')}, {retried}))[0]"
+    )
+
+
+def json_elements(column: str, element_shape: str) -> Column:
     """The elements of JSON array text; none if it is null, empty, cut off or not an array."""
-    return F.coalesce(parse_json(text, f"array<{element_shape}>"), F.array())
+    return F.coalesce(parse_json(column, f"array<{element_shape}>"), F.array())
 
 
-def json_length(text: Column | str) -> Column:
+def json_length(column: str) -> Column:
     """The number of elements of JSON array text; 0 unless it is a valid array."""
-    return F.size(json_elements(text, "struct<>"))
+    return F.size(json_elements(column, "struct<>"))
 
 
 def unfold(roots: Column, children: Callable[[Column], Column], json_text: Column, node_type: str) -> Column:

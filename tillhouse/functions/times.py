@@ -11,10 +11,10 @@ MICROS_PER_SECOND = 1_000_000
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
+_ZONED = rf"^ *{_ISO_DATE}[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d) *\z"
 
-# The accepted spellings of an instant, each with its rewrite to whole seconds and an explicit zone.
-_TIME_SPELLINGS = (
-    (rf"({_ISO_DATE}[T ]{_CLOCK})(?:\.\d+)?(Z|[+-]\d\d:\d\d)", "$1$2"),
+# The accepted spellings of an instant without a zone, each with its rewrite to UTC.
+_ZONELESS = (
     (rf"({_ISO_DATE}[T ]{_CLOCK})(?:\.\d+)?", "$1Z"),
     (rf"(\d\d)/(\d\d)/({_YEAR}) ({_CLOCK})", "$3-$2-$1 $4Z"),
     (rf"({_ISO_DATE})", "$1 00:00:00Z"),
@@ -32,8 +32,9 @@ def parse_time(text: Column | str) -> Column:
 
     Text without a zone is UTC, and surrounding spaces are ignored. Anything else gives null.
     """
-    spellings = [_rewritten(text, f" *{pattern} *", rewrite) for pattern, rewrite in _TIME_SPELLINGS]
-    return F.coalesce(*spellings).try_cast("timestamp")
+    zoned = F.when(F.rlike(text, F.lit(_ZONED)), F.trim(text))
+    zoneless = [_rewritten(text, f" *{pattern} *", rewrite) for pattern, rewrite in _ZONELESS]
+    return F.date_trunc("second", F.coalesce(zoned, *zoneless).try_cast("timestamp"))
 
 
 def parse_iso_date(text: Column | str) -> Column:

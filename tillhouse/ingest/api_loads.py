@@ -114,24 +114,13 @@ def load_stream(warehouse: Warehouse, stream: api.Stream, pages: DataFrame | Non
     page seen and the stream's bookmark; neither is used to skip records.
     """
     delivery = read_delivery(warehouse.landing.pages() if pages is None else pages, stream)
-    rejects = warehouse.table(f"audit.rejected_{stream.name}")
-    if delivery.has_rejects or rejects.exists():
-        rejects.replace(api.rejected(delivery.parsed))
-
     table = warehouse.table(f"raw.{stream.table}")
     before = table.current()
-    stored = stored_rows(table, stream, before)
-    state = {
-        name: max((mark for mark in (reached, before.state.get(name)) if mark is not None), default=None)
-        for name, reached in (("last_page_id", delivery.last_page_id), ("bookmark", delivery.bookmark))
-    }
-    if delivery.records == delivery.rejected_records and table.exists():
-        after = table.save_state(state)
-    elif stream.key:
-        after = table.replace(upserted(stored, _winners(delivery, stream), stream.key), state)
-    else:
-        after = table.append(_unseen_records(delivery, stream, stored), state)
-    return StreamLoad(stream, delivery, table, before, after)
+    writes = {"rows": partial(_store, table, stream, delivery)}
+    rejects = warehouse.table(f"audit.rejected_{stream.name}")
+    if delivery.has_rejects or rejects.exists():
+        writes["rejects"] = partial(rejects.replace, api.rejected(delivery.parsed))
+    return StreamLoad(stream, delivery, table, before, run_concurrently(warehouse.spark, writes)["rows"])
 
 
 def load_streams(warehouse: Warehouse, names: Iterable[str] = api.STREAMS) -> DataFrame:
@@ -153,6 +142,19 @@ def stored_rows(table: Table, stream: api.Stream, version: Version | None = None
     return table.read(version) if version.schema else literal_rows(table.spark, [], stream.table_schema)
 
 
+def _store(table: Table, stream: api.Stream, delivery: Delivery) -> Version:
+    state = dict(table.state)
+    for name, reached in (("last_page_id", delivery.last_page_id), ("bookmark", delivery.bookmark)):
+        if reached is not None:
+            state[name] = max(reached, state.get(name, reached))
+    if delivery.records == delivery.rejected_records and table.exists():
+        return table.save_state(state)
+    stored = stored_rows(table, stream)
+    if stream.key:
+        return table.replace(upserted(stored, _winners(delivery, stream), stream.key), state)
+    return table.append(_unseen_records(delivery, stream, stored), state)
+
+
 def _winners(delivery: Delivery, stream: api.Stream) -> DataFrame:
     records = api.accepted(delivery.parsed)
     return latest_per_key(records, stream.key, ["page_id", "position"]).select(*stream.columns)

@@ -17,18 +17,25 @@ _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean",
 def discover_fields(pages: DataFrame) -> DataFrame:
     """Count the records of each stream per flattened column and JSON type, without assuming any field.
 
-    Objects are opened to any depth inside their own row, so the pages are read once and only counts are
-    shuffled.
+    Records with the same inferred schema have the same fields, so they are counted first and only one
+    example of each is opened. That happens inside its row, to any depth.
     """
-    record = F.expr("array(named_struct('path', string(NULL), 'value', record))")
-    fields = unfold(record, _members, F.to_json("record"), _FIELD)
-    columns = F.array_distinct(F.transform(fields, _described))
-    return (
+    layouts = (
         _records(pages)
-        .select("stream", "page_id", F.inline(columns))
+        .groupBy("stream", F.schema_of_variant("record"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("page_id").alias("page_id"),
+            F.any_value("record").alias("example"),
+        )
+    )
+    example = F.expr("array(named_struct('path', string(NULL), 'value', example))")
+    fields = unfold(example, _members, F.to_json("example"), _FIELD)
+    return (
+        layouts.select("stream", "records", "page_id", F.inline(F.array_distinct(F.transform(fields, _described))))
         .where("column_name IS NOT NULL AND json_type != 'object'")
         .groupBy("stream", "column_name", "json_type")
-        .agg(F.count("*").alias("records"), F.min("page_id").alias("first_page_id"))
+        .agg(F.sum("records").alias("records"), F.min("page_id").alias("first_page_id"))
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.nulls import total
+from tillhouse.functions.nulls import or_zero, total
 from tillhouse.learning.scores import report_scores
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.session import run_concurrently
@@ -20,7 +20,10 @@ ORDER_VOLUME_TREND = "activation.order_volume_trend"
 
 HORIZON_DAYS = 90
 BACKTEST_DAYS = 28
-_FITTED_WEEKS = 8
+_FITTED_DAYS = 84
+_FEWEST_DAYS_BEFORE_BACKTEST = 56
+# Growth is measured between weeks that lie this many days apart.
+_GROWTH_SPAN = 42
 # Each further day keeps this much of the trend, so that a few good weeks are not projected for ever.
 _DAMPING = 0.99
 _MEASURES = ("revenue", "order_count")
@@ -76,37 +79,36 @@ def train_forecast(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 
 def _fitted(history: DataFrame) -> DataFrame:
-    """The `level`, daily `growth` and each weekday's `factor`, per measure and `origin` of a forecast."""
-    fitted_days = 7 * _FITTED_WEEKS
-    origins = f"stack(2, last_day, {HORIZON_DAYS}, last_day - {BACKTEST_DAYS}, {BACKTEST_DAYS}) AS (origin, horizon)"
+    """The `level`, daily `growth` and weekday `factors` of each measure, as seen from each `origin`.
+
+    Days are counted back from the origin as their `age`, so `age div 7` is a week and `age % 7` a weekday.
+    """
+    origins = f"stack(2, last_day, {HORIZON_DAYS}, last_day - {BACKTEST_DAYS}, {BACKTEST_DAYS})"
     fit = ("origin", "horizon", "measure")
-    series = Window.partitionBy(*fit)
-    half = fitted_days // 2
+    series, week = Window.partitionBy(*fit), Window.partitionBy(*fit, F.expr("age div 7"))
+    earlier_week = F.lead("week_mean", _GROWTH_SPAN).over(series.orderBy("age"))
+    factor = "coalesce(median(value / expected) FILTER (WHERE age % 7 = {} AND expected > 0), 1)"
     return (
-        history.selectExpr("*", origins)
+        history.selectExpr("*", f"{origins} AS (origin, horizon)")
         .withColumn("age", F.date_diff("origin", "day"))
-        .where(f"age BETWEEN 0 AND {fitted_days - 1}")
-        .where(f"origin = last_day OR datediff(origin, first_day) + 1 >= {fitted_days}")
+        .where(f"age >= 0 AND age < {_FITTED_DAYS}")
+        .where(f"origin = last_day OR datediff(origin, first_day) + 1 >= {_FEWEST_DAYS_BEFORE_BACKTEST}")
         .unpivot(["origin", "horizon", "age"], list(_MEASURES), "measure", "value")
         .repartition(*fit)
-        .withColumn("week_mean", F.avg("value").over(Window.partitionBy(*fit, F.expr("age div 7"))))
-        .withColumn("rise", (F.col("week_mean") - F.lead("week_mean", half).over(series.orderBy("age"))) / half)
-        .withColumn("growth", F.coalesce(F.median("rise").over(series), F.lit(0)))
+        .withColumn("week_mean", F.avg("value").over(week))
+        .withColumn("rise", (F.col("week_mean") - earlier_week) / _GROWTH_SPAN)
+        .withColumn("growth", or_zero(F.median("rise").over(series)))
         .withColumn("level", F.median(F.expr("week_mean + growth * (age div 7 * 7 + 3)")).over(series))
         .withColumn("expected", F.expr("week_mean + growth * (3 - age % 7)"))
         .groupBy(*fit, "level", "growth")
-        .agg(
-            F.array(
-                *[F.expr(f"median(value / expected) FILTER (WHERE age % 7 = {back} AND expected > 0)") for back in range(7)]
-            ).alias("factors")
-        )
+        .agg(F.array(*[F.expr(factor.format(weekday)) for weekday in range(7)]).alias("factors"))
     )
 
 
 def _predictions(fitted: DataFrame) -> DataFrame:
-    trend_days = f"(1 - pow({_DAMPING}D, ahead)) / (1 - {_DAMPING}D)"
+    trend = f"level + growth * (1 - pow({_DAMPING}D, ahead)) / (1 - {_DAMPING}D)"
+    # Medians need not average to 1, so the factors are scaled to leave the week's total alone.
+    rhythm = "try_divide(7 * factors[pmod(-ahead, 7)], aggregate(factors, 0D, (sum, factor) -> sum + factor))"
     return fitted.withColumn("ahead", F.expr("explode(sequence(1, horizon))")).selectExpr(
-        "origin + ahead AS day",
-        "measure",
-        f"greatest(0D, (level + growth * {trend_days}) * coalesce(factors[pmod(-ahead, 7)], 1)) AS value",
+        "origin + ahead AS day", "measure", f"greatest(0D, ({trend}) * coalesce({rhythm}, 1)) AS value"
     )

@@ -17,17 +17,7 @@ PSEUDO_SOURCES = ("(direct)", "(email)", "(organic)", "(referral)", "(none)")
 
 TRAFFIC_GROUP = ("event_date", "platform", "medium")
 
-_VIEWED_ITEMS = "if(event_name IN ('view_item', 'select_item'), items, array())"
-
-# What an event says about its customer's habits. Each expression lists the event's values for one habit,
-# and each value is a list of texts, so that locations fit next to single names.
-_HABITS = {
-    "day": "array(array(event_date))",
-    "location": "array(array(geo_country, geo_region, geo_city))",
-    "device": "array(array(device_category))",
-    "category": f"transform({_VIEWED_ITEMS}, item -> array(item.item_category))",
-    "brand": f"transform({_VIEWED_ITEMS}, item -> array(item.item_brand))",
-}
+_PLACE = ("geo_country", "geo_region", "geo_city")
 
 
 def known_devices(raw_profiles: DataFrame) -> DataFrame:
@@ -70,48 +60,77 @@ def customer_behavior(customer_events: DataFrame) -> DataFrame:
     """One row per customer device: its activity, and its most frequent place, device, category and brand."""
     location = _most_frequent("location")
     return (
-        _habit_counts(customer_events, list(_HABITS))
+        _habit_counts(customer_events)
         .groupBy("user_pseudo_id")
         .agg(
             F.expr("sum(events) FILTER (WHERE habit = 'day') AS total_events"),
             F.expr("count_if(habit = 'day') AS distinct_days_active"),
             F.min("first_seen_at").alias("ga4_first_seen_at"),
             F.max("last_seen_at").alias("ga4_last_seen_at"),
-            location[0].alias("location_country"),
-            location[1].alias("location_region"),
-            location[2].alias("location_city"),
-            _most_frequent("device")[0].alias("preferred_device_category"),
-            _most_frequent("category")[0].alias("viewed_top_category"),
-            _most_frequent("brand")[0].alias("viewed_top_brand"),
+            location["value"].alias("location_country"),
+            location["region"].alias("location_region"),
+            location["city"].alias("location_city"),
+            _most_frequent("device")["value"].alias("preferred_device_category"),
+            _most_frequent("category")["value"].alias("viewed_top_category"),
+            _most_frequent("brand")["value"].alias("viewed_top_brand"),
         )
     )
 
 
 def device_regions(customer_events: DataFrame) -> DataFrame:
-    """Only the `location_region` of `customer_behavior`, which spares reading the events' items."""
-    counts = _habit_counts(customer_events, ["location"])
-    return counts.groupBy("user_pseudo_id").agg(_most_frequent("location")[1].alias("location_region"))
+    """Only the `location_region` of `customer_behavior`, which spares reading most of each event."""
+    places = customer_events.where("geo_country != ''").groupBy("user_pseudo_id", *_PLACE).count()
+    most_frequent = F.min(F.struct(-F.col("count"), *_PLACE))
+    return places.groupBy("user_pseudo_id").agg(most_frequent["geo_region"].alias("location_region"))
 
 
-def _habit_counts(customer_events: DataFrame, habits: Sequence[str]) -> DataFrame:
-    """Count each device's events per habit and value, for all habits in one scan."""
-    listed = ", ".join(f"'{habit}', {_HABITS[habit]}" for habit in habits)
-    return (
-        customer_events.selectExpr("user_pseudo_id", "event_datetime", f"explode(map({listed})) AS (habit, found)")
-        .withColumn("value", F.explode("found"))
-        .where("habit = 'day' OR value[0] != ''")
-        .groupBy("user_pseudo_id", "habit", "value")
+def _habit_counts(customer_events: DataFrame) -> DataFrame:
+    """Count each device's events per `habit` and `value`, so that one aggregation can pick all favourites.
+
+    The events of a visit share their day, place and device, and are counted together before they are
+    split by habit. Only a location has a `region` and a `city` besides its value, the country.
+    """
+    counted = ("user_pseudo_id", "events", "first_seen_at", "last_seen_at")
+    browsed = (
+        customer_events.groupBy("user_pseudo_id", "event_date", *_PLACE, "device_category")
         .agg(
             F.count("*").alias("events"),
             F.min("event_datetime").alias("first_seen_at"),
             F.max("event_datetime").alias("last_seen_at"),
         )
+        .selectExpr(
+            *counted,
+            """stack(3,
+                'day', event_date, NULL, NULL,
+                'location', geo_country, geo_region, geo_city,
+                'device', device_category, NULL, NULL
+            ) AS (habit, value, region, city)""",
+        )
+    )
+    viewed = (
+        customer_events.where("event_name IN ('view_item', 'select_item')")
+        .selectExpr("user_pseudo_id", "inline(items)")
+        .selectExpr(
+            "user_pseudo_id",
+            "1L AS events",
+            "stack(2, 'category', item_category, 'brand', item_brand) AS (habit, value)",
+        )
+    )
+    return (
+        browsed.unionByName(viewed, allowMissingColumns=True)
+        .where("habit = 'day' OR value != ''")
+        .groupBy("user_pseudo_id", "habit", "value", "region", "city")
+        .agg(
+            F.sum("events").alias("events"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+        )
     )
 
 
 def _most_frequent(habit: str) -> Column:
     """The habit's value with the most events; of several, the smallest."""
-    return F.expr(f"(min(struct(-events, value)) FILTER (WHERE habit = '{habit}')).value")
+    return F.expr(f"min(struct(-events, value, region, city)) FILTER (WHERE habit = '{habit}')")
 
 
 def promotion_events(customer_events: DataFrame) -> DataFrame:

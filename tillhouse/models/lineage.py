@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -95,6 +95,15 @@ def parents(name: str) -> set[str]:
     return set().union(*[{source} if source in PUBLISHED_MODELS else parents(source) for source in sources])
 
 
+def with_ancestors(names: Iterable[str]) -> list[str]:
+    """The named staging models and marts, and all that they are made from."""
+    wanted = set(names)
+    if unknown := wanted.difference(PUBLISHED_MODELS):
+        raise ValueError(f"there is no model called {', '.join(sorted(unknown))}")
+    wanted.update(*[with_ancestors(parents(name)) for name in wanted])
+    return [name for name in PUBLISHED_MODELS if name in wanted]
+
+
 def table_name(name: str) -> str:
     """Where a raw table or a mart is stored."""
     return f"{MODELS[name].layer if name in MODELS else RAW}.{name}"

@@ -3,48 +3,57 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
 from tillhouse.models import lineage
-from tillhouse.models.lineage import MART_MODELS, MODELS, PUBLISHED_MODELS, STAGING_MODELS, Models
+from tillhouse.models.customers import customer_favorites
+from tillhouse.models.lineage import MART_MODELS, MODELS, PUBLISHED_MODELS, Models
 from tillhouse.models.staging import unreadable_promotion_times
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.plans.release import release
 from tillhouse.plans.views import publish_view
-from tillhouse.quality.checks import Check, CheckReport, evaluate
-from tillhouse.quality.suites import SUITES, store_report
 from tillhouse.session import run_concurrently
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PROMOTION_ERRORS = "audit.unreadable_promotion_times"
-BUILD_STATUS = "audit.build_status"
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
 
 @dataclass(frozen=True)
 class Build:
-    """The models that a build published."""
+    """One build of the models `names`, all from the same state of the raw layer."""
 
     warehouse: Warehouse
     models: Models
     names: list[str]
 
+    def make(self, name: str) -> None:
+        """Publish a staging model as a view, or create or replace a mart's table."""
+        if name in MART_MODELS:
+            self.models[name] = self.warehouse.store(lineage.table_name(name), self.models.derive(name))
+            return
+        if self.names == PUBLISHED_MODELS:
+            self._store_missing_event_tables(name)
+        if name == "stg_promotions":
+            self._report_promotion_times()
+        publish_view(self.models, name)
+
+    def row_count(self, name: str) -> int:
+        """Marts were counted as they were written; a view has to be run to be counted."""
+        if name in MART_MODELS:
+            return self.warehouse.table(lineage.table_name(name)).count()
+        return self.models[name].count()
+
     def row_counts(self) -> dict[str, int]:
-        """Marts were counted as they were written; views have to be run to be counted."""
-        counters = {
-            name: (self.warehouse.table(lineage.table_name(name)) if name in MART_MODELS else self.models[name]).count
-            for name in self.names
-        }
-        return run_concurrently(self.warehouse.spark, counters)
+        counts = {name: partial(self.row_count, name) for name in self.names}
+        return run_concurrently(self.warehouse.spark, counts)
 
     def summary(self) -> DataFrame:
         """Each model with its layer and row count."""
@@ -52,117 +61,39 @@ class Build:
         rows = [{"layer": MODELS[name].layer, "model": name, "row_count": counts[name]} for name in counts]
         return literal_rows(self.warehouse.spark, rows, "layer string, model string, row_count bigint")
 
+    def _store_missing_event_tables(self, view: str) -> None:
+        """Store an event table that no load has written, or each use of its view would scan the export."""
+        for source in MODELS.keys() & MODELS[view].inputs:
+            table = self.warehouse.table(lineage.table_name(source))
+            if MODELS[source].layer == lineage.RAW and not table.exists():
+                table.replace(self.models.derive(source))
 
-def build(warehouse: Warehouse, names: Collection[str] = PUBLISHED_MODELS, as_of: date = DEFAULT_AS_OF) -> Build:
-    """Build the named models, by default all, after the models that they are made from.
+    def _report_promotion_times(self) -> None:
+        errors = self.warehouse.table(PROMOTION_ERRORS)
+        if count := errors.count(errors.replace(unreadable_promotion_times(self.models["raw_promotions"]))):
+            log.error("%d promotions have an unreadable modification time; see %s", count, PROMOTION_ERRORS)
 
-    Staging models become views and marts become tables, whatever their checks would say. Independent
-    models are built side by side. A stopped build leaves every mart whole and can be repeated.
-    """
-    models = Models.of(warehouse, as_of)
-    built = []
-    for wave in _waves(names, lineage.parents):
-        _build_together(warehouse, models, wave)
-        built += wave
-    release(warehouse, built)
-    return Build(warehouse, models, built)
 
+def build(
+    warehouse: Warehouse, names: Iterable[str] = PUBLISHED_MODELS, as_of: date = DEFAULT_AS_OF
+) -> Build:
+    """Build the named models, by default all, after the models that they are made from.
 
-def build_gated(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> CheckReport:
-    """Build and check all models, skipping every one that is made from a failed or skipped model.
-
-    A skipped mart keeps its earlier version, the raw tables are never touched, and the dashboard is only
-    shown the new marts if all checks pass. Each model's outcome is stored in `BUILD_STATUS`; the returned
-    report tells the caller whether anything failed.
+    Every model is built, whatever its checks would say, and independent ones side by side. A stopped
+    build leaves every mart whole and can be repeated.
     """
-    models = Models.of(warehouse, as_of)
-    status: dict[str, str] = {}
-    failures: dict[Check, int] = {}
-    for wave in _waves(PUBLISHED_MODELS, _needed_for_checking):
-        status |= {name: SKIPPED for name in wave if any(status[p] != PASSED for p in lineage.parents(name))}
-        due = [name for name in wave if name not in status]
-        _build_together(warehouse, models, due)
-        checks = [
-            check
-            for check in SUITES["all"]
-            if check.model in due and not (check.parent and status.get(check.parent[0]) == SKIPPED)
-        ]
-        outcome = evaluate(checks, models)
-        failures |= outcome.failures
-        status |= {name: FAILED if outcome.failed_checks(name) else PASSED for name in due}
-
-    built = Build(warehouse, models, [name for name in PUBLISHED_MODELS if status[name] != SKIPPED])
-    report = CheckReport(failures)
-    if not report.failed:
-        release(warehouse, built.names)
-    _store_status(built, status, report)
-    return report
-
-
-def _needed_for_checking(name: str) -> set[str]:
-    """A model's parents, and the marts that must be in place before its relationships can be checked."""
-    targets = {check.parent[0] for check in SUITES["all"] if check.model == name and check.parent}
-    return lineage.parents(name) | targets.intersection(MART_MODELS)
-
-
-def _waves(names: Iterable[str], needs: Callable[[str], set[str]]) -> Iterator[list[str]]:
-    """`names` and all that they need, in groups that only need earlier groups."""
-    graph: dict[str, set[str]] = {}
-    waiting = set(names)
-    while waiting:
-        name = waiting.pop()
-        if name not in PUBLISHED_MODELS:
-            raise ValueError(f"there is no model called {name}")
-        graph[name] = needs(name)
-        waiting |= graph[name] - graph.keys()
-    order = TopologicalSorter(graph)
-    order.prepare()
-    while order.is_active():
-        wave = sorted(order.get_ready())
-        yield wave
-        order.done(*wave)
-
-
-def _build_together(warehouse: Warehouse, models: Models, names: Iterable[str]) -> None:
-    run_concurrently(warehouse.spark, {name: partial(_build_model, warehouse, models, name) for name in names})
-
-
-def _build_model(warehouse: Warehouse, models: Models, name: str) -> None:
-    if name in STAGING_MODELS:
-        _store_event_inputs(warehouse, models, name)
-        publish_view(models, name)
-    else:
-        models[name] = warehouse.store(lineage.table_name(name), models.derive(name))
-    if name == "stg_promotions":
-        _report_promotion_times(warehouse, models)
-
-
-def _store_event_inputs(warehouse: Warehouse, models: Models, name: str) -> None:
-    """Store an event table that no load has written yet, or each use of its view would scan the export."""
-    for source in MODELS[name].inputs:
-        if source in MODELS and MODELS[source].layer == lineage.RAW:
-            table = warehouse.table(lineage.table_name(source))
-            if not table.exists():
-                table.replace(models.derive(source))
-
-
-def _report_promotion_times(warehouse: Warehouse, models: Models) -> None:
-    errors = warehouse.table(PROMOTION_ERRORS)
-    if count := errors.count(errors.replace(unreadable_promotion_times(models["raw_promotions"]))):
-        log.error("%d promotions have an unreadable modification time; see %s", count, PROMOTION_ERRORS)
-
-
-def _store_status(built: Build, status: dict[str, str], report: CheckReport) -> None:
-    row_counts = built.row_counts()
-    rows = [
-        {
-            "model": name,
-            "status": status[name],
-            "row_count": row_counts.get(name),
-            "failed_checks": None if status[name] == SKIPPED else report.failed_checks(name),
-        }
-        for name in PUBLISHED_MODELS
-    ]
-    schema = "model string, status string, row_count bigint, failed_checks int"
-    built.warehouse.table(BUILD_STATUS).replace(literal_rows(built.warehouse.spark, rows, schema))
-    store_report(built.warehouse, "gate", report)
+    run = Build(warehouse, Models.of(warehouse, as_of), lineage.with_ancestors(names))
+    jobs = {name: partial(run.make, name) for name in run.names}
+    after = {name: lineage.parents(name) for name in run.names}
+    if {"fct_order_line", "dim_customers"}.issubset(run.names):
+        jobs["favorites"] = partial(_take_favorites_from_the_fact, run.models)
+        after["favorites"] = {"fct_order_line"}
+        after["dim_customers"].add("favorites")
+    run_concurrently(warehouse.spark, jobs, after)
+    release(warehouse, run.names)
+    return run
+
+
+def _take_favorites_from_the_fact(models: Models) -> None:
+    """The stored line fact has the same lines as the staged items, and spares parsing every order again."""
+    models["customer_favorites"] = customer_favorites(models["fct_order_line"])

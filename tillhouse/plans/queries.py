@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.ingest.api_loads import load_stream
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import DEFAULT_AS_OF
-from tillhouse.plans import build, order_merge, refresh
+from tillhouse.plans import build, gate, order_merge, refresh
 from tillhouse.sources import api
 from tillhouse.storage.warehouse import Warehouse
 
@@ -25,10 +25,10 @@ def build_with_test_gate(spark: SparkSession, data_dir: str, strict: bool = Fals
     With `strict`, a failure raises once that report is written.
     """
     warehouse = Warehouse.scratch(spark, data_dir)
-    checks = build.build_gated(warehouse)
+    checks = gate.build_gated(warehouse)
     if strict:
         checks.raise_for_failures()
-    return warehouse.read(build.BUILD_STATUS)
+    return warehouse.read(gate.BUILD_STATUS)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

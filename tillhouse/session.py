@@ -1,9 +1,10 @@
-"""Creating a Spark session and submitting independent jobs to it side by side."""
+"""Creating a Spark session and submitting jobs to it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +13,6 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. Sizing is left to `settings` or to spark-submit."""
@@ -22,11 +21,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
-    """Run independent jobs at once, so that small ones fill the slots that large ones leave idle.
+def run_concurrently(
+    spark: SparkSession,
+    jobs: Mapping[Key, Callable[[], Result]],
+    after: Mapping[Key, Collection[Key]] | None = None,
+) -> dict[Key, Result]:
+    """Run jobs side by side, so that small ones fill the slots that large ones leave idle.
 
-    Every job runs to its end even if another fails; the first failure is raised afterwards.
+    A job waits for those that `after` lists for it, and does not run if one of them fails. All other jobs
+    run to their end, and the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
-    return {key: future.result() for key, future in futures.items()}
+    needs = {key: (after or {}).get(key, ()) for key in jobs}
+    futures: dict[Key, Future[Result]] = {}
+
+    def run(key: Key) -> Result:
+        for earlier in needs[key]:
+            futures[earlier].result()
+        return jobs[key]()
+
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
+        for key in TopologicalSorter(needs).static_order():
+            futures[key] = pool.submit(inheritable_thread_target(spark)(run), key)
+    return {key: futures[key].result() for key in jobs}
