@@ -22,6 +22,7 @@ _TIMES = (
 )
 _BAD_TIMES = (None, "", "soon", "2026-02-30", "2026-06-10T24:00:00", "2026-06-10T10:00", "2026-06-10Z", "10/06/2026")
 _BAD_ARRAYS = (None, "", "[]", '[{"itemId":"s1"', '{"itemId":"s1"}', "null", '[{"itemId":"s1"}] tail')
+_BIRTH_DATES = ("1950-02-28", "2000-02-30", "1990-1-1", " 1990-01-01", "1990-01-01T00", None)
 _STATUSES = ("Faturado", "Faturado", "Faturado", "Cancelado", "Faturando", "cancelado", " Faturado", None)
 _NAMES = ("Água", "água", "Zebra", "Ｚebra", "😀", "", None, "O'Neil")
 _CUSTOMERS = [f"c{number:02d}" for number in range(30)]
@@ -51,7 +52,8 @@ def events(dice: Random, start: datetime, count: int, days: int = 12) -> list[di
         moment = start + timedelta(minutes=30 * dice.randrange(48 * days), microseconds=dice.choice((0, 0, 1, -1)))
         visitor = "kiosk" if dice.random() < 1 / 3 else dice.choice([*_DEVICES, "stranger", "", None])
         session = {"key": "ga_session_id", "value": {"int_value": dice.choice((1, 2, 3, None))}}
-        viewed = {"item_id": dice.choice(_SKUS), "item_brand": dice.choice(_NAMES), "item_category": dice.choice(_NAMES)}
+        sku, brand, category = dice.choice(_SKUS), dice.choice(_NAMES), dice.choice(_NAMES)
+        viewed = {"item_id": sku, "item_brand": brand, "item_category": category}
         row = event(
             visitor,
             moment.isoformat(),
@@ -129,7 +131,8 @@ def _item(dice: Random) -> dict:
 
 
 def _order(dice: Random, order_id: str) -> dict:
-    elements = [_item(dice) if dice.random() < 0.95 else dice.choice((None, 7, "x")) for _ in range(dice.randrange(1, 6))]
+    length = dice.randrange(1, 6)
+    elements = [_item(dice) if dice.random() < 0.95 else dice.choice((None, 7, "x")) for _ in range(length)]
     row = order(
         order_id,
         "guest" if dice.random() < 1 / 3 else dice.choice([*_CUSTOMERS[:26], "unknown", "", None]),
@@ -164,14 +167,17 @@ def _profile(dice: Random, number: int) -> dict:
         identity_lastname=dice.choice(_NAMES),
         identity_emails=dice.choice((json.dumps([email(), email()]), json.dumps([4, email()]), *_BAD_ARRAYS[:4])),
         identity_phones=dice.choice(('[{"verified":false},{"verified":true}]', "[{}]", None, "[")),
-        descriptive_birthdate=dice.choice(("1950-02-28", "2000-02-30", "1990-1-1", " 1990-01-01", "1990-01-01T00", None)),
+        descriptive_birthdate=dice.choice(_BIRTH_DATES),
         descriptive_communicationpreferences_emailoptin=dice.choice((True, False, None)),
     )
 
 
 def _lines(dice: Random) -> list[dict]:
     lines = [
-        {"file_name": f"events_{row['file_date']:%Y%m%d}.json.gz", "line": dice.choice(("{}", " {} ")).format(as_line(row))}
+        {
+            "file_name": f"events_{row['file_date']:%Y%m%d}.json.gz",
+            "line": dice.choice(("{}", " {} ")).format(as_line(row)),
+        }
         for row in events(dice, datetime(2026, 6, 4), 200, days=9)
     ]
     quoted = {"user_pseudo_id": "kiosk", "event_timestamp": "12", "geo": "nowhere", "items": 4, "event_date": 20260601}
@@ -184,8 +190,8 @@ def _lines(dice: Random) -> list[dict]:
 def _catalogue(store: Store, dice: Random) -> None:
     category_ids = ("1", "2", "3", "+4", "5", "007", " 2", "2.0", "99999999999", "404", None)
     products = [
-        product(f"p{number}", *dice.sample(_SKUS[:36], 2), categoryid=dice.choice(category_ids), brandid=number % 3 or None)
-        for number in range(30)
+        product(f"p{n}", *dice.sample(_SKUS[:36], 2), categoryid=dice.choice(category_ids), brandid=n % 3 or None)
+        for n in range(30)
     ]
     images = [{"itemId": 123, "images": [{}, {"imageUrl": "second"}]}, {"images": [{"imageUrl": "first"}]}, 5]
     broken = [{"productid": f"b{number}", "items": text, "brand": ""} for number, text in enumerate(_BAD_ARRAYS)]
@@ -216,10 +222,9 @@ def _outside_tables(store: Store, dice: Random) -> None:
     names = {"a1": "Twin", "a2": "Twin", "a3": None, "a4": "Idle", "": "Blank"}
     store.add("raw_affiliates", *[{"id": key, "name": name, "comission": 0.05} for key, name in names.items()])
     labels = ("Loyal", "Loyal", "Lost", "no_purchase", "", None)
-    store.add(
-        "customer_segments",
-        *[{"customer_id": dice.choice([*_CUSTOMERS, "guest", None]), "segment_label": dice.choice(labels)} for _ in range(70)],
-    )
+    customers = [*_CUSTOMERS, "guest", None]
+    segments = [{"customer_id": dice.choice(customers), "segment_label": dice.choice(labels)} for _ in range(70)]
+    store.add("customer_segments", *segments)
     for name in ("revenue_trend", "order_volume_trend"):
         days = [None, None, *[date(2026, 5, 1) + timedelta(dice.randrange(90)) for _ in range(80)]]
         store.add(name, *[{"day": day, "is_forecast": dice.choice((False, False, True, None))} for day in days])

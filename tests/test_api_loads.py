@@ -64,7 +64,8 @@ def test_the_bookmark_is_saved_but_never_filters(store):
 
 
 def test_each_profile_page_is_appended_once_even_if_it_comes_late(store):
-    store.add("raw_profiles", profile(40, "ana")).add("api_pages", profiles_page(8, "bia", "bia"), profiles_page(5, None))
+    store.add("raw_profiles", profile(40, "ana"))
+    store.add("api_pages", profiles_page(8, "bia", "bia"), profiles_page(5, None))
     load_stream(store.warehouse(), api.PROFILES)
     store.add("api_pages", profiles_page(6, "caio"))
     load = load_stream(store.warehouse(), api.PROFILES)

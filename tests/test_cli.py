@@ -27,8 +27,8 @@ def test_from_pages_to_cards(store, run, capsys):
     assert run("stream", "live.sessions") == 0
 
     capsys.readouterr()
-    statement = "SELECT concat_ws('/', brand, revenue, (SELECT max(recency_days) FROM dim_customers)) FROM cards_top_brands"
-    assert run("sql", statement) == 0
+    recency = "SELECT max(recency_days) FROM dim_customers"
+    assert run("sql", f"SELECT concat_ws('/', brand, revenue, ({recency})) FROM cards_top_brands") == 0
     assert "Acme/40.0/10" in capsys.readouterr().out
 
 

@@ -52,8 +52,7 @@ def test_a_single_order_is_all_of_its_quantiles(store):
     assert rows(store.run(queries.approx_order_value_quantiles)) == [(date(2026, 6, 1), None, 1, *[-3.0] * 5)]
 
 
-def assert_frequent_items(found, views):
-    total = views.total()
+def assert_frequent_items(found, views, total):
     assert {item for item, count in views.items() if count >= 0.001 * total} <= {item for item, *_ in found}
     for item, estimate, total_views in found:
         assert total_views == total
@@ -62,17 +61,18 @@ def assert_frequent_items(found, views):
 
 def test_most_viewed_items(spark, sample_data):
     data = sample_data / "sf0.1"
-    viewed = connect(data).sql("SELECT unnest(items).item_id FROM web_events WHERE event_name IN ('view_item', 'select_item')")
+    viewed = connect(data).sql(
+        "SELECT unnest(items).item_id FROM web_events WHERE event_name IN ('view_item', 'select_item')"
+    )
     views = Counter(item for (item,) in viewed.fetchall() if item)
-    assert_frequent_items(rows(queries.approx_top_viewed_items(spark, str(data))), views)
+    assert_frequent_items(rows(queries.approx_top_viewed_items(spark, str(data))), views, views.total())
 
 
 def test_most_viewed_items_among_more_items_than_counters(spark):
-    item = "if(id % 20 = 0, concat('hot', int(sqrt(id div 20 % 2500))), string(id))"
-    events = spark.range(3_000_000).selectExpr("'view_item' AS event_name", f"array(struct({item} AS item_id)) AS items")
+    item = "struct(if(id % 20 = 0, concat('hot', int(sqrt(id div 20 % 2500))), string(id)) AS item_id)"
+    events = spark.range(3_000_000).selectExpr("'view_item' AS event_name", f"array({item}) AS items")
     views = Counter({f"hot{number}": 60 * (2 * number + 1) for number in range(50)})
-    views.update(dict.fromkeys(range(2850), 1000))
-    assert_frequent_items(rows(estimates.most_viewed_items(events)), views)
+    assert_frequent_items(rows(estimates.most_viewed_items(events)), views, 3_000_000)
 
 
 def test_no_views_give_no_rows(store):

@@ -60,6 +60,7 @@ def test_numbers(spark):
     assert_reads(spark, numbers.to_number, unreadable | {"12.50": 12.5, "-.5": -0.5, "1e2": 100.0})
     assert_reads(spark, numbers.to_whole_number, {"2.9": 2, "-2.9": -2, "1e30": None, "9007199254740993": 2**53 + 1})
     assert_reads(spark, numbers.to_plain_int, {"+7": 7, "-007": -7, " 7": None, "7.0": None, "2147483648": None})
+    assert_reads(spark, numbers.to_integer, {"20": 20, "-20.00": -20, "2.5": None, ".0": None})
     assert_reads(spark, numbers.to_flag, {"true": True, "false": False, "yes": None, "1": None})
 
 
@@ -72,7 +73,8 @@ def test_rates_round_the_exact_quotient_half_up(spark):
 
 def test_only_one_complete_array_has_elements(spark):
     broken = (None, "", " ", "null", "{}", '"[1]"', "[1", "[1,]", "[1]]", "[1],[2]", "[1] x", "['a']", "[NaN]", "[1]]}")
-    assert_reads(spark, lambda _: json_text.json_length("text"), dict.fromkeys(broken, 0) | {" [1, null, [2, 3], {}]\n": 4})
+    lengths = dict.fromkeys(broken, 0) | {" [1, null, [2, 3], {}]\n": 4}
+    assert_reads(spark, lambda _: json_text.json_length("text"), lengths)
 
 
 def test_a_bad_element_or_field_leaves_the_others_alone(spark):

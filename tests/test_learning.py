@@ -116,7 +116,7 @@ def test_showcase_beats_the_bestsellers(spark, sample_data):
             (earlier if line["order_date"] < CUT_OFF else later)[line["customer_id"]].add(line["product_id"])
     buyers = Counter(bought for products in earlier.values() for bought in products)
     ranking = sorted(buyers, key=lambda bought: (-buyers[bought], bought))
-    baseline = {who: [best for best in ranking[: len(own) + 10] if best not in own][:10] for who, own in earlier.items()}
+    baseline = {who: [top for top in ranking[: len(own) + 10] if top not in own][:10] for who, own in earlier.items()}
 
     warehouse = Warehouse.scratch(spark, str(sample_data / "sf0.1"))
     lists = defaultdict(list)

@@ -65,7 +65,8 @@ def test_latest_within(spark):
 
 
 def test_latest_per_key_takes_whole_rows(spark):
-    loads = frame(spark, [("a", 1, "old", 2), ("a", 2, None, 3), (None, 1, "x", 1)], "key string, n int, v string, w int")
+    listed = [("a", 1, "old", 2), ("a", 2, None, 3), (None, 1, "x", 1)]
+    loads = frame(spark, listed, "key string, n int, v string, w int")
     assert rows(merging.latest_per_key(loads, "key", ["n"], summed=["w"])) == [(None, 1, "x", 1), ("a", 2, None, 5)]
 
 
@@ -132,7 +133,8 @@ def test_neighbours_are_exact_wherever_baskets_count_as_large(spark, small_baske
     sizes = [dice.randrange(1, 7) for _ in range(120)] + [7, 9, 20, 20, 45, 130]
     baskets = [dice.sample(items, size) for size in sizes] + [items[:90], items[:90], items[5:95]]
     memberships = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket]
-    found = cooccurrence.nearest_neighbours(frame(spark, memberships * 2, "basket string, item string"), 4, small_basket)
+    listed_twice = frame(spark, memberships * 2, "basket string, item string")
+    found = cooccurrence.nearest_neighbours(listed_twice, 4, small_basket)
     assert rows(found, "item", "partner", "position", "shared") == neighbours_by_brute_force(baskets, 4)
 
 

@@ -16,19 +16,19 @@ from tillhouse.plans import queries, refresh, views
 from tillhouse.plans.build import PROMOTION_ERRORS, build
 from tillhouse.plans.gate import BUILD_STATUS, build_gated
 from tillhouse.plans.order_merge import ORDER_FACTS, merge_orders
-from tillhouse.plans.release import ReleasedMarts
+from tillhouse.plans.release import ReleasedMarts, superseded_folders
 from tillhouse.quality.checks import ChecksFailed
 from tillhouse.sources import api
 from tillhouse.sources.events import NoEventFiles
 
-ORDERS, ITEMS = "stg_customer_orders", "stg_customer_order_items"
+ORDERS, ITEMS, REFUNDS = "stg_customer_orders", "stg_customer_order_items", "stg_customer_refunds"
 
 
 def test_the_parents_of_the_marts_that_have_several():
     several = {name: parents for name in lineage.PUBLISHED_MODELS if len(parents := lineage.parents(name)) > 1}
     assert several == {
         "dim_affiliates": {"stg_affiliates", ORDERS},
-        "dim_customers": {"stg_cdp_customer_profiles", ORDERS, ITEMS, "stg_customer_refunds", "stg_ga4_customer_behavior"},
+        "dim_customers": {"stg_cdp_customer_profiles", ORDERS, ITEMS, REFUNDS, "stg_ga4_customer_behavior"},
         "dim_date": {ORDERS, "stg_ga4_site_traffic"},
         "fct_order_line": {ORDERS, ITEMS, "dim_products"},
     }
@@ -61,8 +61,10 @@ def test_a_stopped_build_is_not_released(store, stop_before):
     with pytest.raises(Stopped):
         build(warehouse, ORDER_FACTS)
     assert [ReleasedMarts(warehouse).read(fact).count() for fact in ORDER_FACTS] == [1, 1]
+    assert superseded_folders(warehouse) == []
     build(warehouse, ORDER_FACTS)
     assert [ReleasedMarts(warehouse).read(fact).count() for fact in ORDER_FACTS] == [2, 2]
+    assert len(superseded_folders(warehouse)) == 4
 
 
 def test_the_gate_passes_sound_data_and_then_skips_what_a_failure_would_spoil(store):
@@ -100,7 +102,8 @@ def after_loading(connection, *streams):
 
 def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, sample_data):
     connection = after_loading(connect(sample_data / "sf0.01"), *api.STREAMS.values())
-    shape = connection.sql("SELECT typeof(w) FROM (SELECT * EXCLUDE (file_date) FROM web_events) w LIMIT 1").fetchall()[0][0]
+    one_event = "SELECT * EXCLUDE (file_date) FROM web_events LIMIT 1"
+    [(shape,)] = connection.sql(f"SELECT typeof(event) FROM ({one_event}) event").fetchall()
     connection.sql(
         f"""CREATE TABLE all_events AS FROM web_events UNION ALL
             SELECT file_date, unnest(json_transform(e, '{json.dumps(shape)}'))
@@ -112,7 +115,8 @@ def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, sample_da
     failed = Counter(check["model"] for check in checks if not check["passed"])
     expected = [(*model.values(), failed[model["model"]]) for model in by_sql(connection, "build_warehouse")]
     expected += [("raw", name, len(connection.table(name)), 0) for name in refresh.API_TABLES]
-    expected += [("raw", name, len(by_sql(connection, name.replace("ga4", "load"))), 0) for name in refresh.EVENT_TABLES]
+    for name in refresh.EVENT_TABLES:
+        expected.append(("raw", name, len(by_sql(connection, name.replace("ga4", "load"))), 0))
     assert rows(queries.refresh_warehouse(spark, str(sample_data / "sf0.01"))) == sorted(expected)
 
 

@@ -112,6 +112,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        passing = scratch.materialize(spark.range(3)).inputFiles()
+    assert passing and not any(map(Files(spark).exists, passing))
+    assert lasting.count() == scratch.materialize(spark.range(3)).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -1,6 +1,6 @@
 """Streams end up with the batch answer, however their input is cut, ordered and interrupted."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -59,7 +59,7 @@ def test_a_late_event_joins_two_sessions_and_rewrites_only_nearby_days(store):
 
 
 def test_a_late_event_finds_a_session_that_ends_days_later(store):
-    half_hours = [f"2026-07-0{day} {hour:02d}:{minute:02d}" for day in range(1, 7) for hour in range(24) for minute in (0, 30)]
+    half_hours = [str(datetime(2026, 7, 1) + timedelta(minutes=30 * step)) for step in range(6 * 48)]
     store.add("web_events", *[event("kiosk", time) for time in half_hours])
     store.add("web_events", event("kiosk", "2026-06-30 23:30"))
     live = catch_up(store.warehouse(), sessions.TABLE, files_per_batch=2)

@@ -1,3 +1 @@
 """An online store's data warehouse as PySpark jobs: loads, star schema, checks and reporting."""
-
-__version__ = "0.1.0"

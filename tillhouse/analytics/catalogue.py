@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import parse_json, unfold
 from tillhouse.functions.nulls import total
+from tillhouse.functions.numbers import to_integer
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.operators.cooccurrence import nearest_neighbours
 from tillhouse.operators.graphs import transitive_closure
@@ -34,7 +35,7 @@ def _subcategories(node: Column) -> Column:
     children = F.transform(
         F.try_variant_get(node["children"], "$", _CHILDREN),
         lambda child: F.struct(
-            F.array_append(node["path"], child["id"].try_cast("bigint")).alias("path"),
+            F.array_append(node["path"], to_integer(child["id"])).alias("path"),
             child["children"].alias("children"),
         ),
     )

@@ -68,8 +68,8 @@ def resolve_identities(raw_profiles: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("smallest"), F.max("customer_id").alias("greatest"))
         .where("smallest != greatest")
     )
-    links = lookup(identifiers, shared, ["kind", "identifier"], "inner")
-    merged = connected_components(links.selectExpr("customer_id AS a", "smallest AS b")).toDF("customer_id", "person_id")
+    links = lookup(identifiers, shared, ["kind", "identifier"], "inner").selectExpr("customer_id AS a", "smallest AS b")
+    merged = connected_components(links).toDF("customer_id", "person_id")
     sizes = merged.groupBy("person_id").agg(F.expr("count(*) + 1 AS accounts"))
     persons = (
         profiles.select("customer_id")

@@ -34,10 +34,10 @@ def status_history(raw_orders: DataFrame, pages: DataFrame) -> DataFrame:
     endings = versions.selectExpr(
         "order_id", "version_no - 1 AS version_no", "valid_from AS valid_to", "observations AS followed_by"
     )
-    unmentioned = stored.join(mentioned, "order_id", "left_anti").selectExpr("*", "1 AS version_no", "1L AS observations")
+    unmentioned = stored.join(mentioned, "order_id", "left_anti")
     return (
         versions.join(endings, ["order_id", "version_no"], "left")
-        .unionByName(unmentioned, allowMissingColumns=True)
+        .unionByName(unmentioned.selectExpr("*", "1 AS version_no", "1L AS observations"), allowMissingColumns=True)
         .withColumn("is_current", F.isnull("followed_by"))
         .select("order_id", "version_no", "status", "valid_from", "valid_to", "is_current", "observations")
     )

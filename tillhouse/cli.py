@@ -18,7 +18,7 @@ from tillhouse.ingest import api_loads, customer_scan, traffic_scan
 from tillhouse.learning import clusters, forecast, propensity, showcase
 from tillhouse.models.lineage import PUBLISHED_MODELS, Models
 from tillhouse.periods import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
-from tillhouse.plans import build, gate, order_merge, refresh, views
+from tillhouse.plans import build, gate, order_merge, refresh, release, views
 from tillhouse.quality import suites
 from tillhouse.quality.checks import ChecksFailed
 from tillhouse.queries import QUERIES
@@ -107,6 +107,11 @@ def sql(warehouse: Warehouse, options: Options) -> None:
     _show(warehouse.spark.sql(options.statement), options)
 
 
+def superseded(warehouse: Warehouse, options: Options) -> None:
+    """List the data folders that only old table versions use."""
+    print(*release.superseded_folders(warehouse), sep="\n")
+
+
 def query(warehouse: Warehouse, options: Options) -> None:
     """Run a one-call query on the landing folder; no warehouse is needed or changed."""
     result = QUERIES[options.name](warehouse.spark, options.landing)
@@ -181,6 +186,7 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("table", choices=streams.LIVE_TABLES)
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
     command("sql", sql, dated=True).add_argument("statement")
+    command("superseded", superseded)
     sub = command("query", query)
     sub.add_argument("name", choices=QUERIES, metavar="NAME")
     sub.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")

@@ -12,6 +12,8 @@ from tillhouse.operators.ordering import value_ranks
 REPURCHASE_WINDOWS = (30, 60, 90)
 COHORT_MONTHS = 10
 NON_BUYER_SEGMENT = "no_purchase"
+# The usual segments from the least to the most valuable. The matrix shows the best first and others last.
+SEGMENTS = ["Lost", "Hibernating", "At Risk", "Promising", "Loyal", "Champions"]
 
 # The dashboard's recency bands by their last day, the band beyond them, and its names for the consent flags.
 RECENCY_BANDS = {30: "0-30 dias", 60: "31-60 dias", 90: "61-90 dias"}
@@ -81,6 +83,7 @@ def cohort_retention(orders: DataFrame, segments: DataFrame) -> DataFrame:
             F.count("*").alias("customers"),
             *[F.expr(retention.format(k=k)).alias(f"m{k}") for k in range(COHORT_MONTHS)],
         )
+        .orderBy(F.array_position(F.lit(SEGMENTS), F.col("segment")).desc(), "segment")
     )
 
 
@@ -121,4 +124,5 @@ def opt_in_shares(customers: DataFrame) -> DataFrame:
         customers.selectExpr("count(customer_id) AS identified", *counts)
         .unpivot("identified", None, "flag", "customers")
         .selectExpr("flag", "customers", "try_divide(customers, identified) AS share")
+        .orderBy(F.desc("customers"), "flag")
     )

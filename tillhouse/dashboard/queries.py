@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard import customers, refresh, regions, sales, traffic, trends
+from tillhouse.models.events import dated_events
 from tillhouse.models.lineage import Models
 from tillhouse.periods import DEFAULT_PERIOD, Period
 from tillhouse.plans.build import build
@@ -112,19 +113,26 @@ def opt_in_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.opt_in_shares(Models.over(spark, data_dir)["stg_cdp_customer_profiles"])
 
 
+def _site_traffic(spark: SparkSession, data_dir: str, period: Period | None) -> DataFrame:
+    models = Models.over(spark, data_dir)
+    if period:
+        models["web_events"] = dated_events(models["web_events"], period)
+    return models["fct_site_traffic"]
+
+
 def conversion_by_month(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The monthly share of sessions that end in a purchase."""
-    return traffic.conversion_by_month(Models.over(spark, data_dir)["fct_site_traffic"], period)
+    return traffic.conversion_by_month(_site_traffic(spark, data_dir, period), period)
 
 
 def sales_funnel(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The period's funnel from sessions to carts to purchases."""
-    return traffic.sales_funnel(Models.over(spark, data_dir)["fct_site_traffic"], period)
+    return traffic.sales_funnel(_site_traffic(spark, data_dir, period), period)
 
 
 def session_flow_by_medium(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The period's flow of sessions through each medium to cart and purchase."""
-    return traffic.session_flow_by_medium(Models.over(spark, data_dir)["fct_site_traffic"], period)
+    return traffic.session_flow_by_medium(_site_traffic(spark, data_dir, period), period)
 
 
 def revenue_trend_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ UNNAMED_AFFILIATE = "Sem afiliado"
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Line revenue per month over the whole history; undated lines form a month of their own."""
-    return lines.groupBy(month_of("order_date")).agg(F.sum("line_amount").alias("revenue"))
+    return lines.groupBy(month_of("order_date")).agg(F.sum("line_amount").alias("revenue")).orderBy("month")
 
 
 def sales_scorecard(lines: DataFrame, period: Period | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def sales_scorecard(lines: DataFrame, period: Period | None = None) -> DataFrame
         .groupingSets([["month", member] for member in counted], "month", *counted)
         .agg(F.sum("line_amount").alias("amount"), F.expr(f"any(order_status_id = '{CANCELLED}') AS cancelled"))
     )
-    return members.groupBy("month").agg(
+    monthly = members.groupBy("month").agg(
         F.expr("sum(amount) FILTER (WHERE order_id IS NOT NULL) AS gmv"),
         F.expr("count(order_id) AS orders"),
         F.expr("try_divide(gmv, orders) AS average_ticket"),
@@ -38,6 +38,7 @@ def sales_scorecard(lines: DataFrame, period: Period | None = None) -> DataFrame
         F.expr("count(customer_id) AS active_customers"),
         F.expr("count(sku_id) AS skus_sold"),
     )
+    return monthly.orderBy("month")
 
 
 def net_revenue_by_month(
@@ -60,6 +61,7 @@ def net_revenue_by_month(
         gross.join(refunded, "month", "left")
         .withColumn("refunds", or_zero("refunds"))
         .withColumn("net_revenue", F.expr("gross_revenue - refunds"))
+        .orderBy("month")
     )
 
 
@@ -71,6 +73,7 @@ def orders_by_status(orders: DataFrame, period: Period | None = None) -> DataFra
         .where(F.col("status").isin(*STATUSES))
         .groupBy(month_of("order_date"), "status")
         .agg(F.count("*").alias("orders"))
+        .orderBy("month", "status")
     )
 
 
@@ -84,6 +87,7 @@ def orders_by_weekday_channel(orders: DataFrame, period: Period) -> DataFrame:
             F.coalesce(channel_name(), F.lit(UNKNOWN_CHANNEL)).alias("channel"),
         )
         .agg(F.count("*").alias("orders"))
+        .orderBy("day_of_week", "channel")
     )
 
 
@@ -126,10 +130,11 @@ def _by_revenue(lines: DataFrame, label: str, count: int) -> DataFrame:
 def affiliate_detail(affiliates: DataFrame, orders: DataFrame, period: Period) -> DataFrame:
     """Every affiliate's commission rate, lifetime revenue and number of orders in the period."""
     recent = dated_within(orders, "order_date", period).groupBy("affiliate_id").agg(F.count("*").alias("orders"))
-    return affiliates.join(recent, "affiliate_id", "left").selectExpr(
+    detail = affiliates.join(recent, "affiliate_id", "left").selectExpr(
         "affiliate_id",
         "affiliate_name",
         "commission_rate",
         "value_accumulated",
         "coalesce(orders, 0) AS orders_in_period",
     )
+    return detail.orderBy(F.desc("value_accumulated"), "affiliate_id")

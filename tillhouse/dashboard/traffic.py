@@ -22,7 +22,7 @@ def _stage_totals(traffic: DataFrame, period: Period | None, *group) -> DataFram
 def conversion_by_month(traffic: DataFrame, period: Period | None = None) -> DataFrame:
     """The share of each month's sessions that end in a purchase: a ratio of sums, not a mean of rates."""
     monthly = _stage_totals(traffic, period, month_of("traffic_date")).drop("cart_sessions")
-    return monthly.withColumn("conversion_rate", F.try_divide("purchasing_sessions", "sessions"))
+    return monthly.withColumn("conversion_rate", F.try_divide("purchasing_sessions", "sessions")).orderBy("month")
 
 
 def sales_funnel(traffic: DataFrame, period: Period) -> DataFrame:
@@ -33,10 +33,11 @@ def sales_funnel(traffic: DataFrame, period: Period) -> DataFrame:
 
 def session_flow_by_medium(traffic: DataFrame, period: Period) -> DataFrame:
     """The edges of a flow chart from all sessions, through each medium, to the cart and the purchase."""
-    return _stage_totals(traffic, period, "medium").selectExpr(
+    edges = _stage_totals(traffic, period, "medium").selectExpr(
         f"""stack(3,
             1, medium, '{FLOW_START}', medium, sessions,
             2, medium, medium, '{FLOW_CART}', cart_sessions,
             3, medium, '{FLOW_CART}', '{FLOW_PURCHASE}', purchasing_sessions
         ) AS (step, medium, source_stage, target_stage, volume)"""
     )
+    return edges.orderBy("step", "medium")

@@ -10,4 +10,4 @@ def trend_window(series: DataFrame, actual_days: int = 30) -> DataFrame:
     """All forecast rows of a series, and its other rows from the last `actual_days` days on."""
     last_actual_day = series.where("NOT is_forecast").select(F.max("day")).scalar()
     recent = F.date_diff(last_actual_day, "day") < actual_days
-    return series.where(F.col("is_forecast") | recent).drop("is_forecast")
+    return series.where(F.col("is_forecast") | recent).drop("is_forecast").orderBy("day")

@@ -1,4 +1,4 @@
-"""The warehouse's stand-ins for missing values."""
+"""Zero as the stand-in for a missing amount."""
 
 from __future__ import annotations
 
@@ -6,21 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_empty(text: Column | str) -> Column:
-    """The text, with '' for null."""
-    return F.coalesce(text, F.lit(""))
-
-
 def or_zero(number: Column | str) -> Column:
     """The number, with 0 for null."""
     return F.coalesce(number, F.lit(0))
 
 
-def non_empty(text: Column | str) -> Column:
-    """The text, with null for ''."""
-    return F.nullif(text, F.lit(""))
-
-
 def total(number: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return or_zero(F.sum(number))

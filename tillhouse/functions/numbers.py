@@ -19,6 +19,11 @@ def to_whole_number(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), to_number(text).try_cast("bigint"))
 
 
+def to_integer(text: Column) -> Column:
+    """A number without a fractional part, such as 2 or 2.0, as a 64-bit integer; else null."""
+    return F.regexp_replace(text, r"\.0+\z", "").try_cast("bigint")
+
+
 def to_plain_int(text: Column) -> Column:
     """A 32-bit integer written as unpadded digits with an optional sign, else null."""
     return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int"))

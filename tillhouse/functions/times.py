@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def parse_compact_date(text: Column | str) -> Column:
     return _rewritten(text, rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
 
 
+def compact_text(day: date) -> str:
+    """A date as `yyyyMMdd`, which sorts like the date."""
+    return day.isoformat().replace("-", "")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

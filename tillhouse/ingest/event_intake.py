@@ -28,13 +28,16 @@ def take_in(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return accepted_events(parsed)
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The unreadable lines and all lines of undated files, with their text."""
+    problem = "if(file_date IS NULL, 'undated_file', 'unreadable_line') AS problem"
+    return parsed.where(_IS_REJECTED).selectExpr("file_name", problem, "line")
+
+
 def report_rejects(warehouse: Warehouse, parsed: DataFrame) -> int:
-    """Store the unreadable lines and all lines of undated files, with their text; returns their number."""
-    rejects = parsed.where(_IS_REJECTED).selectExpr(
-        "file_name", "if(file_date IS NULL, 'undated_file', 'unreadable_line') AS problem", "line"
-    )
+    """Store the rejected lines in `REJECTED_LINES` and return their number."""
     table = warehouse.table(REJECTED_LINES)
-    count = table.count(table.replace(rejects))
+    count = table.count(table.replace(rejected_lines(parsed)))
     if count:
         log.warning("set aside %d event lines in %s", count, REJECTED_LINES)
     return count

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tillhouse.ingest import api_loads, customer_scan, event_intake, schema_disc
 from tillhouse.models.events import site_traffic
 from tillhouse.operators.rows import literal_rows
 from tillhouse.sources import api
+from tillhouse.sources.events import parse_lines
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.warehouse import Warehouse
 
@@ -61,6 +64,16 @@ def el_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_loads.load_streams(Warehouse.scratch(spark, data_dir))
 
 
+def rejected_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate every page and record that a load would reject, without loading anything."""
+    pages = Landing(spark, data_dir).pages()
+    rejects = [
+        api.rejected(api.parse_pages(pages, stream)).selectExpr(f"'{name}' AS stream", "page_id", "position", "problem")
+        for name, stream in api.STREAMS.items()
+    ]
+    return reduce(DataFrame.union, rejects)
+
+
 def infer_raw_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stream's flattened columns with the JSON types in which they arrive."""
     return schema_discovery.discover_fields(Landing(spark, data_dir).pages())
@@ -72,6 +85,11 @@ def scan_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_intake.flat_events(event_intake.take_in(warehouse, warehouse.landing.event_arrivals().lines()))
 
 
+def rejected_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines of the newest event files that a scan would set aside, with the reason."""
+    return event_intake.rejected_lines(parse_lines(Landing(spark, data_dir).event_arrivals().lines()))
+
+
 def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each of the newest event files before it is loaded."""
     landing = Landing(spark, data_dir)
@@ -79,18 +97,18 @@ def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_intake.audit_files(landing.event_arrivals().lines(), landing.table("raw_profiles"), scanned_through)
 
 
-def _with_stored_history(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list]:
+def _with_stored_history(spark: SparkSession, data_dir: str) -> tuple[Warehouse, date | None]:
     warehouse = Warehouse.scratch(spark, data_dir)
     history = warehouse.landing.event_history()
     customer_scan.store_events(warehouse, history, history.file_dates)
-    return warehouse, history.file_dates
+    return warehouse, max(history.file_dates, default=None)
 
 
 def customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the known customers' events, and show them with their items as JSON text."""
     warehouse, _ = _with_stored_history(spark, data_dir)
-    stored = warehouse.read(customer_scan.STORE)
-    return stored.withColumns({"items": F.to_json("items", {"ignoreNullFields": "false"}), "item_count": F.array_size("items")})
+    items = {"items": F.to_json("items", {"ignoreNullFields": "false"}), "item_count": F.array_size("items")}
+    return warehouse.read(customer_scan.STORE).withColumns(items)
 
 
 def _scanned(spark: SparkSession, data_dir: str, full_reload: bool = False) -> Warehouse:
@@ -117,8 +135,8 @@ def reload_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_up_customer_events(spark: SparkSession, data_dir: str, days_per_run: int = 5) -> DataFrame:
     """Continue from the end of the event history through the newest files, and show each run."""
-    warehouse, scanned = _with_stored_history(spark, data_dir)
-    customer_scan.move_cursor(warehouse, max(scanned, default=None))
+    warehouse, last_day = _with_stored_history(spark, data_dir)
+    customer_scan.move_cursor(warehouse, last_day)
     runs = customer_scan.catch_up(warehouse, warehouse.landing.event_arrivals(), days_per_run)
     return literal_rows(
         spark,

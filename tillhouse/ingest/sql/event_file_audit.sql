@@ -1,4 +1,4 @@
-WITH line AS (
+WITH audited AS (
     SELECT *, e ->> 'event_date' AS event_date,
            CASE WHEN (e ->> 'user_pseudo_id') IN (SELECT nullif(identity_userpseudoid, '') FROM raw_profiles)
                 THEN e ->> 'user_pseudo_id' END AS known_id
@@ -12,4 +12,4 @@ SELECT file_name, file_date, count(*) AS lines, count(*) FILTER (is_blank) AS bl
        CASE WHEN file_date IS NULL THEN 'undated'
             WHEN file_date <= (SELECT max(w.file_date) FROM web_events w) THEN 'already_scanned'
             ELSE 'pending' END AS status
-FROM line GROUP BY file_name, file_date
+FROM audited GROUP BY file_name, file_date

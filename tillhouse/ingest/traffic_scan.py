@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from tillhouse.functions.times import compact_text
 from tillhouse.models.events import site_traffic
 from tillhouse.periods import Period
 from tillhouse.sources.events import EventSource, dates_after, require_files
@@ -56,7 +57,7 @@ def extend_site_traffic(warehouse: Warehouse, source: EventSource) -> TrafficRun
     table = warehouse.table(TRAFFIC)
     last_event_date = _greatest(table, "event_date") or ""
     unloaded = dates_after(source, _loaded_through(table))
-    days = [day for day in unloaded if day.isoformat().replace("-", "") > last_event_date]
+    days = [day for day in unloaded if compact_text(day) > last_event_date]
     return _load(table, source, days, start_over=False)
 
 

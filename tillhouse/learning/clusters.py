@@ -69,15 +69,26 @@ def _centres(placed: DataFrame, clusters: int, tasks: int) -> list[list[float]]:
         if len(few) <= clusters:
             return [point.features for point in few]
         runs = {seed: partial(_fit, points, clusters, seed) for seed in range(_RESTARTS)}
-        models = run_concurrently(placed.sparkSession, runs).values()
+        complete = [model for model in run_concurrently(placed.sparkSession, runs).values() if model]
     finally:
         points.unpersist()
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    if not complete:
+        # Distinct points are each nearest to themselves, so as centres they leave no cluster empty.
+        return [point.features for point in few[:clusters]]
+    best = min(complete, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    return KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_SETTLED_WITHIN).fit(points)
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel | None:
+    """One run, or None if it leaves a cluster empty.
+
+    The default seeding can find too few centres among a handful of far-flung points, so one run draws
+    its centres at random instead.
+    """
+    seeding = "k-means||" if seed else "random"
+    kmeans = KMeans(k=clusters, seed=seed, initMode=seeding, weightCol="weight")
+    model = kmeans.setMaxIter(_MAX_ITERATIONS).setTol(_SETTLED_WITHIN).fit(points)
+    return model if all(model.summary.clusterSizes) else None
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

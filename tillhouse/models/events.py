@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import or_zero
-from tillhouse.functions.times import whole_second
+from tillhouse.functions.times import compact_text, whole_second
 from tillhouse.operators.joins import lookup
+from tillhouse.periods import Period
 from tillhouse.sources.events import session_id
 
 # Traffic source names that stand for a way of arriving rather than for a campaign.
@@ -156,6 +157,11 @@ def promotion_engagement(customer_events: DataFrame) -> DataFrame:
     )
 
 
+def dated_events(events: DataFrame, period: Period) -> DataFrame:
+    """The events whose `event_date` can lie in `period`. Comparing the text lets Parquet skip the rest."""
+    return events.where(F.col("event_date").between(compact_text(period.start), compact_text(period.end)))
+
+
 def visits(events: DataFrame) -> DataFrame:
     """The few facts about each event that traffic counts depend on."""
     return events.select(

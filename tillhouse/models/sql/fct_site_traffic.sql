@@ -1,4 +1,4 @@
--- Integer division rounds the exact quotient half up.
+-- With integer division, it is the exact quotient that is rounded half up.
 SELECT *,
        (20000 * cart_sessions + sessions) // nullif(2 * sessions, 0) / 1e4 AS cart_conversion_rate,
        (20000 * purchasing_sessions + cart_sessions) // nullif(2 * cart_sessions, 0) / 1e4

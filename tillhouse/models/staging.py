@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import json_elements
 from tillhouse.functions.nulls import or_zero
-from tillhouse.functions.numbers import to_number, to_plain_int, to_whole_number
+from tillhouse.functions.numbers import to_integer, to_number, to_plain_int, to_whole_number
 from tillhouse.functions.times import parse_compact_date, parse_iso_date, parse_time
 from tillhouse.models.vocabulary import platform_channel
 from tillhouse.operators.merging import latest_per_key
 
-ORDER_ITEM = (
+_ORDER_ITEM = (
     "struct<itemId:string,itemName:string,brand:string,category:string,variant:string,"
     "quantity:string,price:string>"
 )
-EMAIL = "struct<address:string,isPrimary:string,verified:string>"
+_EMAIL = "struct<address:string,isPrimary:string,verified:string>"
 _PHONE = "struct<verified:string>"
 _SUBCATEGORY = "struct<id:string,name:string,children:array<struct<id:string,name:string>>>"
 
@@ -48,12 +48,12 @@ def stg_customer_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def item_quantity(item: Column) -> Column:
-    """The whole units of an `ORDER_ITEM`; 0 if absent or unreadable."""
+    """The whole units of a parsed order item; 0 if absent or unreadable."""
     return or_zero(to_whole_number(item["quantity"]))
 
 
 def item_price(item: Column) -> Column:
-    """The unit price of an `ORDER_ITEM`; 0 if absent or unreadable."""
+    """The unit price of a parsed order item; 0 if absent or unreadable."""
     return or_zero(to_number(item["price"]))
 
 
@@ -66,7 +66,7 @@ def itemized_orders(raw_orders: DataFrame) -> DataFrame:
     item = F.col("item")
     return (
         _orders(raw_orders, "items")
-        .withColumn("item", F.explode(json_elements("items", ORDER_ITEM)))
+        .withColumn("item", F.explode(json_elements("items", _ORDER_ITEM)))
         .withColumns({"quantity": item_quantity(item), "price": item_price(item)})
         .selectExpr(
             "* EXCEPT (items, item)",
@@ -113,7 +113,7 @@ def stg_cdp_customer_profiles(raw_profiles: DataFrame, as_of: date) -> DataFrame
     parsed = _current_profiles(raw_profiles).withColumns(
         {
             "birth_date": parse_iso_date("descriptive_birthdate"),
-            "emails": json_elements("identity_emails", EMAIL),
+            "emails": json_elements("identity_emails", _EMAIL),
             "phones": json_elements("identity_phones", _PHONE),
         }
     )
@@ -174,11 +174,12 @@ def stg_categories(raw_categories: DataFrame) -> DataFrame:
 
 
 def _subcategories(parents: DataFrame, *more: str) -> DataFrame:
-    return parents.selectExpr("category_id AS parent_category_id", "level", "explode(children) AS child").selectExpr(
-        "coalesce(try_cast(child.id AS bigint), 0) AS category_id",
-        "coalesce(child.name, '') AS category_name",
+    listed = parents.selectExpr("category_id AS parent_category_id", "level + 1 AS level", "explode(children) AS child")
+    return listed.select(
+        or_zero(to_integer(F.col("child.id"))).alias("category_id"),
+        F.expr("coalesce(child.name, '') AS category_name"),
         "parent_category_id",
-        "level + 1 AS level",
+        "level",
         *more,
     )
 

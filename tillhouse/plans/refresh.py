@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.ingest import api_loads, customer_scan, event_intake, traffic_scan
-from tillhouse.models.lineage import MODELS, RAW, Models, table_name
+from tillhouse.models.lineage import MODELS, RAW, table_name
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.plans.build import build

@@ -30,6 +30,16 @@ def release(warehouse: Warehouse, names: Iterable[str]) -> None:
         releases.save_state({**releases.state, **versions})
 
 
+def superseded_folders(warehouse: Warehouse) -> list[str]:
+    """The data folders of neither a current nor a released version, for a retention policy to act on."""
+    released = {table_name(name): [number] for name, number in warehouse.table(_RELEASES).state.items()}
+    return [
+        folder
+        for name in warehouse.table_names()
+        for folder in warehouse.table(name).superseded_folders(*released.get(name, []))
+    ]
+
+
 class ReleasedMarts:
     """The marts as they were last released when this object was made."""
 

@@ -30,13 +30,15 @@ WITH outcome(model, column_name, check_name, failures) AS (VALUES
     ('dim_order_status', 'order_status_id', 'not_null',
      (SELECT count(*) - count(order_status_id) FROM dim_order_status)),
     ('dim_order_status', 'order_status_id', 'unique',
-     (SELECT count(*) FROM (SELECT order_status_id FROM dim_order_status GROUP BY 1 HAVING count(order_status_id) > 1))),
+     (SELECT count(*) FROM (SELECT order_status_id FROM dim_order_status
+      GROUP BY 1 HAVING count(order_status_id) > 1))),
     ('dim_order_status', 'status_name', 'not_null',
      (SELECT count(*) - count(status_name) FROM dim_order_status)),
     ('dim_payment_methods', 'payment_method_id', 'not_null',
      (SELECT count(*) - count(payment_method_id) FROM dim_payment_methods)),
     ('dim_payment_methods', 'payment_method_id', 'unique',
-     (SELECT count(*) FROM (SELECT payment_method_id FROM dim_payment_methods GROUP BY 1 HAVING count(payment_method_id) > 1))),
+     (SELECT count(*) FROM (SELECT payment_method_id FROM dim_payment_methods
+      GROUP BY 1 HAVING count(payment_method_id) > 1))),
     ('dim_payment_methods', 'payment_method_name', 'not_null',
      (SELECT count(*) - count(payment_method_name) FROM dim_payment_methods)),
     ('dim_products', 'product_id', 'not_null',

@@ -24,7 +24,8 @@ WITH outcome(model, column_name, check_name, failures) AS (VALUES
     ('fct_customer_orders', 'payment_method_id', 'not_null',
      (SELECT count(*) - count(payment_method_id) FROM fct_customer_orders)),
     ('fct_customer_orders', 'payment_method_id', 'relationships',
-     (SELECT count(payment_method_id) FROM fct_customer_orders ANTI JOIN dim_payment_methods USING (payment_method_id))),
+     (SELECT count(payment_method_id) FROM fct_customer_orders
+      ANTI JOIN dim_payment_methods USING (payment_method_id))),
     ('fct_customer_orders', 'promotion_id', 'relationships',
      (SELECT count(promotion_id) FROM fct_customer_orders ANTI JOIN dim_promotions USING (promotion_id))),
     ('fct_order_line', 'affiliate_id', 'relationships',

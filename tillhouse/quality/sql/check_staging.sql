@@ -10,7 +10,8 @@ WITH outcome(model, column_name, check_name, failures) AS (VALUES
     ('stg_cdp_customer_profiles', 'customer_id', 'not_null',
      (SELECT count(*) - count(customer_id) FROM stg_cdp_customer_profiles)),
     ('stg_cdp_customer_profiles', 'customer_id', 'unique',
-     (SELECT count(*) FROM (SELECT customer_id FROM stg_cdp_customer_profiles GROUP BY 1 HAVING count(customer_id) > 1))),
+     (SELECT count(*) FROM (SELECT customer_id FROM stg_cdp_customer_profiles
+      GROUP BY 1 HAVING count(customer_id) > 1))),
     ('stg_customer_order_items', 'order_id', 'not_null',
      (SELECT count(*) - count(order_id) FROM stg_customer_order_items)),
     ('stg_customer_order_items', 'order_id', 'relationships',
@@ -32,7 +33,8 @@ WITH outcome(model, column_name, check_name, failures) AS (VALUES
     ('stg_ga4_customer_behavior', 'user_pseudo_id', 'not_null',
      (SELECT count(*) - count(user_pseudo_id) FROM stg_ga4_customer_behavior)),
     ('stg_ga4_customer_behavior', 'user_pseudo_id', 'unique',
-     (SELECT count(*) FROM (SELECT user_pseudo_id FROM stg_ga4_customer_behavior GROUP BY 1 HAVING count(user_pseudo_id) > 1))),
+     (SELECT count(*) FROM (SELECT user_pseudo_id FROM stg_ga4_customer_behavior
+      GROUP BY 1 HAVING count(user_pseudo_id) > 1))),
     ('stg_ga4_site_traffic', 'cart_sessions', 'not_null',
      (SELECT count(*) - count(cart_sessions) FROM stg_ga4_site_traffic)),
     ('stg_ga4_site_traffic', 'sessions', 'not_null',

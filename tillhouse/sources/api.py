@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import parse_json
-from tillhouse.functions.numbers import to_flag, to_number
+from tillhouse.functions.numbers import to_flag, to_integer, to_number
 from tillhouse.operators.rows import with_costly_column
 
 PAGE_SCHEMA = "page_id bigint, stream string, fetched_at timestamp, body string"
@@ -44,6 +44,9 @@ class Stream:
         arrival = [] if self.key else ["load_seq bigint", "loaded_at timestamp"]
         return ", ".join(arrival + [f"{column_name(path)} {kind}" for path, kind in self.fields.items()])
 
+    def own_pages(self, pages: DataFrame) -> DataFrame:
+        return pages.where(F.col("stream") == self.name)
+
 
 def column_name(path: str) -> str:
     """The raw column that a dotted field path fills."""
@@ -182,9 +185,7 @@ def parse_pages(pages: DataFrame, stream: Stream) -> DataFrame:
 
     There is a row for each array element, with its `position`, and one for each page without elements.
     """
-    parsed = with_costly_column(
-        pages.where(F.col("stream") == stream.name), "records", page_elements(stream, _shape(stream.fields))
-    )
+    parsed = with_costly_column(stream.own_pages(pages), "records", page_elements(stream, _shape(stream.fields)))
     elements = parsed.selectExpr(
         "page_id",
         "fetched_at",
@@ -223,7 +224,7 @@ def _shape(paths: Iterable[str]) -> str:
 
 
 def _field(path: str, kind: str) -> Column:
-    convert = {"double": to_number, "boolean": to_flag}.get(kind)
-    if convert:
-        return convert(F.col(f"record.{path}")).alias(column_name(path))
-    return F.expr(f"try_cast(record.{path} AS {kind}) AS {column_name(path)}")
+    value = F.expr(f"record.{path}")
+    if kind != "string":
+        value = {"double": to_number, "boolean": to_flag}.get(kind, to_integer)(value).try_cast(kind)
+    return value.alias(column_name(path))

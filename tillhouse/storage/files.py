@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,25 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
-    def temporary_folder(self, parent: str) -> str:
-        """Make a new folder under `parent` that lasts until the Spark application ends."""
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a new folder under `parent` that is removed when the Spark application ends."""
+        path = self._new_folder(parent)
+        system, location = self._locate(path)
+        system.deleteOnExit(location)
+        return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under `parent` that is removed when the block ends."""
+        path = self._new_folder(parent)
+        try:
+            yield path
+        finally:
+            system, location = self._locate(path)
+            system.delete(location, True)
+
+    def _new_folder(self, parent: str) -> str:
         path = f"{parent.rstrip('/')}/tillhouse-{uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
-        system.deleteOnExit(location)
         return path

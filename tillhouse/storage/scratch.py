@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -13,6 +16,8 @@ from tillhouse.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -25,13 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _scratch_root(spark: SparkSession, parent: str) -> str:
-    return Files(spark).temporary_folder(parent)
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return Files(spark).folder_until_exit(parent)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep this thread's intermediate results only until the block ends, for applications that never do."""
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -201,11 +201,14 @@ class Table:
         """Make the table, its seed and its saved progress disappear for readers."""
         return self._publish(self.current(), None, [], None)
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the current version doesn't use, for a retention policy to act on."""
-        in_use = {part.folder for part in self.current().parts}
+    def superseded_folders(self, *also_in_use: int) -> list[str]:
+        """The data folders that neither the current version nor those numbered `also_in_use` need."""
+        versions = [self.current(), *map(self.version, also_in_use)]
+        in_use = {part.folder for version in versions for part in version.parts}
         names = self._files.sizes(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in sorted(names) if name not in in_use]
+        # A folder numbered above the current version may belong to a write that is still running.
+        settled = {name for name in names if int(name.split("-")[0]) <= versions[0].number}
+        return [f"{self.path}/data/{name}" for name in sorted(settled - in_use)]
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"

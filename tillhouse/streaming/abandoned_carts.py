@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.micro_batches import MicroBatch, timed_events, widened
+from tillhouse.streaming.micro_batches import MicroBatch, widened
 
 TABLE = "live.abandoned_carts"
 _MARKS = "live.abandoned_carts_marks"
 
 
 def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """Decide again the additions that the batch can affect.
+    """Decide again the additions that a batch of `timed_events` can affect.
 
     Those lie on the days of its events and the days before, where a late purchase may clear one, and on the
     days that were still waiting for their 24 hours to pass. Time is that of the newest event seen so far.
     """
     marks, abandoned = warehouse.table(_MARKS), warehouse.table(TABLE)
-    touched = batch.append_once(marks, _marks(timed_events(batch.rows)))
+    touched = batch.append_once(marks, _marks(batch.rows))
     if not batch.is_new_to(abandoned):
         return
 

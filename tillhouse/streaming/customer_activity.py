@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_date
 from tillhouse.models.events import of_known_devices
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.micro_batches import MicroBatch, timed_events
+from tillhouse.streaming.micro_batches import MicroBatch
 
 TABLE = "live.customer_activity"
 _SEEN = "live.customer_activity_events"
@@ -17,9 +17,9 @@ _COUNTED_EVENTS = {"item_views": "view_item", "cart_adds": "add_to_cart", "purch
 
 
 def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """Add the events that no earlier batch brought to the counters of their customers."""
+    """Add the `timed_events` that no earlier batch brought to the counters of their customers."""
     seen, activity = warehouse.table(_SEEN), warehouse.table(TABLE)
-    arrived = of_known_devices(timed_events(batch.rows), warehouse.read("raw.raw_profiles")).distinct()
+    arrived = of_known_devices(batch.rows, warehouse.read("raw.raw_profiles")).distinct()
     days = batch.append_once(seen, arrived.withColumn("batch", F.lit(batch.number).cast("bigint")))
     if not batch.is_new_to(activity):
         return

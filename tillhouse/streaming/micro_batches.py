@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date
+from tillhouse.sources.landing import Landing
 from tillhouse.storage.table import Day, Table
+from tillhouse.storage.warehouse import Warehouse
 
 # Absurd timestamps are filed under these days, which leave room to step to a neighbouring day.
 _EARLIEST_DAY, _LATEST_DAY = "DATE '1600-01-01'", "DATE '9000-01-01'"
@@ -42,6 +44,20 @@ class MicroBatch:
         return table.current().last_write.days
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A table, the stream that feeds it and the function that applies a micro-batch to it.
+
+    A micro-batch is opaque to the optimizer, so nothing that `apply_batch` leaves out reaches the file
+    scan. `narrow` therefore picks the needed rows and columns on the stream itself.
+    """
+
+    name: str
+    source: Callable[[Landing, int], DataFrame]
+    narrow: Callable[[DataFrame], DataFrame]
+    apply_batch: Callable[[Warehouse, MicroBatch], None]
+
+
 def timed_events(events: DataFrame) -> DataFrame:
     """The events that have a visitor and a time, with that time as `at` and the UTC `day` to file it under."""
     return (

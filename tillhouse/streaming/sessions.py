@@ -11,14 +11,14 @@ from tillhouse.functions.times import MICROS_PER_SECOND
 from tillhouse.storage.scratch import materialize_measuring
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.micro_batches import MicroBatch, filing_day, timed_events, widened
+from tillhouse.streaming.micro_batches import MicroBatch, filing_day, widened
 
 TABLE = "live.sessions"
 GAP_SECONDS = 30 * 60
 
 
 def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """Merge the batch into the stored sessions that it can reach; a late event may join two of them.
+    """Merge `timed_events` into the stored sessions that they can reach; a late one may join two sessions.
 
     Events of one half hour on the clock always share a session. Reducing them to one fragment first leaves
     even the busiest visitor with 48 rows a day to sort. Sessions are filed under the day on which they end.
@@ -26,7 +26,7 @@ def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
     sessions = warehouse.table(TABLE)
     if not batch.is_new_to(sessions):
         return
-    single_events = timed_events(batch.rows).selectExpr(
+    single_events = batch.rows.selectExpr(
         "user_pseudo_id",
         f"floor(unix_seconds(at) / {GAP_SECONDS}) AS session",
         "at AS started_at",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_compact_date
-from tillhouse.models.events import TRAFFIC_GROUP, count_traffic, visits
+from tillhouse.models.events import TRAFFIC_GROUP, count_traffic
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.micro_batches import MicroBatch
 
@@ -14,14 +14,13 @@ _VISITS = "live.site_traffic_visits"
 
 
 def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """Remember who was seen in which session, then count again the days that the batch has events of.
+    """Remember a batch of `visits`, then count again the days that it has events of.
 
     Distinct counts cannot be added up across batches, which is why the sessions themselves are kept.
     """
     seen, traffic = warehouse.table(_VISITS), warehouse.table(TABLE)
     arrived = (
-        visits(batch.rows)
-        .groupBy(*TRAFFIC_GROUP, "session_id", "user_pseudo_id")
+        batch.rows.groupBy(*TRAFFIC_GROUP, "session_id", "user_pseudo_id")
         .agg(F.max("carted").alias("carted"), F.max("purchased").alias("purchased"))
         .withColumn("day", parse_compact_date("event_date"))
     )

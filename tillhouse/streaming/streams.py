@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.models.events import visits
+from tillhouse.sources import api
 from tillhouse.sources.landing import Landing
+from tillhouse.storage.scratch import short_lived_scratch
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import abandoned_carts, customer_activity, orders, sessions, site_traffic
-from tillhouse.streaming.micro_batches import MicroBatch
+from tillhouse.streaming.micro_batches import LiveTable, MicroBatch, timed_events
 
-# Each live table with the stream that feeds it and the function that applies a micro-batch to it.
 LIVE_TABLES = {
-    abandoned_carts.TABLE: (Landing.event_stream, abandoned_carts.apply_batch),
-    customer_activity.TABLE: (Landing.event_stream, customer_activity.apply_batch),
-    orders.TABLE: (Landing.page_stream, orders.apply_batch),
-    sessions.TABLE: (Landing.event_stream, sessions.apply_batch),
-    site_traffic.TABLE: (Landing.event_stream, site_traffic.apply_batch),
+    live.name: live
+    for live in (
+        LiveTable(abandoned_carts.TABLE, Landing.event_stream, timed_events, abandoned_carts.apply_batch),
+        LiveTable(customer_activity.TABLE, Landing.event_stream, timed_events, customer_activity.apply_batch),
+        LiveTable(orders.TABLE, Landing.page_stream, api.ORDERS.own_pages, orders.apply_batch),
+        LiveTable(sessions.TABLE, Landing.event_stream, timed_events, sessions.apply_batch),
+        LiveTable(site_traffic.TABLE, Landing.event_stream, visits, site_traffic.apply_batch),
+    )
 }
 
 # A backlog is worked off in batches of this many files, so that a stop loses no more work than that.
@@ -28,16 +33,18 @@ def start(
 ) -> StreamingQuery:
     """Start the stream that maintains the live table `name`, from where its last run stopped.
 
-    It looks for new files at every `interval`, such as '5 minutes'. Without one, it ends once it has caught up.
+    It looks for new files at every `interval`, such as '5 minutes', or without one ends once it has caught up.
     """
-    open_stream, apply_batch = LIVE_TABLES[name]
+    live = LIVE_TABLES[name]
+
+    def apply(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            live.apply_batch(warehouse, MicroBatch(rows, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        open_stream(warehouse.landing, files_per_batch)
-        .writeStream.foreachBatch(lambda rows, number: apply_batch(warehouse, MicroBatch(rows, number)))
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{warehouse.table(name).path}/checkpoint")
-    )
+    arrivals = live.narrow(live.source(warehouse.landing, files_per_batch))
+    checkpoint = f"{warehouse.table(name).path}/checkpoint"
+    return arrivals.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def catch_up(warehouse: Warehouse, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
