@@ -38,7 +38,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
 
 @pytest.mark.parametrize("choices", [0, 3, 700])
 def test_each_with_each(spark, choices):
-    paired = joins.each_with_each(spark.range(4), spark.range(choices).selectExpr("string(id) AS choice"), "choice")
+    paired = joins.each_with_each(spark.range(4), spark.range(choices).selectExpr("string(id) AS choice"))
     assert rows(paired, "id", "choice") == sorted(product(range(4), map(str, range(choices))))
 
 

@@ -64,7 +64,8 @@ def test_a_stopped_build_is_not_released(store, stop_before):
     assert superseded_folders(warehouse) == []
     build(warehouse, ORDER_FACTS)
     assert [ReleasedMarts(warehouse).read(fact).count() for fact in ORDER_FACTS] == [2, 2]
-    assert len(superseded_folders(warehouse)) == 4
+    earlier_writes = Counter(folder.split("/")[-3] for folder in superseded_folders(warehouse))
+    assert earlier_writes == dict.fromkeys(["dim_products", *ORDER_FACTS], 2)
 
 
 def test_the_gate_passes_sound_data_and_then_skips_what_a_failure_would_spoil(store):

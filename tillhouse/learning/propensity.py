@@ -72,7 +72,6 @@ def coupon_signals(orders: DataFrame, exposures: DataFrame, customer_devices: Da
 def score_pairs(customers: DataFrame, campaigns: DataFrame, signals: DataFrame) -> DataFrame:
     """The `propensity` of every customer for every campaign, and whether they really `used` its coupon."""
     signals = materialize(signals)
-    campaigns = materialize(campaigns)
     probability = _fitted_probability(_examples(customers, campaigns, signals, age=1))
     return _examples(customers, campaigns, signals, age=0).select(*_PAIR, probability.alias("propensity"), "used")
 
@@ -126,13 +125,12 @@ def _examples(customers: DataFrame, campaigns: DataFrame, signals: DataFrame, ag
         F.expr(f"sum(views + selects) {older} AS customer_exposures"),
     )
     of_campaign = signals.groupBy("promotion_id").agg(F.expr(f"sum(orders) {older} AS campaign_uses"))
-    pairs = each_with_each(customers.join(of_customer, "customer_id", "left"), campaigns, "promotion_id")
-    return (
-        lookup(lookup(pairs, of_campaign, "promotion_id"), of_pair, _PAIR)
-        .fillna(0)
-        .withColumn("all_uses", or_zero(signals.selectExpr(f"sum({uses}) {older}").scalar()))
-        .selectExpr(*_PAIR, _FEATURE_ARRAY, "outcome > 0 AS used")
+    all_uses = signals.selectExpr(f"sum({uses}) {older}").scalar()
+    pairs = each_with_each(
+        customers.join(of_customer, "customer_id", "left"),
+        campaigns.join(of_campaign, "promotion_id", "left").withColumn("all_uses", all_uses),
     )
+    return lookup(pairs, of_pair, _PAIR).fillna(0).selectExpr(*_PAIR, _FEATURE_ARRAY, "outcome > 0 AS used")
 
 
 def _fitted_probability(examples: DataFrame) -> Column:

@@ -27,17 +27,18 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_ROUTE)
 
 
-def each_with_each(rows: DataFrame, choices: DataFrame, column: str) -> DataFrame:
-    """Give each row once for every distinct value in the `column` of `choices`.
+def each_with_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
+    """Give each row once for every row of `choices`, for results that are meant to hold every combination.
 
-    A short list is written into the plan and unpacked beside each row, without any join. A longer one is
-    dealt into buckets of about that length, and the rows are joined to each bucket.
+    The choices are counted first. A short list is unpacked beside each row, without any join. A longer one
+    is dealt into buckets of about that length, and the rows are joined to each bucket.
     """
-    listed = [value for (value,) in choices.select(column).take(_INLINE_CHOICES + 1)]
-    if 0 < len(listed) <= _INLINE_CHOICES:
-        return rows.withColumn(column, F.explode(F.lit(listed)))
-    buckets = F.lit(choices.count() // _INLINE_CHOICES + 1)
-    dealt = choices.select(column, F.pmod(F.xxhash64(column), buckets).alias("_bucket"))
+    count = choices.count()
+    if count <= _INLINE_CHOICES:
+        listed = choices.select(F.collect_list(F.struct("*"))).scalar()
+        return rows.withColumn("_choices", listed).select("*", F.inline("_choices")).drop("_choices")
+    buckets = F.lit(count // _INLINE_CHOICES + 1)
+    dealt = choices.withColumn("_bucket", F.pmod(F.xxhash64(*choices.columns), buckets))
     return lookup(repeated(rows, buckets, "_bucket"), dealt, "_bucket", "inner").drop("_bucket")
 
 

@@ -12,6 +12,7 @@ from tillhouse.models.staging import item_price, item_quantity
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import with_costly_column
 from tillhouse.quality.checks import Frames
+from tillhouse.storage.scratch import materialize
 
 # The smallest difference that rounding an order's parts to cents cannot explain.
 MISMATCH = 0.02
@@ -57,7 +58,11 @@ def unreconciled_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def orphan_keys(marts: Frames) -> DataFrame:
-    """Each fact key that its dimension lacks, with the rows and orders that bear it."""
+    """Each fact key that its dimension lacks, with the rows and orders that bear it.
+
+    The missing keys are found among the distinct ones first. They are usually few, so the fact rows that
+    bear them can then be picked out without shuffling the facts.
+    """
     known = [
         marts[dimension].selectExpr(f"'{column}' AS column_name", f"string({column}) AS value")
         for column, dimension in _DIMENSIONS.items()
@@ -69,7 +74,9 @@ def orphan_keys(marts: Frames) -> DataFrame:
         for fact, columns in _FACT_KEYS.items()
     ]
     all_used = reduce(DataFrame.union, used).where("value IS NOT NULL")
-    orphans = lookup(all_used, reduce(DataFrame.union, known).distinct(), ["column_name", "value"], "left_anti")
+    key = ["column_name", "value"]
+    missing = materialize(all_used.select(key).distinct().join(reduce(DataFrame.union, known), key, "left_anti"))
+    orphans = lookup(all_used, missing, key, "left_semi")
     return orphans.groupBy("model", "column_name", F.col("value").alias("missing_value")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("order_count"),
