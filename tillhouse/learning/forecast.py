@@ -1,10 +1,14 @@
-"""Forecasting daily revenue and orders from a level, a fading trend and the weekly rhythm.
+"""Forecasting daily orders and revenue.
 
-All three are medians over the last weeks, so one sale day or one huge order does not carry into the forecast.
+Orders follow a level, a fading trend and the weekly rhythm. Revenue is orders times the usual order value,
+which is steadier than forecasting the noisier revenue on its own. Every part is a median over the last
+twelve weeks, so one sale day or one huge order does not carry into the forecast.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from tillhouse.storage.warehouse import Warehouse
 
 REVENUE_TREND = "activation.revenue_trend"
 ORDER_VOLUME_TREND = "activation.order_volume_trend"
+_TRENDS = {"revenue": REVENUE_TREND, "order_count": ORDER_VOLUME_TREND}
 
 HORIZON_DAYS = 90
 BACKTEST_DAYS = 28
@@ -26,7 +31,8 @@ _FEWEST_DAYS_BEFORE_BACKTEST = 56
 _GROWTH_SPAN = 42
 # Each further day keeps this much of the trend, so that a few good weeks are not projected for ever.
 _DAMPING = 0.99
-_MEASURES = ("revenue", "order_count")
+# The median of n normal values has about this variance, times their squared median deviation over n.
+_MEDIAN_VARIANCE = 3.45
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
@@ -48,67 +54,79 @@ def forecast_sales(orders: DataFrame) -> DataFrame:
     Given enough history, its last weeks also carry predictions, made only from the days before them.
     """
     history = daily_sales(orders)
-    predictions = (
-        _predictions(_fitted(history))
-        .groupBy("day")
-        .agg(*[F.expr(f"max(value) FILTER (WHERE measure = '{name}') AS predicted_{name}") for name in _MEASURES])
-    )
-    return history.join(predictions, "day", "full").selectExpr(
+    return history.join(_predictions(_fitted(_training_days(history))), "day", "full").selectExpr(
         "day",
         "order_count IS NULL AS is_forecast",
-        *[f"{name} AS actual_{name}" for name in _MEASURES],
-        *[f"predicted_{name}" for name in _MEASURES],
+        "revenue AS actual_revenue",
+        "order_count AS actual_order_count",
+        "predicted_revenue",
+        "predicted_order_count",
     )
 
 
 def train_forecast(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Store the two series that the trend cards read, and report the mean absolute error of the backtest."""
+    """Store the two series in the form of the trend cards, and report the backtest's mean absolute errors."""
     series = materialize(forecast_sales(orders))
-    errors = series.selectExpr(*[f"avg(abs(predicted_{name} - actual_{name})) AS {name}_error" for name in _MEASURES])
 
-    def trend(measure: str) -> DataFrame:
-        return series.select("day", f"actual_{measure}", f"predicted_{measure}", "is_forecast")
+    def store_and_score(measure: str) -> float | None:
+        actual, predicted = f"actual_{measure}", f"predicted_{measure}"
+        trend = warehouse.store(_TRENDS[measure], series.select("day", actual, predicted, "is_forecast"))
+        return trend.selectExpr(f"avg(abs({predicted} - {actual}))").first()[0]
 
-    writes = {
-        REVENUE_TREND: lambda: warehouse.store(REVENUE_TREND, trend("revenue")),
-        ORDER_VOLUME_TREND: lambda: warehouse.store(ORDER_VOLUME_TREND, trend("order_count")),
-        "errors": lambda: report_scores(warehouse, "sales_forecast", errors.first().asDict()),
-    }
-    run_concurrently(warehouse.spark, writes)
+    jobs = {f"{measure}_error": partial(store_and_score, measure) for measure in _TRENDS}
+    report_scores(warehouse, "sales_forecast", run_concurrently(warehouse.spark, jobs))
     return series
 
 
-def _fitted(history: DataFrame) -> DataFrame:
-    """The `level`, daily `growth` and weekday `factors` of each measure, as seen from each `origin`.
-
-    Days are counted back from the origin as their `age`, so `age div 7` is a week and `age % 7` a weekday.
-    """
+def _training_days(history: DataFrame) -> DataFrame:
+    """The days that the forecast and the backtest each learn from, with their `age` before its `origin`."""
     origins = f"stack(2, last_day, {HORIZON_DAYS}, last_day - {BACKTEST_DAYS}, {BACKTEST_DAYS})"
-    fit = ("origin", "horizon", "measure")
-    series, week = Window.partitionBy(*fit), Window.partitionBy(*fit, F.expr("age div 7"))
-    earlier_week = F.lead("week_mean", _GROWTH_SPAN).over(series.orderBy("age"))
-    factor = "coalesce(median(value / expected) FILTER (WHERE age % 7 = {} AND expected > 0), 1)"
     return (
         history.selectExpr("*", f"{origins} AS (origin, horizon)")
-        .withColumn("age", F.date_diff("origin", "day"))
+        .selectExpr("*", "datediff(origin, day) AS age", "try_divide(revenue, order_count) AS ticket")
         .where(f"age >= 0 AND age < {_FITTED_DAYS}")
         .where(f"origin = last_day OR datediff(origin, first_day) + 1 >= {_FEWEST_DAYS_BEFORE_BACKTEST}")
-        .unpivot(["origin", "horizon", "age"], list(_MEASURES), "measure", "value")
-        .repartition(*fit)
-        .withColumn("week_mean", F.avg("value").over(week))
+    )
+
+
+def _fitted(days: DataFrame) -> DataFrame:
+    """Per origin: the `level` and daily `growth` of orders, the usual `ticket`, and each weekday's own.
+
+    `trust` is the share of the differences between the weekdays' tickets that noise does not explain.
+    """
+    series = Window.partitionBy("origin")
+    week, weekday = (Window.partitionBy("origin", F.expr(part)) for part in ("age div 7", "age % 7"))
+    earlier_week = F.lead("week_mean", _GROWTH_SPAN).over(series.orderBy("age"))
+    noise = f"{_MEDIAN_VARIANCE} * pow(median(abs(ticket - weekday_ticket)), 2) / (count(*) / 7)"
+    return (
+        days.repartition("origin")
+        .withColumn("week_mean", F.avg("order_count").over(week))
         .withColumn("rise", (F.col("week_mean") - earlier_week) / _GROWTH_SPAN)
         .withColumn("growth", or_zero(F.median("rise").over(series)))
-        .withColumn("level", F.median(F.expr("week_mean + growth * (age div 7 * 7 + 3)")).over(series))
         .withColumn("expected", F.expr("week_mean + growth * (3 - age % 7)"))
-        .groupBy(*fit, "level", "growth")
-        .agg(F.array(*[F.expr(factor.format(weekday)) for weekday in range(7)]).alias("factors"))
+        .withColumn("factor", F.median(F.expr("if(expected > 0, order_count / expected, 1)")).over(weekday))
+        .withColumn("weekday_ticket", F.median("ticket").over(weekday))
+        .groupBy("origin", "horizon", "growth")
+        .agg(
+            F.expr("median(week_mean + growth * (age div 7 * 7 + 3)) AS level"),
+            F.expr("avg(factor) AS mean_factor"),
+            F.expr("median(ticket) AS ticket"),
+            F.expr(f"greatest(0, 1 - try_divide({noise}, var_pop(weekday_ticket))) AS trust"),
+            F.expr("collect_list(struct(age, struct(factor, weekday_ticket))) FILTER (WHERE age < 7) AS weekdays"),
+        )
     )
 
 
 def _predictions(fitted: DataFrame) -> DataFrame:
     trend = f"level + growth * (1 - pow({_DAMPING}D, ahead)) / (1 - {_DAMPING}D)"
-    # Medians need not average to 1, so the factors are scaled to leave the week's total alone.
-    rhythm = "try_divide(7 * factors[pmod(-ahead, 7)], aggregate(factors, 0D, (sum, factor) -> sum + factor))"
-    return fitted.withColumn("ahead", F.expr("explode(sequence(1, horizon))")).selectExpr(
-        "origin + ahead AS day", "measure", f"greatest(0D, ({trend}) * coalesce({rhythm}, 1)) AS value"
+    rhythm = "coalesce(try_divide(weekday.factor, mean_factor), 1)"
+    ticket = "ticket + trust * coalesce(weekday.weekday_ticket - ticket, 0)"
+    return (
+        fitted.withColumn("ahead", F.expr("explode(sequence(1, horizon))"))
+        .withColumn("weekday", F.expr("map_from_entries(weekdays)[pmod(-ahead, 7)]"))
+        .selectExpr(
+            "origin + ahead AS day",
+            f"greatest(0, ({trend}) * {rhythm}) AS predicted_order_count",
+            f"greatest(0, nanvl(predicted_order_count * ({ticket}), 0)) AS predicted_revenue",
+        )
     )
