@@ -34,8 +34,11 @@ def test_the_last_record_replaces_the_whole_row(store):
         ("kept", "spring", None, "kept"),
         ("new", None, None, "inserted"),
     ]
-    repeated = load_stream(store.warehouse(), api.ORDERS)
-    assert rows(repeated.table.read()) == rows(load.table.read(load.after))
+    assert load.table.count(load.after.last_write) == 2
+    for rewrite in (False, True):
+        repeated = load_stream(store.warehouse(), api.ORDERS, rewrite=rewrite)
+        assert rows(repeated.table.read()) == rows(load.table.read(load.after))
+    assert len(repeated.after.parts) == 1
 
 
 def test_rejects_are_stored_with_their_text(store):
@@ -51,16 +54,13 @@ def test_rejects_are_stored_with_their_text(store):
 
 
 def test_the_bookmark_is_saved_but_never_filters(store):
-    store.add(
-        "api_pages",
-        orders_page(1, {"orderId": "a", "creationDate": "2026-07-10"}, {"creationDate": "2026-07-30"}),
-        orders_page(2, {"orderId": "b", "creationDate": "2026-01-01"}),
-    )
-    warehouse = store.warehouse()
-    for page_id in (1, 2):
-        load = load_stream(warehouse, api.ORDERS, warehouse.landing.pages().where(f"page_id = {page_id}"))
-    assert load.table.state == {"last_page_id": 2, "bookmark": datetime(2026, 7, 10, tzinfo=UTC).timestamp()}
-    assert rows(load.table.read(), "orderid") == [("a",), ("b",)]
+    recent, keyless = {"orderId": "a", "creationDate": "2026-07-10"}, {"creationDate": "2026-07-30"}
+    for arrival in (orders_page(1, recent, keyless), orders_page(2, {"orderId": "b", "creationDate": "2026-01-01"})):
+        summary = load_streams(store.add("api_pages", arrival).warehouse(), ["orders"], new_pages_only=True)
+        assert rows(summary, "pages") == [(1,)]
+    table = store.warehouse().table("raw.raw_orders")
+    assert table.state == {"last_page_id": 2, "bookmark": datetime(2026, 7, 10, tzinfo=UTC).timestamp()}
+    assert rows(table.read(), "orderid") == [("a",), ("b",)]
 
 
 def test_each_profile_page_is_appended_once_even_if_it_comes_late(store):

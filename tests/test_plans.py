@@ -10,7 +10,6 @@ from tests.comparing import assert_same_rows, by_sql, connect, records, rows
 from tests.store import Stopped, item, order, page, sound_store
 from tillhouse import plain_sql
 from tillhouse.ingest import customer_scan
-from tillhouse.ingest.api_loads import load_stream
 from tillhouse.models import lineage
 from tillhouse.plans import queries, refresh, views
 from tillhouse.plans.build import PROMOTION_ERRORS, build
@@ -157,15 +156,16 @@ def test_a_merge_rewrites_only_the_days_that_orders_leave_or_join(store, stop_be
     delivered = [{"orderId": "moved", "authorizedDate": "2026-06-02", "items": [item("c")]}, {"orderId": "emptied"}]
     warehouse = store.add("api_pages", page(1, "orders", {"orders": delivered})).warehouse()
     build(warehouse, ORDER_FACTS)
-    changes = load_stream(warehouse, api.ORDERS).delivered_rows()
     stop_before("marts.fct_order_line")
     with pytest.raises(Stopped):
-        merge_orders(warehouse, changes)
-    merge_orders(warehouse, changes)
+        merge_orders(warehouse)
+    merge_orders(warehouse)
 
     lines = warehouse.table("marts.fct_order_line")
     assert rows(lines.read(lines.current().last_write), "order_id") == [("moved",), ("stays",), ("stays",)]
-    merge_orders(warehouse, changes)
+    assert merge_orders(warehouse).count() == 0
+    store.add("api_pages", page(2, "orders", {"orders": delivered}))
+    assert merge_orders(warehouse).count() == 2
     for fact in ORDER_FACTS:
         assert rows(ReleasedMarts(warehouse).read(fact)) == rows(lineage.Models.of(warehouse).derive(fact))
 

@@ -37,7 +37,8 @@ Options = argparse.Namespace
 
 def load_api(warehouse: Warehouse, options: Options) -> None:
     """Load the API pages into the raw tables."""
-    _show(api_loads.load_streams(warehouse, options.stream or api.STREAMS), options)
+    names = options.stream or api.STREAMS
+    _show(api_loads.load_streams(warehouse, names, new_pages_only=options.new_pages_only), options)
 
 
 def load_customer_events(warehouse: Warehouse, options: Options) -> None:
@@ -77,8 +78,8 @@ def refresh_all(warehouse: Warehouse, options: Options) -> None:
 
 
 def merge_orders(warehouse: Warehouse, options: Options) -> None:
-    """Load the order pages and update the order facts for those orders alone."""
-    order_merge.merge_orders(warehouse, api_loads.load_stream(warehouse, api.ORDERS).delivered_rows())
+    """Load the new order pages and update the order facts for those orders alone."""
+    order_merge.merge_orders(warehouse)
 
 
 def reset(warehouse: Warehouse, options: Options) -> None:
@@ -163,7 +164,9 @@ def parser() -> argparse.ArgumentParser:
         sub.add_argument("--rows", type=int, default=100, help="how many rows to print")
         return sub
 
-    command("load-api", load_api).add_argument("--stream", action="append", choices=api.STREAMS)
+    sub = command("load-api", load_api)
+    sub.add_argument("--stream", action="append", choices=api.STREAMS)
+    sub.add_argument("--new-pages-only", action="store_true", help="skip the pages up to the last one loaded")
     for name, job in (("load-customer-events", load_customer_events), ("load-traffic", load_traffic)):
         sub = command(name, job)
         sub.add_argument("--max-days", type=day_count, help="leave later file dates to the next run")

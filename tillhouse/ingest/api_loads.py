@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_time
-from tillhouse.operators.merging import latest_per_key, upserted
+from tillhouse.operators.merging import latest_per_key
 from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.rows import literal_rows
 from tillhouse.session import run_concurrently
@@ -107,30 +107,44 @@ def read_delivery(pages: DataFrame, stream: api.Stream) -> Delivery:
     return delivery
 
 
-def load_stream(warehouse: Warehouse, stream: api.Stream, pages: DataFrame | None = None) -> StreamLoad:
-    """Load one stream from `pages`, by default the landed ones.
+def load_stream(
+    warehouse: Warehouse, stream: api.Stream, after_page: int | None = None, rewrite: bool = False
+) -> StreamLoad:
+    """Load one stream's landed pages, or only those that came `after_page`.
 
-    What the latest run rejected is kept in `audit.rejected_<stream>`. The table's state holds the last
-    page seen and the stream's bookmark; neither is used to skip records.
+    An upsert writes only the delivered rows. With `rewrite` it writes the whole table, which pays off if
+    that is about to be read many times. The table's state holds the last page seen and the stream's
+    bookmark, which never filters. What is rejected is kept in `audit.rejected_<stream>`.
     """
-    delivery = read_delivery(warehouse.landing.pages() if pages is None else pages, stream)
     table = warehouse.table(f"raw.{stream.table}")
     before = table.current()
-    writes = {"rows": partial(_store, table, stream, delivery)}
+    pages = warehouse.landing.pages()
+    if after_page is not None:
+        pages = pages.where(F.col("page_id") > after_page)
+    delivery = read_delivery(pages, stream)
+
+    writes = {"rows": partial(_store, table, stream, delivery, rewrite)}
     rejects = warehouse.table(f"audit.rejected_{stream.name}")
     if delivery.has_rejects or rejects.exists():
-        writes["rejects"] = partial(rejects.replace, api.rejected(delivery.parsed))
+        rejected = api.rejected(delivery.parsed)
+        if after_page is not None and rejects.exists():
+            rejected = rejected.union(rejects.read().where(F.col("page_id") <= after_page))
+        writes["rejects"] = partial(rejects.replace, rejected)
     return StreamLoad(stream, delivery, table, before, run_concurrently(warehouse.spark, writes)["rows"])
 
 
-def load_streams(warehouse: Warehouse, names: Iterable[str] = api.STREAMS) -> DataFrame:
+def load_streams(
+    warehouse: Warehouse, names: Iterable[str] = api.STREAMS, new_pages_only: bool = False, rewrite: bool = False
+) -> DataFrame:
     """Load the named streams, by default all, side by side; returns one summary row for each.
 
     If a stream fails, the others still finish and the failure is raised afterwards.
     """
 
     def load(name: str) -> dict:
-        return load_stream(warehouse, api.STREAMS[name]).summary()
+        stream = api.STREAMS[name]
+        last_page_id = warehouse.table(f"raw.{stream.table}").state.get("last_page_id")
+        return load_stream(warehouse, stream, last_page_id if new_pages_only else None, rewrite).summary()
 
     summaries = run_concurrently(warehouse.spark, {name: partial(load, name) for name in names})
     return literal_rows(warehouse.spark, summaries.values(), _SUMMARY_SCHEMA)
@@ -142,17 +156,16 @@ def stored_rows(table: Table, stream: api.Stream, version: Version | None = None
     return table.read(version) if version.schema else literal_rows(table.spark, [], stream.table_schema)
 
 
-def _store(table: Table, stream: api.Stream, delivery: Delivery) -> Version:
+def _store(table: Table, stream: api.Stream, delivery: Delivery, rewrite: bool) -> Version:
     state = dict(table.state)
     for name, reached in (("last_page_id", delivery.last_page_id), ("bookmark", delivery.bookmark)):
         if reached is not None:
             state[name] = max(reached, state.get(name, reached))
     if delivery.records == delivery.rejected_records and table.exists():
         return table.save_state(state)
-    stored = stored_rows(table, stream)
     if stream.key:
-        return table.replace(upserted(stored, _winners(delivery, stream), stream.key), state)
-    return table.append(_unseen_records(delivery, stream, stored), state)
+        return table.upsert(_winners(delivery, stream), state, rewrite)
+    return table.append(_unseen_records(delivery, stream, stored_rows(table, stream)), state)
 
 
 def _winners(delivery: Delivery, stream: api.Stream) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -24,20 +23,24 @@ from tillhouse.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 PROMOTION_ERRORS = "audit.unreadable_promotion_times"
+# Marts note the last order page that they reflect, so that a merge can go on from there.
+LAST_ORDER_PAGE = "last_order_page"
 
 
-@dataclass(frozen=True)
 class Build:
     """One build of the models `names`, all from the same state of the raw layer."""
 
-    warehouse: Warehouse
-    models: Models
-    names: list[str]
+    def __init__(self, warehouse: Warehouse, names: list[str], as_of: date) -> None:
+        self.warehouse = warehouse
+        self.names = names
+        self.models = Models.of(warehouse, as_of)
+        self._state = {LAST_ORDER_PAGE: warehouse.table("raw.raw_orders").state.get("last_page_id")}
 
     def make(self, name: str) -> None:
         """Publish a staging model as a view, or create or replace a mart's table."""
         if name in MART_MODELS:
-            self.models[name] = self.warehouse.store(lineage.table_name(name), self.models.derive(name))
+            table = self.warehouse.table(lineage.table_name(name))
+            self.models[name] = table.read(table.replace(self.models.derive(name), self._state))
             return
         if self.names == PUBLISHED_MODELS:
             self._store_missing_event_tables(name)
@@ -82,7 +85,7 @@ def build(
     Every model is built, whatever its checks would say, and independent ones side by side. A stopped
     build leaves every mart whole and can be repeated.
     """
-    run = Build(warehouse, Models.of(warehouse, as_of), lineage.with_ancestors(names))
+    run = Build(warehouse, lineage.with_ancestors(names), as_of)
     jobs = {name: partial(run.make, name) for name in run.names}
     after = {name: lineage.parents(name) for name in run.names}
     if {"fct_order_line", "dim_customers"}.issubset(run.names):

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from tillhouse.models.lineage import PUBLISHED_MODELS, Models, parents
+from tillhouse.models.lineage import PUBLISHED_MODELS, parents
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.plans.build import Build
@@ -36,7 +36,7 @@ def build_gated(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> CheckRepor
     is only shown the new marts if all checks pass. Each model's outcome is stored in `BUILD_STATUS`; the
     returned report tells the caller whether anything failed.
     """
-    run = Build(warehouse, Models.of(warehouse, as_of), PUBLISHED_MODELS)
+    run = Build(warehouse, PUBLISHED_MODELS, as_of)
     outcomes: dict[str, Outcome] = {}
 
     def visit(name: str) -> None:

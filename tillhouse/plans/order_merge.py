@@ -7,33 +7,44 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.ingest.api_loads import load_stream
 from tillhouse.models.lineage import Models, table_name
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.build import LAST_ORDER_PAGE
 from tillhouse.plans.release import release
 from tillhouse.session import run_concurrently
+from tillhouse.sources import api
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import State, Table
 from tillhouse.storage.warehouse import Warehouse
 
 ORDER_FACTS = ("fct_customer_orders", "fct_order_line")
 
 
-def merge_orders(warehouse: Warehouse, delivered: DataFrame, facts: Sequence[str] = ORDER_FACTS) -> None:
-    """Redo the fact rows of the `delivered` raw orders, with the same result as a full rebuild.
+def merge_orders(warehouse: Warehouse, facts: Sequence[str] = ORDER_FACTS) -> DataFrame:
+    """Load the order pages that the facts don't reflect yet, and redo the fact rows of their orders.
 
-    Only these orders are parsed, and only the days that they leave or join are rewritten. Each fact
-    changes in one step, and merging the same orders again changes nothing.
+    The result is that of a full rebuild, but only these orders are parsed and only the days that they leave
+    or join are rewritten. Each fact changes in one step, together with its note of the last page it
+    reflects, so a stopped merge can be repeated. Returns the raw orders that were merged.
     """
+    tables = {fact: warehouse.table(table_name(fact)) for fact in facts}
+    reflected = [table.state.get(LAST_ORDER_PAGE) for table in tables.values()]
+    load = load_stream(warehouse, api.ORDERS, after_page=None if None in reflected else min(reflected))
+    state = {LAST_ORDER_PAGE: load.after.state.get("last_page_id")}
+
     redone = Models.of(warehouse)
-    redone["raw_orders"] = materialize(delivered)
-    run_concurrently(warehouse.spark, {fact: partial(_merge, warehouse, redone, fact) for fact in facts})
+    redone["raw_orders"] = materialize(load.delivered_rows())
+    orders = redone.derive("fct_customer_orders")
+    merges = {fact: partial(_merge, tables[fact], redone.derive(fact), orders, state) for fact in facts}
+    run_concurrently(warehouse.spark, merges)
     release(warehouse, facts)
+    return redone["raw_orders"]
 
 
-def _merge(warehouse: Warehouse, redone: Models, fact: str) -> None:
-    table = warehouse.table(table_name(fact))
-    orders = redone.derive("fct_customer_orders")
+def _merge(table: Table, new_rows: DataFrame, orders: DataFrame, state: State) -> None:
     touched = orders.select("order_id")
-    former = lookup(table.read(), touched, "order_id", "left_semi")
-    days = [day for (day,) in former.select("order_date").union(orders.select("order_date")).distinct().collect()]
+    left_days = lookup(table.read(), touched, "order_id", "left_semi").select("order_date")
+    days = [day for (day,) in left_days.union(orders.select("order_date")).distinct().collect()]
     untouched = lookup(table.read(days=days), touched, "order_id", "left_anti")
-    table.replace_days(redone.derive(fact).unionByName(untouched), days)
+    table.replace_days(new_rows.unionByName(untouched), days, state)

@@ -6,11 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ingest.api_loads import load_stream
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.plans import build, gate, order_merge, refresh
-from tillhouse.sources import api
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -49,8 +47,7 @@ def merge_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order pages into the stored line fact, and mark the lines of the orders that came again."""
     warehouse = Warehouse.scratch(spark, data_dir)
     build.build(warehouse, ["fct_order_line"])
-    delivered = load_stream(warehouse, api.ORDERS).delivered_rows()
-    order_merge.merge_orders(warehouse, delivered, ["fct_order_line"])
+    delivered = order_merge.merge_orders(warehouse, ["fct_order_line"])
     touched = delivered.selectExpr("orderid AS order_id", "true AS touched")
     return lookup(warehouse.read("marts.fct_order_line"), touched, "order_id").selectExpr(
         "order_id",

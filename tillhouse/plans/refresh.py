@@ -47,7 +47,7 @@ def refresh(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Refresh:
     built. Every step can be repeated without losing or doubling rows, so a stopped refresh is just run again.
     """
     spark, landing = warehouse.spark, warehouse.landing
-    intake = {"pages": partial(api_loads.load_streams, warehouse)}
+    intake = {"pages": partial(api_loads.load_streams, warehouse, rewrite=True)}
     if landing.has("event_lines"):
         lines = parse_lines(landing.event_arrivals().lines())
         intake["lines"] = partial(event_intake.report_rejects, warehouse, lines)

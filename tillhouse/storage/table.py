@@ -30,7 +30,7 @@ _MONTH = "_month"
 _UNDATED = "undated"
 
 # Upserts are folded into one folder once there are this many and they reach this share of the first one.
-_FOLD_AFTER_UPSERTS = 8
+_FOLD_AFTER_UPSERTS = 7
 _FOLD_AT_SHARE = 0.25
 
 
@@ -108,7 +108,7 @@ class Table:
         self.layout = layout
         self._seed = seed
         self._files = Files(spark)
-        self._newest: Version | None = None
+        self._newest = self.version(0)
 
     def version(self, number: int) -> Version:
         """An earlier or the current version; number 0 is the table before its first write."""
@@ -119,9 +119,13 @@ class Table:
 
     def current(self) -> Version:
         """The newest published version, whichever job wrote it."""
-        if self._newest is None or self._files.exists(self._version_file(self._newest.number + 1)):
-            names = self._files.sizes(f"{self.path}/versions")
-            self._newest = self.version(max((int(name.removesuffix(".json")) for name in names), default=0))
+        number, stride = self._newest.number, 1
+        # Versions have no gaps, so ever longer strides find the last one without listing them all.
+        while stride:
+            found = self._files.exists(self._version_file(number + stride))
+            number, stride = (number + stride, stride * 2) if found else (number, stride // 2)
+        if number != self._newest.number:
+            self._newest = self.version(number)
         return self._newest
 
     def exists(self) -> bool:
@@ -178,19 +182,15 @@ class Table:
         ]
         return self._publish(base, _ddl(rows), [*kept, written], state)
 
-    def upsert(self, rows: DataFrame, state: State | None = None) -> Version:
+    def upsert(self, rows: DataFrame, state: State | None = None, rewrite: bool = False) -> Version:
         """Store `rows`, one per key, in place of the stored rows with those keys.
 
-        Only `rows` are written, and readers lay them over the older ones. The table is rewritten when
-        the upserts have grown to a fair share of it, which keeps the cost per changed row constant.
+        Usually only `rows` are written, and readers lay them over the older ones. The whole table is
+        written anew if `rewrite` asks for it, or once the upserts have grown to a fair share of it.
         """
-        version = self.append(rows, state)
-        first, *upserts = version.parts
-        if len(upserts) < _FOLD_AFTER_UPSERTS:
-            return version
-        if sum(part.rows for part in upserts) < _FOLD_AT_SHARE * self.count(replace(version, parts=[first])):
-            return version
-        return self.replace(self.read(version), state)
+        if self.exists() and (rewrite or self._has_many_upserts()):
+            return self.replace(upserted(self.read(), rows, self.layout.key), state)
+        return self.append(rows, state)
 
     def save_state(self, state: State) -> Version:
         """Record progress that changed no rows."""
@@ -210,6 +210,13 @@ class Table:
         settled = {name for name in names if int(name.split("-")[0]) <= versions[0].number}
         return [f"{self.path}/data/{name}" for name in sorted(settled - in_use)]
 
+    def _has_many_upserts(self) -> bool:
+        version = self.current()
+        first, *upserts = version.parts
+        if len(upserts) < _FOLD_AFTER_UPSERTS:
+            return False
+        return sum(part.rows for part in upserts) >= _FOLD_AT_SHARE * self.count(replace(version, parts=[first]))
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
@@ -218,7 +225,9 @@ class Table:
             raise MissingTable(f"nothing is stored at {self.path}")
         key = self.layout.key
         if key and len(version.parts) > 1:
-            changes = latest_per_key(self._scan(version.schema, version.parts[1:]), key, [_WRITTEN_BY])
+            changes = self._scan(version.schema, version.parts[1:])
+            if len(version.parts) > 2:
+                changes = latest_per_key(changes, key, [_WRITTEN_BY])
             return upserted(self._scan(version.schema, version.parts[:1]), changes, key)
         return self._scan(version.schema, version.parts, None if days is None else _labels(days))
 

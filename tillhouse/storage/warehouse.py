@@ -12,8 +12,9 @@ from tillhouse.storage.table import Layout, Seed, Table
 
 LAYERS = ("raw", "marts", "cards", "activation", "live", "audit")
 
-# The physical design of the tables that grow. All other tables are small and stored as they come.
+# The physical design of the tables; those that are not listed are stored as their rows come.
 LAYOUTS = {
+    **{f"raw.{stream.table}": Layout(key=stream.key) for stream in STREAMS.values()},
     "raw.customer_events": Layout(day_column="file_date", sort_by=("user_pseudo_id", "event_datetime")),
     "raw.ga4_customer_behavior": Layout(sort_by=("user_pseudo_id",)),
     "raw.ga4_promotion_engagement": Layout(sort_by=("user_pseudo_id", "promotion_slug")),

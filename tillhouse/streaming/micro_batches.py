@@ -35,7 +35,10 @@ class MicroBatch:
         return {"batch": self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        return table.state.get("batch", -1) < self.number
+        applied = table.state.get("batch", -1)
+        if applied > self.number:
+            raise RuntimeError(f"{table.path} holds batch {applied}, but the stream's checkpoint is older")
+        return applied < self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> set[Day]:
         """Append `rows` unless this batch already did, and return the days that they lie on."""
