@@ -1,6 +1,9 @@
 """Reading times, numbers and JSON from untrusted text. The broken texts are made up for the tests."""
 
-from datetime import date, datetime
+import json
+import re
+from datetime import UTC, date, datetime
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -82,3 +85,47 @@ def test_a_bad_element_or_field_leaves_the_others_alone(spark):
     text = '[{"a": 7, "A": 8}, 3, "{\\"a\\": 1}", {"a": "x", "b": 1, "b": 2}, {"A": 9}, {"a": "\\u00e9"}]'
     field_a = json_text.json_elements("text", "struct<a:string>")["a"]
     assert_reads(spark, lambda _: field_a, {text: ["7", None, None, "x", None, "é"]})
+
+
+def damaged(originals, alphabet, count=4000):
+    """Copies of `originals` with up to three characters dropped, added or swapped."""
+    dice = Random(11)
+    texts = set()
+    for _ in range(count):
+        text = dice.choice(originals)
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(text) + 1)
+            text = text[:place] + dice.choice(("", dice.choice(alphabet))) + text[place + dice.randint(0, 1) :]
+        texts.add(text)
+    return texts
+
+
+def test_damaged_json_reads_as_in_python(spark):
+    def names(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return []
+        elements = value if isinstance(value, list) else []
+        return [element.get("a") is not None if isinstance(element, dict) else False for element in elements]
+
+    json_text.accept_repeated_keys(spark)
+    texts = damaged(['[{"a":"x","b":[1,{"a":2}]},{"a":-1.5e3}]', '[1,{"a":true},[],"a"]', "[{}]"], '[]{},:"\\ 0a')
+    has_a = F.transform(json_text.json_elements("text", "struct<a:string>")["a"], F.isnotnull)
+    assert_reads(spark, lambda _: has_a, {text: names(text) for text in texts})
+
+
+def test_damaged_times_read_as_in_python(spark):
+    def instant(text):
+        text = re.sub(r"^(\d\d)/(\d\d)/(\d{4})( \d\d:\d\d:\d\d)$", r"\3-\2-\1\4", text.strip())
+        if not re.fullmatch(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?", text):
+            return None
+        try:
+            moment = datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        return (moment.astimezone(UTC) if moment.tzinfo else moment).replace(tzinfo=None, microsecond=0)
+
+    originals = ["2024-02-29T23:59:59.5Z", "2026-06-30 00:10:00-03:30", "31/12/1999 12:00:00", "2026-01-01"]
+    texts = damaged(originals, "0123456789 -:+TZ.")
+    assert_reads(spark, times.parse_time, {text: instant(text) for text in texts})

@@ -17,6 +17,7 @@ from tillhouse.plans.gate import BUILD_STATUS, build_gated
 from tillhouse.plans.order_merge import ORDER_FACTS, merge_orders
 from tillhouse.plans.release import ReleasedMarts, superseded_folders
 from tillhouse.quality.checks import ChecksFailed
+from tillhouse.quality.suites import SUITES
 from tillhouse.sources import api
 from tillhouse.sources.events import NoEventFiles
 
@@ -90,6 +91,27 @@ def test_the_gate_passes_sound_data_and_then_skips_what_a_failure_would_spoil(st
     assert warehouse.read("raw.raw_orders").count() == 2
 
 
+def test_the_gate_agrees_with_the_definitions_on_the_sample_tables(spark, sample_data):
+    connection = connect(sample_data / "sf0.01")
+    row_counts = {model["model"]: model["row_count"] for model in by_sql(connection, "build_warehouse")}
+    failing = {(check["model"], check["column_name"], check["check_name"]) for check in failed_checks(connection)}
+
+    def outcome(name):
+        if any(outcome(parent)[1] != "passed" for parent in lineage.parents(name)):
+            return name, "skipped", None, None
+        failed = [check for check in SUITES["all"] if (check.model, check.column, check.kind) in failing]
+        own = [check.parent and outcome(check.parent[0])[1] for check in failed if check.model == name]
+        count = len(own) - own.count("skipped")
+        return name, "failed" if count else "passed", row_counts[name], count
+
+    assert rows(queries.build_with_test_gate(spark, str(sample_data / "sf0.01"))) == sorted(map(outcome, row_counts))
+
+
+def failed_checks(connection):
+    checks = [row for suite in ("staging", "dimensions", "facts") for row in by_sql(connection, f"check_{suite}")]
+    return [check for check in checks if not check["passed"]]
+
+
 def after_loading(connection, *streams):
     """Make the raw tables show the state after their loads."""
     for stream in streams:
@@ -111,8 +133,7 @@ def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, sample_da
             WHERE e IS NOT NULL AND file_date > (SELECT max(file_date) FROM web_events)"""
     )
     connection.sql("CREATE OR REPLACE VIEW web_events AS FROM all_events")
-    checks = [row for suite in ("staging", "dimensions", "facts") for row in by_sql(connection, f"check_{suite}")]
-    failed = Counter(check["model"] for check in checks if not check["passed"])
+    failed = Counter(check["model"] for check in failed_checks(connection))
     expected = [(*model.values(), failed[model["model"]]) for model in by_sql(connection, "build_warehouse")]
     expected += [("raw", name, len(connection.table(name)), 0) for name in refresh.API_TABLES]
     for name in refresh.EVENT_TABLES:

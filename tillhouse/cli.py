@@ -9,15 +9,16 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard.refresh import refresh_cards
 from tillhouse.ingest import api_loads, customer_scan, traffic_scan
 from tillhouse.learning import clusters, forecast, propensity, showcase
 from tillhouse.models.lineage import PUBLISHED_MODELS, Models
-from tillhouse.periods import DEFAULT_AS_OF, DEFAULT_PERIOD, Period
+from tillhouse.periods import Period, month_before
 from tillhouse.plans import build, gate, order_merge, refresh, release, views
 from tillhouse.quality import suites
 from tillhouse.quality.checks import ChecksFailed
@@ -152,6 +153,7 @@ def day_count(text: str) -> int:
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="tillhouse", description="An online store's data warehouse on Spark.")
     commands = top.add_subparsers(required=True, metavar="command")
+    today = datetime.now(UTC).date()
 
     def command(name: str, job: Callable[[Warehouse, Options], None], dated: bool = False):
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -160,7 +162,7 @@ def parser() -> argparse.ArgumentParser:
         if job is not query:
             sub.add_argument("--warehouse", required=True, help="the folder of the warehouse's tables")
         if dated:
-            sub.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="the day to age from")
+            sub.add_argument("--as-of", type=date.fromisoformat, default=today, help="the day that ages refer to")
         sub.add_argument("--rows", type=int, default=100, help="how many rows to print")
         return sub
 
@@ -180,10 +182,11 @@ def parser() -> argparse.ArgumentParser:
     command("merge-orders", merge_orders)
     command("reset", reset).add_argument("--confirm", action="store_true", required=True)
 
-    for name, job in (("dashboard", dashboard), ("train", train)):
-        sub = command(name, job)
-        sub.add_argument("--period", type=period, default=DEFAULT_PERIOD, metavar="START..END")
+    for_period = {"type": period, "default": month_before(today), "metavar": "START..END"}
+    command("dashboard", dashboard).add_argument("--period", **for_period)
+    sub = command("train", train)
     sub.add_argument("model", choices=_TRAINERS)
+    sub.add_argument("--period", help="the period to predict; only earlier data is learned from", **for_period)
 
     sub = command("stream", stream)
     sub.add_argument("table", choices=streams.LIVE_TABLES)
@@ -208,7 +211,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         warehouse = Warehouse.scratch(spark, options.landing)
     try:
         options.job(warehouse, options)
-    except (ChecksFailed, MissingTable, NoEventFiles) as problem:
+    except (AnalysisException, ChecksFailed, MissingTable, NoEventFiles) as problem:
         log.error("%s", problem)
         return 1
     return 0

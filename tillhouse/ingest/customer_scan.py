@@ -71,9 +71,9 @@ def scan_customer_events(
     rows = rebuild_aggregates(warehouse)
     move_cursor(warehouse, days[-1])
     matched, total = store.count(stored.last_write), store.count(stored)
-    run = ScanRun(days[0], days[-1], len(days), matched, total, rows[BEHAVIOR], rows[ENGAGEMENT])
-    log.info("scanned customer events: %s", run)
-    return run
+    log.info("scanned %d days through %s and kept %d events", len(days), days[-1], matched)
+    log.info("%d stored events give %d customers and %d engagement rows", total, rows[BEHAVIOR], rows[ENGAGEMENT])
+    return ScanRun(days[0], days[-1], len(days), matched, total, rows[BEHAVIOR], rows[ENGAGEMENT])
 
 
 def catch_up(warehouse: Warehouse, source: EventSource, days_per_run: int) -> Iterator[ScanRun]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -23,8 +23,14 @@ class Period:
         return day is not None and self.start <= day <= self.end
 
 
+def month_before(day: date) -> Period:
+    """The last full calendar month before `day`."""
+    end = day.replace(day=1) - timedelta(1)
+    return Period(end.replace(day=1), end)
+
+
 DEFAULT_AS_OF = date(2026, 7, 16)
-DEFAULT_PERIOD = Period(date(2026, 6, 1), date(2026, 6, 30))
+DEFAULT_PERIOD = month_before(DEFAULT_AS_OF)
 
 
 def dated_within(rows: DataFrame, column: str, period: Period | None) -> DataFrame:

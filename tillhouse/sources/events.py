@@ -66,7 +66,7 @@ class EventArchive:
 
     @cached_property
     def file_dates(self) -> list[date]:
-        return _distinct_dates(self._events.select("file_date"))
+        return sorted(day for (day,) in self._events.select("file_date").distinct().collect() if day)
 
     def read(self, period: Period | None = None) -> DataFrame:
         return dated_within(self._events, "file_date", period)
@@ -79,15 +79,25 @@ class EventLines:
         self._lines = lines
 
     @cached_property
+    def _name_ranges(self) -> dict[date, tuple[str, str]]:
+        """The first and last file name of each date."""
+        names = self._lines.select("file_name").distinct().groupBy(_date_in_name())
+        ranges = names.agg(F.min("file_name"), F.max("file_name")).collect()
+        return {day: (first, last) for day, first, last in ranges if day}
+
+    @property
     def file_dates(self) -> list[date]:
-        return _distinct_dates(self._lines.select("file_name").distinct().select(_date_in_name()))
+        return sorted(self._name_ranges)
 
     def lines(self) -> DataFrame:
         """Every line, also of files without a date."""
         return self._lines
 
     def read(self, period: Period | None = None) -> DataFrame:
-        return dated_within(accepted_events(parse_lines(self._lines)), "file_date", period)
+        names = [name for day, ends in self._name_ranges.items() if period is None or day in period for name in ends]
+        # Parquet can skip by a range of names, but not by a date that is computed from them.
+        in_range = F.col("file_name").between(min(names, default=""), max(names, default=""))
+        return dated_within(accepted_events(parse_lines(self._lines.where(in_range))), "file_date", period)
 
 
 class EventFiles:
@@ -186,7 +196,3 @@ def session_id() -> Column:
 
 def _date_in_name() -> Column:
     return parse_compact_date(F.regexp_extract("file_name", r"\d{8}", 0))
-
-
-def _distinct_dates(days: DataFrame) -> list[date]:
-    return sorted(day for (day,) in days.distinct().collect() if day)

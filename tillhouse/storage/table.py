@@ -61,7 +61,10 @@ class Seed:
 
 @dataclass(frozen=True)
 class Part:
-    """The output of one write: the days it still supplies and those that later writes took over."""
+    """The output of one write: the days it still supplies and those that later writes took over.
+
+    A part without a folder stands for the table's seed.
+    """
 
     version: int = 0
     folder: str | None = None
@@ -232,6 +235,8 @@ class Table:
         return self._scan(version.schema, version.parts, None if days is None else _labels(days))
 
     def _paths(self, part: Part, wanted: set[str] | None) -> list[str]:
+        if not (part.folder or self._seed):
+            raise MissingTable(f"{self.path} started from data elsewhere, which was not found")
         folder = f"{self.path}/data/{part.folder}" if part.folder else self._seed.path
         if not self.layout.day_column:
             return [folder]
