@@ -1,5 +1,6 @@
 """Learned models: good on held-out data, blind to it while training, and sane on tiny inputs."""
 
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -86,6 +87,16 @@ def test_propensity_ranks_and_matches_the_held_out_month(spark, sample_data):
     assert best == scored.groupby("customer_id").propensity.max().to_dict()
 
 
+def test_propensity_survives_an_account_with_a_third_of_all_orders(store, sample_data):
+    for name in ("web_events", "raw_profiles", "raw_promotions"):
+        shutil.copy(sample_data / "sf0.1" / f"{name}.parquet", store.data / f"{name}.parquet")
+    sales = pq.read_table(sample_data / "sf0.1" / "raw_orders.parquet").to_pylist()
+    for sale in sales[::3]:
+        sale["clientid"] = sales[0]["clientid"]
+    scores = propensity.quality(store.add("raw_orders", *sales).run(queries.campaign_propensity))
+    assert scores["area_under_roc"] >= 0.7 and 0.5 <= scores["mean_propensity"] / scores["used_share"] <= 2
+
+
 @pytest.fixture
 def past_only(store, sample_data):
     """The sample tables without the orders and files that come after the cut-off."""

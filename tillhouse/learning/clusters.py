@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import dated_buyers
 from tillhouse.functions.nulls import or_zero
+from tillhouse.learning.training import in_fixed_order
 from tillhouse.session import run_concurrently
 from tillhouse.storage.scratch import materialize_measuring
 from tillhouse.storage.warehouse import Warehouse
@@ -25,7 +26,6 @@ _DECIMALS = 6
 _RESTARTS = 4
 _MAX_ITERATIONS = 100
 _SETTLED_WITHIN = 0.003
-_POINTS_PER_TASK = 500_000
 
 
 def cluster_buyers(customers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
@@ -41,7 +41,7 @@ def cluster_buyers(customers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         for place, feature in enumerate(_FEATURES)
     ]
     placed = buyers.withColumn("features", F.array(*map(or_zero, standardised)))
-    centres = _centres(placed, clusters, tasks=seen["buyers"] // _POINTS_PER_TASK + 1)
+    centres = _centres(placed, seen["buyers"], clusters)
     by_value = sorted(centres, key=lambda centre: centre[::-1], reverse=True)
     return placed.withColumn("cluster_id", _nearest(by_value)).drop("features")
 
@@ -51,19 +51,9 @@ def train_clusters(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     return warehouse.store(TABLE, cluster_buyers(customers))
 
 
-def _centres(placed: DataFrame, clusters: int, tasks: int) -> list[list[float]]:
-    """The centres of the best of several k-means runs.
-
-    Equal buyers become one weighted point. The points are put into a fixed order and partitioning, because
-    the seeding samples per partition and must not depend on how the input happened to be split.
-    """
-    points = (
-        placed.groupBy("features")
-        .agg(F.count("*").alias("weight"))
-        .repartition(tasks, F.xxhash64("features"))
-        .sortWithinPartitions("features")
-        .persist()
-    )
+def _centres(placed: DataFrame, buyers: int, clusters: int) -> list[list[float]]:
+    """The centres of the best of several k-means runs, in which equal buyers are one weighted point."""
+    points = in_fixed_order(placed.groupBy("features").agg(F.count("*").alias("weight")), buyers).persist()
     try:
         few = points.take(clusters + 1)
         if len(few) <= clusters:

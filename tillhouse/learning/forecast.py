@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import or_zero, total
-from tillhouse.learning.scores import report_scores
+from tillhouse.learning.training import report_scores
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.session import run_concurrently
 from tillhouse.storage.scratch import materialize

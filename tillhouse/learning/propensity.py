@@ -7,14 +7,14 @@ on by one stretch, so the period's own orders are only ever used to score the re
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import or_zero
-from tillhouse.learning.scores import report_scores
+from tillhouse.learning.training import in_fixed_order, report_scores
 from tillhouse.models.events import promotion_events
 from tillhouse.models.lineage import Models
 from tillhouse.models.vocabulary import NOT_CANCELLED
@@ -137,15 +137,16 @@ def _fitted_probability(examples: DataFrame) -> Column:
     """Fit the regression and return it as an expression over `features`."""
     patterns, seen = materialize_measuring(
         examples.groupBy("features", "used").agg(F.count("*").alias("weight")),
+        patterns=F.count("*"),
         pairs=or_zero(F.sum("weight")),
         used=or_zero(F.expr("sum(if(used, weight, 0))")),
     )
     if min(seen["used"], seen["pairs"] - seen["used"]) <= len(_FEATURES):
         # With no more cases than inputs there is nothing to learn beyond the overall rate.
         return F.lit((seen["used"] + 1) / (seen["pairs"] + 2))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_RIDGE)
-    model = regression.fit(
-        patterns.select(array_to_vector("features").alias("features"), F.expr("double(used) AS label"), "weight")
+    training = in_fixed_order(patterns, seen["patterns"]).select(
+        array_to_vector("features").alias("features"), F.expr("double(used) AS label"), "weight"
     )
+    model = LogisticRegression(weightCol="weight", regParam=_RIDGE).fit(training)
     terms = [f"({weight!r}D) * features[{place}]" for place, weight in enumerate(model.coefficients.tolist())]
     return F.expr(f"1 / (1 + exp(-(({model.intercept!r}D) + {' + '.join(terms)})))")

@@ -1,9 +1,8 @@
 """Recommending products from each buyer's taste in categories.
 
-A buyer's next product is modelled as a choice of category and then of a product in it by popularity. The
-choice of category starts from the store's overall shares, worth `prior` purchases, and the buyer's own
-purchases are added to that. The prior is learned: it is the value that best predicts each training purchase
-from the buyer's other ones.
+A product's score is its share of all purchases, plus its share of its category's purchases for every product
+that the buyer took from that category. How much that taste should weigh is learned: several weights are
+tried on the last weeks before the cut-off, among them 0, which gives the plain bestsellers.
 
 Products stand on shelves in order of popularity, one shelf per category and one for the whole store. The
 best unbought products for a buyer are at the front of the store's shelf or of a shelf they bought from, so
@@ -12,13 +11,14 @@ the lists are exact for the model without scoring every product for every buyer.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
+from math import sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.learning.scores import report_scores
+from tillhouse.learning.training import report_scores
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import running_totals
@@ -31,74 +31,85 @@ TABLE = "activation.personalized_showcase"
 LIST_LENGTH = 10
 
 _WHOLE_STORE = "all"
-_PRIORS = (1, 2, 3, 5, 8, 12, 20, 35, 60, 100, 300, 1000)
+_BESTSELLERS_ONLY = 0.0
+_TASTE_WEIGHTS = (_BESTSELLERS_ONLY, 0.003, 0.01, 0.03, 0.1, 0.3)
+_VALIDATION_SPAN = timedelta(days=45)
 
 
-@dataclass(frozen=True)
-class TasteModel:
-    """Who `bought` what in training, the ranked `shelves`, and the learned `prior`."""
+def first_purchases(lines: DataFrame) -> DataFrame:
+    """When each customer first bought each product, leaving out cancelled and undated orders."""
+    return (
+        lines.where(NOT_CANCELLED)
+        .dropna(subset=["customer_id", "product_id", "order_date"])
+        .groupBy("customer_id", "product_id", "category_id")
+        .agg(F.min("order_date").alias("first_bought_on"))
+    )
 
-    bought: DataFrame
-    shelves: DataFrame
-    prior: float
 
-    def recommend(self, length: int = LIST_LENGTH) -> DataFrame:
-        """Each buyer's best products that they haven't bought. Scores compare within one buyer's list."""
-        return self._lists(_tastes(self.bought), length)
+class TasteModel:
+    """What the `first_purchases` before `cut_off` say about products and buyers."""
 
-    def bestsellers(self, length: int = LIST_LENGTH) -> DataFrame:
-        """The baseline: each buyer's unbought products that have the most buyers."""
-        return self._lists(_tastes(self.bought).where(F.col("shelf") == _WHOLE_STORE), length)
+    def __init__(self, purchases: DataFrame, cut_off: date) -> None:
+        in_training = F.col("first_bought_on") < F.lit(cut_off)
+        self._bought, self._bought_later = purchases.where(in_training), purchases.where(~in_training)
+        self._shelves = _ranked_shelves(self._bought)
 
-    def _lists(self, tastes: DataFrame, length: int) -> DataFrame:
+    def recommend(self, weight: float) -> DataFrame:
+        """Each buyer's best products that they haven't bought. Scores compare within one buyer's list."""
+        return self._lists(self._bought, [weight]).select("customer_id", "position", "product_id", "score")
+
+    def hits(self, weights: Sequence[float]) -> dict[float, int]:
+        """For each weight, the number of buyers who went on to buy a product from their list."""
+        returning = self._bought_later.select("customer_id").distinct()
+        lists = self._lists(lookup(self._bought, returning, "customer_id", "left_semi"), weights)
+        taken_up = lists.join(self._bought_later, ["customer_id", "product_id"], "left_semi")
+        counted = taken_up.groupBy("weight").agg(F.count_distinct("customer_id"))
+        return dict.fromkeys(weights, 0) | dict(counted.collect())
+
+    def _lists(self, bought: DataFrame, weights: Sequence[float]) -> DataFrame:
+        tastes = _on_shelves(bought).groupBy("customer_id", "shelf").agg(F.count("*").alias("taken"))
         # Going as many places further as the buyer took from a shelf leaves enough unbought products.
-        wanted = repeated(tastes, F.col("taken") + length, "place")
-        from_taste = f"if(shelf = '{_WHOLE_STORE}', 0, taken * shelf_share)"
-        offers = lookup(wanted, self.shelves, ["shelf", "place"], "inner").selectExpr(
-            "customer_id", "product_id", f"{from_taste} + {self.prior} * store_share AS score"
+        wanted = repeated(tastes, F.col("taken") + LIST_LENGTH, "place")
+        offers = lookup(wanted, self._shelves, ["shelf", "place"], "inner").selectExpr(
+            "customer_id", "product_id", "store_share", f"if(shelf = '{_WHOLE_STORE}', 0, taken * shelf_share) AS taste"
         )
-        owned = self.bought.select("customer_id", "product_id")
-        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+        owned = bought.selectExpr("customer_id", "product_id", "true AS owned")
+        best_first = Window.partitionBy("customer_id", "weight").orderBy(F.desc("score"), "product_id")
         return (
             offers.unionByName(owned, allowMissingColumns=True)
             .groupBy("customer_id", "product_id")
-            .agg(F.max("score").alias("score"), F.expr("any(score IS NULL) AS owned"))
-            .where("NOT owned")
-            .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
-            .where(F.col("position") <= length)
+            .agg(*[F.max(name).alias(name) for name in ("store_share", "taste", "owned")])
+            .where("owned IS NULL")
+            .withColumn("weight", F.explode(F.lit(sorted(set(weights)))))
+            .withColumn("score", F.expr("store_share + weight * taste"))
+            .withColumn("position", F.row_number().over(best_first))
+            .where(F.col("position") <= LIST_LENGTH)
         )
 
 
-def first_purchases(lines: DataFrame) -> DataFrame:
-    """When each customer first bought each product, leaving out cancelled and undated orders."""
-    return (
-        lines.where(NOT_CANCELLED)
-        .dropna(subset=["customer_id", "product_id", "order_date"])
-        .groupBy("customer_id", "product_id", "category_id")
-        .agg(F.min("order_date").alias("first_bought_on"))
-    )
-
-
-def learn_tastes(bought: DataFrame) -> TasteModel:
-    """Fit the model to rows of `first_purchases`."""
-    learned = run_concurrently(
-        bought.sparkSession, {"shelves": lambda: _ranked_shelves(bought), "prior": lambda: _best_prior(bought)}
-    )
-    return TasteModel(bought, **learned)
+def learn_taste_weight(purchases: DataFrame, cut_off: date) -> float:
+    """The weight with the most hits in the last weeks before `cut_off`, if its lead is more than chance."""
+    training = purchases.where(F.col("first_bought_on") < F.lit(cut_off))
+    hits = TasteModel(training, cut_off - _VALIDATION_SPAN).hits(_TASTE_WEIGHTS)
+    best, baseline = max(_TASTE_WEIGHTS, key=hits.get), hits[_BESTSELLERS_ONLY]
+    return best if hits[best] > baseline + 2 * sqrt(baseline) else _BESTSELLERS_ONLY
 
 
 def train_showcase(warehouse: Warehouse, lines: DataFrame, cut_off: date) -> DataFrame:
     """Learn from the purchases before `cut_off`, store the lists, and report their hits on later purchases."""
     purchases = materialize(first_purchases(lines))
-    in_training = F.col("first_bought_on") < F.lit(cut_off)
-    model = learn_tastes(purchases.where(in_training))
-    showcase = warehouse.store(TABLE, model.recommend())
-
-    later = purchases.where(~in_training)
-    lists = showcase.withColumn("learned", F.lit(True)).union(model.bestsellers().withColumn("learned", F.lit(False)))
-    hits = lists.join(later, ["customer_id", "product_id"], "left_semi").select("customer_id", "learned").distinct()
-    scores = hits.selectExpr("count_if(learned) AS hits", "count_if(NOT learned) AS bestseller_hits").first()
-    report_scores(warehouse, "personalized_showcase", {**scores.asDict(), "prior": model.prior})
+    learning = {
+        "model": lambda: TasteModel(purchases, cut_off),
+        "weight": lambda: learn_taste_weight(purchases, cut_off),
+    }
+    model, weight = run_concurrently(warehouse.spark, learning).values()
+    applying = {
+        "showcase": lambda: warehouse.store(TABLE, model.recommend(weight)),
+        "hits": lambda: model.hits([weight, _BESTSELLERS_ONLY]),
+    }
+    showcase, hits = run_concurrently(warehouse.spark, applying).values()
+    scores = {"hits": hits[weight], "bestseller_hits": hits[_BESTSELLERS_ONLY], "taste_weight": weight}
+    report_scores(warehouse, "personalized_showcase", scores)
     return showcase
 
 
@@ -107,11 +118,6 @@ def _on_shelves(bought: DataFrame) -> DataFrame:
     return bought.withColumn("shelf", F.expr(f"explode({shelves})"))
 
 
-def _tastes(bought: DataFrame) -> DataFrame:
-    """How many products each buyer has `taken` from each shelf."""
-    return _on_shelves(bought).groupBy("customer_id", "shelf").agg(F.count("*").alias("taken"))
-
-
 def _ranked_shelves(bought: DataFrame) -> DataFrame:
     """Each product's `place` on its shelves, and its share of the purchases of the shelf and of the store."""
     popularity = _on_shelves(bought).groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
@@ -126,19 +132,3 @@ def _ranked_shelves(bought: DataFrame) -> DataFrame:
             (F.col("buyers") / bought.select(F.count("*")).scalar()).alias("store_share"),
         )
     )
-
-
-def _best_prior(bought: DataFrame) -> float:
-    """The prior with the highest leave-one-out likelihood; all candidates are tried in one aggregation.
-
-    A purchase's category has the probability (others there + prior * share) / (all others + prior). The
-    rows of the categories give the numerators and those of the whole store, whose share is 1, the divisors.
-    """
-    purchases = bought.select(F.count("*")).scalar()
-    shares = _on_shelves(bought).groupBy("shelf").count().select("shelf", (F.col("count") / purchases).alias("share"))
-    likelihoods = [
-        f"nvl(sum(if(shelf = '{_WHOLE_STORE}', -taken, taken) * ln(taken - 1 + {prior} * share)), 0)"
-        for prior in _PRIORS
-    ]
-    found = lookup(_tastes(bought), shares, "shelf").selectExpr(*likelihoods).first()
-    return max(zip((round(value, 6) for value in found), _PRIORS, strict=True))[1]

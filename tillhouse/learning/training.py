@@ -1,15 +1,30 @@
-"""Keeping a record of how well each model did on data that it had not seen."""
+"""What training runs share: repeatable input, and a record of how well each model did."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.operators.rows import literal_rows
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_EXAMPLES_PER_TASK = 200_000
+
+
+def in_fixed_order(examples: DataFrame, count: int) -> DataFrame:
+    """Partition and sort about `count` examples by their content alone.
+
+    Solvers sample and add up partition by partition, so their result would otherwise depend on how the
+    input happened to be split.
+    """
+    tasks = count // _EXAMPLES_PER_TASK + 1
+    return examples.repartition(tasks, F.xxhash64(*examples.columns)).sortWithinPartitions(*examples.columns)
+
 
 def report_scores(warehouse: Warehouse, model: str, scores: Mapping[str, float | None]) -> None:
     """Log the scores of a training run and store them as `audit.<model>_scores`."""
