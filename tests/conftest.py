@@ -16,15 +16,19 @@ from tillhouse.storage.files import Files
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session whose time zone is far from UTC, so that any result that depends on it shows."""
+    """A session whose time zone is far from UTC, so that any result that depends on it shows.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

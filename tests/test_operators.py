@@ -47,19 +47,22 @@ def test_repeated_crosses_block_borders(spark):
     assert rows(copies) == [(times, copy) for times in (1, 4096, 9000) for copy in range(times)]
 
 
-def test_latest_within(spark):
-    dice = Random(1)
-    marks = [(dice.choice("aaab"), dice.randrange(-200, 200), dice.choice("xyz")) for _ in range(90)]
-    probes = [(key, at) for key in "abc" for at in range(-210, 220, 3)] + [("a", None), (None, 0), ("a", 0)]
+@pytest.mark.parametrize("step, probe_every", [(1, 3), (700, 9)])
+def test_latest_within(spark, step, probe_every):
+    dice, reach = Random(1), 10 * step
+    marks = [(dice.choice("aaab"), dice.randrange(-200, 200) * step, dice.choice("xyz")) for _ in range(150)]
+    probes = [(key, at * step) for key in "abc" for at in range(-210, 220, probe_every)]
+    probes += [("a", None), (None, 0), ("a", 0)]
     expected = set()
     for key, at in probes:
-        near = [(-time, value) for of, time, value in marks if of == key and at is not None and 0 <= at - time <= 10]
+        own = [(time, value) for of, time, value in marks if of == key and at is not None]
+        near = [(-time, value) for time, value in own if 0 <= at - time <= reach]
         expected |= {(key, at, -time, value) for time, value in sorted(near)[:1]}
 
     found = joins.latest_within(
         frame(spark, probes, "key string, at bigint").withColumn("at", F.timestamp_seconds("at")),
         frame(spark, marks, "key string, at bigint, value string").withColumn("at", F.timestamp_seconds("at")),
-        seconds=10,
+        seconds=reach,
     )
     assert rows(found.selectExpr("key", "unix_seconds(at)", "unix_seconds(mark.at)", "mark.value")) == sorted(expected)
 

@@ -162,11 +162,15 @@ def test_refresh_fails_without_event_files(store):
         refresh.refresh(store.warehouse())
 
 
-def test_merged_lines_equal_a_rebuild_from_the_loaded_orders(spark, sample_data):
+@pytest.mark.parametrize(
+    "query, fact",
+    [(queries.merge_order_lines, "fct_order_line"), (queries.merge_customer_orders, "fct_customer_orders")],
+)
+def test_a_merged_fact_equals_a_rebuild_from_the_loaded_orders(spark, sample_data, query, fact):
     connection = connect(sample_data / "sf0.01")
     touched = {row["orderid"] for row in by_sql(connection, "el_orders") if row["change"] != "kept"}
-    merged = queries.merge_order_lines(spark, str(sample_data / "sf0.01"))
-    rebuilt = by_sql(after_loading(connection, api.ORDERS), "fct_order_line")
+    merged = query(spark, str(sample_data / "sf0.01"))
+    rebuilt = by_sql(after_loading(connection, api.ORDERS), fact)
     expected = [{name: line.get(name, line["order_id"] in touched) for name in merged.columns} for line in rebuilt]
     assert_same_rows(records(merged), expected)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.comparing import rows
 from tests.store import Stopped, july
@@ -60,6 +61,19 @@ def test_a_stopped_or_failed_write_leaves_the_old_rows(spark, open_table, stop_b
     assert rows(open_table().read()) == [(0,), (1,)]
 
 
+def test_tasks_that_die_halfway_and_run_again_are_counted_once(spark, open_table):
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    unsteady = spark.range(0, 40, 1, 4).mapInArrow(dying, "id bigint")
+    table = open_table(day_column="day")
+    version = table.replace(unsteady.selectExpr("id", "DATE '2026-06-30' + int(id % 2) AS day"))
+    assert table.count() == 40 and version.days == {JUNE_30, july(1)}
+    assert rows(table.read(), "id") == [(number,) for number in range(40)]
+
+
 def test_a_published_version_cannot_be_overwritten(spark, tmp_path):
     files = Files(spark)
     files.create_text(f"{tmp_path}/1.json", "first")

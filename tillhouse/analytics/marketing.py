@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import SECONDS_PER_DAY, whole_second
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.operators.joins import latest_within, lookup
+from tillhouse.storage.scratch import materialize
 
 # Media that say the visitor came directly, or say nothing.
 DIRECT_MEDIA = ("", "(none)", "(not set)")
@@ -42,16 +43,15 @@ def last_touch_attribution(
     orders: DataFrame, customer_devices: DataFrame, events: DataFrame, lookback_days: int = 30
 ) -> DataFrame:
     """Each order with the last non-direct source that its buyer's device came from within the lookback."""
-    sourced = events.where(F.isnotnull("event_timestamp") & ~F.col("traffic_source.medium").isin(*DIRECT_MEDIA))
-    touches = lookup(sourced, customer_devices.select("user_pseudo_id").distinct(), "user_pseudo_id", "left_semi")
-    marks = touches.select(
+    tracked = events.where("user_pseudo_id != '' AND event_timestamp IS NOT NULL")
+    sourced = tracked.where(~F.col("traffic_source.medium").isin(*DIRECT_MEDIA))
+    marks = sourced.select(
         F.col("user_pseudo_id").alias("key"),
         whole_second("event_timestamp").alias("at"),
         F.expr("struct(traffic_source.medium, coalesce(traffic_source.name, '') AS name) AS value"),
     )
-    purchases = lookup(orders, customer_devices, "customer_id").selectExpr(
-        "order_id", "revenue", "user_pseudo_id AS key", "purchased_at AS at"
-    )
+    on_device = lookup(orders, customer_devices, "customer_id")
+    purchases = materialize(on_device.selectExpr("order_id", "revenue", "user_pseudo_id AS key", "purchased_at AS at"))
     last_touches = latest_within(purchases, marks, lookback_days * SECONDS_PER_DAY)
     return lookup(purchases, last_touches, ["key", "at"]).selectExpr(
         "order_id",

@@ -48,18 +48,20 @@ def latest_within(probes: DataFrame, marks: DataFrame, seconds: int) -> DataFram
     Times are whole seconds; among marks of one second the smallest value wins. The result has one row
     (key, at, mark<at, value>) per distinct probe that found a mark.
 
-    Probes and marks are not paired up. Both are reduced to one row per second and sorted into stretches
-    of `seconds`, which bounds the rows of one window however busy a key is. A probe looks back in its own
-    stretch and in the one before.
+    Probes and marks are not paired up. Of an hour in which a key has no probe only the last mark can matter,
+    and of the other hours one per second. What is left is sorted into stretches of `seconds`, which bounds
+    the rows of one window however busy a key is. A probe looks back in its own stretch and the one before.
     """
-    stretch = F.floor(F.unix_seconds("at") / seconds)
+    hour, stretch = (F.floor(F.unix_seconds("at") / length) for length in (3600, seconds))
+    asked = probes.select("key", "at").dropna()
+    probed_hours = asked.select("key", hour.alias("hour"), F.lit(True).alias("probed")).distinct()
     marked = (
-        marks.groupBy("key", "at")
-        .agg(F.min("value").alias("value"))
-        .select("key", "at", stretch.alias("stretch"), F.struct("at", "value").alias("mark"))
+        lookup(marks.withColumn("hour", hour), probed_hours, ["key", "hour"])
+        .groupBy("key", "hour", stretch.alias("stretch"), F.expr("if(probed, at, NULL)"))
+        .agg(F.expr("min(struct(-unix_seconds(at), at, value)) AS best"))
+        .selectExpr("key", "stretch", "best.at", "struct(best.at, best.value) AS mark")
     )
-    asking = probes.select("key", "at").dropna().distinct()
-    asking = asking.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+    asking = asked.distinct().withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
     so_far = (
         Window.partitionBy("key", "stretch")
         .orderBy("at", "is_probe")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.plans import build, gate, order_merge, refresh
 from tillhouse.storage.warehouse import Warehouse
@@ -29,6 +31,18 @@ def build_with_test_gate(spark: SparkSession, data_dir: str, strict: bool = Fals
     return warehouse.read(gate.BUILD_STATUS)
 
 
+def event_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both event loads on the export, and show in one row the totals that they report."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    scan, traffic = refresh.load_events(warehouse, warehouse.landing.event_history())
+    return literal_rows(
+        spark,
+        [{**asdict(scan), **asdict(traffic), "traffic_rows": traffic.rows}],
+        "days int, stored_events bigint, stored_customers bigint, engagement_rows bigint, "
+        "traffic_rows bigint, sessions bigint, cart_sessions bigint, purchasing_sessions bigint",
+    )
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Run all loads, the build and the checks, and show each table's rows and failed checks."""
     return refresh.refresh(Warehouse.scratch(spark, data_dir), as_of).tables
@@ -43,21 +57,20 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.reset_and_reload(warehouse, confirmed=True)
 
 
-def merge_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the order pages into the stored line fact, and mark the lines of the orders that came again."""
+def _merged(spark: SparkSession, data_dir: str, fact: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
-    build.build(warehouse, ["fct_order_line"])
-    delivered = order_merge.merge_orders(warehouse, ["fct_order_line"])
-    touched = delivered.selectExpr("orderid AS order_id", "true AS touched")
-    return lookup(warehouse.read("marts.fct_order_line"), touched, "order_id").selectExpr(
-        "order_id",
-        "customer_id",
-        "order_date",
-        "order_status_id",
-        "sku_id",
-        "product_id",
-        "quantity",
-        "price",
-        "line_amount",
-        "touched IS NOT NULL AS touched",
-    )
+    build.build(warehouse, [fact])
+    touched = order_merge.merge_orders(warehouse, [fact]).selectExpr("orderid AS order_id", "true AS touched")
+    return lookup(warehouse.read(f"marts.{fact}"), touched, "order_id").fillna(False, "touched")
+
+
+def merge_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order pages into the stored order fact, and mark the orders that they brought."""
+    return _merged(spark, data_dir, "fct_customer_orders")
+
+
+def merge_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order pages into the stored line fact, and mark the lines of the orders that they brought."""
+    of_order = ("order_id", "customer_id", "order_date", "order_status_id")
+    of_line = ("sku_id", "product_id", "quantity", "price", "line_amount")
+    return _merged(spark, data_dir, "fct_order_line").select(*of_order, *of_line, "touched")

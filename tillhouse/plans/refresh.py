@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.ingest import api_loads, customer_scan, event_intake, traffic_scan
+from tillhouse.ingest.customer_scan import ScanRun
+from tillhouse.ingest.traffic_scan import TrafficRun
 from tillhouse.models.lineage import MODELS, RAW, table_name
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
@@ -34,10 +36,11 @@ class Refresh:
     checks: CheckReport
 
 
-def load_events(warehouse: Warehouse, source: EventSource) -> None:
-    """Run both event loads side by side; they share no table."""
+def load_events(warehouse: Warehouse, source: EventSource) -> tuple[ScanRun | None, TrafficRun | None]:
+    """Run both event loads side by side, since they share no table, and return what each reports."""
     loads = (customer_scan.scan_customer_events, traffic_scan.load_site_traffic)
-    run_concurrently(warehouse.spark, {load: partial(load, warehouse, source) for load in loads})
+    runs = run_concurrently(warehouse.spark, {load: partial(load, warehouse, source) for load in loads})
+    return runs[customer_scan.scan_customer_events], runs[traffic_scan.load_site_traffic]
 
 
 def refresh(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Refresh:
