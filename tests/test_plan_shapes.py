@@ -54,3 +54,7 @@ def test_orders_outside_the_period_are_dropped_before_their_items_are_parsed(pla
 
 def test_order_cards_do_not_read_the_items(plan_of):
     assert "items" not in plan_of("orders_by_status")
+
+
+def test_picking_the_latest_profile_reads_only_the_columns_asked_for(plan_of):
+    assert "identity_documentid" not in plan_of("opt_in_shares")

@@ -26,18 +26,25 @@ def status_history(raw_orders: DataFrame, pages: DataFrame) -> DataFrame:
 
     before_all_pages = stored.join(mentioned, "order_id", "left_semi").withColumn(SLICE, F.lit(-1))
     observations = records.unionByName(before_all_pages, allowMissingColumns=True)
-    versions = (
-        numbered_runs(observations, "order_id", _ARRIVAL, "status")
-        .groupBy("order_id", F.expr("int(run) AS version_no"), "status")
-        .agg(F.min_by("fetched_at", F.struct(*_ARRIVAL)).alias("valid_from"), F.count("*").alias("observations"))
+    unmentioned = stored.join(mentioned, "order_id", "left_anti").selectExpr(
+        "*", "1 AS version_no", "true AS is_current", "1L AS observations"
     )
-    endings = versions.selectExpr(
-        "order_id", "version_no - 1 AS version_no", "valid_from AS valid_to", "observations AS followed_by"
-    )
-    unmentioned = stored.join(mentioned, "order_id", "left_anti")
+    versions = _versions(numbered_runs(observations, "order_id", _ARRIVAL, "status"))
+    return versions.unionByName(unmentioned, allowMissingColumns=True)
+
+
+def _versions(observations: DataFrame) -> DataFrame:
+    """One row per run. Each observation is also shown to the run before, which ends with the first of them."""
+    first_seen = f"min_by(fetched_at, struct({', '.join(_ARRIVAL)}))"
     return (
-        versions.join(endings, ["order_id", "version_no"], "left")
-        .unionByName(unmentioned.selectExpr("*", "1 AS version_no", "1L AS observations"), allowMissingColumns=True)
-        .withColumn("is_current", F.isnull("followed_by"))
-        .select("order_id", "version_no", "status", "valid_from", "valid_to", "is_current", "observations")
+        observations.selectExpr("*", "stack(2, int(run), true, int(run - 1), false) AS (version_no, own)")
+        .where("version_no > 0")
+        .groupBy("order_id", "version_no")
+        .agg(
+            F.expr("any_value(status) FILTER (WHERE own) AS status"),
+            F.expr(f"{first_seen} FILTER (WHERE own) AS valid_from"),
+            F.expr(f"{first_seen} FILTER (WHERE NOT own) AS valid_to"),
+            F.expr("every(own) AS is_current"),
+            F.expr("count_if(own) AS observations"),
+        )
     )

@@ -102,7 +102,7 @@ def _current_profiles(raw_profiles: DataFrame) -> DataFrame:
 def customer_devices(raw_profiles: DataFrame) -> DataFrame:
     """The device in each customer's current profile, for the customers who have one."""
     return (
-        _current_profiles(raw_profiles.select("identity_cdpid", "load_seq", "identity_userpseudoid"))
+        _current_profiles(raw_profiles)
         .selectExpr("identity_cdpid AS customer_id", "identity_userpseudoid AS user_pseudo_id")
         .where("customer_id IS NOT NULL AND user_pseudo_id != ''")
     )

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """The whole row that sorts last by `order` for each `key`; null is a key like any other.
 
-    The `summed` columns are instead added up over all rows of the key. Each task reduces its own rows
-    before the shuffle, so a key that repeats a lot sends one row per task.
+    `order` must be unique within a key. The `summed` columns are instead added up over all rows of the key.
+    Each task reduces its own rows before the shuffle, so a key that repeats a lot sends one row per task.
+    Columns are picked one by one, so that those which nobody asks for are not even read.
     """
-    values = [name for name in rows.columns if name != key and name not in summed]
-    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
-    reduced = rows.groupBy(key).agg(latest, *[F.sum(name).alias(name) for name in summed])
-    return reduced.select(key, "_latest.*", *summed)
+    recency = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    values = [name for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(
+        *[(F.sum(name) if name in summed else F.max_by(name, recency)).alias(name) for name in values]
+    )
 
 
 def upserted(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
