@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plain_sql
@@ -27,6 +28,11 @@ _JSON_COLUMNS = {
 }
 
 
+def on(*folders: str):
+    """Run a test once for each of these `data` folders."""
+    return pytest.mark.parametrize("data", folders, indirect=True)
+
+
 def records(frame: DataFrame) -> list[dict]:
     """A result as dictionaries, with instants as zoneless UTC times."""
     return _records(frame.toArrow())

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_store
 from tests.store import Stopped, Store
 from tillhouse.session import build_session
 from tillhouse.storage.files import Files
@@ -41,6 +42,18 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A landing folder of few and dirty rows."""
+    return awkward_store.fill(Store(spark, tmp_path_factory.mktemp("awkward"))).data
+
+
+@pytest.fixture
+def data(request: pytest.FixtureRequest, sample_data: Path) -> Path:
+    """The landing folder that a test is parametrized with: 'awkward' or a scale of the sample tables."""
+    return request.getfixturevalue("awkward_data") if request.param == "awkward" else sample_data / request.param
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty landing folder with a warehouse next to it."""

@@ -62,18 +62,24 @@ def test_quartiles_are_never_interpolated_and_whiskers_leave_outliers_out(store)
     assert rows(store.run(queries.revenue_boxplot_by_recency)) == [("0-30 dias", 6, 1.0, 2.0, 4.0, 19.0, 4.0, 4.0)]
 
 
+def card_by_sql(data, card):
+    return [row for row in by_sql(connect(data), card) if card not in MONTHLY_CARDS or row["month"] == JUNE]
+
+
 def test_stored_cards_agree_with_their_definitions(spark, sample_data):
     warehouse = Warehouse.scratch(spark, str(sample_data / "sf0.01"))
     build(warehouse, MARTS_USED)
-    counts = dict(rows(refresh_cards(warehouse)))
-    assert len(counts) == 21
-    for card, count in counts.items():
-        expected = by_sql(connect(sample_data / "sf0.01"), card)
-        expected = [row for row in expected if card not in MONTHLY_CARDS or row["month"] == JUNE]
+    for card, count in rows(refresh_cards(warehouse)):
+        expected = card_by_sql(sample_data / "sf0.01", card)
         assert count == len(expected)
         assert_same_rows(records(warehouse.read(f"cards.{card}")), expected)
 
 
+def test_all_cards_are_stored_from_awkward_rows(spark, awkward_data):
+    counts = dict(rows(queries.dashboard_refresh(spark, str(awkward_data))))
+    assert len(counts) == 21 and counts == {card: len(card_by_sql(awkward_data, card)) for card in counts}
+
+
 def test_cards_ignore_loads_that_came_after_the_build(store):
     refund = {"orderId": "first", "refundedAt": "2026-06-12", "refundValue": 4}
     warehouse = sound_store(store).add("api_pages", page(1, "orders", {"orders": [refund]})).warehouse()

@@ -4,13 +4,13 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
-from tests.comparing import by_sql, connect, records, rows
+from tests.comparing import by_sql, connect, on, records, rows
 from tests.store import event, order
 from tillhouse.analytics import estimates, queries
 
 
-def test_unique_visitors(spark, sample_data):
-    data = sample_data / "sf0.1"
+@on("sf0.1", "awkward")
+def test_unique_visitors(spark, data):
     seen = connect(data).sql(
         r"""SELECT try_strptime(event_date, '%Y%m%d')::DATE AS day, count(*), list(DISTINCT user_pseudo_id)
             FROM web_events WHERE user_pseudo_id <> '' AND event_date ~ '\d{8}' AND day IS NOT NULL GROUP BY day"""
@@ -32,12 +32,13 @@ def test_unique_visitors_skip_gaps_and_unusable_rows(store):
     assert rows(store.run(queries.approx_unique_visitors)) == expected
 
 
-def test_order_value_quantiles(spark, sample_data):
+@on("sf0.1", "awkward")
+def test_order_value_quantiles(spark, data):
     revenues = defaultdict(list)
-    for sale in by_sql(connect(sample_data / "sf0.1"), "fct_customer_orders"):
+    for sale in by_sql(connect(data), "fct_customer_orders"):
         if sale["order_date"] and sale["revenue"] is not None:
             revenues[sale["order_date"].replace(day=1), sale["channel_id"]].append(sale["revenue"])
-    found = records(queries.approx_order_value_quantiles(spark, str(sample_data / "sf0.1")))
+    found = records(queries.approx_order_value_quantiles(spark, str(data)))
     assert len(found) == len(revenues)
     for group in found:
         values = sorted(revenues[group["month"], group["channel_id"]])
@@ -59,8 +60,8 @@ def assert_frequent_items(found, views, total):
         assert views[item] >= 0.0008 * total and abs(estimate - views[item]) <= 0.0002 * total
 
 
-def test_most_viewed_items(spark, sample_data):
-    data = sample_data / "sf0.1"
+@on("sf0.1", "awkward")
+def test_most_viewed_items(spark, data):
     viewed = connect(data).sql(
         "SELECT unnest(items).item_id FROM web_events WHERE event_name IN ('view_item', 'select_item')"
     )

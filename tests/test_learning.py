@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests import awkward_store
-from tests.comparing import as_on_a_cluster, assert_same_rows, by_sql, connect, records, rows
+from tests.comparing import as_on_a_cluster, assert_same_rows, by_sql, connect, on, records, rows
 from tests.store import item, order, product, profile, sound_store
 from tillhouse.dashboard.trends import trend_window
 from tillhouse.learning import forecast, propensity, queries, showcase
@@ -22,9 +21,8 @@ MODELS = [queries.campaign_propensity, queries.customer_clusters, queries.person
 
 
 @pytest.mark.parametrize("query", MODELS)
-def test_no_data_gives_no_rows_and_awkward_data_gives_some(store, query):
+def test_no_data_gives_no_rows(store, query):
     assert store.run(query).count() == 0
-    assert awkward_store.fill(store).run(query).count() > 0
 
 
 def lowest_kmeans_cost(points, runs=10):
@@ -63,6 +61,14 @@ def test_clusters_are_settled_tight_and_repeatable(spark, sample_data):
         assert [row[-1] for row in rows(again)] == labels.tolist()
 
 
+def test_every_dated_buyer_among_awkward_rows_is_clustered(spark, awkward_data):
+    found = records(queries.customer_clusters(spark, str(awkward_data)))
+    columns = ("customer_id", "recency_days", "total_orders", "net_revenue")
+    buyers = [row for row in by_sql(connect(awkward_data), "dim_customers") if row["recency_days"] is not None]
+    assert_same_rows(found, [{column: buyer[column] for column in columns} for buyer in buyers])
+    assert {buyer["cluster_id"] for buyer in found} == set(range(6))
+
+
 @pytest.mark.parametrize("kinds", [1, 6, 7])
 def test_few_kinds_of_buyer_use_as_many_clusters_as_they_can(store, kinds):
     values = [10.0] * 40 + [10.0**kind for kind in range(1, kinds + 1)]
@@ -115,13 +121,24 @@ def test_the_future_does_not_leak_into_a_model(spark, sample_data, past_only, qu
     assert_same_rows(records(past_only.run(query).drop("used")), records(with_future))
 
 
+def test_every_pair_among_awkward_rows_gets_a_probability_and_its_outcome(spark, awkward_data):
+    connection = connect(awkward_data)
+    customers = sorted(filter(None, (row["customer_id"] for row in by_sql(connection, "dim_customers"))))
+    sales = [sale for sale in by_sql(connection, "standing_orders") if sale["order_date"] in DEFAULT_PERIOD]
+    used = {(sale["customer_id"], sale["promotion_id"]) for sale in sales}
+    scored = queries.campaign_propensity(spark, str(awkward_data)).where("propensity BETWEEN 0 AND 1")
+    expected = [(who, slug, (who, slug) in used) for who in customers for slug in ("spring", "winter")]
+    assert rows(scored.drop("propensity")) == expected
+
+
 def test_a_single_pair_gets_a_probability(store):
     assert rows(sound_store(store).run(queries.campaign_propensity)) == [("ana", "spring", pytest.approx(1 / 3), True)]
 
 
-def test_showcase_beats_the_bestsellers(spark, sample_data):
+@pytest.mark.parametrize("data, lead", [("sf0.1", 0.1), ("awkward", 0)], indirect=["data"])
+def test_showcase_lists_are_sound_and_no_worse_than_the_bestsellers(spark, data, lead):
     earlier, later = defaultdict(set), defaultdict(set)
-    for line in by_sql(connect(sample_data / "sf0.1"), "fct_order_line"):
+    for line in by_sql(connect(data), "fct_order_line"):
         usable = None not in (line["customer_id"], line["product_id"], line["order_date"], line["order_status_id"])
         if usable and line["order_status_id"] != "Cancelado":
             (earlier if line["order_date"] < CUT_OFF else later)[line["customer_id"]].add(line["product_id"])
@@ -129,21 +146,22 @@ def test_showcase_beats_the_bestsellers(spark, sample_data):
     ranking = sorted(buyers, key=lambda bought: (-buyers[bought], bought))
     baseline = {who: [top for top in ranking[: len(own) + 10] if top not in own][:10] for who, own in earlier.items()}
 
-    warehouse = Warehouse.scratch(spark, str(sample_data / "sf0.1"))
+    warehouse = Warehouse.scratch(spark, str(data))
     lists = defaultdict(list)
     for who, *entry in rows(showcase.train_showcase(warehouse, Models.of(warehouse)["fct_order_line"], CUT_OFF)):
         lists[who].append(entry)
-    assert lists.keys() == earlier.keys()
+    assert lists.keys() == {who for who in earlier if baseline[who]}
     hits = 0
     for who, entries in lists.items():
         positions, products, scores = zip(*entries, strict=True)
-        assert positions == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
-        assert len(set(products).intersection(buyers) - earlier[who]) == 10
+        assert positions == tuple(range(1, len(baseline[who]) + 1))
+        assert list(scores) == sorted(scores, reverse=True)
+        assert len(set(products).intersection(buyers) - earlier[who]) == len(baseline[who])
         hits += not later[who].isdisjoint(products)
 
     bestseller_hits = sum(not later[who].isdisjoint(products) for who, products in baseline.items())
     reported = dict(rows(warehouse.read("audit.personalized_showcase_scores")))
-    assert hits > 1.1 * bestseller_hits
+    assert hits >= (1 + lead) * bestseller_hits
     assert (reported["hits"], reported["bestseller_hits"]) == (hits, bestseller_hits)
 
 
@@ -173,6 +191,19 @@ def test_the_backtest_beats_repeating_the_last_week(spark, sample_data):
     assert trend_window(warehouse.read(forecast.REVENUE_TREND)).count() == 120
 
 
+@on("awkward", "sf0.001")
+def test_a_sparse_history_is_filled_with_zeros_and_forecast(spark, data):
+    revenue = Counter()
+    for sale in by_sql(connect(data), "standing_orders"):
+        revenue[sale["order_date"]] += sale["revenue"] or 0
+    series = queries.sales_forecast(spark, str(data)).orderBy("day").toPandas()
+    history, dated = series[:-90], sorted(filter(None, revenue))
+    assert history.day.tolist() == [dated[0] + timedelta(n) for n in range((dated[-1] - dated[0]).days + 1)]
+    assert history.actual_revenue.tolist() == pytest.approx([revenue[day] for day in history.day])
+    predictions = series[-118:][["predicted_revenue", "predicted_order_count"]].to_numpy()
+    assert np.isfinite(predictions).all() and (predictions >= 0).all()
+
+
 def daily_orders(revenues):
     first = date(2026, 1, 1)
     return [order(str(n), at=str(first + timedelta(n)), totalvalue=value) for n, value in enumerate(revenues)]

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.comparing import assert_same_rows, by_sql, connect, records, rows
+from tests.comparing import assert_same_rows, by_sql, connect, on, records, rows
 from tests.store import Stopped, item, order, page, sound_store
 from tillhouse import plain_sql
 from tillhouse.ingest import customer_scan
@@ -91,8 +91,9 @@ def test_the_gate_passes_sound_data_and_then_skips_what_a_failure_would_spoil(st
     assert warehouse.read("raw.raw_orders").count() == 2
 
 
-def test_the_gate_agrees_with_the_definitions_on_the_sample_tables(spark, sample_data):
-    connection = connect(sample_data / "sf0.01")
+@on("sf0.01", "awkward")
+def test_the_gate_agrees_with_the_definitions(spark, data):
+    connection = connect(data)
     row_counts = {model["model"]: model["row_count"] for model in by_sql(connection, "build_warehouse")}
     failing = {(check["model"], check["column_name"], check["check_name"]) for check in failed_checks(connection)}
 
@@ -104,7 +105,7 @@ def test_the_gate_agrees_with_the_definitions_on_the_sample_tables(spark, sample
         count = len(own) - own.count("skipped")
         return name, "failed" if count else "passed", row_counts[name], count
 
-    assert rows(queries.build_with_test_gate(spark, str(sample_data / "sf0.01"))) == sorted(map(outcome, row_counts))
+    assert rows(queries.build_with_test_gate(spark, str(data))) == sorted(map(outcome, row_counts))
 
 
 def failed_checks(connection):
@@ -122,8 +123,9 @@ def after_loading(connection, *streams):
     return connection
 
 
-def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, sample_data):
-    connection = after_loading(connect(sample_data / "sf0.01"), *api.STREAMS.values())
+@on("sf0.01", "awkward")
+def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, data):
+    connection = after_loading(connect(data), *api.STREAMS.values())
     one_event = "SELECT * EXCLUDE (file_date) FROM web_events LIMIT 1"
     [(shape,)] = connection.sql(f"SELECT typeof(event) FROM ({one_event}) event").fetchall()
     connection.sql(
@@ -138,7 +140,7 @@ def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, sample_da
     expected += [("raw", name, len(connection.table(name)), 0) for name in refresh.API_TABLES]
     for name in refresh.EVENT_TABLES:
         expected.append(("raw", name, len(by_sql(connection, name.replace("ga4", "load"))), 0))
-    assert rows(queries.refresh_warehouse(spark, str(sample_data / "sf0.01"))) == sorted(expected)
+    assert rows(queries.refresh_warehouse(spark, str(data))) == sorted(expected)
 
 
 def test_refresh_loads_profiles_first_and_resumes_after_a_stop(store, stop_before):
@@ -166,10 +168,11 @@ def test_refresh_fails_without_event_files(store):
     "query, fact",
     [(queries.merge_order_lines, "fct_order_line"), (queries.merge_customer_orders, "fct_customer_orders")],
 )
-def test_a_merged_fact_equals_a_rebuild_from_the_loaded_orders(spark, sample_data, query, fact):
-    connection = connect(sample_data / "sf0.01")
+@on("sf0.01", "awkward")
+def test_a_merged_fact_equals_a_rebuild_from_the_loaded_orders(spark, data, query, fact):
+    connection = connect(data)
     touched = {row["orderid"] for row in by_sql(connection, "el_orders") if row["change"] != "kept"}
-    merged = query(spark, str(sample_data / "sf0.01"))
+    merged = query(spark, str(data))
     rebuilt = by_sql(after_loading(connection, api.ORDERS), fact)
     expected = [{name: line.get(name, line["order_id"] in touched) for name in merged.columns} for line in rebuilt]
     assert_same_rows(records(merged), expected)
