@@ -181,9 +181,11 @@ def _lines(dice: Random) -> list[dict]:
         for row in events(dice, datetime(2026, 6, 4), 200, days=9)
     ]
     quoted = {"user_pseudo_id": "kiosk", "event_timestamp": "12", "geo": "nowhere", "items": 4, "event_date": 20260601}
+    session = {"key": "ga_session_id", "value": {"int_value": "x"}}
+    unconvertible = {"event_name": "purchase", "event_timestamp": "soon", "event_params": [3, session], "items": [1]}
     for name in ("events_20260610.json.gz", "copy_20260610_2.json.gz", "events_backup.json.gz", "e_20261301.gz"):
-        texts = ("", " \t", "{}", "null", "[{}]", '{"event_name":"x"', "{} {}", '{"a":1},"b":2', json.dumps(quoted))
-        lines += [{"file_name": name, "line": text} for text in texts]
+        texts = ("", " \t", "{}", "null", "[{}]", '{"event_name":"x"', "{} {}", '{"a":1},"b":2')
+        lines += [{"file_name": name, "line": as_line(line)} for line in (*texts, quoted, unconvertible)]
     return [*lines, {"file_name": "events_20260620.json.gz", "line": ""}]
 
 

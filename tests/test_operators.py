@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import as_on_a_cluster, executed_plan, rows
 from tillhouse.operators import cooccurrence, graphs, joins, merging, ordering
-from tillhouse.operators.rows import literal_rows, repeated
+from tillhouse.operators.rows import literal_rows, repeated, spread
 
 
 @pytest.fixture(autouse=True)
-def spread_out(spark):
+def without_broadcasts(spark):
     with as_on_a_cluster(spark):
         yield
 
@@ -42,6 +42,12 @@ def test_each_with_each(spark, choices):
     assert rows(paired, "id", "choice") == sorted(product(range(4), map(str, range(choices))))
 
 
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark):
+    tiny, small, large = (spark.range(0, count, 1, 1) for count in (10, 300_000, 10**12))
+    assert spread(tiny) is tiny and spread(large) is large
+    assert "RoundRobinPartitioning(2)" in executed_plan(spread(small))
+
+
 def test_repeated_crosses_block_borders(spark):
     copies = repeated(frame(spark, [(0,), (1,), (4096,), (9000,)], "times int"), F.col("times"), "copy")
     assert rows(copies) == [(times, copy) for times in (1, 4096, 9000) for copy in range(times)]

@@ -138,7 +138,7 @@ def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, data):
     failed = Counter(check["model"] for check in failed_checks(connection))
     expected = [(*model.values(), failed[model["model"]]) for model in by_sql(connection, "build_warehouse")]
     expected += [("raw", name, len(connection.table(name)), 0) for name in refresh.API_TABLES]
-    for name in refresh.EVENT_TABLES:
+    for name in lineage.EVENT_TABLES:
         expected.append(("raw", name, len(by_sql(connection, name.replace("ga4", "load"))), 0))
     assert rows(queries.refresh_warehouse(spark, str(data))) == sorted(expected)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import unfold
+from tillhouse.operators.rows import spread
 from tillhouse.sources import api
 
 _FIELD = "struct<path:string,value:variant>"
@@ -44,7 +45,7 @@ def _records(pages: DataFrame) -> DataFrame:
         F.when(F.col("stream") == stream.name, api.page_elements(stream, "variant"))
         for stream in api.STREAMS.values()
     ]
-    return pages.select("stream", "page_id", F.explode(F.coalesce(*elements)).alias("record"))
+    return spread(pages).select("stream", "page_id", F.explode(F.coalesce(*elements)).alias("record"))
 
 
 def _members(field: Column) -> Column:

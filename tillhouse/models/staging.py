@@ -13,6 +13,7 @@ from tillhouse.functions.numbers import to_integer, to_number, to_plain_int, to_
 from tillhouse.functions.times import parse_compact_date, parse_iso_date, parse_time
 from tillhouse.models.vocabulary import platform_channel
 from tillhouse.operators.merging import latest_per_key
+from tillhouse.operators.rows import spread
 
 _ORDER_ITEM = (
     "struct<itemId:string,itemName:string,brand:string,category:string,variant:string,"
@@ -65,7 +66,7 @@ def itemized_orders(raw_orders: DataFrame) -> DataFrame:
     """
     item = F.col("item")
     return (
-        _orders(raw_orders, "items")
+        _orders(spread(raw_orders), "items")
         .withColumn("item", F.explode(json_elements("items", _ORDER_ITEM)))
         .withColumns({"quantity": item_quantity(item), "price": item_price(item)})
         .selectExpr(

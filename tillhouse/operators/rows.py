@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 4096
 
+# A megabyte of compressed JSON is worth a task, while Spark makes no scan task for less than four.
+_MEGABYTE = 1024 * 1024
+_SMALLEST_SCAN_MEGABYTES = 4
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A job's few report rows as a DataFrame. Unlike `createDataFrame`, it starts no Python worker."""
@@ -19,6 +23,19 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.range(0 if text == "[]" else 1, numPartitions=1).select(F.inline(records))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to the idle cores ahead of costly work; a large one is left as it is.
+
+    Spark sizes scan tasks by bytes on disk, and JSON text compresses so well that a few megabytes of it
+    keep one task parsing for many seconds.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    megabytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // _MEGABYTE
+    return rows.repartition(min(megabytes, cores)) if 1 < megabytes < _SMALLEST_SCAN_MEGABYTES * cores else rows
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later steps mention it.
 

@@ -66,9 +66,9 @@ class Build:
 
     def _store_missing_event_tables(self, view: str) -> None:
         """Store an event table that no load has written, or each use of its view would scan the export."""
-        for source in MODELS.keys() & MODELS[view].inputs:
+        for source in set(MODELS[view].inputs).intersection(lineage.EVENT_TABLES):
             table = self.warehouse.table(lineage.table_name(source))
-            if MODELS[source].layer == lineage.RAW and not table.exists():
+            if not table.exists():
                 table.replace(self.models.derive(source))
 
     def _report_promotion_times(self) -> None:

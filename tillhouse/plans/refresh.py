@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.ingest import api_loads, customer_scan, event_intake, traffic_scan
 from tillhouse.ingest.customer_scan import ScanRun
 from tillhouse.ingest.traffic_scan import TrafficRun
-from tillhouse.models.lineage import MODELS, RAW, table_name
+from tillhouse.models.lineage import EVENT_TABLES, MODELS, RAW, table_name
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.plans.build import build
@@ -25,7 +25,6 @@ from tillhouse.storage.table import Version
 from tillhouse.storage.warehouse import Warehouse
 
 API_TABLES = [stream.table for stream in api.STREAMS.values()]
-EVENT_TABLES = ["ga4_customer_behavior", "ga4_promotion_engagement", "ga4_site_traffic"]
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_text import json_elements
 from tillhouse.models.staging import item_price, item_quantity
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import with_costly_column
+from tillhouse.operators.rows import spread, with_costly_column
 from tillhouse.quality.checks import Frames
 from tillhouse.storage.scratch import materialize
 
@@ -34,9 +34,10 @@ _FACT_KEYS = {
 def unreconciled_orders(raw_orders: DataFrame) -> DataFrame:
     """The orders without a total, without lines, or whose total isn't items plus shipping plus tax.
 
-    An order's lines are added up inside its own row, so nothing is shuffled.
+    An order's lines are added up inside its own row, so nothing is grouped or joined.
     """
-    lines = with_costly_column(raw_orders, "lines", json_elements("items", "struct<quantity:string,price:string>"))
+    items = json_elements("items", "struct<quantity:string,price:string>")
+    lines = with_costly_column(spread(raw_orders), "lines", items)
     items_value = F.aggregate("lines", F.lit(0.0), lambda value, item: value + item_quantity(item) * item_price(item))
     return (
         with_costly_column(lines, "items_value", items_value)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import parse_json
 from tillhouse.functions.numbers import to_flag, to_integer, to_number
-from tillhouse.operators.rows import with_costly_column
+from tillhouse.operators.rows import spread, with_costly_column
 
 PAGE_SCHEMA = "page_id bigint, stream string, fetched_at timestamp, body string"
 
@@ -185,7 +185,8 @@ def parse_pages(pages: DataFrame, stream: Stream) -> DataFrame:
 
     There is a row for each array element, with its `position`, and one for each page without elements.
     """
-    parsed = with_costly_column(stream.own_pages(pages), "records", page_elements(stream, _shape(stream.fields)))
+    own = spread(stream.own_pages(pages))
+    parsed = with_costly_column(own, "records", page_elements(stream, _shape(stream.fields)))
     elements = parsed.selectExpr(
         "page_id",
         "fetched_at",

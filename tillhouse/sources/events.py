@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import parse_json
 from tillhouse.functions.times import parse_compact_date
-from tillhouse.operators.rows import literal_rows, with_costly_column
+from tillhouse.operators.rows import literal_rows, spread, with_costly_column
 from tillhouse.periods import Period, dated_within
 from tillhouse.storage.files import Files
 
@@ -179,7 +179,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnotnull("event"), ACCEPTED).when(F.col("line").rlike(r"(?U)\S"), UNREADABLE).otherwise(BLANK)
     )
-    dated = lines.withColumn("file_date", _date_in_name())
+    dated = spread(lines).withColumn("file_date", _date_in_name())
     return with_costly_column(dated, "event", event).withColumn("outcome", outcome)
 
 

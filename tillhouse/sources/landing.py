@@ -71,8 +71,8 @@ class Landing:
         if folder is None:
             return self._table_stream("web_events", files_per_batch)
         lines = events.named_lines(self._stream_reader(files_per_batch).text(folder))
-        spread = lines.repartition(self.spark.sparkContext.defaultParallelism)
-        return events.accepted_events(events.parse_lines(spread))
+        dealt = lines.repartition(self.spark.sparkContext.defaultParallelism)
+        return events.accepted_events(events.parse_lines(dealt))
 
     def page_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The API's responses as a stream that picks up Parquet files as they arrive."""

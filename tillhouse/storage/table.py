@@ -8,9 +8,10 @@ Nothing is overwritten or deleted, and a table has one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -91,7 +92,7 @@ class Version:
     @property
     def last_write(self) -> Version:
         """This version narrowed to the rows that it added."""
-        return replace(self, parts=[part for part in self.parts if part.version == self.number])
+        return dataclasses.replace(self, parts=[part for part in self.parts if part.version == self.number])
 
 
 def _labels(days: Collection[Day]) -> set[str]:
@@ -175,7 +176,7 @@ class Table:
         written = self._write(base, rows)
         taken = _labels(days).union(written.days)
         kept = [
-            replace(
+            dataclasses.replace(
                 part,
                 days=sorted(set(part.days) - taken),
                 replaced_days=sorted(taken.intersection(part.days).union(part.replaced_days)),
@@ -218,7 +219,8 @@ class Table:
         first, *upserts = version.parts
         if len(upserts) < _FOLD_AFTER_UPSERTS:
             return False
-        return sum(part.rows for part in upserts) >= _FOLD_AT_SHARE * self.count(replace(version, parts=[first]))
+        older_rows = self.count(dataclasses.replace(version, parts=[first]))
+        return sum(part.rows for part in upserts) >= _FOLD_AT_SHARE * older_rows
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
@@ -280,6 +282,6 @@ class Table:
 
     def _publish(self, base: Version, schema: str | None, parts: list[Part], state: State | None) -> Version:
         version = Version(base.number + 1, schema, parts, dict(state or {}))
-        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        self._files.create_text(self._version_file(version.number), json.dumps(dataclasses.asdict(version)))
         self._newest = version
         return version
