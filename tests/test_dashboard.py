@@ -11,6 +11,7 @@ from tillhouse.dashboard.refresh import MARTS_USED, refresh_cards
 from tillhouse.ingest.api_loads import load_streams
 from tillhouse.periods import Period
 from tillhouse.plans.build import build
+from tillhouse.plans.order_merge import merge_orders
 from tillhouse.storage.table import MissingTable
 from tillhouse.storage.warehouse import Warehouse
 
@@ -80,6 +81,18 @@ def test_all_cards_are_stored_from_awkward_rows(spark, awkward_data):
     assert len(counts) == 21 and counts == {card: len(card_by_sql(awkward_data, card)) for card in counts}
 
 
+def test_the_extreme_values_of_other_systems_do_not_stop_a_merge_or_the_cards(store):
+    ends_of_time = ("0001-01-01T00:00:00+03:00", "9999-12-31T23:59:59-03:00")
+    huge = [item("sku", 2**63 - 1, 1e308)] * 2
+    sound_store(store).add("raw_orders", *[order(at, "ana", at, *huge, totalvalue=float("nan")) for at in ends_of_time])
+    moved = [{"orderId": at, "authorizedDate": ends_of_time[1], "items": huge} for at in ends_of_time]
+    warehouse = store.add("api_pages", page(1, "orders", {"orders": moved})).warehouse()
+    build(warehouse, MARTS_USED)
+    merge_orders(warehouse)
+    assert dict(rows(refresh_cards(warehouse)))["monthly_revenue"] == 2
+    assert rows(warehouse.read("cards.top_brands")) == [(1, "Acme", 10.0)]
+
+
 def test_cards_ignore_loads_that_came_after_the_build(store):
     refund = {"orderId": "first", "refundedAt": "2026-06-12", "refundValue": 4}
     warehouse = sound_store(store).add("api_pages", page(1, "orders", {"orders": [refund]})).warehouse()

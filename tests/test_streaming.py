@@ -1,5 +1,6 @@
 """Streams end up with the batch answer, however their input is cut, ordered and interrupted."""
 
+import os
 from datetime import datetime, timedelta
 from random import Random
 
@@ -10,7 +11,7 @@ from tests import awkward_store
 from tests.comparing import assert_matches_sql, connect, rows
 from tests.store import event, july, order, profile
 from tillhouse.streaming import abandoned_carts, customer_activity, orders, queries, sessions, site_traffic
-from tillhouse.streaming.streams import catch_up
+from tillhouse.streaming.streams import catch_up, start
 
 EVENT_STREAMS = [abandoned_carts.TABLE, customer_activity.TABLE, sessions.TABLE, site_traffic.TABLE]
 
@@ -82,3 +83,16 @@ def test_absurd_timestamps_do_not_stop_a_stream(store, table):
     for micros in (1_780_000_000_000_000_000, -(2**62)):
         store.add("web_events", event("phone", "2026-07-01", "add_to_cart", event_timestamp=micros))
     assert catch_up(store.warehouse(), table, files_per_batch=2).count() == (2 if table == sessions.TABLE else 1)
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(store):
+    store.export("web_events", "events_20260701.json.gz", event("phone", "2026-07-01", session=1))
+    stream = start(store.warehouse(), site_traffic.TABLE, interval="1 second")
+    try:
+        stream.processAllAvailable()
+        store.export("incoming", "events_20260702.json.gz", event("phone", "2026-07-01", "purchase", session=1))
+        os.link(store.data / "incoming/events_20260702.json.gz", store.data / "web_events/events_20260702.json.gz")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(store.warehouse().read(site_traffic.TABLE), "sessions", "purchasing_sessions") == [(1, 1)]

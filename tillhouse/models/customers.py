@@ -51,7 +51,7 @@ def customer_favorites(items: DataFrame) -> DataFrame:
     units = (
         items.unpivot(["customer_id", "quantity"], ["category", "brand"], "facet", "name")
         .groupBy("customer_id", "facet", "name")
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.try_sum("quantity").alias("units"))
     )
     best = [
         F.expr(f"min(struct(-units, name, units)) FILTER (WHERE facet = '{facet}') AS {facet}")

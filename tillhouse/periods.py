@@ -22,6 +22,9 @@ class Period:
     def __contains__(self, day: date | None) -> bool:
         return day is not None and self.start <= day <= self.end
 
+    def days(self) -> list[date]:
+        return [self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1)]
+
 
 def month_before(day: date) -> Period:
     """The last full calendar month before `day`."""

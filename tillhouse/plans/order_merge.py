@@ -45,6 +45,7 @@ def merge_orders(warehouse: Warehouse, facts: Sequence[str] = ORDER_FACTS) -> Da
 def _merge(table: Table, new_rows: DataFrame, orders: DataFrame, state: State) -> None:
     touched = orders.select("order_id")
     left_days = lookup(table.read(), touched, "order_id", "left_semi").select("order_date")
-    days = [day for (day,) in left_days.union(orders.select("order_date")).distinct().collect()]
+    changed_days = left_days.union(orders.select("order_date")).distinct()
+    days = [day for (day,) in changed_days.selectExpr("string(order_date)").collect()]
     untouched = lookup(table.read(days=days), touched, "order_id", "left_anti")
     table.replace_days(new_rows.unionByName(untouched), days, state)

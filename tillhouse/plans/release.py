@@ -52,6 +52,5 @@ class ReleasedMarts:
         if name not in self._versions:
             raise MissingTable(f"{name} has not been built")
         table = self._warehouse.table(table_name(name))
-        version = table.version(self._versions[name])
-        by_day = period and table.layout.day_column
-        return table.read(version, [day for day in version.days if day in period] if by_day else None)
+        days = period.days() if period and table.layout.day_column else None
+        return table.read(table.version(self._versions[name]), days)

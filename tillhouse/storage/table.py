@@ -23,7 +23,8 @@ from tillhouse.operators.merging import latest_per_key, upserted
 from tillhouse.operators.rows import literal_rows
 from tillhouse.storage.files import Files
 
-Day = date | None
+# A day may also be given as ISO text, which reaches years that Python's dates do not. None means undated.
+Day = date | str | None
 State = Mapping[str, Any]
 
 _WRITTEN_BY = "_version"
@@ -84,7 +85,7 @@ class Version:
     state: dict[str, Any] = field(default_factory=dict)
 
     @property
-    def days(self) -> set[Day]:
+    def days(self) -> set[date | None]:
         """The days that have rows; None stands for rows without a date."""
         labels = {label for part in self.parts for label in part.days}
         return {None if label == _UNDATED else date.fromisoformat(label) for label in labels}
@@ -96,7 +97,7 @@ class Version:
 
 
 def _labels(days: Collection[Day]) -> set[str]:
-    return {day.isoformat() if day else _UNDATED for day in days}
+    return {str(day) if day else _UNDATED for day in days}
 
 
 def _ddl(rows: DataFrame) -> str:
