@@ -115,7 +115,7 @@ def test_rejected_lines_and_files_are_stored_with_their_text(store):
     warehouse = store.warehouse()
     events = take_in(warehouse, warehouse.landing.event_arrivals().lines())
     assert rows(events, "file_date", "event_name") == [(july(16), "scroll")]
-    assert rows(warehouse.read(REJECTED_LINES)) == [
+    assert rows(warehouse.read(REJECTED_LINES), "file_name", "problem", "line") == [
         ("events_20260716.json.gz", "unreadable_line", "[]"),
         ("events_20260716.json.gz", "unreadable_line", '{"event_'),
         ("events_backup.json.gz", "undated_file", "{}"),

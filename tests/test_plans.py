@@ -146,7 +146,8 @@ def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, data):
 def test_refresh_loads_profiles_first_and_resumes_after_a_stop(store, stop_before):
     newcomer = {"identity": {"cdpId": "bia", "userPseudoId": "tablet"}}
     sound_store(store).add("api_pages", page(1, "cdp_customer_profiles", {"profiles": [newcomer]}))
-    store.export("event_lines", "events_20260611.json.gz", {"user_pseudo_id": "tablet", "event_date": "20260611"})
+    # The second line is unreadable on purpose.
+    store.export("event_lines", "events_20260611.json.gz", {"user_pseudo_id": "tablet", "event_date": "20260611"}, "?")
     stop_before("raw.ga4_site_traffic")
     with pytest.raises(Stopped):
         refresh.refresh(store.warehouse())
@@ -157,6 +158,7 @@ def test_refresh_loads_profiles_first_and_resumes_after_a_stop(store, stop_befor
     customers = store.warehouse().read("marts.dim_customers")
     assert rows(customers, "customer_id", "ga4_total_events") == [("ana", 1), ("bia", 1)]
     assert rows(refresh.refresh(store.warehouse()).tables) == rows(resumed.tables)
+    assert rows(store.warehouse().read("audit.rejected_event_lines"), "line") == [("?",)]
 
 
 def test_refresh_fails_without_event_files(store):

@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_compact_date
 from tillhouse.models.events import known_devices
-from tillhouse.sources.events import ACCEPTED, BLANK, UNREADABLE, accepted_events, parse_lines, session_id
+from tillhouse.sources.events import (
+    ACCEPTED,
+    BLANK,
+    UNREADABLE,
+    EventArchive,
+    EventFiles,
+    EventLines,
+    EventSource,
+    accepted_events,
+    parse_lines,
+    session_id,
+)
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
@@ -22,25 +33,26 @@ _IS_REJECTED = f"file_date IS NULL OR outcome = '{UNREADABLE}'"
 
 
 def take_in(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Parse `lines` once, report those that are rejected and return the events of the others."""
+    """Parse `lines` once and return their events; the rejected ones are stored in `REJECTED_LINES`."""
     parsed = materialize(parse_lines(lines).withColumn("line", F.expr(f"if({_IS_REJECTED}, line, NULL)")))
-    report_rejects(warehouse, parsed)
+    rejects = warehouse.table(REJECTED_LINES)
+    stored = rejects.replace_days(rejected_lines(parsed), days=[])
+    if count := rejects.count(stored.last_write):
+        log.warning("set aside %d event lines in %s", count, REJECTED_LINES)
     return accepted_events(parsed)
 
 
+def typed_after(warehouse: Warehouse, source: EventSource, cursor: date | None) -> EventSource:
+    """A stand-in for `source` whose files after `cursor` can be read several times without parsing again."""
+    if isinstance(source, EventFiles | EventLines):
+        return EventArchive(take_in(warehouse, source.lines(after=cursor)), source.file_dates)
+    return source
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines and all lines of undated files, with their text."""
     problem = "if(file_date IS NULL, 'undated_file', 'unreadable_line') AS problem"
-    return parsed.where(_IS_REJECTED).selectExpr("file_name", problem, "line")
-
-
-def report_rejects(warehouse: Warehouse, parsed: DataFrame) -> int:
-    """Store the rejected lines in `REJECTED_LINES` and return their number."""
-    table = warehouse.table(REJECTED_LINES)
-    count = table.count(table.replace(rejected_lines(parsed)))
-    if count:
-        log.warning("set aside %d event lines in %s", count, REJECTED_LINES)
-    return count
+    return parsed.where(_IS_REJECTED).selectExpr("file_name", "file_date", problem, "line")
 
 
 def flat_events(events: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def load_site_traffic(
     first file.
     """
     require_files(source)
-    table = warehouse.table(TRAFFIC)
-    cursor = None if full_reload else _loaded_through(table) or _greatest(table, "file_date")
-    return _load(table, source, dates_after(source, cursor, max_days), start_over=full_reload)
+    cursor = None if full_reload else read_cursor(warehouse)
+    return _load(warehouse.table(TRAFFIC), source, dates_after(source, cursor, max_days), start_over=full_reload)
 
 
 def extend_site_traffic(warehouse: Warehouse, source: EventSource) -> TrafficRun | None:
@@ -61,6 +60,12 @@ def extend_site_traffic(warehouse: Warehouse, source: EventSource) -> TrafficRun
     return _load(table, source, days, start_over=False)
 
 
+def read_cursor(warehouse: Warehouse) -> date | None:
+    """The date of the last file that the table holds."""
+    table = warehouse.table(TRAFFIC)
+    return _loaded_through(table) or _greatest(table, "file_date")
+
+
 def _loaded_through(table: Table) -> date | None:
     """The last file date that a load took, which its rows don't show if that file had no events."""
     saved = table.state.get("last_file_date")

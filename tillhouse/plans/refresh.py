@@ -20,7 +20,7 @@ from tillhouse.quality.checks import CheckReport
 from tillhouse.quality.suites import run_suite
 from tillhouse.session import run_concurrently
 from tillhouse.sources import api
-from tillhouse.sources.events import EventSource, parse_lines
+from tillhouse.sources.events import ContinuedEvents, EventSource
 from tillhouse.storage.table import Version
 from tillhouse.storage.warehouse import Warehouse
 
@@ -48,13 +48,12 @@ def refresh(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Refresh:
     Profiles are loaded before events are filtered by them, and a load that fails raises before anything is
     built. Every step can be repeated without losing or doubling rows, so a stopped refresh is just run again.
     """
-    spark, landing = warehouse.spark, warehouse.landing
-    intake = {"pages": partial(api_loads.load_streams, warehouse, rewrite=True)}
-    if landing.has("event_lines"):
-        lines = parse_lines(landing.event_arrivals().lines())
-        intake["lines"] = partial(event_intake.report_rejects, warehouse, lines)
-    run_concurrently(spark, intake)
-    load_events(warehouse, landing.all_events())
+    spark = warehouse.spark
+    intake = {
+        "pages": partial(api_loads.load_streams, warehouse, rewrite=True),
+        "events": partial(_unloaded_events, warehouse),
+    }
+    load_events(warehouse, run_concurrently(spark, intake)["events"])
 
     built = build(warehouse, as_of=as_of)
     results = run_concurrently(
@@ -74,6 +73,17 @@ def refresh(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Refresh:
     return Refresh(literal_rows(spark, rows, schema), results["checks"])
 
 
+def _unloaded_events(warehouse: Warehouse) -> EventSource:
+    """The export and its newest files, with the text that either load still needs parsed once for both."""
+    cursors = (customer_scan.read_cursor(warehouse), traffic_scan.read_cursor(warehouse))
+    loaded = None if None in cursors else min(cursors)
+    history = event_intake.typed_after(warehouse, warehouse.landing.event_history(), loaded)
+    if not warehouse.landing.has("event_lines"):
+        return history
+    covered = max(filter(None, [loaded, *history.file_dates]), default=None)
+    return ContinuedEvents(history, event_intake.typed_after(warehouse, warehouse.landing.event_arrivals(), covered))
+
+
 def reset_and_reload(warehouse: Warehouse, *, confirmed: bool = False) -> DataFrame:
     """Drop the six API tables and the staging views, and load the tables again from the pages alone.
 

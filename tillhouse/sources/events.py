@@ -59,13 +59,16 @@ class EventSource(Protocol):
 
 
 class EventArchive:
-    """Events that are already typed, with their `file_date`."""
+    """Events that are already typed, with their `file_date`. Unless given, the dates are those of the events."""
 
-    def __init__(self, events: DataFrame) -> None:
+    def __init__(self, events: DataFrame, file_dates: Sequence[date] | None = None) -> None:
         self._events = events
+        self._given_dates = file_dates
 
     @cached_property
-    def file_dates(self) -> list[date]:
+    def file_dates(self) -> Sequence[date]:
+        if self._given_dates is not None:
+            return self._given_dates
         return sorted(day for (day,) in self._events.select("file_date").distinct().collect() if day)
 
     def read(self, period: Period | None = None) -> DataFrame:
@@ -89,9 +92,9 @@ class EventLines:
     def file_dates(self) -> list[date]:
         return sorted(self._name_ranges)
 
-    def lines(self) -> DataFrame:
-        """Every line, also of files without a date."""
-        return self._lines
+    def lines(self, after: date | None = None) -> DataFrame:
+        """The lines of the files that have no date or one `after` the given one; by default all."""
+        return self._lines if after is None else self._lines.where(F.coalesce(_date_in_name() > after, F.lit(True)))
 
     def read(self, period: Period | None = None) -> DataFrame:
         names = [name for day, ends in self._name_ranges.items() if period is None or day in period for name in ends]
@@ -111,9 +114,10 @@ class EventFiles:
         self._dates = {name: day for name in self._sizes if (day := file_date(name))}
         self.file_dates = sorted(set(self._dates.values()))
 
-    def lines(self) -> DataFrame:
-        """Every line, also of files without a date."""
-        return self._lines_of(list(self._sizes))
+    def lines(self, after: date | None = None) -> DataFrame:
+        """The lines of the files that have no date or one `after` the given one; by default all."""
+        passed = {name for name, day in self._dates.items() if after and day <= after}
+        return self._lines_of([name for name in self._sizes if name not in passed])
 
     def read(self, period: Period | None = None) -> DataFrame:
         names = [name for name, day in self._dates.items() if period is None or day in period]

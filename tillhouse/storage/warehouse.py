@@ -22,6 +22,7 @@ LAYOUTS = {
     "marts.dim_products": Layout(sort_by=("sku_id",)),
     "marts.fct_customer_orders": Layout(day_column="order_date", sort_by=("order_id",)),
     "marts.fct_order_line": Layout(day_column="order_date", sort_by=("order_id",)),
+    "audit.rejected_event_lines": Layout(day_column="file_date"),
     "live.orders": Layout(key="orderid", sort_by=("orderid",)),
     "live.customer_activity": Layout(key="user_pseudo_id", sort_by=("user_pseudo_id",)),
     "live.customer_activity_events": Layout(day_column="day"),
