@@ -1,11 +1,12 @@
-"""What brought an order: the campaign behind its coupon, and the last traffic source before it."""
+"""What brought an order: the campaign behind its coupon, its affiliate, and the last traffic source before it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import SECONDS_PER_DAY, whole_second
+from tillhouse.functions.nulls import total
+from tillhouse.functions.times import SECONDS_PER_DAY, month_of, whole_second
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.operators.joins import latest_within, lookup
 from tillhouse.storage.scratch import materialize
@@ -39,6 +40,22 @@ def promotion_performance(
     return campaigns.join(exposure, "promotion_id", "left").join(use, "promotion_id", "left").fillna(0)
 
 
+def affiliate_commissions(affiliates: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """What each affiliate earned per month: its rate on the orders that weren't cancelled, less their refunds.
+
+    Undated orders form a month of their own. The commission is null for an unknown affiliate or rate.
+    """
+    monthly = (
+        orders.where(f"{NOT_CANCELLED} AND affiliate_id IS NOT NULL")
+        .join(refunds, "order_id", "left")
+        .groupBy(month_of("order_date"), "affiliate_id")
+        .agg(F.count("*").alias("orders"), (total("revenue") - total("refund_value")).alias("net_revenue"))
+    )
+    return monthly.join(affiliates, "affiliate_id", "left").selectExpr(
+        *monthly.columns, "commission_rate", "net_revenue * commission_rate AS commission"
+    )
+
+
 def last_touch_attribution(
     orders: DataFrame, customer_devices: DataFrame, events: DataFrame, lookback_days: int = 30
 ) -> DataFrame:

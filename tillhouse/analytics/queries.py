@@ -29,6 +29,14 @@ def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def affiliate_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commission that each affiliate earned per month."""
+    models = Models.over(spark, data_dir)
+    return marketing.affiliate_commissions(
+        models["stg_affiliates"], models["fct_customer_orders"], models["stg_customer_refunds"]
+    )
+
+
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its buyer's last non-direct traffic source of the 30 days before it."""
     models = Models.over(spark, data_dir)

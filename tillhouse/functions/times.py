@@ -64,6 +64,11 @@ def whole_second(micros: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_seconds(F.timestamp_micros(micros)))
 
 
+def days_between(first: Column | str, last: Column | str) -> Column:
+    """The array of all dates from `first` to `last`. Counting in days keeps time zones out of it."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month, named `month`."""
     return F.trunc(day, "month").alias("month")

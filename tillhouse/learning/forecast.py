@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import or_zero, total
+from tillhouse.functions.times import days_between
 from tillhouse.learning.training import report_scores
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.session import run_concurrently
@@ -42,9 +43,8 @@ def daily_sales(orders: DataFrame) -> DataFrame:
         .groupBy(F.col("order_date").alias("day"))
         .agg(total("revenue").alias("revenue"), F.count("*").alias("order_count"))
     )
-    calendar = sold.selectExpr("min(day) AS first_day", "max(day) AS last_day").selectExpr(
-        "*", "explode(transform(sequence(0, datediff(last_day, first_day)), days -> first_day + days)) AS day"
-    )
+    span = sold.selectExpr("min(day) AS first_day", "max(day) AS last_day")
+    calendar = span.withColumn("day", F.explode(days_between("first_day", "last_day")))
     return calendar.join(sold, "day", "left").fillna(0)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import json_elements
 from tillhouse.functions.nulls import or_zero
-from tillhouse.functions.times import utc_date
+from tillhouse.functions.times import days_between, utc_date
 from tillhouse.models.vocabulary import channel_name
 
 _SKU = "struct<itemId:string,nameComplete:string,images:array<struct<imageUrl:string>>>"
@@ -69,10 +69,9 @@ def dim_products(products: DataFrame) -> DataFrame:
 def dim_date(orders: DataFrame, traffic: DataFrame) -> DataFrame:
     """A calendar without gaps from the first to the last day that has an order or traffic."""
     observed = orders.select(utc_date("purchased_at").alias("day")).union(traffic.select("traffic_date"))
-    days = observed.selectExpr("sequence(unix_date(min(day)), unix_date(max(day))) AS days")
+    days = observed.select(days_between(F.min("day"), F.max("day")).alias("days"))
     return (
-        days.selectExpr("explode(days) AS day")
-        .selectExpr("date_from_unix_date(day) AS order_date")
+        days.selectExpr("explode(days) AS order_date")
         .selectExpr(
             "order_date",
             "year(order_date) AS year",

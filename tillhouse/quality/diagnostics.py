@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import json_elements
+from tillhouse.functions.times import days_between
 from tillhouse.models.staging import item_price, item_quantity
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import spread, with_costly_column
@@ -83,3 +84,29 @@ def orphan_keys(marts: Frames) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.min("order_id").alias("first_order_id"),
     )
+
+
+def export_health(events: DataFrame, lookback_days: int = 14) -> DataFrame:
+    """Each day of the export with its events, the usual number, and whether it is 'missing', 'thin' or 'ok'.
+
+    Cursors move past a day whose file is absent or cut short and never come back to it, so such days have
+    to be looked for. The usual number is the median of the files in the days before; under half is thin.
+    """
+    daily = materialize(events.groupBy("file_date").agg(F.count("*").alias("events")))
+    usual = (
+        daily.withColumn("ahead", F.expr(f"explode(sequence(1, {lookback_days}))"))
+        .groupBy(F.date_add("file_date", "ahead").alias("file_date"))
+        .agg(F.median("events").alias("usual_events"))
+    )
+    calendar = daily.select(days_between(F.min("file_date"), F.max("file_date")).alias("days"))
+    return (
+        calendar.select(F.explode("days").alias("file_date"))
+        .join(daily, "file_date", "left")
+        .join(usual, "file_date", "left")
+        .selectExpr(
+            "file_date",
+            "coalesce(events, 0) AS events",
+            "usual_events",
+            "if(events IS NULL, 'missing', if(2 * events < usual_events, 'thin', 'ok')) AS status",
+        )
+    )

@@ -41,3 +41,8 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers, coupons, affiliates, SKUs and categories that orders name but no dimension has."""
     return diagnostics.orphan_keys(Models.over(spark, data_dir))
+
+
+def event_export_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days of the event export whose file is missing or unusually small."""
+    return diagnostics.export_health(Landing(spark, data_dir).all_events().read())
