@@ -15,6 +15,7 @@ from tillhouse.models.vocabulary import platform_channel
 from tillhouse.operators.merging import latest_per_key
 from tillhouse.operators.rows import spread
 
+# The fields that are read from the elements of the raw tables' JSON arrays.
 _ORDER_ITEM = (
     "struct<itemId:string,itemName:string,brand:string,category:string,variant:string,"
     "quantity:string,price:string>"
@@ -23,6 +24,7 @@ _EMAIL = "struct<address:string,isPrimary:string,verified:string>"
 _PHONE = "struct<verified:string>"
 _SUBCATEGORY = "struct<id:string,name:string,children:array<struct<id:string,name:string>>>"
 
+# The business names of the raw order columns.
 _ORDER_COLUMNS = (
     "orderid AS order_id",
     "clientid AS customer_id",

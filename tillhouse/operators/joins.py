@@ -52,7 +52,8 @@ def latest_within(probes: DataFrame, marks: DataFrame, seconds: int) -> DataFram
     and of the other hours one per second. What is left is sorted into stretches of `seconds`, which bounds
     the rows of one window however busy a key is. A probe looks back in its own stretch and the one before.
     """
-    hour, stretch = (F.floor(F.unix_seconds("at") / length) for length in (3600, seconds))
+    hour = F.floor(F.unix_seconds("at") / 3600)
+    stretch = F.floor(F.unix_seconds("at") / seconds)
     asked = probes.select("key", "at").dropna()
     probed_hours = asked.select("key", hour.alias("hour"), F.lit(True).alias("probed")).distinct()
     marked = (

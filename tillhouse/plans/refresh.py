@@ -37,9 +37,12 @@ class Refresh:
 
 def load_events(warehouse: Warehouse, source: EventSource) -> tuple[ScanRun | None, TrafficRun | None]:
     """Run both event loads side by side, since they share no table, and return what each reports."""
-    loads = (customer_scan.scan_customer_events, traffic_scan.load_site_traffic)
-    runs = run_concurrently(warehouse.spark, {load: partial(load, warehouse, source) for load in loads})
-    return runs[customer_scan.scan_customer_events], runs[traffic_scan.load_site_traffic]
+    loads = {
+        "customers": partial(customer_scan.scan_customer_events, warehouse, source),
+        "traffic": partial(traffic_scan.load_site_traffic, warehouse, source),
+    }
+    runs = run_concurrently(warehouse.spark, loads)
+    return runs["customers"], runs["traffic"]
 
 
 def refresh(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Refresh:
