@@ -63,6 +63,18 @@ def test_quartiles_are_never_interpolated_and_whiskers_leave_outliers_out(store)
     assert rows(store.run(queries.revenue_boxplot_by_recency)) == [("0-30 dias", 6, 1.0, 2.0, 4.0, 19.0, 4.0, 4.0)]
 
 
+@pytest.mark.parametrize(
+    "card, first_labels",
+    [
+        (queries.cohort_retention, ["Champions", "Loyal", "Promising", "At Risk", "Hibernating", "Lost"]),
+        (queries.revenue_boxplot_by_recency, ["0-30 dias", "31-60 dias", "61-90 dias", "90+ dias"]),
+    ],
+)
+def test_cards_come_in_display_order(spark, sample_data, card, first_labels):
+    labels = [row[0] for row in card(spark, str(sample_data / "sf0.01")).collect()]
+    assert labels[: len(first_labels)] == first_labels
+
+
 def card_by_sql(data, card):
     return [row for row in by_sql(connect(data), card) if card not in MONTHLY_CARDS or row["month"] == JUNE]
 

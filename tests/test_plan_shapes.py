@@ -58,3 +58,8 @@ def test_order_cards_do_not_read_the_items(plan_of):
 
 def test_picking_the_latest_profile_reads_only_the_columns_asked_for(plan_of):
     assert "identity_documentid" not in plan_of("opt_in_shares")
+
+
+def test_top_lists_are_cut_before_they_are_shuffled(plan_of):
+    plan = plan_of("product_similarity")
+    assert re.search(r"Exchange hashpartitioning\(item#\d+, 8\).*\n.*WindowGroupLimit .* 10, Partial", plan)

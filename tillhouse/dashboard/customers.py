@@ -114,6 +114,7 @@ def revenue_boxplot_by_recency(customers: DataFrame) -> DataFrame:
             F.expr("max(net_revenue) FILTER (WHERE net_revenue <= q3 + 1.5 * (q3 - q1)) AS upper_whisker"),
         )
         .select("band", "customers", "lower_whisker", "q1", "median", "mean", "q3", "upper_whisker")
+        .orderBy("band")
     )
 
 

@@ -119,6 +119,7 @@ def move_cursor(warehouse: Warehouse, day: date | None) -> None:
 
 def recovered_events(reloaded: DataFrame, raw_profiles: DataFrame) -> DataFrame:
     """Per device, how many of the `reloaded` events the daily scans missed because its profile came later."""
+    # Counting per file first leaves even the busiest device one row per day to join.
     per_file = reloaded.groupBy("user_pseudo_id", "file_date").agg(F.count("*").alias("events"))
     known = events.known_devices(raw_profiles).withColumn("known_since", utc_date("first_loaded_at"))
     return (

@@ -78,6 +78,7 @@ def flat_events(events: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame, raw_profiles: DataFrame, scanned_through: date | None) -> DataFrame:
     """One row per file: its lines by outcome, its known and late events, and whether a scan would read it."""
     outcomes = {"blank_lines": BLANK, "events": ACCEPTED, "rejected_lines": UNREADABLE}
+    # Counting per visitor first leaves even the busiest device one row per file to join.
     per_visitor = (
         parse_lines(lines)
         .groupBy("file_name", "file_date", "event.user_pseudo_id")

@@ -74,6 +74,7 @@ class TasteModel:
             "customer_id", "product_id", "store_share", f"if(shelf = '{_WHOLE_STORE}', 0, taken * shelf_share) AS taste"
         )
         owned = bought.selectExpr("customer_id", "product_id", "true AS owned")
+        # Spark applies the limit on the position before the shuffle too, so no buyer's offers meet in one task.
         best_first = Window.partitionBy("customer_id", "weight").orderBy(F.desc("score"), "product_id")
         return (
             offers.unionByName(owned, allowMissingColumns=True)

@@ -49,6 +49,7 @@ def nearest_neighbours(memberships: DataFrame, top: int, small_basket: int = SMA
         pairs = _with_large_baskets(pairs, _in_families(members), top, highest_frequency)
 
     of_partner = frequencies.toDF("partner", "partner_frequency")
+    # Spark applies the limit on the position before the shuffle too, so a bestseller sends `top` rows per task.
     best_first = Window.partitionBy("item").orderBy(
         F.round("similarity", RANK_DECIMALS).desc(), F.desc("shared"), "partner"
     )
