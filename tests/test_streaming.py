@@ -1,5 +1,6 @@
 """Streams end up with the batch answer, however their input is cut, ordered and interrupted."""
 
+import json
 import os
 from datetime import datetime, timedelta
 from random import Random
@@ -10,7 +11,15 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward_store
 from tests.comparing import assert_matches_sql, connect, rows
 from tests.store import event, july, order, profile
-from tillhouse.streaming import abandoned_carts, customer_activity, orders, queries, sessions, site_traffic
+from tillhouse.streaming import (
+    abandoned_carts,
+    customer_activity,
+    micro_batches,
+    orders,
+    queries,
+    sessions,
+    site_traffic,
+)
 from tillhouse.streaming.streams import catch_up, start
 
 EVENT_STREAMS = [abandoned_carts.TABLE, customer_activity.TABLE, sessions.TABLE, site_traffic.TABLE]
@@ -96,3 +105,23 @@ def test_a_running_stream_picks_up_files_as_they_arrive(store):
     finally:
         stream.stop()
     assert rows(store.warehouse().read(site_traffic.TABLE), "sessions", "purchasing_sessions") == [(1, 1)]
+
+
+def test_many_small_batches_are_folded_without_changing_the_counters(store, monkeypatch):
+    monkeypatch.setattr(micro_batches, "MAX_WRITES_PER_DAY", 2)
+    store.add("raw_profiles", profile(1, "ana", "phone"))
+    for hour in (10, 11, 10, 12):
+        store.add("web_events", event("phone", f"2026-07-01 {hour}:00"))
+    live = catch_up(store.warehouse(), customer_activity.TABLE, files_per_batch=1)
+    assert rows(live, "events", "active_days") == [(3, 1)]
+    assert store.warehouse().table("live.customer_activity_events").current().writes_on([july(1)]) == 2
+
+
+def test_saved_responses_can_be_streamed(store):
+    folder = store.data / "api_pages" / "orders"
+    folder.mkdir(parents=True)
+    for page_id, status in ((12, "Faturado"), (3, "Faturando")):
+        record = {"orderId": "a", "statusDescription": status}
+        (folder / f"{page_id}.json").write_text(json.dumps({"orders": [record]}, indent=2))
+        live = catch_up(store.warehouse(), orders.TABLE)
+    assert rows(live, "statusdescription", "source_page_id", "records_seen") == [("Faturado", 12, 2)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.json_text import parse_json
 from tillhouse.functions.numbers import to_flag, to_integer, to_number
@@ -163,9 +164,9 @@ AFFILIATES = Stream(
 STREAMS = {stream.name: stream for stream in (ORDERS, PRODUCTS, PROFILES, CATEGORIES, PROMOTIONS, AFFILIATES)}
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_page_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Responses saved as `<stream>/<page_id>.json`, as pages; a file's modification time is `fetched_at`."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").selectExpr(
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").selectExpr(
         "bigint(substring_index(_metadata.file_name, '.', 1)) AS page_id",
         "element_at(split(_metadata.file_path, '/'), -2) AS stream",
         "_metadata.file_modification_time AS fetched_at",

@@ -47,7 +47,7 @@ class Landing:
     def pages(self) -> DataFrame:
         """The API's responses."""
         folder = self._plain_files("api_pages")
-        return api.read_page_files(self.spark, folder) if folder else self.table("api_pages")
+        return api.read_page_files(self.spark.read, folder) if folder else self.table("api_pages")
 
     def event_history(self) -> events.EventSource:
         """The event export so far."""
@@ -75,8 +75,11 @@ class Landing:
         return events.accepted_events(events.parse_lines(dealt))
 
     def page_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The API's responses as a stream that picks up Parquet files as they arrive."""
-        return self._table_stream("api_pages", files_per_batch)
+        """The API's responses as a stream that picks up files as they arrive."""
+        folder = self._plain_files("api_pages")
+        if folder is None:
+            return self._table_stream("api_pages", files_per_batch)
+        return api.read_page_files(self._stream_reader(files_per_batch), folder)
 
     def _plain_files(self, name: str) -> str | None:
         folder = f"{self.folder}/{name}"

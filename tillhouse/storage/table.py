@@ -95,6 +95,11 @@ class Version:
         """This version narrowed to the rows that it added."""
         return dataclasses.replace(self, parts=[part for part in self.parts if part.version == self.number])
 
+    def writes_on(self, days: Collection[Day]) -> int:
+        """How many separate writes a read of `days` has to open."""
+        labels = _labels(days)
+        return sum(not labels.isdisjoint(part.days) for part in self.parts)
+
 
 def _labels(days: Collection[Day]) -> set[str]:
     return {str(day) if day else _UNDATED for day in days}

@@ -14,6 +14,8 @@ from tillhouse.sources.landing import Landing
 from tillhouse.storage.table import Day, Table
 from tillhouse.storage.warehouse import Warehouse
 
+MAX_WRITES_PER_DAY = 16
+
 # Absurd timestamps are filed under these days, which leave room to step to a neighbouring day.
 _EARLIEST_DAY, _LATEST_DAY = "DATE '1600-01-01'", "DATE '9000-01-01'"
 
@@ -41,10 +43,17 @@ class MicroBatch:
         return applied < self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> set[Day]:
-        """Append `rows` unless this batch already did, and return the days that they lie on."""
+        """Append `rows` unless this batch already did, and return the days that they lie on.
+
+        Once many batches have added to those days, they are rewritten in one piece to stay quick to read.
+        """
         if self.is_new_to(table):
             table.append(rows, self.progress)
-        return table.current().last_write.days
+        version = table.current()
+        days = version.last_write.days
+        if version.writes_on(days) > MAX_WRITES_PER_DAY:
+            table.replace_days(table.read(days=days), days, self.progress)
+        return days
 
 
 @dataclass(frozen=True)
