@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import repeated
+from tillhouse.storage.scratch import materialize_measuring
 
 _ROUTE = "_route"
 _INLINE_CHOICES = 256
 
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `table` of their keys, spreading a hot key over many tasks.
@@ -27,6 +30,17 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_ROUTE)
 
 
+def measured_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Like `lookup`, for facts that are far dearer to shuffle than `table` is to store and measure first.
+
+    `table` is broadcast if its rows take at most `BROADCAST_BYTES` as text, and joined by a shuffle if not.
+    """
+    stored, seen = materialize_measuring(table, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    if (seen["size"] or 0) > BROADCAST_BYTES:
+        return lookup(facts, stored, on, how)
+    return facts.join(F.broadcast(stored), on, how)
+
+
 def each_with_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
     """Give each row once for every row of `choices`, for results that are meant to hold every combination.
 

@@ -38,11 +38,14 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. An existing file is never replaced."""
         system, location = self._locate(path)
         draft = self._path(location.getParent(), f"_draft-{uuid4().hex}")
         with closing(system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
