@@ -138,7 +138,7 @@ def format_chats(
     parts = _in_parts(source, turns_per_part).repartition("conv_id", "part")
     gathered = (
         with_costly_column(parts, "pieces", template.render(F.col("role"), F.col("text")))
-        .withColumn("end", F.sum(opening + content + closing).over(in_part))
+        .withColumn("end", len(template.begin) + F.sum(opening + content + closing).over(in_part))
         .groupBy("conv_id", "part")
         .agg(
             F.expr("sort_array(collect_list(struct(end, pieces, struct(role, text) AS source))) AS turns"),
