@@ -34,7 +34,7 @@ def test_unseen_spellings_and_odd_rows(spark):
 
 @pytest.mark.parametrize(
     ("texts", "labels", "share"),
-    [(["a", "b"], [], 0.5), (["a", "b"], [(0, 0), (1, 0)], 0.25), (["", None], [(0, 0), (1, 1)], 0.5)],
+    [(["a", "b"], [], 1 / 3), (["a", "b"], [(0, 0), (1, 0)], 1 / 5), (["", None], [(0, 0), (1, 1)], 2 / 5)],
 )
 def test_nothing_tells_the_classes_apart(spark, texts, labels, share):
     docs = numbered(spark, texts)

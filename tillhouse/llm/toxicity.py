@@ -50,7 +50,8 @@ def train_toxicity(
     Of more than `max_examples` labels, that many are drawn by the hash of their id. The model keeps the at most
     `max_grams` n-grams whose counts differ most significantly between the classes, and `penalty` is the weight of
     its squared norm against the summed log loss. Null ids and labels teach nothing, and a document with both
-    labels is toxic. Without examples of both classes, every text gets the smoothed share of toxic ones.
+    labels is toxic. If nothing tells the classes apart, every text gets the share of toxic examples, counting in
+    one toxic and two clean ones so that a corpus without labels passes as clean.
     """
     drawn = (
         labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
