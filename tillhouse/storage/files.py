@@ -20,6 +20,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system spelled out."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
