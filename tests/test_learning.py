@@ -11,8 +11,9 @@ import pytest
 from tests.comparing import as_on_a_cluster, assert_same_rows, by_sql, connect, on, records, rows
 from tests.store import item, order, product, profile, sound_store
 from tillhouse.dashboard.trends import trend_window
-from tillhouse.learning import forecast, propensity, queries, showcase
+from tillhouse.learning import clusters, forecast, propensity, queries, showcase
 from tillhouse.models.lineage import Models
+from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_PERIOD
 from tillhouse.storage.warehouse import Warehouse
 
@@ -78,6 +79,22 @@ def test_few_kinds_of_buyer_use_as_many_clusters_as_they_can(store, kinds):
     assert len(found) == kinds and {cluster for _, cluster in found} == set(range(min(kinds, 6)))
 
 
+def test_empty_clusters_are_seeded_anew_and_refitted(spark):
+    clouds = [{"features": [10.0 * cloud + step, 0.0], "weight": 1} for cloud in range(4) for step in (-1, 1)]
+    points = literal_rows(spark, clouds, "features array<double>, weight bigint")
+    centres = clusters.refitted(points, [[15.0, 0.0], [15.0, 0.0], [999.0, 0.0]], clusters=4)
+    assert sorted(centres) == [[0, 0], [10, 0], [20, 0], [30, 0]]
+
+
+def test_propensity_learns_from_the_months_before_one_without_coupons(store):
+    store.add("raw_profiles", *[profile(number, str(number)) for number in range(1000)])
+    store.add("raw_promotions", {"name": "Spring sale", "utmicampaign": "spring", "isactive": True})
+    uses = [(number, month) for number in range(250) for month in (1, 2, 3, 4, 6)]
+    store.add("raw_orders", *[order(f"{n}/{month}", str(n), f"2026-0{month}-15", coupon="spring") for n, month in uses])
+    scores = propensity.quality(store.run(queries.campaign_propensity))
+    assert scores["area_under_roc"] > 0.99 and 0.5 <= scores["mean_propensity"] / scores["used_share"] <= 2
+
+
 def test_propensity_ranks_and_matches_the_held_out_month(spark, sample_data):
     warehouse = Warehouse.scratch(spark, str(sample_data / "sf0.1"))
     scored = propensity.train_propensity(warehouse, DEFAULT_PERIOD).toPandas()
@@ -165,6 +182,15 @@ def test_showcase_lists_are_sound_and_no_worse_than_the_bestsellers(spark, data,
     assert (reported["hits"], reported["bestseller_hits"]) == (hits, bestseller_hits)
 
 
+def test_even_a_small_store_learns_that_taste_matters(spark):
+    bought = [(f"crowd {n}", f"hit {hit}", 1, "2026-01-01") for n in range(3) for hit in range(12)]
+    bought += [("ana", "flour", 2, "2026-01-01"), ("bia", "yeast", 2, "2026-01-01"), ("ana", "yeast", 2, "2026-05-20")]
+    columns = ("customer_id", "product_id", "category_id", "first_bought_on")
+    schema = "customer_id string, product_id string, category_id int, first_bought_on date"
+    purchases = literal_rows(spark, [dict(zip(columns, row, strict=True)) for row in bought], schema)
+    assert showcase.learn_taste_weight(purchases, CUT_OFF) > 0
+
+
 def test_a_short_catalogue_gives_short_lists(store):
     store.add("raw_products", product("a", "a", categoryid="1"), product("b", "b"), product("c", "c"))
     sales = (("ana", "2026-05-01", "ab"), ("bia", "2026-05-31", "a"), ("bia", "2026-06-01", "c"), ("caio", None, "c"))
@@ -217,6 +243,14 @@ def test_the_backtest_follows_the_week_and_sees_neither_its_own_days_nor_one_spi
     assert [value for _, value in rows(series, "day", "predicted_revenue")][56:84] == pytest.approx(week * 4)
 
 
+def test_old_weeks_count_in_the_forecast_as_much_as_the_half_life_says(store):
+    store.add("raw_orders", *daily_orders([5.0] * 210 + [9.0] * 91))
+    orders = Models.of(store.warehouse())["fct_customer_orders"]
+    for half_life_weeks, expected in ((forecast.HALF_LIFE_WEEKS, 9.0), (1000, 5.0)):
+        series = forecast.forecast_sales(orders, half_life_weeks)
+        assert set(rows(series.where("is_forecast"), "predicted_revenue")) == {(expected,)}
+
+
 @pytest.mark.parametrize("days", [1, 83])
 def test_a_short_history_is_forecast_without_a_backtest(store, days):
     series = store.add("raw_orders", *daily_orders([7.0] * days)).run(queries.sales_forecast)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from math import dist
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
@@ -59,32 +60,45 @@ def _centres(placed: DataFrame, buyers: int, clusters: int) -> list[list[float]]
         if len(few) <= clusters:
             return [point.features for point in few]
         runs = {seed: partial(_fit, points, clusters, seed) for seed in range(_RESTARTS)}
-        complete = [model for model in run_concurrently(placed.sparkSession, runs).values() if model]
+        models = run_concurrently(placed.sparkSession, runs).values()
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+        return centres if all(best.summary.clusterSizes) else refitted(points, centres, clusters)
     finally:
         points.unpersist()
-    if not complete:
-        # Distinct points are each nearest to themselves, so as centres they leave no cluster empty.
-        return [point.features for point in few[:clusters]]
-    best = min(complete, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel | None:
-    """One run, or None if it leaves a cluster empty.
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    kmeans = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_SETTLED_WITHIN)
+    return kmeans.fit(points)
 
-    The default seeding can find too few centres among a handful of far-flung points, so one run draws
-    its centres at random instead.
-    """
-    seeding = "k-means||" if seed else "random"
-    kmeans = KMeans(k=clusters, seed=seed, initMode=seeding, weightCol="weight")
-    model = kmeans.setMaxIter(_MAX_ITERATIONS).setTol(_SETTLED_WITHIN).fit(points)
-    return model if all(model.summary.clusterSizes) else None
 
+def refitted(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Go on with k-means from `centres` that leave clusters empty, until all are in use and have settled.
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    An empty cluster starts again at the point that is farthest from its centre. That lowers the cost, as every
+    other step does, so the loop ends. There must be more distinct (features, weight) points than clusters.
+    """
+    mean = ", ".join(f"sum(weight * features[{place}]) / sum(weight)" for place in range(len(centres[0])))
+    while True:
+        in_use = points.groupBy(_nearest(centres)).agg(F.expr(f"array({mean})")).collect()
+        means = [centre for _, centre in sorted(in_use)]
+        if len(means) < clusters:
+            farthest = F.max(F.struct(F.array_min(_distances(means)), "features"))["features"]
+            means.append(points.select(farthest).first()[0])
+        elif max(map(dist, means, centres)) <= _SETTLED_WITHIN:
+            return centres
+        centres = means
+
+
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
     distances = ", ".join(
         " + ".join(f"pow(features[{place}] - ({value!r}D), 2)" for place, value in enumerate(centre))
         for centre in centres
     )
-    listed = F.expr(f"array({distances or '0D'})")
+    return F.expr(f"array({distances or '0D'})")
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    listed = _distances(centres)
     return (F.array_position(listed, F.array_min(listed)) - 1).cast("int")

@@ -1,8 +1,8 @@
 """Forecasting daily orders and revenue.
 
 Orders follow a level, a fading trend and the weekly rhythm. Revenue is orders times the usual order value,
-which is steadier than forecasting the noisier revenue on its own. Every part is a median over the last
-twelve weeks, so one sale day or one huge order does not carry into the forecast.
+which is steadier than forecasting the noisier revenue on its own. Every part is a median over the whole
+history, so one sale day or one huge order does not carry into the forecast. Recent weeks weigh more in it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _TRENDS = {"revenue": REVENUE_TREND, "order_count": ORDER_VOLUME_TREND}
 
 HORIZON_DAYS = 90
 BACKTEST_DAYS = 28
-_FITTED_DAYS = 84
+HALF_LIFE_WEEKS = 5
 _FEWEST_DAYS_BEFORE_BACKTEST = 56
 # Growth is measured between weeks that lie this many days apart.
 _GROWTH_SPAN = 42
@@ -48,13 +48,14 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     return calendar.join(sold, "day", "left").fillna(0)
 
 
-def forecast_sales(orders: DataFrame) -> DataFrame:
-    """The daily history followed by the forecast.
+def forecast_sales(orders: DataFrame, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
+    """The daily history followed by the forecast, in which a week's weight halves every `half_life_weeks`.
 
     Given enough history, its last weeks also carry predictions, made only from the days before them.
     """
     history = daily_sales(orders)
-    return history.join(_predictions(_fitted(_training_days(history))), "day", "full").selectExpr(
+    predictions = _predictions(_fitted(_training_days(history, half_life_weeks)))
+    return history.join(predictions, "day", "full").selectExpr(
         "day",
         "order_count IS NULL AS is_forecast",
         "revenue AS actual_revenue",
@@ -78,17 +79,23 @@ def train_forecast(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return series
 
 
-def _training_days(history: DataFrame) -> DataFrame:
+def _training_days(history: DataFrame, half_life_weeks: float) -> DataFrame:
     """The days that the forecast and the backtest each learn from, with their `age` before its `origin`."""
     origins = f"stack(2, last_day, {HORIZON_DAYS}, last_day - {BACKTEST_DAYS}, {BACKTEST_DAYS})"
     return (
         history.selectExpr("*", f"{origins} AS (origin, horizon)")
         .selectExpr("*", "datediff(origin, day) AS age", "try_divide(revenue, order_count) AS ticket")
-        .where(f"age >= 0 AND age < {_FITTED_DAYS}")
+        .where("age >= 0")
+        .withColumn("weight", F.expr(f"1 + floor(1e9 * pow(0.5, age div 7 / {half_life_weeks}))"))
         .where(f"origin = last_day OR datediff(origin, first_day) + 1 >= {_FEWEST_DAYS_BEFORE_BACKTEST}")
     )
 
 
+def _median(value: str) -> str:
+    """The weighted median, for which Spark takes whole numbers as weights."""
+    return f"percentile({value}, 0.5, weight)"
+
+
 def _fitted(days: DataFrame) -> DataFrame:
     """Per origin: the `level` and daily `growth` of orders, the usual `ticket`, and each weekday's own.
 
@@ -97,20 +104,21 @@ def _fitted(days: DataFrame) -> DataFrame:
     series = Window.partitionBy("origin")
     week, weekday = (Window.partitionBy("origin", F.expr(part)) for part in ("age div 7", "age % 7"))
     earlier_week = F.lead("week_mean", _GROWTH_SPAN).over(series.orderBy("age"))
-    noise = f"{_MEDIAN_VARIANCE} * pow(median(abs(ticket - weekday_ticket)), 2) / (count(*) / 7)"
+    weeks_worth = "pow(sum(weight), 2) / sum(pow(weight, 2)) / 7"
+    noise = f"{_MEDIAN_VARIANCE} * pow({_median('abs(ticket - weekday_ticket)')}, 2) / ({weeks_worth})"
     return (
         days.repartition("origin")
         .withColumn("week_mean", F.avg("order_count").over(week))
         .withColumn("rise", (F.col("week_mean") - earlier_week) / _GROWTH_SPAN)
-        .withColumn("growth", or_zero(F.median("rise").over(series)))
+        .withColumn("growth", or_zero(F.expr(_median("rise")).over(series)))
         .withColumn("expected", F.expr("week_mean + growth * (3 - age % 7)"))
-        .withColumn("factor", F.median(F.expr("if(expected > 0, order_count / expected, 1)")).over(weekday))
-        .withColumn("weekday_ticket", F.median("ticket").over(weekday))
+        .withColumn("factor", F.expr(_median("if(expected > 0, order_count / expected, 1)")).over(weekday))
+        .withColumn("weekday_ticket", F.expr(_median("ticket")).over(weekday))
         .groupBy("origin", "horizon", "growth")
         .agg(
-            F.expr("median(week_mean + growth * (age div 7 * 7 + 3)) AS level"),
+            F.expr(_median("week_mean + growth * (age div 7 * 7 + 3)")).alias("level"),
             F.expr("avg(factor) AS mean_factor"),
-            F.expr("median(ticket) AS ticket"),
+            F.expr(_median("ticket")).alias("ticket"),
             F.expr(f"greatest(0, 1 - try_divide({noise}, var_pop(weekday_ticket))) AS trust"),
             F.expr("collect_list(struct(age, struct(factor, weekday_ticket))) FILTER (WHERE age < 7) AS weekdays"),
         )

@@ -1,24 +1,30 @@
 """How likely each customer is to use each active campaign's coupon in a coming period.
 
 Time is cut into stretches as long as that period, counted backwards from its start: age 0 is the period
-itself. A logistic regression learns to predict coupon use at age 1 from everything older. It is then moved
-on by one stretch, so the period's own orders are only ever used to score the result.
+itself. A logistic regression learns to predict coupon use in every earlier stretch from what came before
+that stretch, so the period's own orders are only ever used to score the result.
+
+How common coupons were in a stretch is one of the inputs. A month without campaigns then explains itself instead
+of teaching that loyal users stop, and the period's propensities are made to add up to the usual number of uses.
 """
 
 from __future__ import annotations
 
+from statistics import fmean
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.nulls import or_zero
 from tillhouse.learning.training import in_fixed_order, report_scores
 from tillhouse.models.events import promotion_events
 from tillhouse.models.lineage import Models
 from tillhouse.models.vocabulary import NOT_CANCELLED
 from tillhouse.operators.joins import each_with_each, lookup
+from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import Period
 from tillhouse.session import run_concurrently
 from tillhouse.storage.scratch import materialize, materialize_measuring
@@ -28,7 +34,8 @@ TABLE = "activation.campaign_propensity"
 NEXT_CAMPAIGN = "activation.next_best_campaign"
 
 _PAIR = ("customer_id", "promotion_id")
-_RIDGE = 1e-6
+# A stretch weighs this much of the one after it.
+_FADING = 0.7
 
 # The model's inputs. They are rounded so that pairs with like histories collapse into one weighted example.
 _FEATURES = (
@@ -42,6 +49,8 @@ _FEATURES = (
     "ln(1 + customer_exposures)",
     "double(customer_orders = 0)",
     "ln((1 + campaign_uses) / (1 + all_uses))",
+    "ln(1 + all_uses)",
+    "ln(1 + stretch_uses)",
 )
 _FEATURE_ARRAY = f"array({', '.join(f'rint(10 * {feature}) / 10' for feature in _FEATURES)}) AS features"
 
@@ -71,9 +80,15 @@ def coupon_signals(orders: DataFrame, exposures: DataFrame, customer_devices: Da
 
 def score_pairs(customers: DataFrame, campaigns: DataFrame, signals: DataFrame) -> DataFrame:
     """The `propensity` of every customer for every campaign, and whether they really `used` its coupon."""
-    signals = materialize(signals)
-    probability = _fitted_probability(_examples(customers, campaigns, signals, age=1))
-    return _examples(customers, campaigns, signals, age=0).select(*_PAIR, probability.alias("propensity"), "used")
+    history = _History(materialize(signals), campaigns)
+    probability = _fitted_probability(history.examples(customers))
+    of_customer, of_campaign, of_pair = (
+        figures.where("stretch = 0").drop("stretch")
+        for figures in (history.of_customer, history.of_campaign, history.of_pair)
+    )
+    pairs = lookup(each_with_each(customers.join(of_customer, "customer_id", "left"), of_campaign), of_pair, _PAIR)
+    described = pairs.fillna(0).selectExpr(*_PAIR, _FEATURE_ARRAY, "outcome > 0 AS used")
+    return described.select(*_PAIR, probability.alias("propensity"), "used")
 
 
 def train_propensity(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -107,46 +122,104 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     return {**scores, "area_under_roc": area}
 
 
-def _examples(customers: DataFrame, campaigns: DataFrame, signals: DataFrame, age: int) -> DataFrame:
-    """Every pair with its `features` from the stretches older than `age`, and whether it was `used` in it."""
-    older, recent = f"FILTER (WHERE age > {age})", f"FILTER (WHERE age = {age + 1})"
-    uses = "if(promotion_id != '', orders, 0)"
-    of_pair = signals.groupBy(*_PAIR).agg(
-        F.expr(f"sum(orders) {older} AS pair_uses"),
-        F.expr(f"sum(views) {older} AS pair_views"),
-        F.expr(f"sum(selects) {older} AS pair_selects"),
-        F.expr(f"sum(views + selects) {recent} AS pair_recent_exposures"),
-        F.expr(f"sum(orders) FILTER (WHERE age = {age}) AS outcome"),
-    )
-    of_customer = signals.groupBy("customer_id").agg(
-        F.expr(f"sum(orders) {older} AS customer_orders"),
-        F.expr(f"sum(orders) {recent} AS customer_recent_orders"),
-        F.expr(f"sum({uses}) {older} AS customer_uses"),
-        F.expr(f"sum(views + selects) {older} AS customer_exposures"),
-    )
-    of_campaign = signals.groupBy("promotion_id").agg(F.expr(f"sum(orders) {older} AS campaign_uses"))
-    all_uses = signals.selectExpr(f"sum({uses}) {older}").scalar()
-    pairs = each_with_each(
-        customers.join(of_customer, "customer_id", "left"),
-        campaigns.join(of_campaign, "promotion_id", "left").withColumn("all_uses", all_uses),
-    )
-    return lookup(pairs, of_pair, _PAIR).fillna(0).selectExpr(*_PAIR, _FEATURE_ARRAY, "outcome > 0 AS used")
+class _History:
+    """What was known of each pair, customer and campaign before each `stretch`, and the pairs' `outcome` in it.
+
+    The stretches are the period, the one before it and all others in which the store took an order.
+    """
+
+    def __init__(self, signals: DataFrame, campaigns: DataFrame) -> None:
+        uses = "if(promotion_id != '', orders, 0)"
+        earlier = signals.where("age > 0 AND orders > 0").groupBy("age").agg(F.expr(f"sum({uses})"))
+        uses_at = {1: 0} | dict(earlier.collect())
+        uses_at[0] = fmean(uses_at.values(), [_FADING**age for age in uses_at])
+        before = {age: sum(count for older, count in uses_at.items() if older > age) for age in uses_at}
+        stretches = literal_rows(
+            signals.sparkSession,
+            [{"stretch": age, "stretch_uses": count, "all_uses": before[age]} for age, count in uses_at.items()],
+            "stretch int, stretch_uses double, all_uses bigint",
+        )
+        known = signals.withColumn("stretch", F.explode(F.lit(list(uses_at)))).where("age >= stretch")
+        older, recent = "FILTER (WHERE age > stretch)", "FILTER (WHERE age = stretch + 1)"
+        self.of_pair = known.groupBy("stretch", *_PAIR).agg(
+            F.expr(f"sum(orders) {older} AS pair_uses"),
+            F.expr(f"sum(views) {older} AS pair_views"),
+            F.expr(f"sum(selects) {older} AS pair_selects"),
+            F.expr(f"sum(views + selects) {recent} AS pair_recent_exposures"),
+            F.expr("sum(orders) FILTER (WHERE age = stretch) AS outcome"),
+        )
+        self.of_customer = known.groupBy("stretch", "customer_id").agg(
+            F.expr(f"sum(orders) {older} AS customer_orders"),
+            F.expr(f"sum(orders) {recent} AS customer_recent_orders"),
+            F.expr(f"sum({uses}) {older} AS customer_uses"),
+            F.expr(f"sum(views + selects) {older} AS customer_exposures"),
+        )
+        campaign_uses = known.groupBy("stretch", "promotion_id").agg(F.expr(f"sum(orders) {older} AS campaign_uses"))
+        self.of_campaign = materialize(
+            each_with_each(campaigns, stretches).join(campaign_uses, ["stretch", "promotion_id"], "left")
+        )
+
+    def examples(self, customers: DataFrame) -> DataFrame:
+        """Per pattern of `features`: the weight of the earlier `pairs` and `used` ones, and the `coming` pairs.
+
+        Most pairs never met, and are counted instead of listed: first all customers of a kind count as strangers
+        to a campaign, and then each pair with a history is moved from that pattern to its own.
+        """
+        active = customers.join(self.of_customer, "customer_id").fillna(0)
+        figures = active.drop("customer_id", "stretch").columns
+        kinds = active.groupBy("stretch", *figures).agg(F.count("*").alias("pairs"))
+        everyone = self.of_campaign.select("stretch").distinct().withColumn("pairs", F.lit(customers.count()))
+        strangers = lookup(_moved(kinds, figures, everyone), self.of_campaign, "stretch", "inner")
+        with_history = self.of_pair.join(active, ["stretch", "customer_id"])
+        met = lookup(with_history, self.of_campaign, ["stretch", "promotion_id"], "inner")
+        faded = f"if(stretch > 0, pow({_FADING}D, stretch - 1), 0)"
+        return (
+            _moved(met.withColumn("pairs", F.lit(1)), self.of_pair.drop("stretch", *_PAIR).columns, strangers)
+            .groupBy("stretch", F.expr(_FEATURE_ARRAY))
+            .agg(F.sum("pairs").alias("pairs"), F.count_if(F.col("outcome") > 0).alias("used"))
+            .groupBy("features")
+            .agg(
+                *[F.expr(f"round(sum({name} * {faded}), 9) AS {name}") for name in ("pairs", "used")],
+                F.expr("sum(if(stretch = 0, pairs, 0)) AS coming"),
+            )
+        )
+
+
+def _moved(some: DataFrame, figures: list[str], blank: DataFrame) -> DataFrame:
+    """`blank` counts all `pairs` as if their `figures` were 0. Move `some` from there to their own figures."""
+    taken_out = some.drop(*figures).withColumn("pairs", -F.col("pairs"))
+    return some.unionByName(taken_out, allowMissingColumns=True).unionByName(blank, allowMissingColumns=True).fillna(0)
 
 
 def _fitted_probability(examples: DataFrame) -> Column:
-    """Fit the regression and return it as an expression over `features`."""
+    """Fit the regression and return it as an expression over `features`.
+
+    One imagined use and one imagined refusal are spread over all examples. With the ridge, that keeps the fit
+    finite however few the real uses are.
+    """
     patterns, seen = materialize_measuring(
-        examples.groupBy("features", "used").agg(F.count("*").alias("weight")),
-        patterns=F.count("*"),
-        pairs=or_zero(F.sum("weight")),
-        used=or_zero(F.expr("sum(if(used, weight, 0))")),
-    )
-    if min(seen["used"], seen["pairs"] - seen["used"]) <= len(_FEATURES):
-        # With no more cases than inputs there is nothing to learn beyond the overall rate.
-        return F.lit((seen["used"] + 1) / (seen["pairs"] + 2))
-    training = in_fixed_order(patterns, seen["patterns"]).select(
-        array_to_vector("features").alias("features"), F.expr("double(used) AS label"), "weight"
+        examples,
+        patterns=F.count_if(F.col("pairs") > 0),
+        **{name: F.round(F.sum(name), 3) for name in ("pairs", "used")},
     )
-    model = LogisticRegression(weightCol="weight", regParam=_RIDGE).fit(training)
-    terms = [f"({weight!r}D) * features[{place}]" for place, weight in enumerate(model.coefficients.tolist())]
-    return F.expr(f"1 / (1 + exp(-(({model.intercept!r}D) + {' + '.join(terms)})))")
+    if not seen["patterns"]:
+        # There is no customer or no campaign, and so no pair to score either.
+        return F.lit(0.0)
+    outcomes = patterns.where("pairs > 0").selectExpr("*", "stack(2, 1D, used, 0D, pairs - used) AS (label, cases)")
+    smoothed = outcomes.selectExpr("features", "label", f"cases + pairs / {seen['pairs']}D AS weight")
+    training = in_fixed_order(smoothed, 2 * seen["patterns"]).withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(weightCol="weight", regParam=1 / seen["pairs"]).fit(training)
+    weights = model.coefficients.toArray().tolist()
+    margin = F.expr(" + ".join(f"({weight!r}D) * features[{place}]" for place, weight in enumerate(weights)))
+    histogram = patterns.groupBy(F.round(margin, 2)).agg(F.sum("coming")).collect()
+    return 1 / (1 + F.exp(-margin - _intercept(histogram, (seen["used"] + 1) / (seen["pairs"] + 2))))
+
+
+def _intercept(histogram: list[tuple[float, int]], rate: float) -> float:
+    """The intercept that gives pairs with these (margin, count) the mean probability `rate`, by bisection."""
+    margins, counts = np.array(sorted(histogram)).T
+    intercept = 0.0
+    for step in 2.0 ** np.arange(7, -36, -1):
+        mean = np.average(np.exp(-np.logaddexp(0, -margins - intercept)), weights=counts)
+        intercept += step if mean < rate else -step
+    return float(intercept)

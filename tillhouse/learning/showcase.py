@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from math import sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,11 +88,10 @@ class TasteModel:
 
 
 def learn_taste_weight(purchases: DataFrame, cut_off: date) -> float:
-    """The weight with the most hits in the last weeks before `cut_off`, if its lead is more than chance."""
+    """The weight with the most hits in the last weeks before `cut_off`; of equals, the smallest."""
     training = purchases.where(F.col("first_bought_on") < F.lit(cut_off))
     hits = TasteModel(training, cut_off - _VALIDATION_SPAN).hits(_TASTE_WEIGHTS)
-    best, baseline = max(_TASTE_WEIGHTS, key=hits.get), hits[_BESTSELLERS_ONLY]
-    return best if hits[best] > baseline + 2 * sqrt(baseline) else _BESTSELLERS_ONLY
+    return max(_TASTE_WEIGHTS, key=hits.get)
 
 
 def train_showcase(warehouse: Warehouse, lines: DataFrame, cut_off: date) -> DataFrame:
