@@ -25,7 +25,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import repeated
 from tillhouse.storage.scratch import materialize, materialize_measuring
 
-SMALL_BASKET = 128
+SMALL_BASKET = 1024
+_FAMILIES_PER_TILE = 128
 # Similarities are ranked to this many decimals, so that the last bits of a square root decide nothing.
 RANK_DECIMALS = 9
 
@@ -104,15 +105,21 @@ def _leaders(members: DataFrame, group: str, top: int, highest_frequency: int) -
 def _family_overlaps(holdings: DataFrame) -> DataFrame:
     """(family, other, overlap): the shared baskets of two families that are the biggest of neither.
 
-    The families of one basket are cut into tiles, so that no basket is one task's work.
+    The families of one basket are cut into tiles, so that no basket is one task's work. A family only meets
+    its own tile and the earlier ones, and the counts are mirrored afterwards.
     """
     lesser = holdings.where("basket != biggest.basket").select("basket", "family")
-    tiles = lesser.groupBy("basket").agg(F.expr(f"count(*) div {SMALL_BASKET} + 1 AS tiles"))
-    tiled = lookup(lesser, tiles, "basket")
-    own_tile = tiled.selectExpr("basket", "family", "pmod(xxhash64(family), tiles) AS tile")
-    every_tile = repeated(tiled, F.col("tiles"), "tile").selectExpr("basket", "family AS other", "tile")
-    met = own_tile.join(every_tile.hint("merge"), ["basket", "tile"])
-    return met.groupBy("family", "other").agg(F.count("*").alias("overlap"))
+    tiles = lesser.groupBy("basket").agg(F.expr(f"count(*) div {_FAMILIES_PER_TILE} + 1 AS tiles"))
+    own_tile = lookup(lesser, tiles, "basket").selectExpr("basket", "family", "pmod(xxhash64(family), tiles) AS tile")
+    visiting = repeated(own_tile.toDF("basket", "other", "home"), F.col("home") + 1, "tile")
+    return (
+        own_tile.join(visiting.hint("merge"), ["basket", "tile"])
+        .where("tile < home OR family <= other")
+        .groupBy(F.least("family", "other").alias("low"), F.greatest("family", "other").alias("high"))
+        .agg(F.count("*").alias("overlap"))
+        .selectExpr("explode(array_distinct(array(low, high))) AS family", "low", "high", "overlap")
+        .selectExpr("family", "if(family = low, high, low) AS other", "overlap")
+    )
 
 
 def _with_large_baskets(pairs: DataFrame, members: DataFrame, top: int, highest_frequency: int) -> DataFrame:
