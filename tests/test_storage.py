@@ -1,6 +1,7 @@
 """Tables change all at once, and nothing that was written earlier is ever touched."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from pyspark import TaskContext
 
 from tests.comparing import rows
 from tests.store import Stopped, july
+from tillhouse.operators.merging import reduced_per_key
 from tillhouse.operators.rows import literal_rows
 from tillhouse.storage import scratch
 from tillhouse.storage.files import Files
@@ -121,6 +123,28 @@ def test_upserts_are_laid_over_older_rows_and_folded_in_time(spark, open_table):
     assert rows(table.read()) == [(key, min(key, 9)) for key in range(11)] and table.count() == 11
 
 
+def test_small_upserts_stay_few_and_never_open_the_large_folder(spark, open_table):
+    table = open_table(key="id", combine=partial(reduced_per_key, key="id", how={}))
+    large = Path(table.path, "data", table.replace(spark.range(1000).selectExpr("id", "1L AS visits")).parts[0].folder)
+    contents = {file: file.read_bytes() for file in large.glob("*.parquet")}
+    for file in contents:
+        # Deliberately not Parquet, so that reading it would fail.
+        file.write_bytes(b"ruined")
+    parts = [len(table.upsert(spark.range(turn % 2 + 1).selectExpr("id", "1L AS visits")).parts) for turn in range(12)]
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert max(parts) == 8 and rows(table.read().where("id < 3")) == [(0, 13), (1, 7), (2, 1)]
+
+
+def test_folding_upserts_keeps_emptied_keys_empty_and_rows_as_old_as_they_were(spark, open_table):
+    table = open_table(key="id")
+    table.replace(spark.range(1000))
+    table.upsert(spark.range(0), emptied=spark.range(1))
+    versions = [table.upsert(spark.range(turn, turn + 1)) for turn in range(1, 9)]
+    assert len(versions[-1].parts) < 8 and table.count() == 999
+    assert rows(table.written_after(versions[4].number)) == [(6,), (7,), (8,)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,17 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], summed: Sequ
     )
 
 
+def reduced_per_key(rows: DataFrame, key: str, how: Mapping[str, str]) -> DataFrame:
+    """One row per `key`. Each column is added up, unless `how` names another aggregate function for it."""
+    values = [name for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(*[F.expr(f"{how.get(name, 'sum')}({name}) AS {name}") for name in values])
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The `rows` whose `key` is in the one-column `keys`, or with 'left_anti' the others; null equals null."""
+    return rows.join(keys.toDF("_listed"), F.col(key).eqNullSafe(F.col("_listed")), how)
+
+
 def upserted(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """`stored` with `changes` in place of the rows that have the same key."""
-    return stored.join(changes.select(key), key, "left_anti").unionByName(changes)
+    return with_keys(stored, changes.select(key), key, "left_anti").unionByName(changes)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.merging import latest_per_key, upserted
+from tillhouse.operators.merging import with_keys
 from tillhouse.operators.rows import literal_rows
 from tillhouse.storage.files import Files
 
@@ -28,10 +28,14 @@ Day = date | str | None
 State = Mapping[str, Any]
 
 _WRITTEN_BY = "_version"
+_REMOVED = "_removed"
 _MONTH = "_month"
 _UNDATED = "undated"
 
-# Upserts are folded into one folder once there are this many and they reach this share of the first one.
+RESERVED_COLUMNS = (_WRITTEN_BY, _REMOVED, _MONTH)
+
+# A table never has more upserts than this. They are folded into each other, or into the first folder once they
+# reach this share of it.
 _FOLD_AFTER_UPSERTS = 7
 _FOLD_AT_SHARE = 0.25
 
@@ -45,12 +49,17 @@ class Layout:
     """How a table's rows are arranged.
 
     Files are sorted by `sort_by`, so that Parquet statistics can skip rows. A table with a `day_column` is
-    partitioned by its month, and single days can be read or replaced. A table with a `key` takes upserts.
+    partitioned by its month, and single days can be read or replaced. If its rows come `scattered` over the
+    days, they are brought together first, so that a task does not write a file for every month.
+
+    A table with a `key` takes upserts. A key's new rows replace its old ones, or else `combine` reduces both to one.
     """
 
     sort_by: tuple[str, ...] = ()
     day_column: str | None = None
+    scattered: bool = False
     key: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -77,12 +86,13 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table."""
+    """One state of a table. `begun` is the last version that did away with all earlier rows."""
 
     number: int = 0
     schema: str | None = None
     parts: list[Part] = field(default_factory=list)
     state: dict[str, Any] = field(default_factory=dict)
+    begun: int = 0
 
     @property
     def days(self) -> set[date | None]:
@@ -106,7 +116,7 @@ def _labels(days: Collection[Day]) -> set[str]:
 
 
 def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rows.dtypes)
 
 
 class Table:
@@ -158,6 +168,29 @@ class Table:
         rows = self._rows(self.current())
         return rows.selectExpr(f"* EXCEPT ({_WRITTEN_BY})", f"nvl({_WRITTEN_BY}, 0) > {since.number} AS is_new")
 
+    def written_after(self, number: int, version: Version | None = None) -> DataFrame:
+        """The rows of `version` that came after the version `number`. Older folders are not opened."""
+        version = version or self.current()
+        newer = dataclasses.replace(version, parts=[part for part in version.parts if part.version > number])
+        return self._rows(newer).where(F.col(_WRITTEN_BY) > number).drop(_WRITTEN_BY)
+
+    def select_statement(self, version: Version) -> str:
+        """Spark SQL for the rows of a version that was written by `replace` and by upserts that replace."""
+        fields, key = self.read(version).dtypes, self.layout.key
+        columns = ", ".join(f"`{name}`" for name, _ in fields)
+        filled = [part for part in version.parts if self._paths(part, None)]
+        files = [f"parquet.`{self.path}/data/{part.folder}`" for part in filled]
+        if not files:
+            return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in fields)} WHERE false"
+        if len(version.parts) == 1:
+            return f"SELECT {columns} FROM {files[0]}"
+        writes = [f"SELECT {columns}, {_WRITTEN_BY}, {_REMOVED} FROM {folder}" for folder in files]
+        return (
+            f"SELECT {columns} FROM ({' UNION ALL '.join(writes)}) older "
+            f"ANTI JOIN ({' UNION ALL '.join(writes[1:] or writes)}) newer "
+            f"ON older.{key} <=> newer.{key} AND older.{_WRITTEN_BY} < newer.{_WRITTEN_BY} WHERE {_REMOVED} IS NULL"
+        )
+
     def count(self, version: Version | None = None) -> int:
         """The number of rows, without a scan if the counts taken while writing still hold."""
         version = version or self.current()
@@ -169,7 +202,7 @@ class Table:
     def replace(self, rows: DataFrame, state: State | None = None) -> Version:
         """Make `rows` the table's whole content."""
         base = self.current()
-        return self._publish(base, _ddl(rows), [self._write(base, rows)], state)
+        return self._publish(base, _ddl(rows), [self._write(base, rows)], state, anew=True)
 
     def append(self, rows: DataFrame, state: State | None = None) -> Version:
         """Add `rows` and leave the stored ones as they are."""
@@ -192,15 +225,25 @@ class Table:
         ]
         return self._publish(base, _ddl(rows), [*kept, written], state)
 
-    def upsert(self, rows: DataFrame, state: State | None = None, rewrite: bool = False) -> Version:
-        """Store `rows`, one per key, in place of the stored rows with those keys.
+    def upsert(
+        self, rows: DataFrame, state: State | None = None, rewrite: bool = False, emptied: DataFrame | None = None
+    ) -> Version:
+        """Store `rows` in place of the stored rows with those keys. The keys in `emptied` are left without rows.
 
-        Usually only `rows` are written, and readers lay them over the older ones. The whole table is
-        written anew if `rewrite` asks for it, or once the upserts have grown to a fair share of it.
+        Usually only `rows` are written, no stored row is read, and readers lay them over the older ones. The
+        whole table is written anew if `rewrite` asks for it, or once the upserts have grown to a fair share of it.
         """
-        if self.exists() and (rewrite or self._has_many_upserts()):
-            return self.replace(upserted(self.read(), rows, self.layout.key), state)
-        return self.append(rows, state)
+        base, schema = self.current(), _ddl(rows)
+        rows = self._stamped(base, rows)
+        if emptied is not None:
+            markers = self._stamped(base, emptied.withColumn(_REMOVED, F.lit(True)))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        kept = 0 if rewrite else self._parts_to_keep(base)
+        if folded := base.parts[kept:]:
+            changes = self._scan(schema, folded[1:]).unionByName(rows)
+            rows = self._overlaid(self._scan(schema, folded[:1]), changes)
+            rows = rows if kept else rows.where(F.isnull(_REMOVED))
+        return self._publish(base, schema, [*base.parts[:kept], self._write(base, rows)], state)
 
     def save_state(self, state: State) -> Version:
         """Record progress that changed no rows."""
@@ -209,7 +252,7 @@ class Table:
 
     def drop(self) -> Version:
         """Make the table, its seed and its saved progress disappear for readers."""
-        return self._publish(self.current(), None, [], None)
+        return self._publish(self.current(), None, [], None, anew=True)
 
     def superseded_folders(self, *also_in_use: int) -> list[str]:
         """The data folders that neither the current version nor those numbered `also_in_use` need."""
@@ -220,13 +263,14 @@ class Table:
         settled = {name for name in names if int(name.split("-")[0]) <= versions[0].number}
         return [f"{self.path}/data/{name}" for name in sorted(settled - in_use)]
 
-    def _has_many_upserts(self) -> bool:
-        version = self.current()
-        first, *upserts = version.parts
-        if len(upserts) < _FOLD_AFTER_UPSERTS:
-            return False
-        older_rows = self.count(dataclasses.replace(version, parts=[first]))
-        return sum(part.rows for part in upserts) >= _FOLD_AT_SHARE * older_rows
+    def _parts_to_keep(self, version: Version) -> int:
+        """How many folders the next upsert leaves as they are. One that outweighs all later ones is not folded."""
+        sizes = [part.rows for part in version.parts[1:]]
+        if len(sizes) < _FOLD_AFTER_UPSERTS:
+            return len(version.parts)
+        if sum(sizes) >= _FOLD_AT_SHARE * self.count(dataclasses.replace(version, parts=version.parts[:1])):
+            return 0
+        return next((place for place, size in enumerate(sizes, 1) if size <= sum(sizes[place:])), len(sizes))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
@@ -234,13 +278,24 @@ class Table:
     def _rows(self, version: Version, days: Collection[Day] | None = None) -> DataFrame:
         if version.schema is None:
             raise MissingTable(f"nothing is stored at {self.path}")
-        key = self.layout.key
-        if key and len(version.parts) > 1:
-            changes = self._scan(version.schema, version.parts[1:])
-            if len(version.parts) > 2:
-                changes = latest_per_key(changes, key, [_WRITTEN_BY])
-            return upserted(self._scan(version.schema, version.parts[:1]), changes, key)
-        return self._scan(version.schema, version.parts, None if days is None else _labels(days))
+        wanted = None if days is None else _labels(days)
+        if self.layout.key and len(version.parts) > 1:
+            first, upserts = version.parts[:1], version.parts[1:]
+            rows = self._overlaid(self._scan(version.schema, first, wanted), self._scan(version.schema, upserts))
+            rows = rows if wanted is None else self._on_days(rows, wanted)
+        else:
+            rows = self._scan(version.schema, version.parts, wanted)
+        return rows.where(F.isnull(_REMOVED)).drop(_REMOVED) if self.layout.key else rows
+
+    def _overlaid(self, older: DataFrame, changes: DataFrame) -> DataFrame:
+        key, combine = self.layout.key, self.layout.combine
+        if combine:
+            changed, unchanged = (with_keys(older, changes.select(key), key, how) for how in ("semi", "anti"))
+            combined = combine(changed.unionByName(changes).drop(*RESERVED_COLUMNS))
+            return unchanged.unionByName(combined, allowMissingColumns=True)
+        newest = changes.groupBy(F.col(key).alias("_changed")).agg(F.max(_WRITTEN_BY).alias("_newest"))
+        outdated = F.expr(f"{key} <=> _changed AND nvl({_WRITTEN_BY}, 0) < _newest")
+        return older.unionByName(changes).join(newest, outdated, "left_anti")
 
     def _paths(self, part: Part, wanted: set[str] | None) -> list[str]:
         if not (part.folder or self._seed):
@@ -252,20 +307,30 @@ class Table:
         return [f"{folder}/{_MONTH}={month}" for month in sorted({day.rsplit("-", 1)[0] for day in labels})]
 
     def _scan(self, schema: str, parts: list[Part], wanted: set[str] | None = None) -> DataFrame:
-        schema = f"{schema}, {_WRITTEN_BY} int"
+        schema = f"{schema}, {_WRITTEN_BY} int" + (f", {_REMOVED} boolean" if self.layout.key else "")
         paths = [path for part in parts for path in self._paths(part, wanted)]
         if not paths:
             return literal_rows(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*paths)
-        day = self.layout.day_column
         if wanted is not None and not all(wanted.issuperset(part.days) for part in parts):
-            dates = ", ".join(f"DATE '{label}'" for label in sorted(wanted - {_UNDATED})) or "NULL"
-            rows = rows.where(f"{day} IN ({dates})" + (f" OR {day} IS NULL" if _UNDATED in wanted else ""))
+            rows = self._on_days(rows, wanted)
         replaced = ", ".join(f"'{part.version}/{label}'" for part in parts for label in part.replaced_days)
         if replaced:
             rows = rows.where(f"concat({_WRITTEN_BY}, '/', {self._day_label()}) NOT IN ({replaced})")
         return rows
 
+    def _on_days(self, rows: DataFrame, wanted: set[str]) -> DataFrame:
+        day = self.layout.day_column
+        dates = ", ".join(f"DATE '{label}'" for label in sorted(wanted - {_UNDATED})) or "NULL"
+        return rows.where(f"{day} IN ({dates})" + (f" OR {day} IS NULL" if _UNDATED in wanted else ""))
+
+    def _stamped(self, base: Version, rows: DataFrame) -> DataFrame:
+        """Add the table's own columns. Rows that are only being folded keep the version that first wrote them."""
+        stamps = {_WRITTEN_BY: F.lit(base.number + 1)}
+        if self.layout.key:
+            stamps[_REMOVED] = F.lit(None).cast("boolean")
+        return rows.withColumns({name: stamp for name, stamp in stamps.items() if name not in rows.columns})
+
     def _day_label(self) -> str:
         return f"coalesce(string({self.layout.day_column}), '{_UNDATED}')"
 
@@ -273,8 +338,8 @@ class Table:
         number = base.number + 1
         folder = f"{number:08d}-{uuid4().hex[:12]}"
         day, order, partitions = self.layout.day_column, list(self.layout.sort_by), []
-        measures = [F.expr("count(*) AS rows")]
-        rows = rows.withColumn(_WRITTEN_BY, F.lit(number))
+        measures = [F.expr(f"count_if({_REMOVED} IS NULL) AS rows" if self.layout.key else "count(*) AS rows")]
+        rows = self._stamped(base, rows.hint("rebalance", day) if self.layout.scattered else rows)
         if day:
             measures.append(F.expr(f"collect_set({self._day_label()}) AS days"))
             rows = rows.withColumn(_MONTH, F.expr(f"substring_index({self._day_label()}, '-', 2)"))
@@ -286,8 +351,12 @@ class Table:
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=partitions)
         return Part(number, folder, written.get["rows"], sorted(written.get.get("days", [])))
 
-    def _publish(self, base: Version, schema: str | None, parts: list[Part], state: State | None) -> Version:
-        version = Version(base.number + 1, schema, parts, dict(state or {}))
+    def _publish(
+        self, base: Version, schema: str | None, parts: list[Part], state: State | None, anew: bool = False
+    ) -> Version:
+        number = base.number + 1
+        begun = number if anew and any(part.rows != 0 for part in base.parts) else base.begun
+        version = Version(number, schema, parts, dict(state or {}), begun)
         self._files.create_text(self._version_file(version.number), json.dumps(dataclasses.asdict(version)))
         self._newest = version
         return version

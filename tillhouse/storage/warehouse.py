@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.merging import latest_per_key, reduced_per_key
 from tillhouse.sources.api import STREAMS
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.table import Layout, Seed, Table
 
-LAYERS = ("raw", "marts", "cards", "activation", "live", "audit")
+LAYERS = ("raw", "upserted", "appended", "staging", "marts", "cards", "activation", "live", "audit")
+
+# Tables in the layer `upserted` have no declared columns. They all keep their key, as text, under this name.
+RECORD_KEY = "_record_key"
 
 # The physical design of the tables; those that are not listed are stored as their rows come.
 LAYOUTS = {
@@ -18,13 +24,25 @@ LAYOUTS = {
     "raw.customer_events": Layout(day_column="file_date", sort_by=("user_pseudo_id", "event_datetime")),
     "raw.ga4_customer_behavior": Layout(sort_by=("user_pseudo_id",)),
     "raw.ga4_promotion_engagement": Layout(sort_by=("user_pseudo_id", "promotion_slug")),
-    "marts.dim_customers": Layout(sort_by=("customer_id",)),
+    "marts.dim_customers": Layout(key="customer_id", sort_by=("customer_id",)),
     "marts.dim_products": Layout(sort_by=("sku_id",)),
-    "marts.fct_customer_orders": Layout(day_column="order_date", sort_by=("order_id",)),
-    "marts.fct_order_line": Layout(day_column="order_date", sort_by=("order_id",)),
+    "marts.fct_customer_orders": Layout(day_column="order_date", scattered=True, key="order_id", sort_by=("order_id",)),
+    "marts.fct_order_line": Layout(day_column="order_date", scattered=True, key="order_id", sort_by=("order_id",)),
     "audit.rejected_event_lines": Layout(day_column="file_date"),
-    "live.orders": Layout(key="orderid", sort_by=("orderid",)),
-    "live.customer_activity": Layout(key="user_pseudo_id", sort_by=("user_pseudo_id",)),
+    "audit.rejected_customer_event_lines": Layout(day_column="file_date"),
+    "audit.rejected_traffic_lines": Layout(day_column="file_date"),
+    "live.orders": Layout(
+        key="orderid",
+        sort_by=("orderid",),
+        combine=partial(
+            latest_per_key, key="orderid", order=["source_page_id", "source_position"], summed=["records_seen"]
+        ),
+    ),
+    "live.customer_activity": Layout(
+        key="user_pseudo_id",
+        sort_by=("user_pseudo_id",),
+        combine=partial(reduced_per_key, key="user_pseudo_id", how={"first_seen_at": "min", "last_seen_at": "max"}),
+    ),
     "live.customer_activity_events": Layout(day_column="day"),
     "live.site_traffic": Layout(day_column="day"),
     "live.site_traffic_visits": Layout(day_column="day"),
@@ -56,7 +74,8 @@ class Warehouse:
         """The table called `layer.table`, whether or not it exists yet."""
         if name not in self._tables:
             path = f"{self.root}/{name.replace('.', '/')}"
-            self._tables[name] = Table(self.spark, path, LAYOUTS.get(name, Layout()), self._seed(name))
+            layout = LAYOUTS.get(name, Layout(key=RECORD_KEY if name.startswith("upserted.") else None))
+            self._tables[name] = Table(self.spark, path, layout, self._seed(name))
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:

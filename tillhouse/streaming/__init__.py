@@ -2,5 +2,6 @@
 
 Files can bring events of any age and none may be dropped, so no watermark could ever release state from
 Spark's state store. These streams keep their state in tables that are laid out by day instead: a
-micro-batch reads and rewrites only the days or keys that it touches, and older state costs nothing.
+micro-batch reads and rewrites only the days that it touches. To a keyed table it only adds its own
+rows, which are combined with the older ones on reading, and for good every few batches.
 """

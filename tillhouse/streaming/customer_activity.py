@@ -21,19 +21,9 @@ def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
     seen, activity = warehouse.table(_SEEN), warehouse.table(TABLE)
     arrived = of_known_devices(batch.rows, warehouse.read("raw.raw_profiles")).distinct()
     days = batch.append_once(seen, arrived.withColumn("batch", F.lit(batch.number).cast("bigint")))
-    if not batch.is_new_to(activity):
-        return
-
-    counters = _daily_increments(seen.read(days=days), batch.number)
-    if activity.exists():
-        earlier = activity.read().join(counters.select("user_pseudo_id"), "user_pseudo_id", "left_semi")
-        counters = counters.unionByName(earlier)
-    updated = counters.groupBy("user_pseudo_id").agg(
-        *[F.sum(name).alias(name) for name in ("events", *_COUNTED_EVENTS, "active_days")],
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    )
-    activity.upsert(updated, batch.progress)
+    if batch.is_new_to(activity):
+        increments = _daily_increments(seen.read(days=days), batch.number)
+        activity.upsert(activity.layout.combine(increments), batch.progress)
 
 
 def _daily_increments(seen: DataFrame, batch_number: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from tillhouse.ingest.api_loads import read_delivery, stored_rows
-from tillhouse.operators.merging import latest_per_key
 from tillhouse.sources import api
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.micro_batches import MicroBatch
@@ -15,8 +14,8 @@ REJECTS = "audit.rejected_live_orders"
 def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Upsert the batch's orders into a table that starts as a copy of the raw orders.
 
-    Each row remembers the page and position that it came from and competes with the new records on those,
-    so a page that arrives late cannot bring an old status back.
+    Each row remembers the page and position that it came from and competes on those when the table is read
+    or folded. So a batch reads no stored order, and a page that arrives late cannot bring an old status back.
     """
     orders = warehouse.table(TABLE)
     if not batch.is_new_to(orders):
@@ -31,8 +30,4 @@ def apply_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
     records = api.accepted(delivery.parsed).selectExpr(
         *api.ORDERS.columns, "page_id AS source_page_id", "position AS source_position", "1L AS records_seen"
     )
-    standing = orders.read().join(records.select("orderid").distinct(), "orderid", "left_semi")
-    winners = latest_per_key(
-        records.unionByName(standing), "orderid", ["source_page_id", "source_position"], summed=["records_seen"]
-    )
-    orders.upsert(winners, batch.progress)
+    orders.upsert(orders.layout.combine(records), batch.progress)
