@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import records, rows
 from tests.store import Stopped, order, page, profile
 from tillhouse.ingest.api_loads import load_stream, load_streams
+from tillhouse.ingest.endpoints import Endpoint, load_endpoint, load_endpoints
 from tillhouse.sources import api
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.warehouse import Warehouse
@@ -53,6 +54,44 @@ def test_rejects_are_stored_with_their_text(store):
     ]
 
 
+def test_an_object_or_array_is_no_text_and_no_key(store):
+    nested, lookalike = {"orderId": 7, "clientId": ["z"], "items": [1]}, {"orderId": '{"a":1}', "clientId": '["z"]'}
+    store.add("api_pages", orders_page(1, {"orderId": {"a": 1}}, nested, lookalike))
+    load = load_stream(store.warehouse(), api.ORDERS)
+    assert rows(load.table.read(), "orderid", "clientid", "items") == [("7", None, "[1]"), ('{"a":1}', '["z"]', None)]
+    assert load.delivery.rejected_records == 1
+
+
+def test_an_undeclared_endpoint_gains_columns_and_widens_types(store, stop_before):
+    def deliver(page_id, *reviews):
+        return store.add("api_pages", page(page_id, "reviews", {"data": {"list": reviews}})).warehouse()
+
+    endpoint = Endpoint("reviews", "data.list", key="Id")
+    first = [
+        {"Id": 1, "stars": 4, "by": {"Name": "ana"}, "never": None}, {"Id": 2, "seen": True}, {"Id": [3], "odd": 1}, 9
+    ]
+    assert load_endpoint(deliver(1, *first), endpoint).read().dtypes[1:] == [
+        ("by_name", "string"),
+        ("id", "bigint"),
+        ("seen", "boolean"),
+        ("stars", "bigint"),
+    ]
+    warehouse = deliver(2, {"Id": "2", "stars": 2.0, "a.b`c": [1], "_version": 5})
+    stop_before(endpoint.table, skip=1)
+    with pytest.raises(Stopped):
+        load_endpoint(warehouse, endpoint)
+    assert rows(load_endpoints(warehouse, [endpoint]), "column_name", "column_type", "filled_rows") == [
+        ("_version_", "bigint", 1),
+        ("a.b`c", "string", 1),
+        ("by_name", "string", 1),
+        ("id", "string", 2),
+        ("seen", "boolean", 0),
+        ("stars", "double", 2),
+    ]
+    assert rows(warehouse.read(endpoint.table), "id", "stars", "by_name") == [("1", 4.0, "ana"), ("2", 2.0, None)]
+    assert rows(warehouse.read("audit.rejected_endpoint_reviews")) == [(1, 2, "missing_key", '{"Id":[3],"odd":1}')]
+
+
 def test_the_bookmark_is_saved_but_never_filters(store):
     recent, keyless = {"orderId": "a", "creationDate": "2026-07-10"}, {"creationDate": "2026-07-30"}
     for arrival in (orders_page(1, recent, keyless), orders_page(2, {"orderId": "b", "creationDate": "2026-01-01"})):

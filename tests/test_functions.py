@@ -87,6 +87,22 @@ def test_a_bad_element_or_field_leaves_the_others_alone(spark):
     assert_reads(spark, lambda _: field_a, {text: ["7", None, None, "x", None, "é"]})
 
 
+def test_a_text_cannot_close_what_it_is_wrapped_in(spark):
+    tails = [
+        '],"items":[{"item_id":"x"}', '],"closed":true} junk', ',"more":{}', '},"members":{"a":{}', '},"z":{"a":1', "}}"
+    ]
+    cases = {'{"event_name":"a"}' + tail: None for tail in tails} | {' {"event_name":"a"}\n': "a"}
+    json_text.accept_repeated_keys(spark)
+    assert_reads(spark, lambda _: json_text.parse_json("text", "struct<event_name:string>")["event_name"], cases)
+
+
+def test_a_number_in_a_text_field_reads_alike_whatever_its_neighbours_are(spark):
+    digits = {"12345678.5": "12345678.5", "42.0": "42", "1.50": "1.5", "0.00025": "0.00025", "-7": "-7"}
+    digits["0.12345678901234567891"] = "0.12345678901234567891"
+    cases = {f'[{{"a": {number} }}{more}]': text for number, text in digits.items() for more in ("", ", 7")}
+    assert_reads(spark, lambda _: json_text.json_elements("text", "struct<a:string>")[0]["a"], cases)
+
+
 def damaged(originals, alphabet, count=4000):
     """Copies of `originals` with up to three characters dropped, added or swapped."""
     dice = Random(11)

@@ -7,6 +7,7 @@ not, and a nested array or object as JSON text. `tillhouse.functions.numbers` co
 from __future__ import annotations
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ _STRICT = (
     "'columnNameOfCorruptRecord', 'misfit')"
 )
 
+# The keys of the object that a text is wrapped in. They are drawn at random, so that no text can spell them.
+_VALUE_KEY, _CLOSING_KEY = f"a{token_hex(8)}", f"z{token_hex(8)}"
+
+# A decimal number whose digits a detour through a double would change: whole, tiny, long or large.
+_FRAGILE_NUMBER = r"\.(?=\d+\s*[,}\]])(?:0+\D|000|\d{9}|(?<=\d{8}\.))"
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated object key win in variants, as it does in `from_json`."""
@@ -26,22 +33,22 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 def parse_json(column: str, shape: str) -> Column:
     """Read a text column as `shape`; null unless the text is exactly one JSON value of that kind.
 
-    Spark's parsers stop after the first value and ignore whatever follows it. Parsing the text inside a
-    wrapper turns such a tail into a syntax error, a second element or a wrapper that is never closed.
+    Spark's parsers stop after the first value and ignore whatever follows it. So the text is parsed as the first
+    of two members of an object. A tail then causes a syntax error, adds a member or cuts the second one off.
 
-    `from_json` is fast, but discards a whole array when one element has the wrong shape. The few texts
-    that it flags are read again as a variant, whose cast confines a bad value to its own field.
+    `from_json` is fast, but discards a whole array when one element has the wrong shape, and respells some
+    numbers. Such texts are read as a variant, whose cast confines a bad value to its own field.
     """
-    wrapped = f"""concat('{{"values":[', {column}, '],"closed":true}}')"""
-    wrapper = f"values:array<{shape}>,closed:boolean"
-    only_value = "if({0}.closed AND size({0}.values) = 1, {0}.values[0], NULL)".format
-    quickly = f"from_json({wrapped}, 'struct<{wrapper},misfit:string>', {_STRICT})"
-    carefully = f"try_variant_get(try_parse_json({wrapped}), '$', 'struct<{wrapper}>')"
+    wrapped = f"""concat('{{"members":{{"{_VALUE_KEY}":', {column}, ',"{_CLOSING_KEY}":null}}}}')"""
+    members = f"map<string,{shape}>"
+    only_value = f"if(map_keys({{0}}) = array('{_VALUE_KEY}', '{_CLOSING_KEY}'), map_values({{0}})[0], NULL)".format
+    robust = f"if({column} RLIKE r'{_FRAGILE_NUMBER}', NULL, {wrapped})"
+    quickly = f"from_json({robust}, 'struct<members:{members},misfit:string>', {_STRICT})"
+    carefully = f"try_variant_get(try_parse_json({wrapped}), '$.members', '{members}')"
     # Going through a one-element array names the parsed value, so that it is parsed only once.
     retried = f"transform(array({carefully}), careful -> {only_value('careful')})[0]"
-    return F.expr(
-        f"transform(array({quickly}), quick -> if(quick.misfit IS NULL, {only_value('quick')}, {retried}))[0]"
-    )
+    fits = "quick IS NOT NULL AND quick.misfit IS NULL"
+    return F.expr(f"transform(array({quickly}), quick -> if({fits}, {only_value('quick.members')}, {retried}))[0]")
 
 
 def json_elements(column: str, element_shape: str) -> Column:
@@ -54,6 +61,13 @@ def json_length(column: str) -> Column:
     return F.size(json_elements(column, "struct<>"))
 
 
+def scalar_text(value: Column) -> Column:
+    """A variant's string, number or boolean as text; null for an object or an array."""
+    text = value.try_cast("string")
+    nested = F.left(text, F.lit(1)).isin("{", "[") & (F.schema_of_variant(value) != "STRING")
+    return F.when(~nested, text)
+
+
 def unfold(roots: Column, children: Callable[[Column], Column], json_text: Column, node_type: str) -> Column:
     """List `roots` and everything below them in a nested JSON value, however deep it goes.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_time
-from tillhouse.operators.merging import latest_per_key
+from tillhouse.operators.merging import latest_per_key, upserted
 from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.rows import literal_rows
 from tillhouse.session import run_concurrently
@@ -74,17 +74,13 @@ class StreamLoad:
             "bookmark": None if delivery.bookmark is None else datetime.fromtimestamp(delivery.bookmark, UTC),
         }
 
-    def delivered_rows(self) -> DataFrame:
-        """The rows of a keyed table that this load inserted or replaced."""
-        return _winners(self.delivery, self.stream)
-
     def rows_with_change(self) -> DataFrame:
         """A keyed table after the load, with `change` saying 'inserted', 'replaced' or 'kept'."""
         key = self.stream.key
-        earlier = stored_rows(self.table, self.stream, self.before).selectExpr(key, "'replaced' AS change")
-        delivered = api.accepted(self.delivery.parsed).select(key).distinct()
-        changes = delivered.join(earlier, key, "left").fillna("inserted", "change")
-        return self.table.read(self.after).join(changes, key, "left").fillna("kept", "change")
+        earlier = stored_rows(self.table, self.stream, self.before)
+        written = self.table.written_after(self.before.number, self.after)
+        delivered = written.join(earlier.selectExpr(key, "'replaced' AS change"), key, "left")
+        return upserted(earlier.withColumn("change", F.lit("kept")), delivered.fillna("inserted", "change"), key)
 
 
 def read_delivery(pages: DataFrame, stream: api.Stream) -> Delivery:
@@ -123,14 +119,18 @@ def load_stream(
         pages = pages.where(F.col("page_id") > after_page)
     delivery = read_delivery(pages, stream)
 
-    writes = {"rows": partial(_store, table, stream, delivery, rewrite)}
+    # Rejects come first, because the next run may skip the pages that the table's state says were loaded.
     rejects = warehouse.table(f"audit.rejected_{stream.name}")
-    if delivery.has_rejects or rejects.exists():
-        rejected = api.rejected(delivery.parsed)
-        if after_page is not None and rejects.exists():
-            rejected = rejected.union(rejects.read().where(F.col("page_id") <= after_page))
-        writes["rejects"] = partial(rejects.replace, rejected)
-    return StreamLoad(stream, delivery, table, before, run_concurrently(warehouse.spark, writes)["rows"])
+    if delivery.has_rejects or (after_page is None and rejects.exists()):
+        store_rejects(rejects, api.rejected(delivery.parsed), after_page)
+    return StreamLoad(stream, delivery, table, before, _store(table, stream, delivery, rewrite))
+
+
+def store_rejects(table: Table, rejected: DataFrame, after_page: int | None) -> None:
+    """Make `rejected` all that the table holds for the pages `after_page`, so that a repeated load doubles none."""
+    if after_page is not None and table.exists():
+        rejected = rejected.union(table.read().where(F.col("page_id") <= after_page))
+    table.replace(rejected)
 
 
 def load_streams(
@@ -162,7 +162,7 @@ def _store(table: Table, stream: api.Stream, delivery: Delivery, rewrite: bool)
         if reached is not None:
             state[name] = max(reached, state.get(name, reached))
     if delivery.records == delivery.rejected_records and table.exists():
-        return table.save_state(state)
+        return table.current() if state == table.state else table.save_state(state)
     if stream.key:
         return table.upsert(_winners(delivery, stream), state, rewrite)
     return table.append(_unseen_records(delivery, stream, stored_rows(table, stream)), state)

@@ -30,8 +30,7 @@ def discover_fields(pages: DataFrame) -> DataFrame:
             F.any_value("record").alias("example"),
         )
     )
-    example = F.expr("array(named_struct('path', string(NULL), 'value', example))")
-    fields = unfold(example, _members, F.to_json("example"), _FIELD)
+    fields = nested_fields("example")
     return (
         layouts.select("stream", "records", "page_id", F.inline(F.array_distinct(F.transform(fields, _described))))
         .where("column_name IS NOT NULL AND json_type != 'object'")
@@ -40,9 +39,15 @@ def discover_fields(pages: DataFrame) -> DataFrame:
     )
 
 
+def nested_fields(record: str) -> Column:
+    """The (path, value) of a variant column and of all fields in it, with the names of a path joined by '_'."""
+    root = F.expr(f"array(named_struct('path', string(NULL), 'value', {record}))")
+    return unfold(root, _members, F.to_json(record), _FIELD)
+
+
 def _records(pages: DataFrame) -> DataFrame:
     elements = [
-        F.when(F.col("stream") == stream.name, api.page_elements(stream, "variant"))
+        F.when(F.col("stream") == stream.name, api.page_elements(stream.envelope, "variant"))
         for stream in api.STREAMS.values()
     ]
     return spread(pages).select("stream", "page_id", F.explode(F.coalesce(*elements)).alias("record"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.json_text import parse_json
+from tillhouse.functions.json_text import parse_json, scalar_text
 from tillhouse.functions.numbers import to_flag, to_integer, to_number
 from tillhouse.operators.rows import spread, with_costly_column
 
@@ -18,12 +20,15 @@ PAGE_SCHEMA = "page_id bigint, stream string, fetched_at timestamp, body string"
 UNREADABLE_PAGE = "unreadable_page"
 MISSING_KEY = "missing_key"
 
+# The type of a field that holds an array. Its column is a string.
+JSON = "json"
+
 
 @dataclass(frozen=True)
 class Stream:
     """One endpoint of the API and the raw table that it feeds.
 
-    `fields` maps each dotted path, in the API's spelling, to a column type; arrays are kept as JSON text.
+    `fields` maps each dotted path, in the API's spelling, to a column type or to `JSON`.
     `envelope` names the body's array of records, or is None where the body is that array. Records replace
     stored rows by `key`; a stream without one is appended in arrival order. `bookmark` is a time column
     whose greatest value is saved with each load.
@@ -43,7 +48,8 @@ class Stream:
     @property
     def table_schema(self) -> str:
         arrival = [] if self.key else ["load_seq bigint", "loaded_at timestamp"]
-        return ", ".join(arrival + [f"{column_name(path)} {kind}" for path, kind in self.fields.items()])
+        types = ("string" if kind == JSON else kind for kind in self.fields.values())
+        return ", ".join(arrival + [f"{name} {kind}" for name, kind in zip(self.columns, types, strict=True)])
 
     def own_pages(self, pages: DataFrame) -> DataFrame:
         return pages.where(F.col("stream") == self.name)
@@ -74,7 +80,7 @@ ORDERS = Stream(
         "affiliateId": "string",
         "refundedAt": "string",
         "refundValue": "double",
-        "items": "string",
+        "items": JSON,
     },
     envelope="orders",
     key="orderid",
@@ -96,11 +102,11 @@ PRODUCTS = Stream(
         "priceRange.listPrice.highPrice": "double",
         "priceRange.sellingPrice.lowPrice": "double",
         "priceRange.sellingPrice.highPrice": "double",
-        "categories": "string",
-        "categoriesIds": "string",
-        "productClusters": "string",
-        "properties": "string",
-        "items": "string",
+        "categories": JSON,
+        "categoriesIds": JSON,
+        "productClusters": JSON,
+        "properties": JSON,
+        "items": JSON,
     },
     envelope="products",
     key="productid",
@@ -115,8 +121,8 @@ PROFILES = Stream(
         "identity.documentType": "string",
         "identity.firstName": "string",
         "identity.lastName": "string",
-        "identity.emails": "string",
-        "identity.phones": "string",
+        "identity.emails": JSON,
+        "identity.phones": JSON,
         "descriptive.gender": "string",
         "descriptive.birthDate": "string",
         "descriptive.languagePreference": "string",
@@ -128,7 +134,7 @@ PROFILES = Stream(
     envelope="profiles",
 )
 CATEGORIES = Stream(
-    "categories", "raw_categories", {"id": "bigint", "name": "string", "children": "string"}, key="id"
+    "categories", "raw_categories", {"id": "bigint", "name": "string", "children": JSON}, key="id"
 )
 PROMOTIONS = Stream(
     "promotions",
@@ -144,7 +150,7 @@ PROMOTIONS = Stream(
         "lastModifiedUtc": "string",
         "utmSource": "string",
         "utmiCampaign": "string",
-        "conditionsIds": "string",
+        "conditionsIds": JSON,
     },
     key="name",
 )
@@ -174,11 +180,11 @@ def read_page_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
     )
 
 
-def page_elements(stream: Stream, element_shape: str) -> Column:
-    """The array of records in a page's `body`; null if the body isn't valid JSON that holds one."""
-    if stream.envelope:
-        return parse_json("body", f"struct<{stream.envelope}:array<{element_shape}>>")[stream.envelope]
-    return parse_json("body", f"array<{element_shape}>")
+def page_elements(envelope: str | None, element_shape: str) -> Column:
+    """The array at the dotted path `envelope` of a page's `body`; null if that isn't valid JSON holding one."""
+    names = envelope.split(".") if envelope else []
+    shape = "".join(f"struct<`{name}`:" for name in names) + f"array<{element_shape}>" + ">" * len(names)
+    return reduce(getitem, names, parse_json("body", shape))
 
 
 def parse_pages(pages: DataFrame, stream: Stream) -> DataFrame:
@@ -187,7 +193,7 @@ def parse_pages(pages: DataFrame, stream: Stream) -> DataFrame:
     There is a row for each array element, with its `position`, and one for each page without elements.
     """
     own = spread(stream.own_pages(pages))
-    parsed = with_costly_column(own, "records", page_elements(stream, _shape(stream.fields)))
+    parsed = with_costly_column(own, "records", page_elements(stream.envelope, _shape(stream.fields)))
     elements = parsed.selectExpr(
         "page_id",
         "fetched_at",
@@ -215,18 +221,20 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").select("page_id", "position", "problem", "rejected_text")
 
 
-def _shape(paths: Iterable[str]) -> str:
-    """The nested struct, with text leaves, that holds the dotted `paths`."""
-    members: dict[str, list[str]] = {}
-    for path in paths:
+def _shape(fields: Mapping[str, str]) -> str:
+    """The nested struct that holds dotted paths. Texts are read as variants, which tell them from objects."""
+    if "" in fields:
+        return "variant" if fields[""] == "string" else "string"
+    members: dict[str, dict[str, str]] = {}
+    for path, kind in fields.items():
         head, _, rest = path.partition(".")
-        members.setdefault(head, []).extend([rest] if rest else [])
-    fields = [f"`{name}`:{_shape(below) if below else 'string'}" for name, below in members.items()]
-    return f"struct<{','.join(fields)}>"
+        members.setdefault(head, {})[rest] = kind
+    return f"struct<{','.join(f'`{name}`:{_shape(below)}' for name, below in members.items())}>"
 
 
 def _field(path: str, kind: str) -> Column:
     value = F.expr(f"record.{path}")
-    if kind != "string":
-        value = {"double": to_number, "boolean": to_flag}.get(kind, to_integer)(value).try_cast(kind)
+    if kind != JSON:
+        convert = {"string": scalar_text, "double": to_number, "boolean": to_flag}.get(kind, to_integer)
+        value = convert(value).try_cast(kind)
     return value.alias(column_name(path))
