@@ -7,8 +7,9 @@ import pytest
 
 from tests.comparing import assert_matches_sql, connect, rows
 from tests.store import Stopped, event, july, profile
-from tillhouse.ingest import queries
+from tillhouse.ingest import customer_scan, queries, traffic_scan
 from tillhouse.ingest.customer_scan import BEHAVIOR, CURSOR, STORE, catch_up, read_cursor, scan_customer_events
+from tillhouse.ingest.event_folder import load_folder
 from tillhouse.ingest.event_intake import REJECTED_LINES, take_in
 from tillhouse.ingest.traffic_scan import TRAFFIC, TrafficRun, extend_site_traffic, load_site_traffic
 from tillhouse.sources.events import EventFiles, NoEventFiles
@@ -108,6 +109,44 @@ def test_a_file_of_only_late_events_is_not_appended_twice(exported):
     assert count_traffic(exported, extend_site_traffic) is None
 
 
+def test_stray_files_neither_move_a_cursor_nor_add_rows(exported):
+    def load():
+        return rows(load_folder(exported.warehouse(), str(exported.data / "web_events")))
+
+    visit, name = event("phone", "2026-07-05", session=5), "events_20260705.json.gz"
+    for stray in (f"{name}._COPYING_", f"{name}.bak", f"{name}.part", "events_backup.json.gz"):
+        exported.export("web_events", stray, visit)
+    assert [file[1:] for file in load()] == [
+        ("loaded", 0, 0, 1, 1),
+        ("loaded", 0, 2, 1, 1),
+        ("loaded", 0, 1, 1, 1),
+        *[("ignored", 0, 0, 0, 0)] * 3,
+        ("undated", 0, 0, 0, 0),
+    ]
+    assert scan(exported) is count_traffic(exported) is None
+    # The second line is unreadable on purpose.
+    exported.export("web_events", name, visit, "{")
+    assert [file[1:] for file in load()[:4]] == [*[("already_scanned", 0, 0, 0, 0)] * 3, ("loaded", 1, 1, 1, 1)]
+
+
+def test_the_file_pattern_can_be_changed(exported):
+    exported.export("web_events", "app_20260709.jsonl.gz", event("phone", "2026-07-09"))
+    assert EventFiles(exported.spark, str(exported.data / "web_events"), "app_*.jsonl.gz").file_dates == [july(9)]
+
+
+@pytest.mark.parametrize(
+    "load, table, rejects", [(scan, STORE, customer_scan.REJECTS), (count_traffic, TRAFFIC, traffic_scan.REJECTS)]
+)
+def test_each_load_stores_its_unreadable_lines_once(exported, stop_before, load, table, rejects):
+    # This line is unreadable on purpose.
+    exported.export("web_events", "events_20260705.json.gz", '{"event_')
+    stop_before(table)
+    with pytest.raises(Stopped):
+        load(exported)
+    assert load(exported).rejected_lines == 1
+    assert rows(exported.warehouse().read(rejects), "file_name", "line") == [("events_20260705.json.gz", '{"event_')]
+
+
 def test_rejected_lines_and_files_are_stored_with_their_text(store):
     # These lines are broken on purpose.
     store.export("event_lines", "events_20260716.json.gz", ' {"event_name":"scroll"} ', "  ", '{"event_', "[]")

@@ -20,7 +20,7 @@ from tillhouse.streaming import (
     sessions,
     site_traffic,
 )
-from tillhouse.streaming.streams import catch_up, start
+from tillhouse.streaming.streams import catch_up, rejects_table, start
 
 EVENT_STREAMS = [abandoned_carts.TABLE, customer_activity.TABLE, sessions.TABLE, site_traffic.TABLE]
 
@@ -107,6 +107,17 @@ def test_a_running_stream_picks_up_files_as_they_arrive(store):
     assert rows(store.warehouse().read(site_traffic.TABLE), "sessions", "purchasing_sessions") == [(1, 1)]
 
 
+def test_a_stream_keeps_its_rejects_once_and_ignores_stray_files(store, stop_before):
+    # The second line is unreadable on purpose.
+    store.export("web_events", "events_20260701.json.gz", event("phone", "2026-07-01", session=1), "[")
+    store.export("web_events", "events_20260702.json.gz._COPYING_", event("phone", "2026-07-01", session=2))
+    stop_before(site_traffic.TABLE)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        catch_up(store.warehouse(), site_traffic.TABLE)
+    assert rows(catch_up(store.warehouse(), site_traffic.TABLE), "sessions") == [(1,)]
+    assert rows(store.warehouse().read(rejects_table(site_traffic.TABLE)), "line") == [("[",)]
+
+
 def test_many_small_batches_are_folded_without_changing_the_counters(store, monkeypatch):
     monkeypatch.setattr(micro_batches, "MAX_WRITES_PER_DAY", 2)
     store.add("raw_profiles", profile(1, "ana", "phone"))

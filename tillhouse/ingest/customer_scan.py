@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date
+from tillhouse.ingest.event_intake import read_setting_aside
 from tillhouse.models import events
 from tillhouse.operators.rows import literal_rows
-from tillhouse.periods import Period
 from tillhouse.session import run_concurrently
 from tillhouse.sources.events import EventSource, dates_after, require_files
 from tillhouse.storage.table import Version
@@ -31,6 +31,7 @@ STORE = "raw.customer_events"
 CURSOR = "raw.customer_events_cursor"
 BEHAVIOR = "raw.ga4_customer_behavior"
 ENGAGEMENT = "raw.ga4_promotion_engagement"
+REJECTS = "audit.rejected_customer_event_lines"
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,7 @@ class ScanRun:
     stored_events: int
     stored_customers: int
     engagement_rows: int
+    rejected_lines: int
 
 
 def scan_customer_events(
@@ -52,7 +54,7 @@ def scan_customer_events(
     """Scan the files after the cursor, then rebuild the behaviour and engagement tables from the store.
 
     `max_days` limits a run to that many of the oldest new file dates; `full_reload` starts again from the
-    first file. If no file is new, nothing changes and None is returned.
+    first file. If no file is new, nothing changes and None is returned. Unreadable lines go to `REJECTS`.
 
     The cursor moves last. A run that stops before that is repeated in full, and doubles nothing because
     storing a file date replaces its earlier rows.
@@ -67,13 +69,13 @@ def scan_customer_events(
         move_cursor(warehouse, None)
 
     store = warehouse.table(STORE)
-    stored = store_events(warehouse, source, days, start_over=cursor is None)
+    stored, rejected = store_events(warehouse, source, days, start_over=cursor is None)
     rows = rebuild_aggregates(warehouse)
     move_cursor(warehouse, days[-1])
     matched, total = store.count(stored.last_write), store.count(stored)
     log.info("scanned %d days through %s and kept %d events", len(days), days[-1], matched)
     log.info("%d stored events give %d customers and %d engagement rows", total, rows[BEHAVIOR], rows[ENGAGEMENT])
-    return ScanRun(days[0], days[-1], len(days), matched, total, rows[BEHAVIOR], rows[ENGAGEMENT])
+    return ScanRun(days[0], days[-1], len(days), matched, total, rows[BEHAVIOR], rows[ENGAGEMENT], rejected)
 
 
 def catch_up(warehouse: Warehouse, source: EventSource, days_per_run: int) -> Iterator[ScanRun]:
@@ -84,12 +86,23 @@ def catch_up(warehouse: Warehouse, source: EventSource, days_per_run: int) -> It
 
 def store_events(
     warehouse: Warehouse, source: EventSource, days: Sequence[date], start_over: bool = False
-) -> Version:
-    """Store known customers' events of consecutive file dates, in place of earlier loads of those dates."""
-    period = Period(days[0], days[-1]) if days else None
-    matched = events.customer_events(source.read(period), warehouse.read("raw.raw_profiles"))
+) -> tuple[Version, int]:
+    """Store known customers' events of consecutive file dates, in place of earlier loads of those dates.
+
+    Returns the store's new version and the number of lines that were set aside.
+    """
+    read, rejected = read_setting_aside(source, days, warehouse.table(REJECTS))
+    matched = events.customer_events(read, warehouse.read("raw.raw_profiles"))
     store = warehouse.table(STORE)
-    return store.replace(matched) if start_over else store.replace_days(matched, days)
+    return store.replace(matched) if start_over else store.replace_days(matched, days), rejected
+
+
+def store_new_events(warehouse: Warehouse, source: EventSource) -> None:
+    """Store the files after the cursor and move it, for a warehouse that keeps no behaviour or engagement table."""
+    days = dates_after(source, read_cursor(warehouse))
+    if days or not warehouse.table(STORE).exists():
+        store_events(warehouse, source, days)
+        move_cursor(warehouse, max(days, default=None))
 
 
 def rebuild_aggregates(warehouse: Warehouse) -> dict[str, int]:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_compact_date
 from tillhouse.models.events import known_devices
+from tillhouse.periods import Period, dated_within
 from tillhouse.sources.events import (
     ACCEPTED,
     BLANK,
@@ -22,7 +25,8 @@ from tillhouse.sources.events import (
     parse_lines,
     session_id,
 )
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_measuring
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,16 +36,44 @@ REJECTED_LINES = "audit.rejected_event_lines"
 _IS_REJECTED = f"file_date IS NULL OR outcome = '{UNREADABLE}'"
 
 
+def parsed_once(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The stored result of `parse_lines`, with the text of only the rejected lines, and how many those are."""
+    parsed = parse_lines(lines).withColumn("line", F.expr(f"if({_IS_REJECTED}, line, NULL)"))
+    stored, seen = materialize_measuring(parsed, rejected=F.count("line"))
+    return stored, seen["rejected"]
+
+
 def take_in(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Parse `lines` once and return their events; the rejected ones are stored in `REJECTED_LINES`."""
-    parsed = materialize(parse_lines(lines).withColumn("line", F.expr(f"if({_IS_REJECTED}, line, NULL)")))
-    rejects = warehouse.table(REJECTED_LINES)
-    stored = rejects.replace_days(rejected_lines(parsed), days=[])
-    if count := rejects.count(stored.last_write):
-        log.warning("set aside %d event lines in %s", count, REJECTED_LINES)
+    parsed, rejected = parsed_once(lines)
+    if rejected or not warehouse.table(REJECTED_LINES).exists():
+        _set_aside(warehouse.table(REJECTED_LINES), parsed, days=[])
     return accepted_events(parsed)
 
 
+def read_setting_aside(source: EventSource, days: Sequence[date], rejects: Table) -> tuple[DataFrame, int]:
+    """The events of consecutive file dates, and the number of their unreadable lines.
+
+    Those lines take the place of what `rejects` held for these dates, so a repeated load stores them once.
+    """
+    period = Period(days[0], days[-1]) if days else None
+    parsed: list[DataFrame] = []
+
+    def parse(lines: DataFrame) -> DataFrame:
+        parsed.append(dated_within(parsed_once(lines)[0], "file_date", period))
+        return parsed[-1]
+
+    events = source.read(period, parse)
+    return events, _set_aside(rejects, reduce(DataFrame.unionByName, parsed), days) if parsed else 0
+
+
+def _set_aside(rejects: Table, parsed: DataFrame, days: Sequence[date]) -> int:
+    count = rejects.count(rejects.replace_days(rejected_lines(parsed), days).last_write)
+    if count:
+        log.warning("set aside %d event lines in %s", count, rejects.path)
+    return count
+
+
 def typed_after(warehouse: Warehouse, source: EventSource, cursor: date | None) -> EventSource:
     """A stand-in for `source` whose files after `cursor` can be read several times without parsing again."""
     if isinstance(source, EventFiles | EventLines):

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import json_length
-from tillhouse.ingest import api_loads, customer_scan, event_intake, schema_discovery, traffic_scan
+from tillhouse.ingest import api_loads, customer_scan, endpoints, event_intake, schema_discovery, traffic_scan
 from tillhouse.models.events import site_traffic
 from tillhouse.operators.rows import literal_rows
 from tillhouse.sources import api
@@ -64,6 +63,11 @@ def el_all_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_loads.load_streams(Warehouse.scratch(spark, data_dir))
 
 
+def el_new_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the store's six streams as if their fields were unknown, and describe the columns that each got."""
+    return endpoints.load_endpoints(Warehouse.scratch(spark, data_dir), endpoints.STORE_ENDPOINTS)
+
+
 def rejected_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every page and record that a load would reject, without loading anything."""
     pages = Landing(spark, data_dir).pages()
@@ -97,16 +101,10 @@ def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_intake.audit_files(landing.event_arrivals().lines(), landing.table("raw_profiles"), scanned_through)
 
 
-def _with_stored_history(spark: SparkSession, data_dir: str) -> tuple[Warehouse, date | None]:
-    warehouse = Warehouse.scratch(spark, data_dir)
-    history = warehouse.landing.event_history()
-    customer_scan.store_events(warehouse, history, history.file_dates)
-    return warehouse, max(history.file_dates, default=None)
-
-
 def customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the known customers' events, and show them with their items as JSON text."""
-    warehouse, _ = _with_stored_history(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    customer_scan.store_new_events(warehouse, warehouse.landing.event_history())
     items = {"items": F.to_json("items", {"ignoreNullFields": "false"}), "item_count": F.array_size("items")}
     return warehouse.read(customer_scan.STORE).withColumns(items)
 
@@ -135,8 +133,8 @@ def reload_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_up_customer_events(spark: SparkSession, data_dir: str, days_per_run: int = 5) -> DataFrame:
     """Continue from the end of the event history through the newest files, and show each run."""
-    warehouse, last_day = _with_stored_history(spark, data_dir)
-    customer_scan.move_cursor(warehouse, last_day)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    customer_scan.store_new_events(warehouse, warehouse.landing.event_history())
     runs = customer_scan.catch_up(warehouse, warehouse.landing.event_arrivals(), days_per_run)
     return literal_rows(
         spark,

@@ -6,4 +6,5 @@ SELECT file_date, event_date, platform, medium, count(DISTINCT session_id) AS se
        count(DISTINCT user_pseudo_id) AS visitors, true
 FROM scan_event_files
 WHERE strftime(file_date, '%Y%m%d') > (SELECT concat(max(event_date)) FROM load_site_traffic)
+  AND file_date > ALL (SELECT file_date FROM load_site_traffic)
 GROUP BY file_date, event_date, platform, medium

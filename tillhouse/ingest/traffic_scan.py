@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from tillhouse.functions.times import compact_text
+from tillhouse.ingest.event_intake import read_setting_aside
 from tillhouse.models.events import site_traffic
-from tillhouse.periods import Period
 from tillhouse.sources.events import EventSource, dates_after, require_files
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -21,17 +21,19 @@ from tillhouse.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 TRAFFIC = "raw.ga4_site_traffic"
+REJECTS = "audit.rejected_traffic_lines"
 
 
 @dataclass(frozen=True)
 class TrafficRun:
-    """How many file dates a run added, and the table's totals after it."""
+    """How many file dates a run added, the table's totals after it, and the lines that it put in `REJECTS`."""
 
     days: int
     rows: int
     sessions: int
     cart_sessions: int
     purchasing_sessions: int
+    rejected_lines: int = 0
 
 
 def load_site_traffic(
@@ -44,20 +46,19 @@ def load_site_traffic(
     """
     require_files(source)
     cursor = None if full_reload else read_cursor(warehouse)
-    return _load(warehouse.table(TRAFFIC), source, dates_after(source, cursor, max_days), start_over=full_reload)
+    return _load(warehouse, source, dates_after(source, cursor, max_days), start_over=full_reload)
 
 
 def extend_site_traffic(warehouse: Warehouse, source: EventSource) -> TrafficRun | None:
     """Count and append the files named after the table's greatest `event_date`, compared as text.
 
-    This continues a table that was filled some other way. Files that a load has already appended are
+    This continues a table that was filled some other way. Files up to the last one in the table are
     skipped even if they hold no event of their own day, so a repeated run adds nothing.
     """
-    table = warehouse.table(TRAFFIC)
-    last_event_date = _greatest(table, "event_date") or ""
-    unloaded = dates_after(source, _loaded_through(table))
+    last_event_date = _greatest(warehouse.table(TRAFFIC), "event_date") or ""
+    unloaded = dates_after(source, read_cursor(warehouse))
     days = [day for day in unloaded if compact_text(day) > last_event_date]
-    return _load(table, source, days, start_over=False)
+    return _load(warehouse, source, days, start_over=False)
 
 
 def read_cursor(warehouse: Warehouse) -> date | None:
@@ -76,13 +77,15 @@ def _greatest(table: Table, column: str):
     return table.read().selectExpr(f"max({column})").first()[0] if table.exists() else None
 
 
-def _load(table: Table, source: EventSource, days: Sequence[date], start_over: bool) -> TrafficRun | None:
+def _load(warehouse: Warehouse, source: EventSource, days: Sequence[date], start_over: bool) -> TrafficRun | None:
     if not days:
         log.info("site traffic is up to date")
         return None
+    table = warehouse.table(TRAFFIC)
+    events, rejected = read_setting_aside(source, days, warehouse.table(REJECTS))
     write = table.replace if start_over else table.append
-    version = write(site_traffic(source.read(Period(days[0], days[-1]))), {"last_file_date": str(days[-1])})
+    version = write(site_traffic(events), {"last_file_date": str(days[-1])})
     sums = [f"coalesce(sum({name}), 0)" for name in ("sessions", "cart_sessions", "purchasing_sessions")]
-    run = TrafficRun(len(days), *table.read(version).selectExpr("count(*)", *sums).first())
+    run = TrafficRun(len(days), *table.read(version).selectExpr("count(*)", *sums).first(), rejected)
     log.info("loaded site traffic: %s", run)
     return run

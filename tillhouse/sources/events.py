@@ -7,8 +7,9 @@ table of raw lines or as an archive of typed rows. Loads see all of these as an
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from fnmatch import fnmatchcase
 from functools import cached_property
 from typing import Protocol
 
@@ -37,11 +38,16 @@ EVENT_FIELDS = """
 EVENT_SCHEMA = f"file_date date, {EVENT_FIELDS}"
 LINE_SCHEMA = "file_name string, line string"
 
+FILE_PATTERN = "events_*.json.gz"
+
 BLANK, ACCEPTED, UNREADABLE = "blank", "accepted", "unreadable"
 
 # Gzip cannot be split, so the lines of a larger file are dealt out to more tasks before they are parsed.
 COMPRESSED_BYTES_PER_TASK = 32 * 1024 * 1024
 
+# Something to call in place of `parse_lines`, which may also look at the lines that are not events.
+LineParser = Callable[[DataFrame], DataFrame] | None
+
 
 class NoEventFiles(FileNotFoundError):
     """A load was pointed at a source without a single dated event file."""
@@ -54,7 +60,7 @@ class EventSource(Protocol):
     def file_dates(self) -> Sequence[date]:
         """The dates of the files, oldest first; the calendar bounds their number."""
 
-    def read(self, period: Period | None = None) -> DataFrame:
+    def read(self, period: Period | None = None, parse: LineParser = None) -> DataFrame:
         """The events, in `EVENT_SCHEMA`, of the files dated inside `period` or of all dated files."""
 
 
@@ -71,7 +77,7 @@ class EventArchive:
             return self._given_dates
         return sorted(day for (day,) in self._events.select("file_date").distinct().collect() if day)
 
-    def read(self, period: Period | None = None) -> DataFrame:
+    def read(self, period: Period | None = None, parse: LineParser = None) -> DataFrame:
         return dated_within(self._events, "file_date", period)
 
 
@@ -96,21 +102,35 @@ class EventLines:
         """The lines of the files that have no date or one `after` the given one; by default all."""
         return self._lines if after is None else self._lines.where(F.coalesce(_date_in_name() > after, F.lit(True)))
 
-    def read(self, period: Period | None = None) -> DataFrame:
+    def read(self, period: Period | None = None, parse: LineParser = None) -> DataFrame:
         names = [name for day, ends in self._name_ranges.items() if period is None or day in period for name in ends]
         # Parquet can skip by a range of names, but not by a date that is computed from them.
         in_range = F.col("file_name").between(min(names, default=""), max(names, default=""))
-        return dated_within(accepted_events(parse_lines(self._lines.where(in_range))), "file_date", period)
+        parsed = (parse or parse_lines)(self._lines.where(in_range))
+        return dated_within(accepted_events(parsed), "file_date", period)
 
 
 class EventFiles:
-    """A folder of export files. Files outside the period that is asked for are never opened."""
-
-    def __init__(self, spark: SparkSession, folder: str, bytes_per_task: int = COMPRESSED_BYTES_PER_TASK):
+    """A folder of export files. Files outside the period that is asked for are never opened.
+
+    Only files whose whole name matches `pattern` are exports. Copies under way and backups are `ignored`, since
+    taking one for its day's file would move a cursor past the real one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pattern: str = FILE_PATTERN,
+        bytes_per_task: int = COMPRESSED_BYTES_PER_TASK,
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._bytes_per_task = bytes_per_task
-        self._sizes = Files(spark).sizes(folder)
+        present = Files(spark).sizes(folder)
+        self._sizes = {name: size for name, size in present.items() if fnmatchcase(name, pattern)}
+        self.names = sorted(self._sizes)
+        self.ignored = sorted(present.keys() - self._sizes.keys())
         self._dates = {name: day for name in self._sizes if (day := file_date(name))}
         self.file_dates = sorted(set(self._dates.values()))
 
@@ -119,9 +139,9 @@ class EventFiles:
         passed = {name for name, day in self._dates.items() if after and day <= after}
         return self._lines_of([name for name in self._sizes if name not in passed])
 
-    def read(self, period: Period | None = None) -> DataFrame:
+    def read(self, period: Period | None = None, parse: LineParser = None) -> DataFrame:
         names = [name for name, day in self._dates.items() if period is None or day in period]
-        return accepted_events(parse_lines(self._lines_of(names)))
+        return accepted_events((parse or parse_lines)(self._lines_of(names)))
 
     def _lines_of(self, names: list[str]) -> DataFrame:
         if not names:
@@ -143,10 +163,10 @@ class ContinuedEvents:
         self._new_dates = dates_after(arrivals, last_day)
         self.file_dates = [*history.file_dates, *self._new_dates]
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        events = self._history.read(period)
+    def read(self, period: Period | None = None, parse: LineParser = None) -> DataFrame:
+        events = self._history.read(period, parse)
         days = [day for day in self._new_dates if period is None or day in period]
-        return events.unionByName(self._arrivals.read(Period(days[0], days[-1]))) if days else events
+        return events.unionByName(self._arrivals.read(Period(days[0], days[-1]), parse)) if days else events
 
 
 def dates_after(source: EventSource, cursor: date | None, max_days: int | None = None) -> list[date]:

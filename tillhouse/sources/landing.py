@@ -26,13 +26,15 @@ class Landing:
     """Reads the inputs in `folder` with declared schemas.
 
     Each input is Parquet at `<name>.parquet`. Three may instead be plain files in a folder `<name>`:
-    `web_events` and `event_lines` as daily gzip JSON-lines files, and `api_pages` as saved responses.
+    `web_events` and `event_lines` as daily gzip JSON-lines files whose names match `event_pattern`, and
+    `api_pages` as saved responses.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, event_pattern: str = events.FILE_PATTERN) -> None:
         accept_repeated_keys(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._event_pattern = event_pattern
         self._files = Files(spark)
 
     def path(self, name: str) -> str:
@@ -51,13 +53,11 @@ class Landing:
 
     def event_history(self) -> events.EventSource:
         """The event export so far."""
-        folder = self._plain_files("web_events")
-        return events.EventFiles(self.spark, folder) if folder else events.EventArchive(self.table("web_events"))
+        return self._event_files("web_events") or events.EventArchive(self.table("web_events"))
 
     def event_arrivals(self) -> events.EventFiles | events.EventLines:
         """The newest export files, still as text."""
-        folder = self._plain_files("event_lines")
-        return events.EventFiles(self.spark, folder) if folder else events.EventLines(self.table("event_lines"))
+        return self._event_files("event_lines") or events.EventLines(self.table("event_lines"))
 
     def all_events(self) -> events.EventSource:
         """The event export so far, continued by the newest files if there are any."""
@@ -66,13 +66,12 @@ class Landing:
         return events.ContinuedEvents(self.event_history(), self.event_arrivals())
 
     def event_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The event export as a stream that picks up files as they arrive."""
+        """The event export as a stream that picks up files as they arrive: events, or the lines of gzip files."""
         folder = self._plain_files("web_events")
         if folder is None:
             return self._table_stream("web_events", files_per_batch)
-        lines = events.named_lines(self._stream_reader(files_per_batch).text(folder))
-        dealt = lines.repartition(self.spark.sparkContext.defaultParallelism)
-        return events.accepted_events(events.parse_lines(dealt))
+        text = self._stream_reader(files_per_batch).text(folder, pathGlobFilter=self._event_pattern)
+        return events.named_lines(text).repartition(self.spark.sparkContext.defaultParallelism)
 
     def page_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The API's responses as a stream that picks up files as they arrive."""
@@ -85,6 +84,10 @@ class Landing:
         folder = f"{self.folder}/{name}"
         return folder if self._files.exists(folder) else None
 
+    def _event_files(self, name: str) -> events.EventFiles | None:
+        folder = self._plain_files(name)
+        return events.EventFiles(self.spark, folder, self._event_pattern) if folder else None
+
     def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
         reader = self.spark.readStream
         return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.ingest.event_intake import parsed_once, rejected_lines
 from tillhouse.models.events import visits
 from tillhouse.sources import api
+from tillhouse.sources.events import accepted_events
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.scratch import short_lived_scratch
 from tillhouse.storage.warehouse import Warehouse
@@ -28,6 +30,11 @@ LIVE_TABLES = {
 FILES_PER_BATCH = 1000
 
 
+def rejects_table(name: str) -> str:
+    """Where the stream of the live table `name` keeps the event lines that it cannot use."""
+    return f"audit.rejected_{name.replace('.', '_')}_lines"
+
+
 def start(
     warehouse: Warehouse, name: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
@@ -36,13 +43,20 @@ def start(
     It looks for new files at every `interval`, such as '5 minutes', or without one ends once it has caught up.
     """
     live = LIVE_TABLES[name]
+    source = live.source(warehouse.landing, files_per_batch)
+    as_text = "line" in source.columns
 
     def apply(rows: DataFrame, number: int) -> None:
         with short_lived_scratch(warehouse.spark):
+            if as_text:
+                parsed, rejected = parsed_once(rows)
+                if rejected:
+                    MicroBatch(rows, number).append_once(warehouse.table(rejects_table(name)), rejected_lines(parsed))
+                rows = live.narrow(accepted_events(parsed))
             live.apply_batch(warehouse, MicroBatch(rows, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    arrivals = live.narrow(live.source(warehouse.landing, files_per_batch))
+    arrivals = source if as_text else live.narrow(source)
     checkpoint = f"{warehouse.table(name).path}/checkpoint"
     return arrivals.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=checkpoint)
 
