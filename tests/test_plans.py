@@ -3,23 +3,26 @@
 import json
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows, by_sql, connect, on, records, rows
-from tests.store import Stopped, item, order, page, sound_store
+from tests.comparing import assert_same_rows, by_sql, connect, on, records, rows, settings
+from tests.store import Stopped, event, item, order, page, profile, sound_store
 from tillhouse import plain_sql
-from tillhouse.ingest import customer_scan
+from tillhouse.dashboard.refresh import refresh_cards
+from tillhouse.ingest import api_loads, customer_scan
 from tillhouse.models import lineage
-from tillhouse.plans import queries, refresh, views
+from tillhouse.plans import catalog, queries, refresh, views
 from tillhouse.plans.build import PROMOTION_ERRORS, build
 from tillhouse.plans.gate import BUILD_STATUS, build_gated
-from tillhouse.plans.order_merge import ORDER_FACTS, merge_orders
+from tillhouse.plans.merge import ORDER_FACTS, merge_changes, merge_orders
 from tillhouse.plans.release import ReleasedMarts, superseded_folders
 from tillhouse.quality.checks import ChecksFailed
 from tillhouse.quality.suites import SUITES
 from tillhouse.sources import api
 from tillhouse.sources.events import NoEventFiles
+from tillhouse.storage.warehouse import Warehouse
 
 ORDERS, ITEMS, REFUNDS = "stg_customer_orders", "stg_customer_order_items", "stg_customer_refunds"
 
@@ -123,18 +126,23 @@ def after_loading(connection, *streams):
     return connection
 
 
-@on("sf0.01", "awkward")
-def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, data):
-    connection = after_loading(connect(data), *api.STREAMS.values())
+def after_scanning(connection, history="web_events"):
+    """Make the export hold `history` and the events of the new files."""
     one_event = "SELECT * EXCLUDE (file_date) FROM web_events LIMIT 1"
     [(shape,)] = connection.sql(f"SELECT typeof(event) FROM ({one_event}) event").fetchall()
     connection.sql(
-        f"""CREATE TABLE all_events AS FROM web_events UNION ALL
+        f"""CREATE TABLE all_events AS FROM {history} UNION ALL
             SELECT file_date, unnest(json_transform(e, '{json.dumps(shape)}'))
             FROM ({plain_sql.statement("read_event_lines")})
             WHERE e IS NOT NULL AND file_date > (SELECT max(file_date) FROM web_events)"""
     )
     connection.sql("CREATE OR REPLACE VIEW web_events AS FROM all_events")
+    return connection
+
+
+@on("sf0.01", "awkward")
+def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, data):
+    connection = after_scanning(after_loading(connect(data), *api.STREAMS.values()))
     failed = Counter(check["model"] for check in failed_checks(connection))
     expected = [(*model.values(), failed[model["model"]]) for model in by_sql(connection, "build_warehouse")]
     expected += [("raw", name, len(connection.table(name)), 0) for name in refresh.API_TABLES]
@@ -143,7 +151,7 @@ def test_refresh_agrees_with_the_definitions_on_the_loaded_data(spark, data):
     assert rows(queries.refresh_warehouse(spark, str(data))) == sorted(expected)
 
 
-def test_refresh_loads_profiles_first_and_resumes_after_a_stop(store, stop_before):
+def test_refresh_loads_profiles_first_resumes_after_a_stop_and_repeats_no_load(store, stop_before, monkeypatch):
     newcomer = {"identity": {"cdpId": "bia", "userPseudoId": "tablet"}}
     sound_store(store).add("api_pages", page(1, "cdp_customer_profiles", {"profiles": [newcomer]}))
     # The second line is unreadable on purpose.
@@ -157,7 +165,16 @@ def test_refresh_loads_profiles_first_and_resumes_after_a_stop(store, stop_befor
     resumed.checks.raise_for_failures()
     customers = store.warehouse().read("marts.dim_customers")
     assert rows(customers, "customer_id", "ga4_total_events") == [("ana", 1), ("bia", 1)]
+
+    def read_and_note(pages, stream, read=api_loads.read_delivery):
+        parsed[stream.name] = read(pages, stream)
+        return parsed[stream.name]
+
+    raw, parsed = Path(store.warehouse().root, "raw"), {}
+    raw_files = sorted(raw.rglob("*"))
+    monkeypatch.setattr(api_loads, "read_delivery", read_and_note)
     assert rows(refresh.refresh(store.warehouse()).tables) == rows(resumed.tables)
+    assert [delivery.pages for delivery in parsed.values()] == [0] * 6 and sorted(raw.rglob("*")) == raw_files
     assert rows(store.warehouse().read("audit.rejected_event_lines"), "line") == [("?",)]
 
 
@@ -180,7 +197,7 @@ def test_a_merged_fact_equals_a_rebuild_from_the_loaded_orders(spark, data, quer
     assert_same_rows(records(merged), expected)
 
 
-def test_a_merge_rewrites_only_the_days_that_orders_leave_or_join(store, stop_before):
+def test_a_merge_writes_only_the_orders_that_came_again(store, stop_before):
     stored = {"moved": "2026-06-01", "stays": "2026-06-01", "emptied": None, "far": "2026-03-01"}
     store.add("raw_orders", *[order(name, "ana", day, item("a"), item("b")) for name, day in stored.items()])
     delivered = [{"orderId": "moved", "authorizedDate": "2026-06-02", "items": [item("c")]}, {"orderId": "emptied"}]
@@ -192,12 +209,124 @@ def test_a_merge_rewrites_only_the_days_that_orders_leave_or_join(store, stop_be
     merge_orders(warehouse)
 
     lines = warehouse.table("marts.fct_order_line")
-    assert rows(lines.read(lines.current().last_write), "order_id") == [("moved",), ("stays",), ("stays",)]
-    assert merge_orders(warehouse).count() == 0
+    assert rows(lines.read(lines.current().last_write), "order_id") == [("moved",)]
+    assert merge_orders(warehouse) == {}
     store.add("api_pages", page(2, "orders", {"orders": delivered}))
-    assert merge_orders(warehouse).count() == 2
+    assert rows(merge_orders(warehouse)["fct_order_line"]) == [("emptied",), ("moved",)]
+    catalog.publish(warehouse)
     for fact in ORDER_FACTS:
-        assert rows(ReleasedMarts(warehouse).read(fact)) == rows(lineage.Models.of(warehouse).derive(fact))
+        rebuilt = rows(lineage.Models.of(warehouse).derive(fact))
+        assert rows(ReleasedMarts(warehouse).read(fact)) == rebuilt
+        assert rows(store.spark.newSession().table(f"marts.{fact}")) == rebuilt
+
+
+def test_facts_have_few_files_and_a_merge_writes_no_more_lines_than_it_touches(spark, sample_data):
+    warehouse = Warehouse.scratch(spark, str(sample_data / "sf0.1"))
+    warehouse.store("raw.raw_orders", warehouse.read("raw.raw_orders").repartition(32))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.files.maxPartitionBytes": "1m"}):
+        build(warehouse, ORDER_FACTS)
+    for fact in ORDER_FACTS:
+        assert max(Counter(Path(file).parent for file in warehouse.read(f"marts.{fact}").inputFiles()).values()) <= 8
+    touched, lines = merge_orders(warehouse)["fct_order_line"], warehouse.table("marts.fct_order_line")
+    assert lines.count(lines.current().last_write) == lines.read().join(touched, "order_id").count() < lines.count() / 4
+
+
+def test_after_a_merge_every_card_equals_that_of_a_full_build(store):
+    def cards():
+        return {card: rows(warehouse.read(f"cards.{card}")) for card, _ in rows(refresh_cards(warehouse))}
+
+    warehouse = sound_store(store).add("raw_profiles", profile(2, "bia")).warehouse()
+    build(warehouse)
+    sale = {
+        "clientId": "bia", "authorizedDate": "2026-06-20", "affiliateId": "blog", "totalValue": 90, "salesChannel": 2
+    }
+    delivered = [{"orderId": "second", "items": [item("sku", 9)], "statusDescription": "Faturando", **sale}]
+    store.add("api_pages", page(1, "orders", {"orders": delivered}))
+    merge_orders(warehouse)
+    merged = cards()
+    assert len(merged) == 21 and merged["affiliate_detail"] == [("blog", "A blog", None, 100.0, 2)]
+    build(warehouse)
+    assert cards() == merged
+
+
+def test_building_one_model_leaves_no_released_mart_behind(store):
+    warehouse = sound_store(store).warehouse()
+    build(warehouse, ["dim_channel", "dim_brands"])
+    store.add("api_pages", page(1, "orders", {"orders": [{"orderId": "second", "salesChannel": 2}]}))
+    api_loads.load_stream(warehouse, api.ORDERS)
+    assert build(warehouse, ["fct_customer_orders"]).names == [ORDERS, "dim_channel", "fct_customer_orders"]
+    assert rows(ReleasedMarts(warehouse).read("dim_channel"), "channel_id") == [(1,), (2,)]
+
+
+@on("sf0.01", "awkward")
+def test_merged_customers_equal_a_rebuild_from_the_loaded_data(spark, data):
+    connection = connect(data)
+    known = "SELECT nullif(identity_userpseudoid, '') FROM raw_profiles"
+    connection.sql(f"CREATE TABLE stored_events AS FROM web_events WHERE user_pseudo_id IN ({known})")
+    after_scanning(after_loading(connection, api.ORDERS, api.PROFILES), "stored_events")
+    merged = queries.merge_dim_customers(spark, str(data)).drop("touched")
+    assert_same_rows(records(merged), by_sql(connection, "dim_customers"))
+
+
+def test_a_stopped_merge_misses_no_touched_customer(store, stop_before):
+    names = ("seller", "buyer", "browser", "reloaded", "idle", None)
+    store.add("raw_profiles", *[profile(number, name, f"{name} phone") for number, name in enumerate(names)])
+    store.add("raw_orders", order("resold", "seller"), order("kept", "idle"))
+    warehouse = store.add("web_events", event("idle phone", "2026-07-01")).warehouse()
+    customer_scan.scan_customer_events(warehouse, warehouse.landing.event_history())
+    build(warehouse, ["dim_customers"])
+
+    store.add("api_pages", page(1, "orders", {"orders": [{"orderId": "resold", "clientId": "buyer"}]}))
+    stop_before("marts.dim_customers")
+    with pytest.raises(Stopped):
+        merge_orders(warehouse)
+    store.add("api_pages", page(2, "cdp_customer_profiles", {"profiles": [{"identity": {"cdpId": "reloaded"}}, {}]}))
+    api_loads.load_stream(warehouse, api.PROFILES)
+    store.add("web_events", event("browser phone", "2026-07-02"))
+    customer_scan.scan_customer_events(warehouse, warehouse.landing.event_history())
+
+    assert rows(merge_changes(warehouse)["dim_customers"]) == [
+        (None,), ("browser",), ("buyer",), ("reloaded",), ("seller",)
+    ]
+    assert rows(warehouse.read("marts.dim_customers"), "customer_id", "total_orders", "ga4_total_events") == [
+        (None, 0, None),
+        ("browser", 0, 1),
+        ("buyer", 1, None),
+        ("idle", 1, 1),
+        ("reloaded", 0, None),
+        ("seller", 0, None),
+    ]
+
+
+def test_another_session_sees_only_the_current_release_by_name(spark, sample_data):
+    def seen(release_no):
+        amounts = {
+            model: sum(row[column] or 0 for row in by_sql(connection, model))
+            for model, column in catalog.CONTROL_TOTALS.items()
+        }
+        built = by_sql(connection, "build_warehouse")
+        return [{"release_no": release_no, **model, "amount": amounts.get(model["model"])} for model in built]
+
+    connection = connect(sample_data / "sf0.001")
+    first = seen(1)
+    after_loading(connection, *api.STREAMS.values())
+    # No event is scanned between the releases, so newly known devices have no behaviour yet.
+    second = [
+        {**old, "release_no": 2} if "ga4" in old["model"] else new for old, new in zip(first, seen(2), strict=True)
+    ]
+    assert_same_rows(records(queries.publish_warehouse(spark, str(sample_data / "sf0.001"))), first + second)
+
+
+def test_an_empty_mart_is_published_and_a_stopped_build_is_not(store, stop_before):
+    warehouse = store.warehouse()
+    build(warehouse, ["fct_customer_orders"])
+    store.add("raw_orders", order("first"))
+    stop_before("audit.releases")
+    with pytest.raises(Stopped):
+        build(warehouse, ["fct_customer_orders"])
+    assert catalog.publish(warehouse) == [f"staging.{ORDERS}", "marts.fct_customer_orders"]
+    published = store.spark.newSession().table("marts.fct_customer_orders")
+    assert published.count() == 0 and published.dtypes == warehouse.read("marts.fct_customer_orders").dtypes
 
 
 def test_a_reset_needs_confirming_and_spares_events_and_the_landing_folder(store):

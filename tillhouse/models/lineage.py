@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import customers, dimensions, events, facts, staging
 from tillhouse.periods import DEFAULT_AS_OF
 from tillhouse.sources.landing import Landing
+from tillhouse.storage.table import Version
 from tillhouse.storage.warehouse import Warehouse
 
 RAW, STAGING, MARTS = "raw", "staging", "marts"
@@ -105,6 +106,12 @@ def with_ancestors(names: Iterable[str]) -> list[str]:
     return [name for name in PUBLISHED_MODELS if name in wanted]
 
 
+def upstream(name: str) -> set[str]:
+    """Everything that a model is made from, directly or not."""
+    inputs = MODELS[name].inputs if name in MODELS else ()
+    return set(inputs).union(*map(upstream, inputs))
+
+
 def table_name(name: str) -> str:
     """Where a raw table or a mart is stored."""
     return f"{MODELS[name].layer if name in MODELS else RAW}.{name}"
@@ -114,13 +121,15 @@ class Models:
     """Gives any raw table or model as a DataFrame: `models["fct_order_line"]`.
 
     What the `warehouse` has stored is read from there, and everything else is derived lazily from its
-    inputs. Each name is resolved once, so all DataFrames of one instance show the same state.
+    inputs. Each name is resolved once, so all DataFrames of one instance show the same state. `versions` holds
+    the version of each stored table that the instance has settled on.
     """
 
     def __init__(self, landing: Landing, as_of: date = DEFAULT_AS_OF, warehouse: Warehouse | None = None):
         self.landing = landing
         self.as_of = as_of
         self._warehouse = warehouse
+        self.versions: dict[str, int] = {}
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -129,9 +138,11 @@ class Models:
         return cls(Landing(spark, data_dir), as_of)
 
     @classmethod
-    def of(cls, warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Models:
-        """The models of a warehouse."""
-        return cls(warehouse.landing, as_of, warehouse)
+    def of(cls, warehouse: Warehouse, as_of: date = DEFAULT_AS_OF, versions: Mapping[str, int] | None = None) -> Models:
+        """The models of a warehouse, over the given `versions` of its tables and the current ones of the rest."""
+        models = cls(warehouse.landing, as_of, warehouse)
+        models.versions.update(versions or {})
+        return models
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -147,13 +158,24 @@ class Models:
         model = MODELS[name]
         return model.derive(*[self[source] for source in model.inputs], *([self.as_of] if model.dated else []))
 
+    def raw_versions(self, *names: str) -> dict[str, int]:
+        """The version of each stored raw table that the named models are made from."""
+        sources = {source for name in names for source in upstream(name) if table_name(source).startswith(RAW)}
+        return {source: version.number for source in sorted(sources) if (version := self.stored_version(source))}
+
+    def stored_version(self, name: str) -> Version | None:
+        """The version of a raw table or mart that this instance reads; None if it is not stored."""
+        if not self._warehouse or (name in MODELS and MODELS[name].layer not in (RAW, MARTS)):
+            return None
+        table = self._warehouse.table(table_name(name))
+        if name not in self.versions and not table.exists():
+            return None
+        return table.version(self.versions.setdefault(name, table.current().number))
+
     def _resolve(self, name: str) -> DataFrame:
         if name == "web_events":
             return self.landing.event_history().read()
-        if name not in MODELS:
-            return self._warehouse.read(table_name(name)) if self._warehouse else self.landing.table(name)
-        if self._warehouse and MODELS[name].layer in (RAW, MARTS):
-            table = self._warehouse.table(table_name(name))
-            if table.exists():
-                return table.read()
-        return self.derive(name)
+        version = self.stored_version(name)
+        if name in MODELS and not version:
+            return self.derive(name)
+        return self._warehouse.table(table_name(name)).read(version) if self._warehouse else self.landing.table(name)

@@ -15,16 +15,15 @@ from tillhouse.models.lineage import MART_MODELS, MODELS, PUBLISHED_MODELS, Mode
 from tillhouse.models.staging import unreadable_promotion_times
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
-from tillhouse.plans.release import release
+from tillhouse.plans.release import release, released_versions
 from tillhouse.plans.views import publish_view
 from tillhouse.session import run_concurrently
+from tillhouse.storage.table import State
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PROMOTION_ERRORS = "audit.unreadable_promotion_times"
-# Marts note the last order page that they reflect, so that a merge can go on from there.
-LAST_ORDER_PAGE = "last_order_page"
 
 
 class Build:
@@ -34,13 +33,16 @@ class Build:
         self.warehouse = warehouse
         self.names = names
         self.models = Models.of(warehouse, as_of)
-        self._state = {LAST_ORDER_PAGE: warehouse.table("raw.raw_orders").state.get("last_page_id")}
+
+    def origin(self, name: str) -> State:
+        """What a mart notes about how it was made, so that later runs can tell what has changed since."""
+        return {"as_of": str(self.models.as_of), "sources": self.models.raw_versions(name)}
 
     def make(self, name: str) -> None:
         """Publish a staging model as a view, or create or replace a mart's table."""
         if name in MART_MODELS:
             table = self.warehouse.table(lineage.table_name(name))
-            self.models[name] = table.read(table.replace(self.models.derive(name), self._state))
+            self.models[name] = table.read(table.replace(self.models.derive(name), self.origin(name)))
             return
         if self.names == PUBLISHED_MODELS:
             self._store_missing_event_tables(name)
@@ -83,9 +85,10 @@ def build(
     """Build the named models, by default all, after the models that they are made from.
 
     Every model is built, whatever its checks would say, and independent ones side by side. A stopped
-    build leaves every mart whole and can be repeated.
+    build leaves every mart whole and can be repeated. Released marts that the raw layer has left behind are
+    built too, so that a release never mixes two states of it.
     """
-    run = Build(warehouse, lineage.with_ancestors(names), as_of)
+    run = Build(warehouse, lineage.with_ancestors([*names, *_outdated_marts(warehouse)]), as_of)
     jobs = {name: partial(run.make, name) for name in run.names}
     after = {name: lineage.parents(name) for name in run.names}
     if {"fct_order_line", "dim_customers"}.issubset(run.names):
@@ -93,10 +96,19 @@ def build(
         after["favorites"] = {"fct_order_line"}
         after["dim_customers"].add("favorites")
     run_concurrently(warehouse.spark, jobs, after)
-    release(warehouse, run.names)
+    release(warehouse, run.names, run.models)
     return run
 
 
+def _outdated_marts(warehouse: Warehouse) -> list[str]:
+    models, released = Models.of(warehouse), released_versions(warehouse)
+
+    def made_from(name: str) -> dict[str, int] | None:
+        return warehouse.table(lineage.table_name(name)).version(released[name]).state.get("sources")
+
+    return [name for name in MART_MODELS if name in released and made_from(name) != models.raw_versions(name)]
+
+
 def _take_favorites_from_the_fact(models: Models) -> None:
     """The stored line fact has the same lines as the staged items, and spares parsing every order again."""
     models["customer_favorites"] = customer_favorites(models["fct_order_line"])

@@ -52,7 +52,7 @@ def build_gated(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> CheckRepor
     _store_status(warehouse, outcomes)
     store_report(warehouse, "gate", report)
     if not report.failed:
-        release(warehouse, run.names)
+        release(warehouse, run.names, run.models)
     return report
 
 

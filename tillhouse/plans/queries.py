@@ -6,11 +6,13 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.ingest import api_loads, customer_scan
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
-from tillhouse.plans import build, gate, order_merge, refresh
+from tillhouse.plans import build, catalog, gate, merge, refresh
+from tillhouse.sources import api
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -43,9 +45,29 @@ def event_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Run all loads, the build and the checks, and show each table's rows and failed checks."""
-    return refresh.refresh(Warehouse.scratch(spark, data_dir), as_of).tables
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, strict: bool = False
+) -> DataFrame:
+    """Run all loads, the build and the checks, and show each table's rows and failed checks.
+
+    With `strict`, a failure raises once the report is written.
+    """
+    outcome = refresh.refresh(Warehouse.scratch(spark, data_dir), as_of)
+    if strict:
+        outcome.checks.raise_for_failures()
+    return outcome.tables
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish a build before and one after the API loads, and show what another session sees of each by name."""
+    warehouse, seen = Warehouse.scratch(spark, data_dir), []
+    for release_no in (1, 2):
+        if release_no == 2:
+            api_loads.load_streams(warehouse, rewrite=True)
+        build.build(warehouse, as_of=as_of)
+        catalog.publish(warehouse)
+        seen += [{"release_no": release_no, **model} for model in catalog.inventory(spark.newSession())]
+    return literal_rows(spark, seen, "release_no int, layer string, model string, row_count bigint, amount double")
 
 
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +79,29 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.reset_and_reload(warehouse, confirmed=True)
 
 
+def _marking_touched(warehouse: Warehouse, mart: str, touched: dict[str, DataFrame]) -> DataFrame:
+    table = warehouse.table(f"marts.{mart}")
+    if mart not in touched:
+        return table.read().withColumn("touched", F.lit(False))
+    marks = touched[mart].selectExpr(f"{table.layout.key} AS redone", "true AS touched")
+    marked = table.read().join(marks, F.expr(f"{table.layout.key} <=> redone"), "left")
+    return marked.drop("redone").fillna(False, "touched")
+
+
 def _merged(spark: SparkSession, data_dir: str, fact: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     build.build(warehouse, [fact])
-    touched = order_merge.merge_orders(warehouse, [fact]).selectExpr("orderid AS order_id", "true AS touched")
-    return lookup(warehouse.read(f"marts.{fact}"), touched, "order_id").fillna(False, "touched")
+    return _marking_touched(warehouse, fact, merge.merge_orders(warehouse))
+
+
+def merge_dim_customers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Merge new orders, profiles and event files into the stored customer dimension, and mark who was redone."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    customer_scan.store_new_events(warehouse, warehouse.landing.event_history())
+    build.build(warehouse, ["dim_customers"], as_of)
+    api_loads.load_streams(warehouse, [api.ORDERS.name, api.PROFILES.name])
+    customer_scan.store_new_events(warehouse, warehouse.landing.event_arrivals())
+    return _marking_touched(warehouse, "dim_customers", merge.merge_changes(warehouse))
 
 
 def merge_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:

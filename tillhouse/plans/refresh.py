@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.ingest import api_loads, customer_scan, event_intake, traffic_scan
-from tillhouse.ingest.customer_scan import ScanRun
-from tillhouse.ingest.traffic_scan import TrafficRun
+from tillhouse.ingest import api_loads, event_intake
+from tillhouse.ingest.event_folder import load_events, loaded_through
 from tillhouse.models.lineage import EVENT_TABLES, MODELS, RAW, table_name
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_AS_OF
@@ -35,25 +34,15 @@ class Refresh:
     checks: CheckReport
 
 
-def load_events(warehouse: Warehouse, source: EventSource) -> tuple[ScanRun | None, TrafficRun | None]:
-    """Run both event loads side by side, since they share no table, and return what each reports."""
-    loads = {
-        "customers": partial(customer_scan.scan_customer_events, warehouse, source),
-        "traffic": partial(traffic_scan.load_site_traffic, warehouse, source),
-    }
-    runs = run_concurrently(warehouse.spark, loads)
-    return runs["customers"], runs["traffic"]
-
-
 def refresh(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Refresh:
-    """Load the API pages and the new event files, then rebuild and check every model.
+    """Load the new API pages and event files, then rebuild and check every model.
 
     Profiles are loaded before events are filtered by them, and a load that fails raises before anything is
     built. Every step can be repeated without losing or doubling rows, so a stopped refresh is just run again.
     """
     spark = warehouse.spark
     intake = {
-        "pages": partial(api_loads.load_streams, warehouse, rewrite=True),
+        "pages": partial(api_loads.load_streams, warehouse, new_pages_only=True),
         "events": partial(_unloaded_events, warehouse),
     }
     load_events(warehouse, run_concurrently(spark, intake)["events"])
@@ -78,8 +67,7 @@ def refresh(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> Refresh:
 
 def _unloaded_events(warehouse: Warehouse) -> EventSource:
     """The export and its newest files, with the text that either load still needs parsed once for both."""
-    cursors = (customer_scan.read_cursor(warehouse), traffic_scan.read_cursor(warehouse))
-    loaded = None if None in cursors else min(cursors)
+    loaded = loaded_through(warehouse)
     history = event_intake.typed_after(warehouse, warehouse.landing.event_history(), loaded)
     if not warehouse.landing.has("event_lines"):
         return history

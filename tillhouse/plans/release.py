@@ -6,33 +6,44 @@ go through that record never mix the tables of two builds or see those of a buil
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models.lineage import MART_MODELS, table_name
-from tillhouse.periods import Period
+from tillhouse.models.lineage import MART_MODELS, Models, table_name
+from tillhouse.periods import DEFAULT_AS_OF, Period
 from tillhouse.storage.table import MissingTable
 from tillhouse.storage.warehouse import Warehouse
 
 _RELEASES = "audit.releases"
 
 
-def release(warehouse: Warehouse, names: Iterable[str]) -> None:
-    """Show readers the current versions of the marts among `names`, next to the other released ones."""
-    tables = [name for name in names if name in MART_MODELS]
-    if "fct_customer_orders" in tables:
-        # Refunds are reported from the raw orders, which must be the ones behind the released fact.
-        tables.append("raw_orders")
-    if tables:
-        releases = warehouse.table(_RELEASES)
-        versions = {name: warehouse.table(table_name(name)).current().number for name in tables}
-        releases.save_state({**releases.state, **versions})
+def released_versions(warehouse: Warehouse) -> Mapping[str, int]:
+    """The version of each released mart, and of each raw table that they were made from."""
+    return warehouse.table(_RELEASES).state
+
+
+def released_as_of(warehouse: Warehouse) -> date:
+    """The date that the released ages and recencies refer to."""
+    number = released_versions(warehouse).get("dim_customers", 0)
+    customers = warehouse.table(table_name("dim_customers")).version(number)
+    return date.fromisoformat(customers.state.get("as_of", str(DEFAULT_AS_OF)))
+
+
+def release(warehouse: Warehouse, names: Collection[str], models: Models) -> None:
+    """Show readers the current versions of the marts among `names`, next to the other released ones.
+
+    The raw tables are recorded as `models` read them, since refunds and staging views are served from those.
+    """
+    marts = {name: warehouse.table(table_name(name)).current().number for name in names if name in MART_MODELS}
+    if marts:
+        warehouse.table(_RELEASES).save_state({**released_versions(warehouse), **models.raw_versions(*marts), **marts})
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
     """The data folders of neither a current nor a released version, for a retention policy to act on."""
-    released = {table_name(name): [number] for name, number in warehouse.table(_RELEASES).state.items()}
+    released = {table_name(name): [number] for name, number in released_versions(warehouse).items()}
     return [
         folder
         for name in warehouse.table_names()
@@ -45,7 +56,7 @@ class ReleasedMarts:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._versions = warehouse.table(_RELEASES).state
+        self._versions = released_versions(warehouse)
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """A released table. With a `period`, a table that is stored by day is read for those days only."""
