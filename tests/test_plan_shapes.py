@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether a query survives large data."""
 
 import re
+import shutil
+from collections import Counter
 
 import pytest
 
 from tests.comparing import as_on_a_cluster, settings
+from tillhouse.quality import suites
 from tillhouse.queries import QUERIES
 
 
@@ -60,6 +63,30 @@ def test_picking_the_latest_profile_reads_only_the_columns_asked_for(plan_of):
     assert "identity_documentid" not in plan_of("opt_in_shares")
 
 
+def test_the_fact_checks_read_the_export_once_and_the_orders_once_per_fact(spark, sample_data, monkeypatch):
+    scans = Counter()
+
+    def counting(run):
+        def counted(frame):
+            scans.update(re.findall(r"/(\w+)\.parquet\]", frame._jdf.queryExecution().sparkPlan().toString()))
+            return run(frame)
+
+        return counted
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "collect", counting(frames.collect))
+    monkeypatch.setattr(suites, "materialize", counting(suites.materialize))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        QUERIES["check_facts"](spark, str(sample_data / "sf0.001"))
+    assert (scans["web_events"], scans["raw_orders"]) == (1, 2)
+
+
+def test_orphan_references_need_no_events(spark, sample_data, tmp_path):
+    for table in (sample_data / "sf0.001").glob("raw_*.parquet"):
+        shutil.copy(table, tmp_path)
+    assert QUERIES["orphan_references"](spark, str(tmp_path)).count() > 0
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(plan_of):
     plan = plan_of("product_similarity")
     assert re.search(r"Exchange hashpartitioning\(item#\d+, 8\).*\n.*WindowGroupLimit .* 10, Partial", plan)

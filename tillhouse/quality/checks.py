@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -79,32 +79,52 @@ def points_to(model: str, column: str, parent: str, parent_column: str | None =
 
 
 def evaluate(checks: Sequence[Check], frames: Frames) -> CheckReport:
-    """Run all `checks` with one scan per model and no join.
+    """Run all `checks` in one query without a join. One row per check comes back.
 
-    Every row hands each of its checks the value in question, and a parent row hands its key to the checks
-    that point to it. Counting per check and value then settles all three kinds at once. Those counts are
-    taken before the shuffle, so a hot value costs one row per task, and one number per check comes back.
+    The values of a unique or pointing column have to be counted, which gives its nulls as well. The nulls of a
+    model's other columns are counted in one plain aggregate.
+    """
+    on_values = [check for check in checks if check.kind != NOT_NULL]
+    counted = {(check.model, check.column) for check in on_values}
+    only_nulls = [check for check in checks if (check.model, check.column) not in counted]
+    numbers = {check: number for number, check in enumerate(checks)}
+    results = [*_value_counts(on_values, numbers, frames), *_null_counts(only_nulls, numbers, frames)]
+    failures = {}
+    for number, nulls, wrong_values in reduce(DataFrame.union, results).collect() if results else []:
+        check = checks[number]
+        failures[check] = wrong_values
+        failures[Check(check.model, check.column, NOT_NULL)] = nulls
+    return CheckReport({check: failures.get(check, 0) for check in checks})
+
+
+def _value_counts(checks: Sequence[Check], numbers: Mapping[Check, int], frames: Frames) -> Iterator[DataFrame]:
+    """Every row hands each of its checks the value in question, and a parent row its key to those that point to it.
+
+    Values are counted before the shuffle, so a hot one costs one row per task.
     """
-    if not checks:
-        return CheckReport({})
     handed: dict[str, list[str]] = defaultdict(list)
-    for number, check in enumerate(checks):
-        value = f"nvl2({check.column}, NULL, '')" if check.kind == NOT_NULL else f"string({check.column})"
-        handed[check.model].append(f"{number}, '{check.kind}', {value}, false")
+    for check in checks:
+        handed[check.model].append(f"{numbers[check]}, string({check.column}), false")
         if check.parent:
             parent, column = check.parent
-            handed[parent].append(f"{number}, '{check.kind}', string({column}), true")
+            handed[parent].append(f"{numbers[check]}, string({column}), true")
     values = [
-        frames[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (number, kind, value, of_parent)")
+        frames[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (number, value, of_parent)")
         for model, rows in handed.items()
     ]
-    counts = (
-        reduce(DataFrame.union, values)
-        .where("value IS NOT NULL")
-        .groupBy("number", "kind", "value")
-        .agg(F.expr("count_if(NOT of_parent) AS rows"), F.max("of_parent").alias("in_parent"))
-        .groupBy("number")
-        .agg(F.expr(f"sum(CASE WHEN kind = '{UNIQUE}' THEN int(rows > 1) WHEN in_parent THEN 0 ELSE rows END)"))
-    )
-    failures = dict(counts.collect())
-    return CheckReport({check: failures.get(number, 0) for number, check in enumerate(checks)})
+    is_unique = F.col("number").isin([numbers[check] for check in checks if check.kind == UNIQUE])
+    wrong = F.when(F.expr("value IS NULL OR in_parent"), 0).when(is_unique, F.expr("int(rows > 1)"))
+    if values:
+        yield (
+            reduce(DataFrame.union, values)
+            .groupBy("number", "value")
+            .agg(F.expr("count_if(NOT of_parent) AS rows"), F.max("of_parent").alias("in_parent"))
+            .groupBy("number")
+            .agg(F.expr("sum(if(value IS NULL, rows, 0))"), F.sum(wrong.otherwise(F.col("rows"))))
+        )
+
+
+def _null_counts(checks: Sequence[Check], numbers: Mapping[Check, int], frames: Frames) -> Iterator[DataFrame]:
+    for model in dict.fromkeys(check.model for check in checks):
+        rows = [f"{numbers[check]}, count_if({check.column} IS NULL), 0L" for check in checks if check.model == model]
+        yield frames[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import json_elements
-from tillhouse.functions.times import days_between
+from tillhouse.functions.times import days_between, whole_second
 from tillhouse.models.staging import item_price, item_quantity
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import spread, with_costly_column
@@ -62,15 +62,15 @@ def unreconciled_orders(raw_orders: DataFrame) -> DataFrame:
 def orphan_keys(marts: Frames) -> DataFrame:
     """Each fact key that its dimension lacks, with the rows and orders that bear it.
 
-    The missing keys are found among the distinct ones first. They are usually few, so the fact rows that
-    bear them can then be picked out without shuffling the facts.
+    The facts' key columns are stored once, and the missing keys are found among the distinct ones. They are
+    usually few, so the fact rows that bear them can then be picked out without shuffling the facts.
     """
     known = [
         marts[dimension].selectExpr(f"'{column}' AS column_name", f"string({column}) AS value")
         for column, dimension in _DIMENSIONS.items()
     ]
     used = [
-        marts[fact]
+        materialize(marts[fact].select("order_id", *columns))
         .selectExpr(f"'{fact}' AS model", "order_id", *[f"string({column}) AS {column}" for column in columns])
         .unpivot(["model", "order_id"], None, "column_name", "value")
         for fact, columns in _FACT_KEYS.items()
@@ -86,6 +86,38 @@ def orphan_keys(marts: Frames) -> DataFrame:
     )
 
 
+def reconcile_purchases(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order and each tracked transaction id with its purchase events, and the `outcome` of matching the two.
+
+    Orders are 'untracked', 'matched' or 'repeated' by their number of events. An id without an order is
+    'no_order', and the events without an id form one row, 'no_id'. Events are counted before they are joined.
+    """
+    place = F.array_position("event_params.key", "transaction_id").cast("int")
+    transaction_id = F.nullif(F.get("event_params.value.string_value", place - 1), F.lit(""))
+    tracked = (
+        events.where("event_name = 'purchase'")
+        .select(transaction_id.alias("order_id"), "event_timestamp")
+        .groupBy("order_id")
+        .agg(F.count("*").alias("events"), whole_second(F.min("event_timestamp")).alias("first_event_at"))
+    )
+    return (
+        orders.withColumn("is_order", F.lit(True))
+        .join(tracked, "order_id", "full")
+        .selectExpr(
+            "order_id",
+            """CASE WHEN order_id IS NULL THEN 'no_id'
+                    WHEN is_order IS NULL THEN 'no_order'
+                    WHEN events IS NULL THEN 'untracked'
+                    WHEN events = 1 THEN 'matched' ELSE 'repeated' END AS outcome""",
+            "order_date",
+            "channel_id",
+            "revenue",
+            "coalesce(events, 0) AS purchase_events",
+            "first_event_at",
+        )
+    )
+
+
 def export_health(events: DataFrame, lookback_days: int = 14) -> DataFrame:
     """Each day of the export with its events, the usual number, and whether it is 'missing', 'thin' or 'ok'.
 

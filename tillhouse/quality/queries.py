@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.lineage import Models
-from tillhouse.quality import diagnostics, suites
+from tillhouse.periods import DEFAULT_AS_OF
+from tillhouse.quality import diagnostics, freshness, suites
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.warehouse import Warehouse
 
@@ -40,7 +43,20 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers, coupons, affiliates, SKUs and categories that orders name but no dimension has."""
-    return diagnostics.orphan_keys(Models.over(spark, data_dir))
+    models = Models.over(spark, data_dir)
+    models["dim_customers"] = models["raw_profiles"].selectExpr("identity_cdpid AS customer_id")
+    return diagnostics.orphan_keys(models)
+
+
+def purchase_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match tracked purchases to orders, to show where the traffic funnel and the sales figures disagree."""
+    models = Models.over(spark, data_dir)
+    return diagnostics.reconcile_purchases(models["web_events"], models["fct_customer_orders"])
+
+
+def source_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Date the newest stored record and the newest readable delivery of each raw source, with their ages in days."""
+    return freshness.source_ages(Models.over(spark, data_dir, as_of))
 
 
 def event_export_health(spark: SparkSession, data_dir: str) -> DataFrame:

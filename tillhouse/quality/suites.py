@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from tillhouse.models.lineage import Models
+from tillhouse.models.lineage import Models, upstream
 from tillhouse.quality.checks import Check, CheckReport, evaluate, key, points_to, required
+from tillhouse.session import run_concurrently
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,11 +97,23 @@ def run_suite(warehouse: Warehouse, suite: str = "all", models: Models | None =
     Stored marts are checked as they are, and missing ones as they would be built. The caller decides what
     a failure means, usually with `raise_for_failures`.
     """
-    report = evaluate(SUITES[suite], models or Models.of(warehouse))
+    report = evaluate(SUITES[suite], models or _deriving_once(warehouse, SUITES[suite]))
     store_report(warehouse, suite, report)
     return report
 
 
+def _deriving_once(warehouse: Warehouse, checks: list[Check]) -> Models:
+    """Models that store the rows behind an unbuilt fact, since its dimensions are made from the same rows."""
+    models = Models.of(warehouse)
+    facts = {check.model for check in checks if check in FACT_CHECKS}
+    unbuilt = [name for name in facts if not models.stored_version(name)]
+    shared = {"stg_customer_orders", "stg_ga4_site_traffic"} & set().union(*map(upstream, unbuilt))
+    stored = run_concurrently(warehouse.spark, {name: partial(materialize, models[name]) for name in shared})
+    for name, rows in stored.items():
+        models[name] = rows
+    return models
+
+
 def store_report(warehouse: Warehouse, suite: str, report: CheckReport) -> None:
     warehouse.table(report_table(suite)).replace(report.to_frame(warehouse.spark), {"passed": not report.failed})
     if report.failed:
