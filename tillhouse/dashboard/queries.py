@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard import customers, refresh, regions, sales, traffic, trends
+from tillhouse.dashboard.filters import UNFILTERED, Setting
 from tillhouse.models.events import dated_events
 from tillhouse.models.lineage import Models
 from tillhouse.periods import DEFAULT_PERIOD, Period
@@ -13,59 +16,98 @@ from tillhouse.sources.landing import Landing
 from tillhouse.storage.warehouse import Warehouse
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, setting: Setting = UNFILTERED
+) -> DataFrame:
     """Build the marts in a scratch warehouse, store every card from them and count each card's rows."""
     warehouse = Warehouse.scratch(spark, data_dir)
     build(warehouse, refresh.MARTS_USED)
-    return refresh.refresh_cards(warehouse, period)
+    return refresh.refresh_cards(warehouse, period, setting)
+
 
+def filtered_sales_cards(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, setting: Setting | None = None
+) -> DataFrame:
+    """Net revenue, status counts and top lists under every setting of the filters, or under the one given."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    build(warehouse, refresh.SALES_MARTS)
+    cards = refresh.refresh_filtered_cards(warehouse, period)
+    return setting.cards(cards) if setting else cards
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _sales(spark: SparkSession, data_dir: str, setting: Setting) -> Models:
+    """Models whose lines and orders are those that the dashboard's filters keep."""
+    models = Models.over(spark, data_dir)
+    if setting.chosen:
+        regions_of_customers = partial(models.derive, "customer_regions")
+        orders, lines = models["fct_customer_orders"], models["order_lines"]
+        models["fct_customer_orders"] = setting.orders(orders, lines, regions_of_customers)
+        models["order_lines"] = setting.lines(lines, regions_of_customers)
+    return models
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str, setting: Setting = UNFILTERED) -> DataFrame:
     """Revenue per month over the whole history."""
-    return sales.monthly_revenue(Models.over(spark, data_dir)["order_lines"])
+    return sales.monthly_revenue(_sales(spark, data_dir, setting)["order_lines"])
 
 
-def sales_scorecard(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def sales_scorecard(
+    spark: SparkSession, data_dir: str, period: Period | None = None, setting: Setting = UNFILTERED
+) -> DataFrame:
     """GMV, orders, average ticket, cancellation rate, active customers and SKUs sold per month."""
-    return sales.sales_scorecard(Models.over(spark, data_dir)["order_lines"], period)
+    return sales.sales_scorecard(_sales(spark, data_dir, setting)["order_lines"], period)
 
 
-def net_revenue_by_month(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def net_revenue_by_month(
+    spark: SparkSession, data_dir: str, period: Period | None = None, setting: Setting = UNFILTERED
+) -> DataFrame:
     """Monthly revenue without cancelled orders and after refunds."""
-    models = Models.over(spark, data_dir)
+    models = _sales(spark, data_dir, setting)
     return sales.net_revenue_by_month(
         models["order_lines"], models["fct_customer_orders"], models["stg_customer_refunds"], period
     )
 
 
-def orders_by_status(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def orders_by_status(
+    spark: SparkSession, data_dir: str, period: Period | None = None, setting: Setting = UNFILTERED
+) -> DataFrame:
     """Orders per month and fulfilment status."""
-    return sales.orders_by_status(Models.over(spark, data_dir)["fct_customer_orders"], period)
+    return sales.orders_by_status(_sales(spark, data_dir, setting)["fct_customer_orders"], period)
 
 
-def orders_by_weekday_channel(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def orders_by_weekday_channel(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, setting: Setting = UNFILTERED
+) -> DataFrame:
     """The period's orders per weekday and sales channel."""
-    return sales.orders_by_weekday_channel(Models.over(spark, data_dir)["fct_customer_orders"], period)
+    return sales.orders_by_weekday_channel(_sales(spark, data_dir, setting)["fct_customer_orders"], period)
 
 
-def oldest_open_orders(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def oldest_open_orders(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, setting: Setting = UNFILTERED
+) -> DataFrame:
     """The period's five oldest orders that still wait for an invoice."""
-    return sales.oldest_open_orders(Models.over(spark, data_dir)["fct_customer_orders"], period)
+    return sales.oldest_open_orders(_sales(spark, data_dir, setting)["fct_customer_orders"], period)
 
 
-def top_brands(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def top_brands(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, setting: Setting = UNFILTERED
+) -> DataFrame:
     """The period's ten best-selling brands by revenue."""
-    return sales.top_sellers(Models.over(spark, data_dir)["order_lines"], "brand", period)
+    return sales.top_sellers(_sales(spark, data_dir, setting)["order_lines"], "brand", period)
 
 
-def top_categories(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def top_categories(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, setting: Setting = UNFILTERED
+) -> DataFrame:
     """The period's ten best-selling categories by revenue."""
-    return sales.top_sellers(Models.over(spark, data_dir)["order_lines"], "category", period)
+    return sales.top_sellers(_sales(spark, data_dir, setting)["order_lines"], "category", period)
 
 
-def top_affiliates(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def top_affiliates(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, setting: Setting = UNFILTERED
+) -> DataFrame:
     """The five affiliates that brought the most revenue in the period."""
-    models = Models.over(spark, data_dir)
+    models = _sales(spark, data_dir, setting)
     return sales.top_affiliates(models["order_lines"], models["stg_affiliates"], period)
 
 

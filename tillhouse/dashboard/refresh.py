@@ -8,6 +8,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from tillhouse.dashboard import customers, regions, sales, traffic, trends
+from tillhouse.dashboard.filters import UNFILTERED, Setting, cards_by_setting
 from tillhouse.models.staging import stg_customer_refunds
 from tillhouse.operators.rows import literal_rows
 from tillhouse.periods import DEFAULT_PERIOD, Period
@@ -16,13 +17,24 @@ from tillhouse.session import run_concurrently
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.warehouse import Warehouse
 
-MARTS_USED = ("dim_affiliates", "dim_customers", "fct_customer_orders", "fct_order_line", "fct_site_traffic")
+SALES_MARTS = ("dim_affiliates", "dim_customers", "fct_customer_orders", "fct_order_line")
+MARTS_USED = (*SALES_MARTS, "fct_site_traffic")
+FILTERED_CARDS = "cards.filtered_sales"
 
 
-def cards(marts: ReleasedMarts, landing: Landing, period: Period) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each card. Those that follow the period open only its months of the order facts."""
+def cards(
+    marts: ReleasedMarts, landing: Landing, period: Period, setting: Setting
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each card. The sales cards of the period follow the filters, and open only its months."""
     read = cache(marts.read)
-    lines, orders = (partial(read, fact, period) for fact in ("fct_order_line", "fct_customer_orders"))
+    buyers = partial(read, "dim_customers")
+
+    def lines() -> DataFrame:
+        return setting.lines(read("fct_order_line", period), buyers)
+
+    def orders() -> DataFrame:
+        return setting.orders(read("fct_customer_orders", period), read("fct_order_line", period), buyers)
+
     return {
         "revenue_boxplot_by_recency": lambda: customers.revenue_boxplot_by_recency(read("dim_customers")),
         "cohort_retention": lambda: customers.cohort_retention(
@@ -32,7 +44,7 @@ def cards(marts: ReleasedMarts, landing: Landing, period: Period) -> dict[str, C
         "customer_value_summary": lambda: customers.customer_value_summary(read("dim_customers")),
         "opt_in_shares": lambda: customers.opt_in_shares(read("dim_customers")),
         "revenue_by_region": lambda: regions.revenue_by_region(read("fct_order_line"), read("dim_customers")),
-        "monthly_revenue": lambda: sales.monthly_revenue(read("fct_order_line")),
+        "monthly_revenue": lambda: sales.monthly_revenue(setting.lines(read("fct_order_line"), buyers)),
         "sales_scorecard": lambda: sales.sales_scorecard(lines(), period),
         "net_revenue_by_month": lambda: sales.net_revenue_by_month(
             lines(), orders(), stg_customer_refunds(read("raw_orders")), period
@@ -52,12 +64,12 @@ def cards(marts: ReleasedMarts, landing: Landing, period: Period) -> dict[str, C
     }
 
 
-def refresh_cards(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def refresh_cards(warehouse: Warehouse, period: Period = DEFAULT_PERIOD, setting: Setting = UNFILTERED) -> DataFrame:
     """Replace each `cards.<name>` table from the last released marts; returns the row count of each.
 
     The release is fixed at the start, so a build that runs meanwhile shows in none of the cards.
     """
-    recipes = cards(ReleasedMarts(warehouse), warehouse.landing, period)
+    recipes = cards(ReleasedMarts(warehouse), warehouse.landing, period, setting)
 
     def store(name: str) -> dict:
         table = warehouse.table(f"cards.{name}")
@@ -66,3 +78,12 @@ def refresh_cards(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> Data
 
     stored = run_concurrently(warehouse.spark, {name: partial(store, name) for name in recipes})
     return literal_rows(warehouse.spark, stored.values(), "card string, row_count bigint")
+
+
+def refresh_filtered_cards(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Store five sales cards under every setting of the filters in `FILTERED_CARDS`, from one release."""
+    marts = ReleasedMarts(warehouse)
+    facts = (marts.read(fact, period) for fact in ("fct_order_line", "fct_customer_orders"))
+    refunds = stg_customer_refunds(marts.read("raw_orders"))
+    rows = cards_by_setting(*facts, refunds, marts.read("dim_affiliates"), marts.read("dim_customers"), period)
+    return warehouse.store(FILTERED_CARDS, rows)

@@ -11,15 +11,16 @@ from tillhouse.operators.joins import lookup
 from tillhouse.periods import Period, dated_within
 
 
-def _with_region(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+def with_region(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the `region` that each row's customer mostly browses from; null where that is unknown."""
     regions = customers.where("location_region != ''").selectExpr("customer_id", "location_region AS region")
-    return lookup(per_customer, regions, "customer_id")
+    return lookup(rows, regions, "customer_id")
 
 
 def revenue_by_region(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """All line revenue by the region that the buyer mostly browses from; null where that is unknown."""
     per_customer = lines.groupBy("customer_id").agg(F.sum("line_amount").alias("revenue"))
-    return _with_region(per_customer, customers).groupBy("region").agg(F.sum("revenue").alias("revenue"))
+    return with_region(per_customer, customers).groupBy("region").agg(F.sum("revenue").alias("revenue"))
 
 
 def kpi_cube(lines: DataFrame, customers: DataFrame, period: Period | None = None) -> DataFrame:
@@ -33,12 +34,12 @@ def kpi_cube(lines: DataFrame, customers: DataFrame, period: Period | None = Non
     by_channel = ["all_channels", "channel_id"]
     dated = dated_within(lines, "order_date", period).withColumn("month", month_of("order_date"))
     per_order = (
-        _also_as_all(dated, "category", "all_categories")
+        also_as_all(dated, "category", "all_categories")
         .groupBy(*by_category, "channel_id", "customer_id", "order_id", "order_status_id")
         .agg(F.sum("line_amount").alias("amount"))
     )
     per_customer = (
-        _also_as_all(per_order, "channel_id", "all_channels")
+        also_as_all(per_order, "channel_id", "all_channels")
         .groupBy(*by_category, *by_channel, "customer_id")
         .agg(
             F.sum("amount").alias("amount"),
@@ -47,7 +48,7 @@ def kpi_cube(lines: DataFrame, customers: DataFrame, period: Period | None = Non
         )
     )
     return (
-        _also_as_all(_with_region(per_customer, customers), "region", "all_regions")
+        also_as_all(with_region(per_customer, customers), "region", "all_regions")
         .groupBy(*by_category, "all_regions", "region", *by_channel)
         .agg(
             F.expr("sum(amount) AS gmv"),
@@ -59,7 +60,7 @@ def kpi_cube(lines: DataFrame, customers: DataFrame, period: Period | None = Non
     )
 
 
-def _also_as_all(rows: DataFrame, column: str, flag: str) -> DataFrame:
+def also_as_all(rows: DataFrame, column: str, flag: str) -> DataFrame:
     """Each row twice: under its own value of `column`, and under 'all'."""
     doubled = rows.withColumn(flag, F.expr("explode(array(false, true))"))
     return doubled.withColumn(column, F.expr(f"if({flag}, NULL, {column})"))

@@ -15,6 +15,8 @@ from tillhouse.periods import Period, dated_within
 UNKNOWN_CHANNEL = "Desconhecido"
 UNNAMED_AFFILIATE = "Sem afiliado"
 
+TOP_SELLERS, TOP_AFFILIATES = 10, 5
+
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Line revenue per month over the whole history; undated lines form a month of their own."""
@@ -103,12 +105,12 @@ def oldest_open_orders(orders: DataFrame, period: Period, count: int = 5) -> Dat
     return first_rows(still_open, count, ["order_date", "order_id"])
 
 
-def top_sellers(lines: DataFrame, label: str, period: Period, count: int = 10) -> DataFrame:
+def top_sellers(lines: DataFrame, label: str, period: Period, count: int = TOP_SELLERS) -> DataFrame:
     """The values of `label`, such as the brand or category on the lines, with the most revenue."""
     return _by_revenue(dated_within(lines, "order_date", period).where(f"{label} != ''"), label, count)
 
 
-def top_affiliates(lines: DataFrame, affiliates: DataFrame, period: Period, count: int = 5) -> DataFrame:
+def top_affiliates(lines: DataFrame, affiliates: DataFrame, period: Period, count: int = TOP_AFFILIATES) -> DataFrame:
     """The affiliate names with the most line revenue; unknown and nameless affiliates share one row."""
     named = (
         dated_within(lines, "order_date", period)
