@@ -21,7 +21,8 @@ def test_from_pages_to_cards(store, run, capsys):
     assert run("refresh", "--as-of", "2026-06-20") == 0
     record = {"orderId": "second", "authorizedDate": "2026-05-02", "items": [item("sku", 3, brand="Acme")]}
     store.add("api_pages", page(1, "orders", {"orders": [record]}))
-    assert run("merge-orders") == 0
+    assert run("merge-orders", "--publish") == 0
+    assert store.spark.newSession().table("marts.fct_customer_orders").count() == 2
     assert run("dashboard", "--period", "2026-05-01..2026-06-30") == 0
     assert run("train", "clusters") == 0
     assert run("stream", "live.sessions") == 0

@@ -14,18 +14,19 @@ from datetime import UTC, date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.dashboard.refresh import refresh_cards
-from tillhouse.ingest import api_loads, customer_scan, traffic_scan
+from tillhouse.dashboard.filters import ALL, Setting
+from tillhouse.dashboard.refresh import refresh_cards, refresh_filtered_cards
+from tillhouse.ingest import api_loads, customer_scan, endpoints, event_folder, traffic_scan
 from tillhouse.learning import clusters, forecast, propensity, showcase
 from tillhouse.models.lineage import PUBLISHED_MODELS, Models
 from tillhouse.periods import Period, month_before
-from tillhouse.plans import build, gate, order_merge, refresh, release, views
+from tillhouse.plans import build, catalog, gate, merge, refresh, release, views
 from tillhouse.quality import suites
 from tillhouse.quality.checks import ChecksFailed
 from tillhouse.queries import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources import api
-from tillhouse.sources.events import NoEventFiles
+from tillhouse.sources.events import FILE_PATTERN, NoEventFiles
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.table import MissingTable
 from tillhouse.storage.warehouse import Warehouse
@@ -39,7 +40,18 @@ Options = argparse.Namespace
 def load_api(warehouse: Warehouse, options: Options) -> None:
     """Load the API pages into the raw tables."""
     names = options.stream or api.STREAMS
-    _show(api_loads.load_streams(warehouse, names, new_pages_only=options.new_pages_only), options)
+    _show(api_loads.load_streams(warehouse, names, options.new_pages_only, options.rewrite), options)
+
+
+def load_endpoint(warehouse: Warehouse, options: Options) -> None:
+    """Load the pages of any stream into a table whose columns and types come from its records."""
+    endpoint = endpoints.Endpoint(options.name, options.records, options.key)
+    _show(endpoints.load_endpoints(warehouse, [endpoint]), options)
+
+
+def load_event_folder(warehouse: Warehouse, options: Options) -> None:
+    """Run both event loads on a folder, and report on every file in it."""
+    _show(event_folder.load_folder(warehouse, options.folder, options.event_pattern), options)
 
 
 def load_customer_events(warehouse: Warehouse, options: Options) -> None:
@@ -79,8 +91,13 @@ def refresh_all(warehouse: Warehouse, options: Options) -> None:
 
 
 def merge_orders(warehouse: Warehouse, options: Options) -> None:
-    """Load the new order pages and update the order facts for those orders alone."""
-    order_merge.merge_orders(warehouse)
+    """Load the new order pages, and update the marts for the orders and customers that any load has touched."""
+    merge.merge_orders(warehouse)
+
+
+def publish(warehouse: Warehouse, options: Options) -> None:
+    """Register the released staging models and marts in the catalog."""
+    log.info("published %s", ", ".join(catalog.publish(warehouse)))
 
 
 def reset(warehouse: Warehouse, options: Options) -> None:
@@ -90,7 +107,9 @@ def reset(warehouse: Warehouse, options: Options) -> None:
 
 def dashboard(warehouse: Warehouse, options: Options) -> None:
     """Store every dashboard card for a period."""
-    _show(refresh_cards(warehouse, options.period), options)
+    _show(refresh_cards(warehouse, options.period, Setting(options.category, options.region, options.channel)), options)
+    if options.all_settings:
+        refresh_filtered_cards(warehouse, options.period)
 
 
 def train(warehouse: Warehouse, options: Options) -> None:
@@ -157,10 +176,13 @@ def parser() -> argparse.ArgumentParser:
 
     def command(name: str, job: Callable[[Warehouse, Options], None], dated: bool = False):
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        sub.set_defaults(job=job, warehouse=None)
+        sub.set_defaults(job=job, warehouse=None, publish=False)
         sub.add_argument("--landing", required=True, help="the folder of delivered data")
         if job is not query:
             sub.add_argument("--warehouse", required=True, help="the folder of the warehouse's tables")
+        sub.add_argument("--event-pattern", default=FILE_PATTERN, help="the names of the export files")
+        if job in (build_models, refresh_all, merge_orders):
+            sub.add_argument("--publish", action="store_true", help="register the release in the catalog")
         if dated:
             sub.add_argument("--as-of", type=date.fromisoformat, default=today, help="the day that ages refer to")
         sub.add_argument("--rows", type=int, default=100, help="how many rows to print")
@@ -169,6 +191,12 @@ def parser() -> argparse.ArgumentParser:
     sub = command("load-api", load_api)
     sub.add_argument("--stream", action="append", choices=api.STREAMS)
     sub.add_argument("--new-pages-only", action="store_true", help="skip the pages up to the last one loaded")
+    sub.add_argument("--rewrite", action="store_true", help="fold all upserts into one folder")
+    sub = command("load-endpoint", load_endpoint)
+    sub.add_argument("name")
+    sub.add_argument("--records", metavar="PATH", help="where a body holds its records, unless it is their array")
+    sub.add_argument("--key", metavar="FIELD", help="upsert by this field instead of appending")
+    command("load-event-folder", load_event_folder).add_argument("folder")
     for name, job in (("load-customer-events", load_customer_events), ("load-traffic", load_traffic)):
         sub = command(name, job)
         sub.add_argument("--max-days", type=day_count, help="leave later file dates to the next run")
@@ -180,10 +208,15 @@ def parser() -> argparse.ArgumentParser:
     command("check", check).add_argument("--suite", choices=suites.SUITES, default="all")
     command("refresh", refresh_all, dated=True)
     command("merge-orders", merge_orders)
+    command("publish", publish)
     command("reset", reset).add_argument("--confirm", action="store_true", required=True)
 
     for_period = {"type": period, "default": month_before(today), "metavar": "START..END"}
-    command("dashboard", dashboard).add_argument("--period", **for_period)
+    sub = command("dashboard", dashboard)
+    sub.add_argument("--period", **for_period)
+    for name, kind in (("category", str), ("region", str), ("channel", int)):
+        sub.add_argument(f"--{name}", type=kind, default=ALL, help=f"limit the sales cards to one {name}")
+    sub.add_argument("--all-settings", action="store_true", help="also store five cards under every filter setting")
     sub = command("train", train)
     sub.add_argument("model", choices=_TRAINERS)
     sub.add_argument("--period", help="the period to predict; only earlier data is learned from", **for_period)
@@ -206,7 +239,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     spark = spark or build_session()
     if options.warehouse:
-        warehouse = Warehouse(Landing(spark, options.landing), options.warehouse)
+        warehouse = Warehouse(Landing(spark, options.landing, options.event_pattern), options.warehouse)
     else:
         warehouse = Warehouse.scratch(spark, options.landing)
     try:
@@ -214,4 +247,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except (AnalysisException, ChecksFailed, MissingTable, NoEventFiles) as problem:
         log.error("%s", problem)
         return 1
+    finally:
+        if options.publish:
+            publish(warehouse, options)
     return 0
