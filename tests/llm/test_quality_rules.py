@@ -26,7 +26,9 @@ def test_each_rule_rejects_its_kind_of_text(spark):
     docs = numbered(spark, texts.values())
     for steps in (AS_LISTED, AS_LISTED[::-1], plan_cascade(docs)):
         judged = apply_cascade(docs, steps)
-        assert rows(judged, "doc_id", "rejected_by", "kept") == [(key, rule, not rule) for key, rule in enumerate(texts)]
+        assert rows(judged, "doc_id", "rejected_by", "kept") == [
+            (key, rule, not rule) for key, rule in enumerate(texts)
+        ]
     assert "Exchange" not in executed_plan(judged) and "Python" not in executed_plan(judged)
 
 
@@ -37,7 +39,9 @@ def test_rules_go_by_rejections_per_cost_among_the_texts_that_reach_them():
 
 
 def test_a_rejected_text_reaches_no_later_rule(spark):
-    rules = {"short": RULES["too_short"], "trap": lambda of: F.raise_error(of("n_words").cast("string")).cast("boolean")}
+    rules = {
+        "short": RULES["too_short"], "trap": lambda of: F.raise_error(of("n_words").cast("string")).cast("boolean")
+    }
     judged = apply_cascade(numbered(spark, ["a b"]), [Step(name, 1, 0) for name in rules], rules)
     assert rows(judged, "rejected_by") == [("short",)]
 
@@ -57,7 +61,9 @@ def test_measures_of_odd_rows(spark):
     }
     docs = cluttered(frame(spark, [*enumerate(cases), *enumerate(cases)]), "n_words", "kept")
     judged = apply_cascade(docs, AS_LISTED, report=report)
-    assert [row[1:] for row in rows(judged, "doc_id", *report, "kept")] == [(*row, False) for row in cases.values() for _ in "12"]
+    assert [row[1:] for row in rows(judged, "doc_id", *report, "kept")] == [
+        (*row, False) for row in cases.values() for _ in "12"
+    ]
     assert_clutter_survives(judged)
     assert apply_cascade(numbered(spark, []), plan_cascade(numbered(spark, []))).collect() == []
 
@@ -66,6 +72,8 @@ def test_sample_documents(spark, sample_data):
     folder = sample_data / "sf0.01"
     verdicts = queries.quality_verdicts(spark, str(folder))
     assert_matches_sql(verdicts.drop("kept"), connect(folder), "quality_measures")
-    labelled = rows(verdicts.join(queries.table(spark, str(folder), "labels"), "doc_id"), "base_failed", "kept", "quality")
+    labelled = rows(
+        verdicts.join(queries.table(spark, str(folder), "labels"), "doc_id"), "base_failed", "kept", "quality"
+    )
     assert not any(kept for failed, kept, _ in labelled if failed)
     assert sum(kept != quality for failed, kept, quality in labelled if not failed) < 0.01 * len(labelled)

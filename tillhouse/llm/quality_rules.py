@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from tillhouse.llm.columns import WORD, let, or_empty, words
 from tillhouse.operators.rows import with_costly_column
 from tillhouse.storage.scratch import materialize
 
+_SAMPLE_TASKS = 8
 _SMALLEST_SECONDS = 1e-3
 
 
@@ -32,11 +34,12 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(text: Column) -> Column:
-    """Words inside a 3-word window that occurs twice or more. Sorting brings equal windows together."""
+    """Words inside a 3-word window that occurs twice or more. Sorting their hashes brings them together."""
 
     def sorted_windows(listed: Column) -> Column:
         count = F.greatest(F.size(listed) - 2, F.lit(0))
-        hashes = F.transform(F.slice(listed, 1, count), lambda word, at: F.xxhash64(word, listed[at + 1], listed[at + 2]))
+        firsts = F.slice(listed, 1, count)
+        hashes = F.transform(firsts, lambda word, at: F.xxhash64(word, listed[at + 1], listed[at + 2]))
         return F.sort_array(F.arrays_zip(hashes, F.slice(F.sequence(F.lit(0), count), 1, count)))
 
     def repeated_starts(windows: Column) -> Column:
@@ -87,24 +90,37 @@ class Step(NamedTuple):
     rejected: float
 
 
-def _measure(name: str) -> Column:
-    return MEASURES[name](or_empty("text")).cast("bigint")
+def _measured(docs: DataFrame, report: Sequence[str]) -> DataFrame:
+    for name in report:
+        docs = with_costly_column(docs, name, _measure((), name))
+    return docs
+
+
+def _measure(report: Sequence[str], name: str) -> Column:
+    return F.col(name) if name in report else MEASURES[name](or_empty("text")).cast("bigint")
+
 
+def plan_cascade(
+    docs: DataFrame, rules: Mapping[str, Rule] = RULES, report: Sequence[str] = (), sample_rows: int = 2000
+) -> list[Step]:
+    """Time each rule on about `sample_rows` texts, and order the rules by rejections per second.
 
-def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = 2000) -> list[Step]:
-    """Time each rule on about `sample_rows` texts, and order the rules by rejections per second."""
+    The measures in `report` are computed for every text anyway, so they cost a rule nothing.
+    """
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = materialize(docs.select("text").sample(share, seed=0).repartition(4))
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, _SAMPLE_TASKS)
+    sample = materialize(_measured(docs.select("text").sample(share, seed=0).repartition(tasks), report))
+    verdicts = {name: rule(partial(_measure, report)) for name, rule in rules.items()}
 
-    def seconds(rule: Rule) -> float:
+    def seconds(verdict: Column) -> float:
         began = time.perf_counter()
-        sample.select(rule(_measure)).write.format("noop").mode("overwrite").save()
+        sample.select("text", verdict).write.format("noop").mode("overwrite").save()
         return time.perf_counter() - began
 
-    fired = F.array_compact(F.array(*(F.when(rule(_measure), name) for name, rule in rules.items())))
+    fired = F.array_compact(F.array(*(F.when(verdict, name) for name, verdict in verdicts.items())))
     outcomes = {frozenset(names): count for names, count in sample.groupBy(fired).count().collect()}
-    reading = min(seconds(lambda _: F.isnull("text")) for _ in range(2))
-    costs = {name: max(seconds(rule) - reading, _SMALLEST_SECONDS) for name, rule in rules.items()}
+    reading = min(seconds(F.lit(False)) for _ in range(2))
+    costs = {name: max(seconds(verdict) - reading, _SMALLEST_SECONDS) for name, verdict in verdicts.items()}
     return order_rules(costs, outcomes)
 
 
@@ -128,12 +144,7 @@ def apply_cascade(
     as columns for all texts, and the rules read them there. Null is an empty text, and a rule that gives null does
     not fire. Every row is returned and measured whole; columns that bear these names are replaced.
     """
-    for name in report:
-        docs = with_costly_column(docs, name, _measure(name))
-
-    def measure(name: str) -> Column:
-        return F.col(name) if name in report else _measure(name)
-
-    reasons = [F.when(rules[step.rule](measure), step.rule) for step in steps]
-    judged = with_costly_column(docs, "rejected_by", F.coalesce(*reasons, F.lit(None).cast("string")))
+    reasons = [F.when(rules[step.rule](partial(_measure, report)), step.rule) for step in steps]
+    first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
+    judged = with_costly_column(_measured(docs, report), "rejected_by", first_reason)
     return judged.withColumn("kept", F.isnull("rejected_by"))

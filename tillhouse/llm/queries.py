@@ -128,6 +128,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether it passes the quality rules."""
     docs, report = _texts(spark, data_dir), ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = apply_cascade(docs, plan_cascade(docs), report=report)
+    judged = apply_cascade(docs, plan_cascade(docs, report=report), report=report)
     base_failed = RULES["too_short"](F.col) | RULES["repeated_phrases"](F.col)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
