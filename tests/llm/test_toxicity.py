@@ -12,8 +12,8 @@ LABELS = "doc_id bigint, toxic int"
 
 def test_held_out_sample_documents(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    held_out = queries.toxicity_scores(spark, folder).where("held_out").join(queries.table(spark, folder, "labels"), "doc_id")
-    outcomes = rows(held_out, "toxic", "predicted")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    outcomes = rows(held_out.join(queries.table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
     caught, missed, wronged = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.9 and caught / (caught + wronged) > 0.95
 

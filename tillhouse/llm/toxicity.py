@@ -32,6 +32,8 @@ _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _FOLDING = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# Each step of the solver is a job, so its tasks must be worth starting.
+_EXAMPLES_PER_TASK = 25_000
 
 
 class ToxicityModel(NamedTuple):
@@ -83,9 +85,10 @@ def train_toxicity(
             features = pa.StructArray.from_arrays(sparse, VectorUDT.sqlType().names)
             yield pa.record_batch({"label": batch["label"], "features": features})
 
-    scaled = materialize(map_texts(examples, vectors, StructType().add("label", "integer").add("features", VectorUDT())))
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    scaled = materialize(map_texts(examples, vectors, schema))
     regression = LogisticRegression(regParam=penalty / seen["all"], standardization=False, maxIter=100, tol=1e-5)
-    fitted = regression.fit(scaled.coalesce(docs.sparkSession.sparkContext.defaultParallelism))
+    fitted = regression.fit(scaled.coalesce(seen["all"] // _EXAMPLES_PER_TASK + 1))
     return ToxicityModel(grams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -139,7 +142,8 @@ def _log_count_ratios(examples: DataFrame, max_grams: int) -> tuple[np.ndarray,
         partial_counts.groupBy("gram").agg(*(value.alias(name) for name, value in sums.items())), **sums
     )
     shares = {name: total[name] / sum(total.values()) for name in sums}
-    surprise = 2 * sum(F.expr(f"{n} * ln(greatest({n}, 1) / ((toxic + clean) * {share}D))") for n, share in shares.items())
+    expected = {name: (F.col("toxic") + F.col("clean")) * share for name, share in shares.items()}
+    surprise = 2 * sum(F.col(name) * F.ln(F.greatest(name, F.lit(1)) / expected[name]) for name in sums)
     ratio = F.ln((F.col("toxic") / shares["toxic"] + 2) / (F.col("clean") / shares["clean"] + 2))
     telling = counts.where(surprise > _SIGNIFICANT).orderBy(surprise.desc(), "gram").limit(max_grams)
     chosen = telling.select("gram", ratio.alias("ratio")).toArrow()
