@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.rows import literal_rows
 
 # Names that the operators use for their working columns.
-WORKING_NAMES = ("action", "candidates", "col", "count", "key", "leaf", "node", "plan", "pos", "size", "term", "url_hash")
+WORKING_NAMES = (
+    "action", "candidates", "col", "count", "key", "leaf", "node", "plan", "pos", "size", "term", "url_hash"
+)
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

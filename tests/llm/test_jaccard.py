@@ -17,7 +17,9 @@ from tillhouse.operators import joins
 
 def by_brute_force(texts, width, similarity):
     sequences = [re.findall(r"[^ \t-\r]+", (text or "").encode().lower().decode()) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()} for words in sequences]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()} for words in sequences
+    ]
     component, links = list(range(len(texts))), [0] * len(texts)
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and b and len(a & b) >= Fraction(str(similarity)) * len(a | b):

@@ -13,7 +13,9 @@ TREE = [Level("domain", {"web": 1, "books": 1}, others=0), Level("lang", {"en":
 
 
 def budgets(spark, supplies, total, max_epochs=1):
-    leaves = frame(spark, [(leaf.split("/"), supply) for leaf, supply in supplies.items()], "leaf array<string>, supply bigint")
+    leaves = frame(
+        spark, [(leaf.split("/"), supply) for leaf, supply in supplies.items()], "leaf array<string>, supply bigint"
+    )
     found = {"/".join(leaf): budget for leaf, _, budget in leaf_budgets(leaves, TREE, total, max_epochs).collect()}
     return [found[leaf] for leaf in supplies]
 
@@ -47,7 +49,9 @@ def test_leaves_read_whole_epochs_and_then_a_seeded_prefix(spark, monkeypatch):
 
 def test_odd_rows(spark):
     long = "w " * 200_000
-    docs = [(1, None, "a"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "x", None), (4, long, "b"), (5, "", "c")]
+    docs = [
+        (1, None, "a"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "x", None), (4, long, "b"), (5, "", "c")
+    ]
     mixed = mix_sources(cluttered(frame(spark, docs, DOCS), "epoch"), [Level("source")], max_epochs=1)
     assert rows(mixed, "doc_id", "epoch") == [(key, 0) for key in (None, 1, 2, 3, 3, 4)]
     assert_clutter_survives(mixed)
@@ -59,4 +63,6 @@ def test_the_sample_mixture_has_the_weights_of_the_recipe(spark, sample_data):
     tokens = Counter()
     for source, text in rows(queries.source_mixture(spark, str(sample_data / "sf0.1")), "source", "text"):
         tokens[domains.get(source, "web")] += len(text.split())
-    assert all(abs(tokens[domain] / tokens.total() - weight) < 0.01 for domain, weight in queries.DOMAIN_WEIGHTS.items())
+    assert all(
+        abs(tokens[domain] / tokens.total() - weight) < 0.01 for domain, weight in queries.DOMAIN_WEIGHTS.items()
+    )

@@ -16,8 +16,12 @@ def corpus(spark, tmp_path):
     def write(texts):
         docs = [(key, text, "en", "src0") for key, text in texts.items()]
         tables = {
-            "documents": cluttered(frame(spark, docs, "doc_id bigint, text string, lang string, source string"), "toxicity"),
-            "labels": frame(spark, [(key, int(key % 4 == 0)) for key in texts if key < 200], "doc_id bigint, toxic int"),
+            "documents": cluttered(
+                frame(spark, docs, "doc_id bigint, text string, lang string, source string"), "toxicity"
+            ),
+            "labels": frame(
+                spark, [(key, int(key % 4 == 0)) for key in texts if key < 200], "doc_id bigint, toxic int"
+            ),
             "benchmark": frame(spark, [(1, LEAK)], "item_id bigint, text string"),
         }
         for name, content in tables.items():
@@ -29,7 +33,8 @@ def corpus(spark, tmp_path):
 
 def test_each_stage_does_its_part_and_keeps_the_rest(spark, corpus):
     texts = {key: prose(key, 60) + " zorblak" * (key % 4 == 0) for key in range(201)}
-    texts |= {201: texts[1], 202: texts[1] + " more", 203: f"{prose(203, 60)} {LEAK}", 204: f"to {ADDRESS}", 205: None, 206: ""}
+    texts |= {201: texts[1], 202: texts[1] + " more", 203: f"{prose(203, 60)} {LEAK}"}
+    texts |= {204: f"to {ADDRESS}", 205: None, 206: ""}
     folder = corpus(texts)
     docs, removed = table(spark, folder, "documents"), {}
     for name, stage in corpus_pipeline.STAGES:

@@ -31,7 +31,9 @@ VALUES = {
     "Ann.Lee7@mail.example.org": "email",
     "ann.lee7@mail.example.org": "email",
 }
-LOOKALIKES = "4111111111111112, 999.1.2.3, 1.2.3.4.5, 01.2.3.4, 1983-02-29, 666-12-3456, DE00370400440532013000, v4.0 a@b"
+LOOKALIKES = (
+    "4111111111111112, 999.1.2.3, 1.2.3.4.5, 01.2.3.4, 1983-02-29, 666-12-3456, DE00370400440532013000, v4.0 a@b"
+)
 
 
 def passes_luhn(number):
@@ -98,8 +100,8 @@ def test_values_next_to_each_other_stay_apart(spark, pseudonyms):
 def test_many_values_make_the_round_trip(spark):
     draw = random.Random(0).randrange
     texts = [
-        f"{ipaddress.ip_address(draw(2**32))} on {date(1900, 1, 1) + timedelta(draw(73049))}T08:00 by {draw(10**16):016d}, "
-        f"{draw(1000):03d}-{draw(100):02d}-{draw(10000):04d}"
+        f"{ipaddress.ip_address(draw(2**32))} on {date(1900, 1, 1) + timedelta(draw(73049))}T08:00 "
+        f"by {draw(10**16):016d}, {draw(1000):03d}-{draw(100):02d}-{draw(10000):04d}"
         for _ in range(500)
     ]
     assert replaced(spark, replaced(spark, texts), reverse=True) == texts
@@ -109,7 +111,9 @@ def test_odd_rows(spark, pseudonyms):
     old, new = "192.0.2.45", pseudonyms["192.0.2.45"]
     docs = frame(spark, [(None, old), (1, None), (2, ""), (3, old), (3, old), (4, f"{'x' * 99} {old} " * 5000)])
     result = pseudonymize(cluttered(docs, "pii_spans"), "test")
-    expected = [(None, new, 1), (1, None, 0), (2, "", 0), (3, new, 1), (3, new, 1), (4, f"{'x' * 99} {new} " * 5000, 5000)]
+    expected = [
+        (None, new, 1), (1, None, 0), (2, "", 0), (3, new, 1), (3, new, 1), (4, f"{'x' * 99} {new} " * 5000, 5000)
+    ]
     assert rows(result.selectExpr("doc_id", "text", "size(pii_spans)")) == expected
     assert_clutter_survives(result)
     assert replaced(spark, []) == []

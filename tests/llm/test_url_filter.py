@@ -73,5 +73,7 @@ def test_unruled_urls_go_with_those_they_resemble(spark):
 def test_too_little_to_learn_from(spark):
     pages = frame(spark, enumerate(["http://a.net/", "http://b.com/"]), PAGES)
     tied = [Rule("block", "net"), Rule("allow", "net")]
-    assert rows(filter_urls(pages, tied), "page_id", "allow_probability", "verdict") == [(0, 0.5, "block"), (1, 0.5, "allow")]
+    assert rows(filter_urls(pages, tied), "page_id", "allow_probability", "verdict") == [
+        (0, 0.5, "block"), (1, 0.5, "allow")
+    ]
     assert filter_urls(frame(spark, [], PAGES), URL_RULES).collect() == []

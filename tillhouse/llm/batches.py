@@ -38,7 +38,7 @@ def _ship_package(context: SparkContext, spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for source in package.rglob("*.py"):
             zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    path = f"{scratch_path(spark)}.zip"
+    path = Files(spark).qualified(f"{scratch_path(spark)}.zip")
     Files(spark).create(path, archive.getvalue())
     context.addPyFile(path)
 

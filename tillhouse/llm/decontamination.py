@@ -52,7 +52,7 @@ def find_matches(index: DataFrame, items: DataFrame, window_words: int = 10, slo
     def intersect(starts: DataFrame, lists: DataFrame, ranks: str) -> DataFrame:
         """Keep the starts at which `lists` has all the window's terms whose rank meets the condition."""
         asked = terms.where(ranks).withColumn("needed", F.count("*").over(Window.partitionBy("window")))
-        probes = lookup(starts, asked.select("window", "term", "offset", "needed"), "window", "inner").select("*", shifts)
+        probes = lookup(starts, asked.drop("rank", "length"), "window", "inner").select("*", shifts)
         found = probes.withColumn("position", F.expr("start + offset + shift")).join(
             measured_lookup(lists, asked.select("term").distinct(), "term", "semi"), ["doc_id", "position", "term"]
         )
@@ -77,8 +77,9 @@ def find_matches(index: DataFrame, items: DataFrame, window_words: int = 10, slo
 
 def _windows(items: DataFrame, window_words: int) -> DataFrame:
     listed = with_costly_column(items.select("item_id", "text"), "terms", _terms("text")).where("size(terms) > 0")
+    last = F.greatest(F.size("terms") - window_words + 1, F.lit(1))
     return (
-        listed.withColumn("first", F.explode(F.sequence(F.lit(1), F.greatest(F.size("terms") - window_words + 1, F.lit(1)))))
+        listed.withColumn("first", F.explode(F.sequence(F.lit(1), last)))
         .select("item_id", F.slice("terms", F.col("first"), window_words).alias("terms"))
         .withColumn("window", F.xxhash64("terms"))
         .distinct()

@@ -36,11 +36,14 @@ class Level:
             raise ValueError("weights cannot be negative")
 
     def weight_of(self, name: Column) -> Column:
-        listed = F.map_from_arrays(F.lit(list(self.weights)).cast("array<string>"), F.lit([*map(float, self.weights.values())]))
+        names = F.lit(list(self.weights)).cast("array<string>")
+        listed = F.map_from_arrays(names, F.lit([*map(float, self.weights.values())]))
         return F.coalesce(F.try_element_at(listed, name), F.lit(float(self.others)))
 
 
-def leaf_budgets(supplies: DataFrame, levels: Sequence[Level], total_tokens: int | None, max_epochs: float) -> DataFrame:
+def leaf_budgets(
+    supplies: DataFrame, levels: Sequence[Level], total_tokens: int | None, max_epochs: float
+) -> DataFrame:
     """Add the `budget` in tokens to (leaf, supply) rows, where `leaf` lists the branches from the top down.
 
     The total is by default the whole supply, and is met as far as the leaves of positive weight allow.
@@ -58,7 +61,7 @@ def leaf_budgets(supplies: DataFrame, levels: Sequence[Level], total_tokens: int
             .withColumns({"weight": weight, "parent": F.slice("node", 1, depth)})
         )
         budgets = _share_out(lookup(nodes, budgets.withColumnRenamed("node", "parent"), "parent"))
-    return leaves.join(budgets, "node", "left").selectExpr("leaf", "supply", "bigint(round(coalesce(budget, 0))) AS budget")
+    return leaves.join(budgets, "node", "left").selectExpr("leaf", "supply", "bigint(round(nvl(budget, 0))) AS budget")
 
 
 def _share_out(nodes: DataFrame) -> DataFrame:

@@ -165,7 +165,8 @@ FORMATS = {
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "date": Format(r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),
     "phone": Format(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ .-]\(?\d{1,8}\)?){2,5}(?<=\d)",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"|\+\d{8,15}|\+\d{1,3}(?:[ .-]\(?\d{1,8}\)?){2,5}(?<=\d)",
         _phone,
     ),
 }
@@ -217,6 +218,7 @@ def _spans(values: Column, gaps: Column) -> Column:
 
     def span(value: Column, end: Column) -> Column:
         length = F.length(value.new)
-        return F.when(length > 0, F.struct(value.kind.alias("kind"), (end - length).alias("start"), length.alias("length")))
+        located = F.struct(value.kind.alias("kind"), (end - length).alias("start"), length.alias("length"))
+        return F.when(length > 0, located)
 
     return F.array_compact(F.zip_with(values, F.aggregate(reaches, lengths, widen), span))

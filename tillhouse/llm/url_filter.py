@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
-    """What follows the first `://`, with A to Z of the host lower-cased. Null and other texts give two empty strings."""
+    """What follows the first `://`, with A to Z of the host lower-cased. Without one, both are empty."""
     host, path = (F.regexp_extract(or_empty(url), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return ascii_lower(host), path
 
@@ -81,7 +81,8 @@ def _log_ratios(urls: DataFrame, order: int) -> DataFrame:
 
     model = counts.select("gram", *(F.lit(_UNSEEN_CHARACTER).alias(f"p_{v}") for v in VERDICTS))
     for length in range(order + 1):
-        cut = {"ending": F.expr(f"right(gram, {length + 1})"), "context": F.expr(f"substr(gram, {-length - 1}, {length})")}
+        ending = F.right("gram", F.lit(length + 1))
+        cut = {"ending": ending, "context": F.left(ending, F.lit(length))}
         endings = counts.withColumns(cut).groupBy(*cut).agg(*(F.sum(v).alias(f"seen_{v}") for v in VERDICTS))
         contexts = endings.groupBy("context").agg(
             *(F.expr(f"sum(seen_{v}) AS total_{v}") for v in VERDICTS),
