@@ -24,7 +24,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to the idle cores ahead of costly work; a large one is left as it is.
+    """Deal a small input out to the idle cores ahead of costly work; a large one, or one in many files, stays.
 
     Spark sizes scan tasks by bytes on disk, and JSON text compresses so well that a few megabytes of it
     keep one task parsing for many seconds.
@@ -33,7 +33,9 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     megabytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // _MEGABYTE
-    return rows.repartition(min(megabytes, cores)) if 1 < megabytes < _SMALLEST_SCAN_MEGABYTES * cores else rows
+    tasks = min(megabytes, cores)
+    is_small = 1 < megabytes < _SMALLEST_SCAN_MEGABYTES * cores
+    return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < tasks else rows
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
