@@ -43,7 +43,7 @@ def publish(warehouse: Warehouse) -> list[str]:
     names = with_ancestors(name for name in PUBLISHED_MODELS if name in released)
     statements = run_concurrently(spark, {table_name(name): partial(statement, name) for name in names})
     for layer in (STAGING, MARTS):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse.root}/catalog/{layer}'")
     for name, text in statements.items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
     return list(statements)

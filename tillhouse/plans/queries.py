@@ -59,7 +59,10 @@ def refresh_warehouse(
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Publish a build before and one after the API loads, and show what another session sees of each by name."""
+    """Publish a build before and one after the API loads, and show what another session sees of each by name.
+
+    This takes over the names in `staging` and `marts`, so try it with a catalog that nobody else reads.
+    """
     warehouse, seen = Warehouse.scratch(spark, data_dir), []
     for release_no in (1, 2):
         if release_no == 2:
