@@ -11,7 +11,7 @@ from tillhouse.dashboard.refresh import MARTS_USED, refresh_cards
 from tillhouse.ingest.api_loads import load_streams
 from tillhouse.periods import Period
 from tillhouse.plans.build import build
-from tillhouse.plans.order_merge import merge_orders
+from tillhouse.plans.merge import merge_orders
 from tillhouse.storage.table import MissingTable
 from tillhouse.storage.warehouse import Warehouse
 
