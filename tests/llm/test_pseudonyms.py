@@ -93,7 +93,7 @@ def test_values_are_found_in_prose_and_lookalikes_stay(spark, pseudonyms):
 
 def test_values_next_to_each_other_stay_apart(spark, pseudonyms):
     plain = ["4111111111111111", "+1 (202) 555-0143", "192.0.2.45", "1984-02-29", "ann.lee7@mail.example.org"]
-    pairs = list(product(plain, repeat=2))
+    pairs = [*product(plain, repeat=2), ("+44 20 7946 0958", "4111 1111 1111 1111")]
     assert replaced(spark, map(" ".join, pairs)) == [f"{pseudonyms[a]} {pseudonyms[b]}" for a, b in pairs]
 
 

@@ -95,8 +95,7 @@ def _iban(value: Column, permute: Permutation) -> Column:
 def _phone(value: Column, permute: Permutation) -> Column:
     """A country code that is set off stays, as does +1, so a number is linked with its national spelling."""
     code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?!\d)|\d)", 0)
-    renewed = F.concat(code, _decimal(F.substr(value, F.length(code) + 1), permute))
-    return F.when(F.size(_digits(value)).between(8, 15), renewed)
+    return F.concat(code, _decimal(F.substr(value, F.length(code) + 1), permute))
 
 
 def _social_security(value: Column, permute: Permutation) -> Column:
@@ -164,11 +163,7 @@ FORMATS = {
     "ipv4": Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "date": Format(r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),
-    "phone": Format(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}(?:[ .-]\(?\d{1,8}\)?){2,5}(?<=\d)",
-        _phone,
-    ),
+    "phone": Format(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:\)?[ .-]?\(?\d){7,14}", _phone),
 }
 
 # A value is no part of a longer word or number, except that a time may follow a date.
