@@ -51,8 +51,8 @@ def leaf_budgets(
     weights = [level.weight_of(F.get("node", depth)) for depth, level in enumerate(levels)]
     capacity = F.when(F.least(F.lit(1.0), *weights) > 0, F.col("supply") * float(max_epochs)).otherwise(0.0)
     leaves = supplies.withColumn("node", F.col("leaf")).withColumn("capacity", capacity)
-    total = F.sum("supply") if total_tokens is None else F.max(F.lit(total_tokens))
-    budgets = leaves.agg(total.cast("double").alias("budget")).withColumn("node", F.array().cast("array<string>"))
+    total = supplies.select(F.sum("supply")).scalar() if total_tokens is None else F.lit(total_tokens)
+    budgets = None
     for depth, weight in enumerate(weights):
         nodes = (
             leaves.where("capacity > 0")
@@ -60,7 +60,10 @@ def leaf_budgets(
             .agg(F.sum("capacity").alias("capacity"))
             .withColumns({"weight": weight, "parent": F.slice("node", 1, depth)})
         )
-        budgets = _share_out(lookup(nodes, budgets.withColumnRenamed("node", "parent"), "parent"))
+        if budgets is None:
+            budgets = _share_out(nodes.withColumn("budget", total))
+        else:
+            budgets = _share_out(lookup(nodes, budgets.withColumnRenamed("node", "parent"), "parent"))
     return leaves.join(budgets, "node", "left").selectExpr("leaf", "supply", "bigint(round(nvl(budget, 0))) AS budget")
 
 
