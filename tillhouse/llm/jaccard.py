@@ -51,9 +51,10 @@ def similar_groups(
     marked = measured_lookup(texts, _may_have_partners(texts, shingle_words, threshold), "text_hash")
     hashed = materialize(_with_sets(marked.fillna({"wanted": False}), shingle_words))
     rows = hashed.drop("shingles")
-    leaves = rows.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+    by_set = rows.where("node IS NOT NULL").groupBy("node")
+    leaves = by_set.agg(F.expr("count(*) AS copies"), F.expr("min(doc_id) AS first"))
     sets = hashed.where("size(shingles) > 0").drop("doc_id").dropDuplicates(["node"]).join(leaves.drop("first"), "node")
-    found, roots = _connect(sets.withColumn("component", F.col("node")), threshold, count_links, block_shingles)
+    found, roots = _connect(sets.withColumn("root", F.expr("bigint(NULL)")), threshold, count_links, block_shingles)
 
     grouped = materialize(leaves.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     classes = lookup(grouped, grouped.groupBy("root").agg(F.min("first").alias("component_id")), "root")
@@ -72,9 +73,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     Rows without an id cannot be told apart and all stay.
     """
     action = unused_name(docs, "action")
+    groups = similar_groups(docs, shingle_words, similarity)
     actions = (
-        similar_groups(docs, shingle_words, similarity)
-        .groupBy("doc_id")
+        groups.groupBy("doc_id")
         .agg(F.expr(f"CASE WHEN min(component_id) < doc_id THEN 'drop' WHEN count(*) > 1 THEN 'thin' END AS {action}"))
         .dropna()
     )
@@ -124,9 +125,8 @@ def _may_have_partners(texts: DataFrame, shingle_words: int, threshold: Fraction
                 np.add.at(digests, firsts[owner] + ((shingles >> 32).astype(np.int64) * ranges[owner] >> 32), shingles)
                 terms = (q - p) * np.minimum(size, largest) // p * 64 + size_class
                 listed = as_lists(ranges, digests.view(np.int64))
-                yield pa.record_batch([batch["text_hash"], terms, listed], ["text_hash", "terms", "digests"]).filter(
-                    takes_part
-                )
+                cut_up = pa.record_batch({"text_hash": batch["text_hash"], "terms": terms, "digests": listed})
+                yield cut_up.filter(takes_part)
                 size_class = size_class - 1
 
     # `terms` packs allowance and class. Each set also counts one digest of its own with weight 0, so that it is
@@ -135,7 +135,7 @@ def _may_have_partners(texts: DataFrame, shingle_words: int, threshold: Fraction
     return (
         digests.select("text_hash", "terms", F.posexplode(F.array_prepend("digests", F.xxhash64("text_hash", "terms"))))
         .groupBy("col")
-        .agg(F.count_if(F.col("pos") > 0).alias("holders"), *(F.min(name).alias(name) for name in ("text_hash", "terms")))
+        .agg(F.expr("count_if(pos > 0) AS holders"), *(F.min(name).alias(name) for name in ("text_hash", "terms")))
         .where("holders <= 1")
         .groupBy("text_hash", "terms")
         .agg(F.expr("sum(holders) <= terms DIV 64 AS wanted"))
@@ -166,7 +166,9 @@ def _with_sets(marked: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(marked, sets, f"doc_id {id_type}, size bigint, node bigint, shingles array<bigint>")
 
 
-def _connect(sets: DataFrame, threshold: Fraction, count_links: bool, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+def _connect(
+    sets: DataFrame, threshold: Fraction, count_links: bool, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
     """What the traversals found, and the (node, root) of each set that is not the root of its component.
 
     The first traversal pairs only neighbouring blocks. That settles every family within two blocks and connects
@@ -176,47 +178,53 @@ def _connect(sets: DataFrame, threshold: Fraction, count_links: bool, block_shin
     earlier: list[DataFrame] = []
     for neighbours_only in [False] if count_links else [True, False]:
         shared = materialize(_sharing_enough(sets, threshold))
-        if earlier and shared.isEmpty():
-            break
-        blocks = in_blocks(_in_families(shared, threshold), block_shingles)
+        blocks = in_blocks(shared, _families(shared, threshold), block_shingles)
         pairs = block_pairs(blocks, threshold, neighbours_only)
         found = materialize(link_blocks(blocks, pairs, threshold, count_links))
         links = found.select("component", "root")
         roots = connected_components((links.union(*earlier) if earlier else links).toDF("a", "b"))
+        if not neighbours_only:
+            break
+        labelled = blocks.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        is_open = F.expr("max(block) - min(block) > 1 AND min(root) < max(root) AS is_open")
+        unsettled = materialize(labelled.groupBy("family").agg(is_open).where("is_open"))
+        if unsettled.isEmpty():
+            break
+        left = lookup(blocks, unsettled, "family", "semi").join(roots, "node", "left")
+        sets = left.selectExpr("node", "coalesce(root, node) AS root", "copies", "size", "shared AS shingles")
         earlier = [roots]
-        wide = blocks.groupBy("family").agg(F.expr("max(block) - min(block) AS span")).where("span > 1")
-        sets = materialize(
-            lookup(blocks, wide, "family", "semi")
-            .join(roots, "node", "left")
-            .selectExpr("node", "coalesce(root, node) AS component", "copies", "size", "shared AS shingles")
-            .where(F.lit(neighbours_only))
-        )
     return found, roots
 
 
 def _sharing_enough(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """List each set's shingles that another component has too, rarest first, and keep the sets with enough."""
-    held = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    """List each set's shingles that another component has too, rarest first, and keep the sets with enough.
+
+    A set whose `root` is null is a component of its own.
+    """
+    held = sets.select("node", "root", F.explode("shingles").alias("shingle"))
     common = (
         held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.expr("min(component) < max(component) AS is_common"))
-        .where("is_common")
-        .drop("is_common")
+        .agg(F.count("*").alias("holders"), F.expr("min(root) < max(root) AS apart"))
+        .where("coalesce(apart, holders > 1)")
+        .drop("apart")
     )
     return (
-        measured_lookup(held.drop("component"), common, "shingle", "inner")
+        lookup(held.drop("root"), common, "shingle", "inner")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_list(struct(holders, shingle))).shingle AS shared"))
-        .join(sets.drop("shingles"), "node")
+        .join(sets.selectExpr("node", "coalesce(root, node) AS component", "copies", "size"), "node")
         .where(f"{threshold.denominator}L * size(shared) >= {threshold.numerator} * size")
     )
 
 
-def _in_families(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add `family`. Similar sets have a shingle in common among their rarest (Chaudhuri et al., ICDE 2006)."""
+def _families(shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """(node, family) for the sets that do not name their family themselves.
+
+    Similar sets have a shingle in common among their rarest (Chaudhuri et al., ICDE 2006).
+    """
     p, q = threshold.numerator, threshold.denominator
     rarest = f"slice(shared, 1, int(size(shared) - ({p} * size + {q - 1}) DIV {q} + 1))"
-    held = shared.selectExpr("node", f"explode({rarest}) AS shingle")
-    anchors = held.groupBy("shingle").agg(F.min("node").alias("anchor"))
-    roots = connected_components(materialize(lookup(held, anchors, "shingle").selectExpr("node a", "anchor b").distinct()))
-    return shared.join(roots, "node", "left").withColumn("family", F.coalesce("root", "node")).drop("root")
+    held = shared.selectExpr("node AS a", f"explode({rarest}) AS shingle")
+    anchors = held.groupBy("shingle").agg(F.min("a").alias("b"))
+    related = materialize(lookup(held, anchors, "shingle").select("a", "b").distinct())
+    return connected_components(related).toDF("node", "family")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import mix, offsets_of, with_workers
+from tillhouse.operators.joins import measured_lookup
 from tillhouse.operators.ordering import running_totals
 from tillhouse.storage.scratch import materialize, materialize_measuring
 
@@ -33,15 +34,20 @@ _MAX_BITS = 8192
 _PAIRS_PER_STEP = 512
 
 
-def in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Lay the sets out so that similar ones are neighbours, and number runs of even weight as `block`."""
-    laid_out = running_totals(
-        sets.withColumns({"tree": F.lit(0), "min_hash": F.array_min("shared")}),
-        "tree",
-        ["family", "min_hash", "component", "node"],
-        F.size("shared") + _SET_WEIGHT,
+def in_blocks(sets: DataFrame, families: DataFrame, block_shingles: int) -> DataFrame:
+    """Add each set's `family`, by default its own node, and number runs of even weight as `block`.
+
+    The order makes connected and similar sets neighbours. It is worked out without moving their shingles.
+    """
+    keys = (
+        sets.selectExpr("node", "component", "array_min(shared) AS min_hash", "size(shared) AS weight", "0 AS tree")
+        .join(families, "node", "left")
+        .withColumn("family", F.coalesce("family", "node"))
     )
-    return materialize(laid_out.selectExpr(*sets.columns, f"preceding DIV {block_shingles} AS block"))
+    order = ["family", F.nullif("component", "node"), "min_hash", "node"]
+    laid_out = running_totals(keys, "tree", order, F.col("weight") + _SET_WEIGHT)
+    places = laid_out.selectExpr("node", "family", f"preceding DIV {block_shingles} AS block")
+    return materialize(measured_lookup(sets, places, "node"))
 
 
 def block_pairs(blocks: DataFrame, threshold: Fraction, neighbours_only: bool) -> DataFrame:
@@ -97,12 +103,13 @@ def link_blocks(blocks: DataFrame, pairs: DataFrame, threshold: Fraction, count_
     Components that the pair connects share their `root`, so similar pairs are never listed. `links` counts the
     copies of a set's partners, and is complete only with `count_links`: otherwise connected sets are skipped.
     """
+
+    def link(sets: pa.Table) -> pa.Table:
+        return _link_sets(sets, threshold, count_links)
+
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
     met = with_workers(blocks).join(sides, "block").where("family BETWEEN low AND high").drop("low", "high")
-    return met.groupBy("a", "b").applyInArrow(
-        lambda sets: _link_sets(sets, threshold, count_links),
-        "node bigint, component bigint, root bigint, links bigint",
-    )
+    return met.groupBy("a", "b").applyInArrow(link, "node bigint, component bigint, root bigint, links bigint")
 
 
 class _Nodes(NamedTuple):
