@@ -49,6 +49,12 @@ def with_workers(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep it from the executor's next."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _cuts(texts: pa.Array) -> Iterable[tuple[int, int]]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     return pairwise([*np.unique(ends // _SLICE_BYTES, return_index=True)[1].tolist(), len(texts)])
@@ -58,7 +64,8 @@ def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str |
     """Run `work` over each partition's rows, in small slices whose column `text` is never null."""
 
     def sliced(batches: Batches) -> Batches:
-        return work(batch[start:end] for batch in batches for start, end in _cuts(batch["text"]))
+        yield from work(batch[start:end] for batch in batches for start, end in _cuts(batch["text"]))
+        release_memory()
 
     return with_workers(rows).withColumn("text", F.make_valid_utf8(or_empty("text"))).mapInArrow(sliced, schema)
 

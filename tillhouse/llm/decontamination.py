@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import ascii_lower, words
 from tillhouse.operators.joins import lookup, measured_lookup
 from tillhouse.operators.rows import with_costly_column
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_only
 
 # Words are runs of ASCII letters and digits and of anything outside ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -129,5 +129,8 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, slo
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The rows of `docs`, with all their columns, whose id has no match. Rows without an id stay."""
-    matches = find_matches(materialize(postings(docs)), items, window_words, slop)
-    return measured_lookup(docs, matches.select("doc_id").distinct(), "doc_id", "anti")
+
+    def contaminated() -> DataFrame:
+        return find_matches(materialize(postings(docs)), items, window_words, slop).select("doc_id").distinct()
+
+    return measured_lookup(docs, materialize_only(docs.sparkSession, contaminated), "doc_id", "anti")

@@ -25,7 +25,7 @@ from tillhouse.llm.columns import unused_name
 from tillhouse.llm.signature_tree import block_pairs, in_blocks, link_blocks
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup, measured_lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_only
 
 
 def similar_groups(
@@ -73,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     Rows without an id cannot be told apart and all stay.
     """
     action = unused_name(docs, "action")
-    groups = similar_groups(docs, shingle_words, similarity)
+    groups = materialize_only(docs.sparkSession, lambda: similar_groups(docs, shingle_words, similarity))
     actions = (
         groups.groupBy("doc_id")
         .agg(F.expr(f"CASE WHEN min(component_id) < doc_id THEN 'drop' WHEN count(*) > 1 THEN 'thin' END AS {action}"))

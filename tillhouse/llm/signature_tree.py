@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import mix, offsets_of, with_workers
+from tillhouse.llm.batches import mix, offsets_of, release_memory, with_workers
 from tillhouse.operators.joins import measured_lookup
 from tillhouse.operators.ordering import running_totals
 from tillhouse.storage.scratch import materialize, materialize_measuring
@@ -105,7 +105,9 @@ def link_blocks(blocks: DataFrame, pairs: DataFrame, threshold: Fraction, count_
     """
 
     def link(sets: pa.Table) -> pa.Table:
-        return _link_sets(sets, threshold, count_links)
+        linked = _link_sets(sets, threshold, count_links)
+        release_memory()
+        return linked
 
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
     met = with_workers(blocks).join(sides, "block").where("family BETWEEN low AND high").drop("low", "high")

@@ -8,7 +8,7 @@ text, so they need no tokenizer and carry over to inflected and compound words i
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import Batches, as_lists, map_texts, offsets_of, per_text
 from tillhouse.operators.joins import measured_lookup
-from tillhouse.storage.scratch import materialize, materialize_measuring
+from tillhouse.storage.scratch import materialize, materialize_measuring, short_lived_scratch
 
 GRAM_LENGTHS = (4, 5, 6)
 
@@ -37,7 +37,7 @@ _EXAMPLES_PER_TASK = 25_000
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the chosen n-grams, each one's weight times its log-count ratio, and the intercept."""
+    """The sorted hashes of the chosen n-grams, each one's weight times its log-count ratio, and the intercept."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -62,11 +62,13 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples, seen = materialize_measuring(
-        measured_lookup(docs.select("doc_id", "text"), drawn, "doc_id", "inner").select("text", "label"),
-        all=F.count("*"),
-        toxic=F.count_if(F.col("label") == 1),
-    )
+    with short_lived_scratch(docs.sparkSession):
+        labelled = measured_lookup(docs.select("doc_id", "text"), drawn, "doc_id", "inner")
+        return _fit(labelled.select("text", "label"), max_grams, penalty)
+
+
+def _fit(labelled: DataFrame, max_grams: int, penalty: float) -> ToxicityModel:
+    examples, seen = materialize_measuring(labelled, all=F.count("*"), toxic=F.count_if(F.col("label") == 1))
     both_classes = 0 < seen["toxic"] < seen["all"]
     grams, ratios = _log_count_ratios(examples, max_grams) if both_classes else (np.zeros(0, np.int64), np.zeros(0))
     if not len(grams):
@@ -125,14 +127,12 @@ def _log_count_ratios(examples: DataFrame, max_grams: int) -> tuple[np.ndarray,
     """The most telling n-grams, with ln P(n-gram | toxic) - ln P(n-gram | clean) by the texts that hold them."""
 
     def holders(batches: Batches) -> Batches:
-        counts = np.zeros(2 << _HASH_BITS, np.int32)
+        clean, toxic = counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
         for batch in batches:
             offsets, hashed = _hashed_grams(batch["text"])
-            owner = np.repeat((np.arange(len(batch)) * 2 + batch["label"].to_numpy()) << _HASH_BITS, np.diff(offsets))
-            for grams in hashed:
-                held = np.sort(owner | grams)
-                np.add.at(counts, held[np.diff(held, prepend=-1) != 0] & (len(counts) - 1), np.int32(1))
-        clean, toxic = counts.reshape(2, -1)
+            for label, (start, end) in zip(batch["label"].to_pylist(), pairwise(offsets), strict=True):
+                # An index that is listed several times is raised only once, so this counts texts.
+                counts[label][np.concatenate([grams[start:end] for grams in hashed])] += 1
         grams = np.flatnonzero(clean | toxic)
         yield pa.record_batch({"gram": grams, "toxic": toxic[grams], "clean": clean[grams]})
 
@@ -146,27 +146,19 @@ def _log_count_ratios(examples: DataFrame, max_grams: int) -> tuple[np.ndarray,
     surprise = 2 * sum(F.col(name) * F.ln(F.greatest(name, F.lit(1)) / expected[name]) for name in sums)
     ratio = F.ln((F.col("toxic") / shares["toxic"] + 2) / (F.col("clean") / shares["clean"] + 2))
     telling = counts.where(surprise > _SIGNIFICANT).orderBy(surprise.desc(), "gram").limit(max_grams)
-    chosen = telling.select("gram", ratio.alias("ratio")).toArrow()
+    chosen = telling.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-@lru_cache(maxsize=1)
-def _columns(grams: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """By an n-gram's hash: whether the model has it, and in which column."""
-    chosen = np.frombuffer(grams, np.int64)
-    known, column = np.zeros(1 << _HASH_BITS, bool), np.zeros(1 << _HASH_BITS, np.int32)
-    known[chosen], column[chosen] = True, np.arange(len(chosen))
-    return known, column
-
-
 def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse (text, column, value) entries. Counts are damped, and so is length, as long texts hold more by chance."""
-    (offsets, hashed), (known, column) = _hashed_grams(texts), _columns(grams.tobytes())
-    entries = []
+    offsets, hashed = _hashed_grams(texts)
+    known, entries = np.zeros(1 << _HASH_BITS, bool), []
+    known[grams] = True
     for found in hashed:
         at = np.flatnonzero(known.take(found))
         owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(at, offsets)))
-        entries.append(owner << 32 | column[found[at]])
+        entries.append(owner << 32 | np.searchsorted(grams, found[at]))
     keys, counts = np.unique(np.concatenate(entries), return_counts=True)
     size = pc.binary_length(texts).to_numpy()
     scale = np.where(size > 0, (0.125 + size / 1500) ** -0.25, 0)
