@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.columns import or_empty
@@ -60,7 +59,7 @@ def _cuts(texts: pa.Array) -> Iterable[tuple[int, int]]:
     return pairwise([*np.unique(ends // _SLICE_BYTES, return_index=True)[1].tolist(), len(texts)])
 
 
-def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run `work` over each partition's rows, in small slices whose column `text` is never null."""
 
     def sliced(batches: Batches) -> Batches:

@@ -49,28 +49,27 @@ def find_matches(index: DataFrame, items: DataFrame, window_words: int = 10, slo
     terms = materialize(_by_rarity(index, windows))
     shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
 
-    def intersect(starts: DataFrame, lists: DataFrame, ranks: str) -> DataFrame:
-        """Keep the starts at which `lists` has all the window's terms whose rank meets the condition."""
-        asked = terms.where(ranks).withColumn("needed", F.count("*").over(Window.partitionBy("window")))
+    def intersect(starts: DataFrame, lists: DataFrame, first: int, last: int) -> DataFrame:
+        """Keep the starts at which `lists` has the window's terms of these ranks, or a shorter window's last."""
+        lowest, highest = F.least(F.lit(first), "length"), F.least(F.lit(last), "length")
+        asked = terms.where(F.col("rank").between(lowest, highest)).withColumn("needed", highest - lowest + 1)
         probes = lookup(starts, asked.drop("rank", "length"), "window", "inner").select("*", shifts)
-        found = probes.withColumn("position", F.expr("start + offset + shift")).join(
-            measured_lookup(lists, asked.select("term").distinct(), "term", "semi"), ["doc_id", "position", "term"]
-        )
         return materialize(
-            found.groupBy("doc_id", "window", "start", "needed", "offset")
-            .agg(F.min(F.greatest("distance", F.abs("shift"))).alias("distance"))
-            .groupBy("doc_id", "window", "start", "needed")
-            .agg(F.max("distance").alias("distance"), F.count("*").alias("found"))
-            .where("found = needed")
+            probes.withColumn("position", F.expr("start + offset + shift"))
+            .join(measured_lookup(lists, asked.select("term"), "term", "semi"), ["doc_id", "position", "term"])
+            .groupBy(*starts.columns, "needed")
+            .agg(F.expr("sort_array(collect_set(struct(offset, abs(shift) AS shift))) AS found"))
+            .withColumn("nearest", F.expr("filter(found, (one, at) -> NOT one.offset <=> get(found, at - 1).offset)"))
+            .where("size(nearest) = needed")
+            .withColumn("distance", F.greatest("distance", F.array_max("nearest.shift")))
             .select(*starts.columns)
         )
 
     rarest = measured_lookup(index, terms.where("rank = 1").select("term", "window", "offset"), "term", "inner")
     starts = rarest.selectExpr("doc_id", "window", "position - offset AS start", "0 AS distance")
-    lists = index
-    for ranks in ("rank = least(2, length)", "rank BETWEEN least(3, length) AND 4", "rank >= least(5, length)"):
-        starts = intersect(starts, lists, ranks)
-        lists = measured_lookup(index, starts.select("doc_id").distinct(), "doc_id", "semi")
+    starts = intersect(starts, index, 2, 2)
+    for ranks in ((3, 4), (5, window_words)):
+        starts = intersect(starts, measured_lookup(index, starts.select("doc_id").distinct(), "doc_id", "semi"), *ranks)
     of_items = windows.select("window", "item_id", F.size("terms").alias("length"))
     return lookup(starts, of_items, "window", "inner").select("doc_id", "item_id", "start", "length", "distance")
 
@@ -89,7 +88,7 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
 def _by_rarity(index: DataFrame, windows: DataFrame) -> DataFrame:
     """Rank the terms of each distinct window by the length of their posting lists."""
     terms = windows.select("window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    lengths = measured_lookup(index, terms.select("term").distinct(), "term", "semi").groupBy("term").count()
+    lengths = measured_lookup(index, terms.select("term"), "term", "semi").groupBy("term").count()
     rank = F.row_number().over(Window.partitionBy("window").orderBy("count", "offset"))
     return lookup(terms.distinct(), lengths, "term").withColumn("rank", rank).drop("count")
 

@@ -14,15 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import Batches, as_lists, map_texts, offsets_of, per_text
+from tillhouse.llm.logistic import fit_logistic
 from tillhouse.operators.joins import measured_lookup
-from tillhouse.storage.scratch import materialize, materialize_measuring, short_lived_scratch
+from tillhouse.storage.scratch import materialize_measuring, short_lived_scratch
 
 GRAM_LENGTHS = (4, 5, 6)
 
@@ -32,8 +30,8 @@ _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _FOLDING = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-# Each step of the solver is a job, so its tasks must be worth starting.
-_EXAMPLES_PER_TASK = 25_000
+# The regression is fitted on random shards of about this many examples, and the shards' weights are averaged.
+_EXAMPLES_PER_SHARD = 10_000
 
 
 class ToxicityModel(NamedTuple):
@@ -64,7 +62,7 @@ def train_toxicity(
     )
     with short_lived_scratch(docs.sparkSession):
         labelled = measured_lookup(docs.select("doc_id", "text"), drawn, "doc_id", "inner")
-        return _fit(labelled.select("text", "label"), max_grams, penalty)
+        return _fit(labelled, max_grams, penalty)
 
 
 def _fit(labelled: DataFrame, max_grams: int, penalty: float) -> ToxicityModel:
@@ -74,24 +72,29 @@ def _fit(labelled: DataFrame, max_grams: int, penalty: float) -> ToxicityModel:
     if not len(grams):
         return ToxicityModel(grams, ratios, math.log((seen["toxic"] + 1) / (seen["all"] - seen["toxic"] + 2)))
 
-    def vectors(batches: Batches) -> Batches:
+    def scaled_features(batches: Batches) -> Batches:
         for batch in batches:
             owner, column, value = _features(batch["text"], grams)
             filled = np.bincount(owner, minlength=len(batch))
-            sparse = [
-                np.zeros(len(batch), np.int8),
-                np.full(len(batch), len(grams), np.int32),
-                as_lists(filled, column.astype(np.int32)),
-                as_lists(filled, value * ratios[column]),
-            ]
-            features = pa.StructArray.from_arrays(sparse, VectorUDT.sqlType().names)
-            yield pa.record_batch({"label": batch["label"], "features": features})
-
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    scaled = materialize(map_texts(examples, vectors, schema))
-    regression = LogisticRegression(regParam=penalty / seen["all"], standardization=False, maxIter=100, tol=1e-5)
-    fitted = regression.fit(scaled.coalesce(seen["all"] // _EXAMPLES_PER_TASK + 1))
-    return ToxicityModel(grams, fitted.coefficients.toArray() * ratios, fitted.intercept)
+            columns = as_lists(filled, column.astype(np.int32))
+            values = as_lists(filled, (value * ratios[column]).astype(np.float32))
+            yield batch.select(["shard", "label"]).append_column("columns", columns).append_column("values", values)
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        column, value = (pc.list_flatten(shard[name]).to_numpy() for name in ("columns", "values"))
+        owner = pc.list_parent_indices(shard["columns"]).to_numpy()
+        fitted = fit_logistic(owner, column, value, shard["label"].to_numpy(), len(grams), penalty)
+        return pa.table({"examples": [len(shard)], "fitted": [fitted]})
+
+    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(seen["all"] // _EXAMPLES_PER_SHARD + 1)))
+    fits = (
+        map_texts(dealt, scaled_features, "shard bigint, label int, columns array<int>, values array<float>")
+        .groupBy("shard")
+        .applyInArrow(fit_shard, "examples bigint, fitted array<double>")
+        .collect()
+    )
+    mean = np.average([fit.fitted for fit in fits], axis=0, weights=[fit.examples for fit in fits])
+    return ToxicityModel(grams, mean[:-1] * ratios, mean[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -146,8 +149,8 @@ def _log_count_ratios(examples: DataFrame, max_grams: int) -> tuple[np.ndarray,
     surprise = 2 * sum(F.col(name) * F.ln(F.greatest(name, F.lit(1)) / expected[name]) for name in sums)
     ratio = F.ln((F.col("toxic") / shares["toxic"] + 2) / (F.col("clean") / shares["clean"] + 2))
     telling = counts.where(surprise > _SIGNIFICANT).orderBy(surprise.desc(), "gram").limit(max_grams)
-    chosen = telling.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
-    return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
+    chosen = dict(sorted(telling.select("gram", ratio).collect()))
+    return np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), np.float64)
 
 
 def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
