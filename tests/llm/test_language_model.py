@@ -27,7 +27,7 @@ def test_word_order_and_skips_are_learned(spark):
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
-    model = train_language_model(numbered(spark, ["", "a", "b", "b a", "", "a", ""] * 3000), classed_words=2)
+    model = train_language_model(numbered(spark, ["", "a", "b", "b a", "", "a", ""] * 3000), min_share=0.2)
     texts = longest = [""]
     for _ in range(6):
         longest = [f"{text} {word}" for text in longest for word in ("a", "b", "unknown")]
@@ -38,9 +38,12 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
 
 def test_rare_words_count_exactly_and_odd_rows_are_scored(spark):
     odd = [(None, "A b"), (1, None), (2, ""), (3, "a É zz"), (3, "a É zz"), (4, prose(0, 500_000))]
-    docs, training = cluttered(frame(spark, odd), "word", "row", "score"), numbered(spark, ["a a b é", None, prose(1, 900)])
+    docs = cluttered(frame(spark, odd), "word", "row", "score")
+    training = numbered(spark, ["a a b é", None, prose(1, 900)])
     exact = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
-    few, many = (rows(score_texts(docs, train_language_model(training, classed_words=n)), *exact) for n in (3, 9999))
+    few, many = (
+        rows(score_texts(docs, train_language_model(training, min_share=share)), *exact) for share in (0.003, 1e-9)
+    )
     assert few == [pytest.approx(row) for row in many]
     assert [row[:4] for row in few[:5]] == [(None, 3, 3, 907), (1, 1, 1, 907), (2, 1, 1, 907), *[(3, 4, 2, 907)] * 2]
 

@@ -66,13 +66,14 @@ class _Choices(NamedTuple):
 
 
 def train_language_model(
-    docs: DataFrame, rounds: int = 2, table_bits: int = 18, classed_words: int = 1 << 20, learning_rate: float = 0.25
+    docs: DataFrame, rounds: int = 2, table_bits: int = 18, min_share: float = 2**-20, learning_rate: float = 0.25
 ) -> LanguageModel:
     """Learn from every `text`: its words, with A to Z lower-cased, and then one end token. Null is empty.
 
     One epoch is dealt into `rounds`. In each, every task runs AdaGrad over its texts from the shared weights, and
-    Spark averages the tasks' changes (McDonald et al., NAACL 2010). Only the 2 ** `table_bits` rows of weights and
-    the `classed_words` commonest words are collected and broadcast. Without texts, all scores are 0.
+    Spark averages the tasks' changes (McDonald et al., NAACL 2010). Words below `min_share` of all tokens form one
+    class, as too little is seen of them. That bounds what is collected and broadcast at any corpus size: at most
+    1 / `min_share` words, and 2 ** `table_bits` rows of weights. Without texts, all scores are 0.
     """
     texts = docs.select("text")
     counts, seen = materialize_measuring(
@@ -81,7 +82,8 @@ def train_language_model(
         vocabulary=F.count("*"),
     )
     tokens, vocabulary = seen["tokens"] or 0, seen["vocabulary"]
-    commonest = counts.orderBy(F.desc("count"), "word").limit(classed_words).toArrow()
+    common = counts.where(F.col("count") >= min_share * tokens).toArrow()
+    commonest = common.sort_by([("count", "descending"), ("word", "ascending")])
     classes = _frequency_classes(commonest, tokens + vocabulary + 1)
     weights = np.zeros((1 << table_bits, _FAN_OUT), np.float32)
     for number in range(rounds):
@@ -243,7 +245,8 @@ def _mean_change(texts: DataFrame, classes: Classes, weights: np.ndarray, rate:
     def average(parts: pa.Table) -> pa.Table:
         tokens = parts["tokens"].to_numpy()
         mean = (tokens / tokens.sum()).astype(np.float32) @ _changes(parts).reshape(len(parts), -1)
-        return pa.table([parts["shard"][:1], [tokens.sum()], [mean.astype(np.float16).tobytes()]], parts.column_names[:3])
+        change = mean.astype(np.float16).tobytes()
+        return pa.table({"shard": parts["shard"][:1], "tokens": [tokens.sum()], "change": [change]})
 
     means = (
         map_texts(texts, descend, schema)
