@@ -212,16 +212,25 @@ def _descend(choices: _Choices, classes: Classes, weights: np.ndarray, visits: n
     gradient *= (-1 / total)[:, None]
     gradient[np.arange(len(total)), choices.child] += 1
     squares = np.einsum("ij,ij->i", gradient, gradient)
-    # Read as complex numbers, two neighbouring weights are added in one scattered write.
-    pairs, columns = weights.view(np.complex64).reshape(-1), np.arange(_FAN_OUT // 2)
     for rows in choices.rows.astype(np.int64):
         before = visits.take(rows)
         np.add.at(visits, rows, squares)
         after = visits.take(rows)
         # A row that many choices of one minibatch move at once must not overshoot.
         step = 1 / (np.sqrt(after) / rate + (after - before))
-        moves = (gradient * step[:, None]).view(np.complex64)
-        np.add.at(pairs, (rows[:, None] * len(columns) + columns).ravel(), moves.ravel())
+        _add_to_rows(weights, rows, np.einsum("ij,i->ij", gradient, step))
+
+
+def _add_to_rows(weights: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
+    """A faster `np.add.at`: each row's last move is written in one piece, and only its others cell by cell."""
+    order, last = np.arange(len(rows), dtype=np.int16), np.empty(len(weights), np.int16)
+    last.put(rows, order)
+    whole_row = f"V{weights[0].nbytes}"
+    weights.view(whole_row).put(rows, (weights.take(rows, axis=0) + moves).view(whole_row))
+    others = np.flatnonzero(last.take(rows) != order)
+    # Read as complex numbers, two neighbouring weights are one cell.
+    cells, pairs = weights.view(np.complex64), moves.take(others, axis=0).view(np.complex64)
+    np.add.at(cells.ravel(), (rows[others, None] * cells.shape[1] + np.arange(cells.shape[1])).ravel(), pairs.ravel())
 
 
 def _mean_change(texts: DataFrame, classes: Classes, weights: np.ndarray, rate: float) -> np.ndarray:
