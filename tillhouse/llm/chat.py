@@ -135,7 +135,7 @@ def format_chats(
     pieces = F.col("pieces")
     opening, content, closing = (F.length(pieces[index]).cast("bigint") for index in range(3))
     span = F.struct((F.col("end") - closing - content).alias("start"), content.alias("length"))
-    parts = _in_parts(source, turns_per_part).repartition("conv_id", "part")
+    parts = _in_parts(source, turns_per_part)
     gathered = (
         with_costly_column(parts, "pieces", template.render(F.col("role"), F.col("text")))
         .withColumn("end", len(template.begin) + F.sum(opening + content + closing).over(in_part))
@@ -152,15 +152,16 @@ def format_chats(
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`. Only overlong conversations, which a count of the ids finds, need their turns numbered."""
+    """Add `part` and bring each part's turns together. Only overlong conversations need their turns numbered."""
     boxed = turns.withColumn("conversation", F.struct("conv_id"))
     overlong = materialize(boxed.groupBy("conversation").count().where(F.col("count") > turns_per_part).drop("count"))
     if overlong.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("bigint"))
+        return turns.repartition("conv_id").withColumn("part", F.lit(0).cast("bigint"))
     distinct = lookup(boxed, overlong, "conversation", "semi").groupBy(*boxed.columns).count()
     numbered = repeated(running_totals(distinct, "conversation", _TURN_ORDER, F.col("count")), F.col("count"), "copy")
     whole = lookup(boxed, overlong, "conversation", "anti").selectExpr(*turns.columns, "0L AS part")
-    return whole.unionByName(numbered.selectExpr(*turns.columns, f"(preceding + copy) DIV {turns_per_part} AS part"))
+    cut = numbered.selectExpr(*turns.columns, f"(preceding + copy) DIV {turns_per_part} AS part")
+    return whole.unionByName(cut).repartition("conv_id", "part")
 
 
 def chat_digests(chats: DataFrame, template: Template = INSTRUCT) -> DataFrame:
