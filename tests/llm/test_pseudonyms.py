@@ -97,6 +97,18 @@ def test_values_next_to_each_other_stay_apart(spark, pseudonyms):
     assert replaced(spark, map(" ".join, pairs)) == [f"{pseudonyms[a]} {pseudonyms[b]}" for a, b in pairs]
 
 
+def test_a_neighbour_that_looks_like_one_more_group_hides_no_value(spark):
+    cards = ["4111 1111 1111 1111", "2221-0000-0000-0009"]
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332"]
+    values, settings = cards + accounts, ["{}", "since 2019 {}", "{} 2024", "{} 100 EUR", "{} SEPA"]
+    texts = [setting.format(value) for setting in settings for value in values]
+    found = replaced(spark, texts)
+    alone = found[: len(values)]
+    assert set(alone).isdisjoint(values)
+    assert found == [setting.format(new) for setting in settings for new in alone]
+    assert replaced(spark, found, reverse=True) == texts
+
+
 def test_many_values_make_the_round_trip(spark):
     draw = random.Random(0).randrange
     texts = [

@@ -73,8 +73,8 @@ def _luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, permute: Permutation) -> Column:
-    """The first digit, which names the card network, stays."""
-    network, account = F.left(value, F.lit(1)), value.substr(F.lit(2), F.length(value) - 2)
+    """The first two digits, which name the card network, stay."""
+    network, account = F.left(value, F.lit(2)), value.substr(F.lit(3), F.length(value) - 3)
     renewed = let(F.concat(network, _decimal(account, permute)), lambda new: F.concat(new, _luhn_digit(new)))
     return F.when(value.endswith(_luhn_digit(F.concat(network, account))), renewed)
 
@@ -156,10 +156,25 @@ class Format(NamedTuple):
     pseudonym: Callable[[Column, Permutation], Column]
 
 
+# The countries whose IBANs fill their last group of four, by length. Only the length tells where these end.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN = "|".join(
+    [rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}" for length, countries in _IBAN_COUNTRIES.items()]
+    + [r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"]
+)
+# Of five groups that begin with a year, the card is the last four.
+_CARD = r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+
 FORMATS = {
     "email": Format(r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "card": Format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "iban": Format(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
+    "card": Format(_CARD, _card),
     "ipv4": Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _social_security),
     "date": Format(r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),
